@@ -1,3 +1,4 @@
+import itertools
 import os
 from pathlib import Path
 
@@ -5,6 +6,7 @@ import pytest
 
 from tests.support import write_tables
 from tillwatch.session import build_session
+from tillwatch.sources.stored import Table
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +51,25 @@ def given(tmp_path):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Make the n-th following change to any stored table die after its files are written."""
+
+    def arm(n):
+        calls = itertools.count(1)
+
+        def publish_or_stop(table, version):
+            if next(calls) == n:
+                raise Stopped("stopped on purpose")
+            publish(table, version)
+
+        monkeypatch.setattr(Table, "_publish", publish_or_stop)
+
+    publish = Table._publish
+    return arm

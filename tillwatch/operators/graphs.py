@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import fan_out_join
 from tillwatch.sources.scratch import stage_and_count
 
+# A join that can't have more matches than this isn't worth searching for hubs.
+_FEW_MATCHES = 2_000_000
+
 
 def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Add each node's `root` and its `depth` below it.
@@ -55,10 +59,13 @@ def shortest_paths(edges: DataFrame, source: str, target: str) -> DataFrame:
     longest = extensions = known
     reach = stride = 1
     while longest_count:
+        heads, tails = longest.toDF(source, "_via", "_hops"), extensions.toDF("_via", target, "hops")
+        if longest_count * known_count > _FEW_MATCHES:
+            chains = fan_out_join(heads, tails, "_via")
+        else:
+            chains = heads.join(tails, "_via")
         extended = (
-            longest.toDF(source, "_via", "_hops")
-            .join(extensions.toDF("_via", target, "hops"), "_via")
-            .groupBy(source, target)
+            chains.groupBy(source, target)
             .agg(F.min(F.col("_hops") + F.col("hops")).alias("hops"))
             .join(known, [source, target], "left_anti")
         )

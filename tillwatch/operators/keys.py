@@ -1,4 +1,4 @@
-"""Checks on bigint keys.
+"""Sets of bigint keys.
 
 Generated ids lie close together, so these operators pack each block of 64 consecutive ids into
 one bit mask before anything is shuffled. Scattered ids give the same answers, without the saving.
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillwatch.operators.ordered import with_previous
 from tillwatch.operators.ranges import Ranges
 
+MASKS_SCHEMA = "first_id bigint, id_mask bigint"
+
 _BLOCK_BITS = 6
 _LAST_BIT = 2**_BLOCK_BITS - 1
 
@@ -20,7 +22,7 @@ class KeyViolation(ValueError):
     """A write would leave a table with a null or repeated key."""
 
 
-def _block_start(key: str) -> Column:
+def _first_id(key: str) -> Column:
     return F.col(key).bitwiseAND(~_LAST_BIT)
 
 
@@ -28,26 +30,36 @@ def _bit(key: str) -> Column:
     return F.expr(f"shiftleft(1L, int(`{key}` & {_LAST_BIT}))")
 
 
-def _blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Per block of ids: its first id, the mask of the ids present, and its number of rows.
+def id_masks(rows: DataFrame, key: str) -> DataFrame:
+    """The keys of `rows` as one row per block: its `first_id`, and the `id_mask` of those present."""
+    return merge_masks(rows.select(_first_id(key).alias("first_id"), _bit(key).alias("id_mask")))
+
+
+def merge_masks(masks: DataFrame) -> DataFrame:
+    """Unite the masks of each block.
 
     The result is grouped by block number but identified by first id. A join on it therefore gets a
-    shuffle of its own, which adaptive execution needs in order to split a hot key on the other side.
+    shuffle of its own, which adaptive execution needs to split a hot key on the other side.
     """
     return (
-        rows.groupBy(F.shiftright(key, _BLOCK_BITS).alias("_block"))
-        .agg(F.bit_or(_bit(key)).alias("_mask"), F.count("*").alias("_rows"))
-        .select(F.shiftleft("_block", _BLOCK_BITS).alias("_start"), "_mask", "_rows")
+        masks.groupBy(F.shiftright("first_id", _BLOCK_BITS).alias("block"))
+        .agg(F.bit_or("id_mask").alias("id_mask"))
+        .select(F.shiftleft("block", _BLOCK_BITS).alias("first_id"), "id_mask")
     )
 
 
-def with_key_presence(rows: DataFrame, stored: DataFrame, key: str, name: str) -> DataFrame:
-    """Add whether each row's key occurs in `stored`. A null key never does."""
-    joined = rows.join(_blocks(stored, key), _block_start(key) == F.col("_start"), "left")
-    present = F.coalesce(F.col("_mask").bitwiseAND(_bit(key)) != 0, F.lit(False))
+def with_presence_in_masks(rows: DataFrame, masks: DataFrame, key: str, name: str) -> DataFrame:
+    """Add whether each row's key is in `masks`, which has one row per block. Null never is."""
+    joined = rows.join(masks, _first_id(key) == F.col("first_id"), "left")
+    present = F.coalesce(F.col("id_mask").bitwiseAND(_bit(key)) != 0, F.lit(False))
     return joined.select(*rows.columns, present.alias(name))
 
 
+def with_key_presence(rows: DataFrame, stored: DataFrame, key: str, name: str) -> DataFrame:
+    """Add whether each row's key occurs in `stored`."""
+    return with_presence_in_masks(rows, id_masks(stored, key), key, name)
+
+
 def require_new_keys(
     rows: DataFrame, stored: DataFrame, key: str, highest_stored: int | None
 ) -> int | None:
@@ -55,7 +67,7 @@ def require_new_keys(
 
     Stored keys are read only where their range overlaps that of the new ones.
     """
-    blocks = rows.groupBy(_block_start(key)).agg(
+    blocks = rows.groupBy(_first_id(key)).agg(
         (F.count("*") - F.count(key)).alias("nulls"),
         (F.count(key) - F.bit_count(F.bit_or(_bit(key)))).alias("repeats"),
         F.min(key).alias("lowest"),
@@ -72,33 +84,32 @@ def require_new_keys(
         return highest_stored if highest is None else highest
     if lowest <= highest_stored:
         overlapping = stored.where(F.col(key).between(lowest, highest))
-        clash = with_key_presence(rows.select(key), overlapping, key, "taken").where("taken").first()
+        marked = with_key_presence(rows.select(key), overlapping, key, "taken")
+        clash = marked.where("taken").agg(F.min(key)).first()[0]
         if clash is not None:
-            raise KeyViolation(f"{key} {clash[key]} is already stored")
+            raise KeyViolation(f"{key} {clash} is already stored")
     return max(highest, highest_stored)
 
 
 def missing_ranges(rows: DataFrame, key: str) -> DataFrame:
-    """`gap_start` and `gap_end` of each run of absent ids between the lowest and the highest."""
-    rows = rows.where(F.col(key).isNotNull())
-    mask = F.col("_mask")
-
-    def positions(bits: Column, in_full_block: int) -> Column:
-        candidates = F.sequence(F.lit(0), F.lit(_LAST_BIT))
-        return F.when(mask == -1, F.array(F.lit(in_full_block))).otherwise(
-            F.filter(candidates, lambda position: F.getbit(bits, position) == 1)
-        )
+    """`gap_start` and `gap_end` of each run of absent ids between the lowest and the highest.
 
-    starts = positions(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1))), 0)
-    ends = positions(mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1))), _LAST_BIT)
-    runs = (
-        _blocks(rows, key)
-        .select("_start", F.inline(F.arrays_zip(starts.alias("first"), ends.alias("last"))))
-        .selectExpr("_start + first as run_start", "_start + last as run_end")
+    Only the ids that begin or end a run of present ones within their block are put in order.
+    """
+    ids = rows.select(F.col(key).alias("id")).dropna()
+    positions = f"if(id_mask = -1, array(0, {_LAST_BIT}), sequence(0, {_LAST_BIT}))"
+    edges = (
+        id_masks(ids, "id")
+        .selectExpr("*", f"explode({positions}) as position")
+        .selectExpr(
+            "first_id + position as id",
+            "getbit(id_mask & ~shiftleft(id_mask, 1), position) = 1 as begins",
+            "getbit(id_mask & ~shiftrightunsigned(id_mask, 1), position) = 1 as ends",
+        )
+        .where("begins or ends")
     )
-    ranges = Ranges.sample(rows.select(F.col(key).alias("run_start")), ["run_start"])
     return (
-        with_previous(runs, ranges, ["run_end"], "previous")
-        .where("previous.run_end + 1 < run_start")
-        .selectExpr("previous.run_end + 1 as gap_start", "run_start - 1 as gap_end")
+        with_previous(edges, Ranges.sample(ids, ["id"]), ["id"], "previous")
+        .where("begins and previous.id + 1 < id")
+        .selectExpr("previous.id + 1 as gap_start", "id - 1 as gap_end")
     )

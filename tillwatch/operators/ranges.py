@@ -12,9 +12,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch.session import parallelism
 
@@ -22,12 +22,12 @@ RANGE = "_range"
 SPREAD = "_spread"
 
 MAX_RANGES = 32_768
-_RANGES_PER_TASK = 4
+_RANGES_PER_TASK = 16
 _SAMPLES_PER_RANGE = 20
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Ranges:
     """Cut points within the groups of `keys`, along the ascending `order`, nulls first.
 
@@ -37,9 +37,9 @@ class Ranges:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column
-    cut_count: int
-    is_cut: Column
+    point_type: StructType
+    cuts: tuple[str, ...]
+    cut_groups: tuple[int, ...]
 
     @classmethod
     def sample(
@@ -51,7 +51,7 @@ class Ranges:
     ) -> Ranges:
         """Choose cuts for `rows`, or for anything that is distributed like them.
 
-        By default a range holds a quarter of one task's even share of the rows.
+        By default each task's even share of the rows makes several ranges.
         """
         points = rows.select(*keys, *order)
         row_count = max(points.count(), 1)
@@ -59,28 +59,46 @@ class Ranges:
             wanted = _RANGES_PER_TASK * parallelism(rows.sparkSession)
         else:
             wanted = math.ceil(row_count / rows_per_range)
-        group = F.xxhash64(F.lit(0), *keys)
         picked = []
         if wanted > 1:
             fraction = min(min(wanted, MAX_RANGES) * _SAMPLES_PER_RANGE / row_count, 1.0)
-            picked = _pick_cuts(points.sample(fraction=fraction, seed=0), group, keys, order)
-        cut_groups = ",".join(f"{value}L" for value in sorted({row.group for row in picked}))
-        hashed_keys = ",".join(["0", *(f"`{key}`" for key in keys)])
+            picked = _pick_cuts(points.sample(fraction=fraction, seed=0), keys, order)
         return cls(
-            keys=tuple(keys),
-            order=tuple(order),
-            cuts=F.from_json(
-                F.lit(f"[{','.join(row.cut for row in picked)}]"),
-                ArrayType(points.schema),
-                _JSON_OPTIONS,
-            ),
-            cut_count=len(picked),
-            is_cut=F.expr(f"xxhash64({hashed_keys}) in ({cut_groups})" if picked else "false"),
+            tuple(keys),
+            tuple(order),
+            points.schema,
+            cuts=tuple(row.point for row in picked),
+            cut_groups=tuple({row.group_hash for row in picked}),
         )
 
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's group may span several ranges."""
+        hashes = ", ".join(f"{value}L" for value in self.cut_groups)
+        return F.expr(f"{_group_hash(self.keys)} in ({hashes})" if hashes else "false")
+
+    @property
+    def within(self) -> WindowSpec:
+        """The rows of one range of one group, in order."""
+        return Window.partitionBy(*self.keys, RANGE).orderBy(*self.order)
+
+    @property
+    def across(self) -> WindowSpec:
+        """The summaries of one group's ranges, in order."""
+        return Window.partitionBy(*self.keys).orderBy(RANGE)
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `RANGE`, a number that never falls along the order within a group."""
-        return rows.withColumn(RANGE, F.when(self.is_cut, self._cuts_passed()).otherwise(0))
+        """Add `RANGE`: the number of cuts at or before the row, or 0 in a group without cuts.
+
+        This is a binary search with one projection per level, which stays in generated code.
+        """
+        node = F.col(RANGE)
+        searching = rows.withColumns({RANGE: F.when(self.is_cut, 0), "_point": self._point()})
+        for level in reversed(range(len(self.cuts).bit_length())):
+            pivots = self._array(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            passed = F.when(F.get(pivots, node) <= F.col("_point"), 1).otherwise(0)
+            searching = searching.withColumn(RANGE, 2 * node + passed)
+        return searching.select(*rows.columns, F.coalesce(node, F.lit(0)).alias(RANGE))
 
     def assign_spreading_ties(self, rows: DataFrame, spread: Column) -> DataFrame:
         """Like `assign`, for an order in which one value may be very common.
@@ -89,37 +107,23 @@ class Ranges:
         `spread` as their `SPREAD`, by which to divide them further. For other rows it is null.
         """
         passed = F.col(RANGE)
-        on_cut = F.get(self.cuts, passed - 1).eqNullSafe(self._point())
+        on_cut = F.get(self._array(self.cuts), passed - 1).eqNullSafe(self._point())
         return self.assign(rows).withColumns(
             {RANGE: 2 * passed - on_cut.cast("int"), SPREAD: F.when(on_cut, spread)}
         )
 
-    @property
-    def within(self) -> WindowSpec:
-        """The rows of one range of one group, in order."""
-        return Window.partitionBy(*self.keys, RANGE).orderBy(*self.order)
-
-    @property
-    def across(self) -> WindowSpec:
-        """The summaries of one group's ranges, in order."""
-        return Window.partitionBy(*self.keys).orderBy(RANGE)
-
     def _point(self) -> Column:
         return F.struct(*self.keys, *self.order)
 
-    def _cuts_passed(self) -> Column:
-        """Binary search for the number of cuts at or before the row."""
-        point = self._point()
-        steps = [2**bit for bit in reversed(range(max(self.cut_count.bit_length(), 1)))]
+    def _array(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.point_type), _JSON_OPTIONS)
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= point
-            return F.when(reached, passed + step).otherwise(passed)
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
 
 
-def _pick_cuts(sample: DataFrame, group: Column, keys: Sequence[str], order: Sequence[str]) -> list:
+def _pick_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
     """Every `_SAMPLES_PER_RANGE`-th sampled point of each group, as JSON, in ascending order."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
@@ -128,7 +132,8 @@ def _pick_cuts(sample: DataFrame, group: Column, keys: Sequence[str], order: Seq
         .where(F.col("_place") % _SAMPLES_PER_RANGE == 0)
         .sortWithinPartitions(*keys, *order)
         .select(
-            group.alias("group"), F.to_json(F.struct(*keys, *order), _JSON_OPTIONS).alias("cut")
+            F.expr(_group_hash(keys)).alias("group_hash"),
+            F.to_json(F.struct(*keys, *order), _JSON_OPTIONS).alias("point"),
         )
         .collect()
     )

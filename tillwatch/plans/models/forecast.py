@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import sum_amounts
@@ -22,9 +22,10 @@ def daily_sales_forecast(
 ) -> DataFrame:
     """Forecast the sales of each day from `first_day` on, from earlier days only.
 
-    A forecast is the level of the last four weeks, times the weekday's usual share, times the way
-    the level moved over the same weeks in up to five earlier years. Each is a median, so peak days
-    and closed days don't distort it. The actual total is shown beside it.
+    The number of sales is steadier than their total, so that is what is forecast: the level of the
+    last four weeks, times the weekday's usual share, times the way the level moved over the same
+    weeks in up to five earlier years. Each is a median, so peak days and closed days don't distort
+    it. The weekday's mean sale over the last year then turns the number into a total.
     """
     if not 0 < days <= _YEAR_DAYS - _BASE_DAYS:
         raise ValueError(f"days must be from 1 to {_YEAR_DAYS - _BASE_DAYS}")
@@ -37,11 +38,15 @@ def daily_sales_forecast(
     daily = (
         sales.unionByName(ends, allowMissingColumns=True)
         .groupBy("sale_date")
-        .agg(F.coalesce(sum_amounts("total"), F.lit(0)).alias("actual_total"))
+        .agg(
+            F.count("total").alias("sale_count"),
+            F.coalesce(sum_amounts("total"), F.lit(0)).alias("actual_total"),
+        )
     )
     series = fill_missing_days(daily, "sale_date").withColumns(
         {
-            "known": F.when(day < first, F.col("actual_total").cast("double")),
+            "known_count": F.when(day < first, F.col("sale_count")),
+            "known_total": F.when(day < first, F.col("actual_total").cast("double")),
             "days_back": F.datediff(F.lit(last), day),
         }
     )
@@ -53,25 +58,33 @@ def daily_sales_forecast(
     )
 
 
+def _median_or_one(value: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.median(value).over(window), F.lit(1.0))
+
+
 def _with_forecast(series: DataFrame, days: int) -> DataFrame:
-    """Decompose an unbroken daily series; its `known` values stop `days` before its end."""
-    known, share = F.col("known"), F.col("weekday_share")
-    week_mean = F.avg(known).over(Window.orderBy("sale_date").rowsBetween(-3, 3))
-    weekday = Window.partitionBy(F.dayofweek("sale_date"))
-    year = Window.partitionBy(F.expr(f"days_back div {_YEAR_DAYS}"))
+    """Decompose an unbroken daily series whose known values stop `days` before its end."""
+    count, share = F.col("known_count"), F.col("weekday_share")
+    weekday, year = F.dayofweek("sale_date"), F.expr(f"days_back div {_YEAR_DAYS}")
+    same_year, same_weekday_and_year = Window.partitionBy(year), Window.partitionBy(weekday, year)
+    week_mean = F.avg(count).over(Window.orderBy("sale_date").rowsBetween(-3, 3))
     place = F.col("days_back") % _YEAR_DAYS
-    level = F.when(share > 0, known / share)
+    level = F.try_divide(count, share)
     in_base, in_horizon = place.between(days, days + _BASE_DAYS - 1), place < days
-    yearly_move = F.when((place == 0) & (F.col("base") > 0), F.col("ahead") / F.col("base"))
-    move = F.coalesce(F.median(yearly_move).over(Window.partitionBy()), F.lit(1.0))
+    move = _median_or_one(F.when(place == 0, F.try_divide("ahead", "base")), Window.partitionBy())
+    mean_sale = F.try_divide(
+        F.sum("known_total").over(same_weekday_and_year), F.sum(count).over(same_weekday_and_year)
+    )
+    forecast = F.col("base") * share * move * F.col("mean_sale")
     return (
-        series.withColumn("share_of_week", F.when(week_mean > 0, known / week_mean))
-        .withColumn("weekday_share", F.coalesce(F.median("share_of_week").over(weekday), F.lit(1.0)))
+        series.withColumn("share_of_week", F.try_divide(count, week_mean))
+        .withColumn("weekday_share", _median_or_one(F.col("share_of_week"), Window.partitionBy(weekday)))
         .withColumns(
             {
-                "base": F.median(F.when(in_base, level)).over(year),
-                "ahead": F.median(F.when(in_horizon, level)).over(year),
+                "base": F.median(F.when(in_base, level)).over(same_year),
+                "ahead": F.median(F.when(in_horizon, level)).over(same_year),
+                "mean_sale": mean_sale,
             }
         )
-        .withColumn("forecast_total", F.coalesce(F.col("base") * share * move, F.lit(0.0)))
+        .withColumn("forecast_total", F.coalesce(forecast, F.lit(0.0)))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.named import SqlFunction
 from tillwatch.operators.layout import clustered_by
 from tillwatch.operators.ordered import sorted_with_rank
+from tillwatch.session import session_settings
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.schemas import MONEY, MONEY_SUM, SCHEMAS
 from tillwatch.sources.stored import Table, Warehouse
@@ -64,18 +65,18 @@ def write_band_listings(
 ) -> Table:
     """Replace `band_listings` with one partition per band, its files in order of line total.
 
-    Only the widest band is shuffled. Each task then hands its lines to every band that holds them.
+    Only the widest band is sorted. Each task then writes its lines, in that order, to one open file
+    for every band that holds them.
     """
     listed = (
-        in_price_band(lines, low, max(highs))
-        .repartitionByRange("line_total", "detail_id")
+        clustered_by(in_price_band(lines, low, max(highs)), "line_total", "detail_id")
         .withColumn("band_high", F.explode(F.lit(sorted(set(highs)))))
         .where("unit_price <= band_high")
     )
-    listings = warehouse.table(
-        "band_listings", partition=F.col("band_high"), sort_by=["line_total", "detail_id"]
-    )
-    listings.replace(listed)
+    listings = warehouse.table("band_listings", partition=F.col("band_high"))
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(highs) + 1)}
+    with session_settings(warehouse.spark, open_files):
+        listings.replace(listed)
     return listings
 
 

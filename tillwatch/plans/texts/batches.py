@@ -17,7 +17,7 @@ _SPACE = r"[ \t\r\n]"
 _HINT_CLAUSE = rf"(?i)use{_SPACE}++hint{_SPACE}*+\(([^)]*+)\)"
 _HINT_NAME = r"'([A-Za-z0-9_]++)'"
 _NAME_CHARACTER = r"[\p{L}\p{Nd}_.]"
-_CALLED_NAME = rf"({_NAME_CHARACTER}++ *+\(?)"
+_CALLED_NAME = rf"(?<!{_NAME_CHARACTER})({_NAME_CHARACTER}++) *+\("
 
 
 def batch_costs(log: DataFrame, measure: str) -> DataFrame:
@@ -95,8 +95,8 @@ def called_names(texts: DataFrame) -> DataFrame:
     word = F.explode(F.regexp_extract_all("batch_text", F.lit(_CALLED_NAME)))
     return (
         texts.select("sql_handle", "object_id", word.alias("word"))
-        .where("endswith(word, '(') and contains(word, '.')")
-        .groupBy("sql_handle", "object_id", _fold_case(F.btrim("word", F.lit(" ("))).alias("name"))
+        .where("contains(word, '.')")
+        .groupBy("sql_handle", "object_id", _fold_case("word").alias("name"))
         .agg(F.count("*").alias("call_sites"))
     )
 

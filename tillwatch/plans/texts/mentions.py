@@ -19,45 +19,54 @@ _KEYWORDS = """
     outer output over partition percent pivot return right rows select set table then ties top
     truncate union unpivot update using values when where while with""".split()
 
-_WORD = r"[\p{L}_][\p{L}\p{Nd}_$]*+"
-_WORD_START = r"(?<![\p{L}\p{Nd}_$@#.\]])"
-_NO_KEYWORD = rf"(?!(?:{'|'.join(_KEYWORDS)})(?![\p{{L}}\p{{Nd}}_$]))"
-_PART = rf"(?:\[[^\]]*+\]|{_WORD})"
+# The phrases that a table name follows.
+_WRITE_VERBS = "insert into|insert|delete from|delete|merge into|merge|update|truncate table|into"
+_READ_VERBS = "(?<!distinct |next )from|join|apply|using"
+
+_BRACKETED = r"\[[^\]]*+\]"
+_WORD = r"[\p{L}_][\p{L}\d_$]*+"
+_WORD_START = r"(?<![\p{L}\d_$@#.\]])"
+_NO_KEYWORD = rf"(?!(?:{'|'.join(_KEYWORDS)})(?![\p{{L}}\d_$]))"
+_PART = rf"(?:{_BRACKETED}|{_WORD})"
 _NAME = rf"{_NO_KEYWORD}{_PART}(?:\.++{_PART})*+"
 
-_WRITE_VERB = "insert into|insert|delete from|delete|merge into|merge|update|truncate table|into"
-_READ_VERB = "from|join|apply|using"
+_QUOTED_OR_COMMENT = rf"(?s)({_BRACKETED})|(?:\bn)?(')[^']*+'|--[^\r\n]*+|/\*.*?(?:\*/|\z)"
+_LITERALS = rf"(?:'|{_WORD_START}\d[\d.]*+)(?:[\s,]*+(?:'|\d[\d.]*+))*+(?![^\[\]]{{0,128}}+\])"
+_HINTS = r" \b(?:option ?\((?:[^()]++|\([^()]*+\))*+\)|with ?\([^()]*+\))"
+
+# Groups: the verb (none after a comma), the name, an opening parenthesis, and the alias.
 _TABLE = (
-    rf"(?:{_WORD_START}({_WRITE_VERB}|{_READ_VERB})(?: |(?=\[))|\G(?!\A) ?, ?|\A ?, ?)"
-    rf"([@#]*+{_NAME})( ?\((?!nolock\)))?"
-    rf"(?:(?<!\()(?: as)? {_NO_KEYWORD}({_WORD}))?"
+    rf"(?:{_WORD_START}({_WRITE_VERBS}|{_READ_VERBS}) |\G(?!\A) ?, ?)"
+    rf"([@#]*+{_NAME})(?:( ?\()|(?: as)? {_NO_KEYWORD}({_WORD}))?"
 )
 _NAMED_SUBQUERY = rf"(?:{_WORD_START}with |, ?)({_PART}) ?(?:\([^()]*+\) ?)?as ?\("
-_DECORATION = r"\b(?:option ?\((?:[^()]++|\([^()]*+\))*+\)|with ?\([^()]*+\))"
-_COMPARED_COLUMN = (
-    rf"{_WORD_START}({_NAME})(?: ?(?:[<>]=?|=) ?-?| between -?| in ?\( ?-?)[?@0-9]"
-)
-_COLUMN = rf"{_WORD_START}(?<!\bas )({_NAME})(?! ?\()"
+_COMPARED_COLUMN = rf"{_WORD_START}({_NAME})(?: ?[<>]?=| ?[<>]| between| in ?\()[ -]*+[?@]"
+_COLUMN = rf"{_WORD_START}(?<!\bas )({_NAME})(?! ?\(|\.)"
 
 
 def bare_code(statement: ColumnOrName) -> Column:
-    """A statement in lower case, without comments or hints, and with `?` for each text literal."""
-    bracketed = r"\[[^\]]*+\]"
-    comment = r"--[^\r\n]*+|/\*.*?(?:\*/|\z)"
-    code = F.regexp_replace(
-        F.lower(statement), rf"(?s)({bracketed}|'[^']*+')|(?:{comment})", "$1\u0000"
+    """A statement in lower case, without comments or hints, and with `?` for its literals."""
+    code = F.regexp_replace(F.lower(statement), _QUOTED_OR_COMMENT, " $1$2")
+    code = F.regexp_replace(F.regexp_replace(code, _LITERALS, "?"), r"\s++", " ")
+    return F.trim(F.regexp_replace(F.replace(code, F.lit(". ["), F.lit(".[")), _HINTS, ""))
+
+
+def _found(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of every match, without the brackets that may quote a name."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), group)
+    return F.transform(matches, lambda name: F.translate(name, "[]", ""))
+
+
+def _describe(phrase: Column) -> Column:
+    name, written = phrase["name"], phrase["verb"].isin(_WRITE_VERBS.split("|"))
+    kind = (
+        F.when(name.startswith("@"), "variable")
+        .when(name.startswith("#"), "temporary")
+        .when(name.startswith("sys."), "system")
+        .when((phrase["call"] != "") & ~written, "function")
+        .otherwise("stored")
     )
-    code = F.regexp_replace(code, rf"({bracketed})\x00|(?:\bn)?(?:'[^']*+(')\x00)++", "$1$2")
-    code = F.regexp_replace(F.replace(code, F.lit("'"), F.lit("?")), r"[\s\x00]++", " ")
-    return F.regexp_replace(code, _DECORATION, "")
-
-
-def _plain(name: ColumnOrName) -> Column:
-    return F.translate(name, "[]", "")
-
-
-def _last_part(name: Column) -> Column:
-    return F.substring_index(name, ".", -1)
+    return phrase.withField("kind", kind).withField("written", written)
 
 
 def table_mentions(statements: DataFrame) -> DataFrame:
@@ -65,41 +74,26 @@ def table_mentions(statements: DataFrame) -> DataFrame:
 
     Adds `table_name`; `table_kind`, one of 'stored', 'variable', 'temporary', 'function' and
     'system'; `is_read` and `is_written`; the `aliases` that the table goes by; and the statement's
-    number of tables and of stored tables.
+    `table_count` and `stored_count`. Named subqueries and aliases aren't tables.
     """
-
-    def describe(phrase: Column) -> Column:
-        verb, name, call, alias = (F.regexp_extract(phrase, _TABLE, part) for part in (1, 2, 3, 4))
-        name, written = _plain(name), verb.isin(_WRITE_VERB.split("|"))
-        kind = (
-            F.when(name.startswith("@"), "variable")
-            .when(name.startswith("#"), "temporary")
-            .when(name.startswith("sys."), "system")
-            .when((call != "") & ~written, "function")
-            .otherwise("stored")
-        )
-        return F.struct(
-            name.alias("name"), kind.alias("kind"), written.alias("written"), alias.alias("alias")
-        )
-
-    phrases = F.regexp_extract_all("code", F.lit(_TABLE))
-    subqueries = F.transform(F.regexp_extract_all("code", F.lit(_NAMED_SUBQUERY)), _plain)
+    parts = enumerate(("verb", "name", "call", "alias"), start=1)
+    phrases = F.arrays_zip(*(_found("code", _TABLE, group).alias(part) for group, part in parts))
     tables = """array_distinct(transform(
         filter(mentions, m -> not array_contains(subqueries, m.name)
             and not exists(mentions, other -> other.alias = m.name and other.name != m.name)),
         m -> struct(m.name as table_name, m.kind as table_kind)))"""
     own = "filter(mentions, m -> m.name = table_name)"
+    written = "m.written and (m.name = table_name or array_contains(aliases, m.name))"
     return (
-        statements.withColumns({"mentions": F.transform(phrases, describe), "subqueries": subqueries})
+        statements.withColumn("mentions", F.transform(phrases, _describe))
+        .withColumn("subqueries", _found("code", _NAMED_SUBQUERY))
         .selectExpr("*", f"{tables} as tables")
-        .selectExpr("*", "inline_outer(tables)")
-        .where("table_name is not null")
-        .selectExpr("*", f"transform({own}, m -> m.alias) as aliases")
+        .selectExpr("*", "inline(tables)")
+        .selectExpr("*", f"{own}.alias as aliases")
         .selectExpr(
             "* except (mentions, subqueries, tables)",
-            f"exists({own}, m -> not m.written) as is_read",
-            "exists(mentions, m -> m.written"
-            " and (m.name = table_name or array_contains(aliases, m.name))) as is_written",
+            f"array_contains({own}.written, false) as is_read",
+            f"exists(mentions, m -> {written}) as is_written",
             "size(tables) as table_count",
             "size(filter(tables, t -> t.table_kind = 'stored')) as stored_count",
         )
@@ -112,24 +106,26 @@ def _own_columns(names: Column) -> Column:
     A name without a qualifier is attributed only if the statement has a single stored table.
     """
 
+    def last_part(name: Column) -> Column:
+        return F.substring_index(name, ".", -1)
+
     def is_own(name: Column) -> Column:
         qualifier = F.substring_index(F.substring_index(name, ".", -2), ".", 1)
-        known_as = F.array_append("aliases", _last_part(F.col("table_name")))
+        known_as = F.array_append("aliases", last_part(F.col("table_name")))
         return F.when(name.contains("."), F.array_contains(known_as, qualifier)).otherwise(
             F.col("stored_count") == 1
         )
 
-    own = F.filter(F.transform(names, _plain), is_own)
-    return F.array_sort(F.array_distinct(F.transform(own, _last_part)))
+    return F.array_sort(F.array_distinct(F.transform(F.filter(names, is_own), last_part)))
 
 
 def filter_columns() -> Column:
     """For a row of `table_mentions`: the columns that a where clause compares with a value."""
-    conditions = F.regexp_extract("code", rf"{_WORD_START}where\b(.*)", 1)
-    return _own_columns(F.regexp_extract_all(conditions, F.lit(_COMPARED_COLUMN)))
+    conditions = F.regexp_extract("code", rf"(?s){_WORD_START}where\b(.*)", 1)
+    return _own_columns(_found(conditions, _COMPARED_COLUMN))
 
 
 def used_columns() -> Column:
     """For a row of `table_mentions`: all columns of the table that the statement names."""
     without_tables = F.regexp_replace(F.regexp_replace("code", _TABLE, " "), _NAMED_SUBQUERY, " ")
-    return _own_columns(F.regexp_extract_all(without_tables, F.lit(_COLUMN)))
+    return _own_columns(_found(without_tables, _COLUMN))

@@ -14,30 +14,40 @@ from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
 _AGGREGATION = r"\b(?:group by\b|(?:sum|avg|count|min|max) ?\()"
-_ALL_COLUMNS = r"(?:select|distinct|top \(?\d+\)?|[.,]) ?\*"
+_ALL_COLUMNS = r"(?:select|distinct|top \(?\?\)?|[.,]) ?\*"
+
+# For each cost of a statement: how two values combine, and its value for a single execution.
+_COSTS = {
+    "runs": ("sum", "1"),
+    "logical_reads": ("sum", "logical_reads"),
+    "measured_reads": ("sum", "if(actual_rows is null, 0, logical_reads)"),
+    "row_weighted_reads": ("sum", "logical_reads * greatest(actual_rows, 0D)"),
+    "max_rows": ("max", "actual_rows"),
+}
 
 
 def statement_tables(log: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per executed statement and table in its text, with the statement's costs.
+    """One row per form of statement and table in it, with the costs of all statements of that form.
 
-    The log doesn't say which table a page came from, so `shared_reads` divides a statement's reads
-    evenly among its tables.
+    Statements that differ only in their literals are merged first, so each form is searched once.
+    The log doesn't say which table a page came from, so `shared_reads` divides the reads evenly.
     """
     costs = (
         executions(log, *STATEMENT, "logical_reads", "actual_rows")
         .groupBy(*STATEMENT)
-        .agg(
-            F.count("*").alias("runs"),
-            F.sum("logical_reads").alias("logical_reads"),
-            F.avg("actual_rows").alias("mean_rows"),
-            F.max("actual_rows").alias("max_rows"),
-        )
+        .agg(*(F.expr(f"{how}({value}) as {name}") for name, (how, value) in _COSTS.items()))
     )
     code = bare_code(exact_statement("batch_text", "start_offset", "end_offset"))
-    statements = costs.join(texts.where("batch_text is not null"), "sql_handle").select(
-        *costs.columns, code.alias("code")
+    forms = (
+        costs.join(texts.where("batch_text is not null"), "sql_handle")
+        .groupBy(code.alias("code"))
+        .agg(
+            F.count("*").alias("statement_count"),
+            *(F.expr(f"{how}({name}) as {name}") for name, (how, _) in _COSTS.items()),
+        )
     )
-    return table_mentions(statements).selectExpr("*", "logical_reads / table_count as shared_reads")
+    mentions = table_mentions(stage(forms, "statement-forms"))
+    return mentions.selectExpr("*", "logical_reads / table_count as shared_reads")
 
 
 def statement_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +62,7 @@ def statement_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         statement_tables(log, read_table(spark, data_dir, "statement_text"))
         .groupBy("table_name", "table_kind")
         .agg(
-            F.count("*").alias("statement_count"),
+            F.sum("statement_count").alias("statement_count"),
             F.sum("runs").alias("runs"),
             sum_or_zero(F.when(F.col("is_read"), F.col("runs"))).alias("read_runs"),
             sum_or_zero(F.when(F.col("is_written"), F.col("runs"))).alias("write_runs"),
@@ -72,21 +82,13 @@ def layout_advice(spark: SparkSession, data_dir: str, count: int = 100) -> DataF
     maintain it.
     """
     log = read_table(spark, data_dir, "exec_log")
-    scans = F.col("code").rlike(_AGGREGATION) & ~F.col("code").rlike(_ALL_COLUMNS)
+    code = F.col("code")
+    scans = code.rlike(_AGGREGATION) & ~code.rlike(_ALL_COLUMNS) & ~F.col("is_written")
     uses = stage(
         statement_tables(log, read_table(spark, data_dir, "statement_text"))
         .where("table_kind = 'stored'")
-        .select(
-            "table_name",
-            "runs",
-            "shared_reads",
-            "mean_rows",
-            "max_rows",
-            "is_written",
-            (scans & ~F.col("is_written")).alias("is_scan"),
-            filter_columns().alias("filtered"),
-            used_columns().alias("used"),
-        ),
+        .withColumns({"is_scan": scans, "filtered": filter_columns(), "used": used_columns()})
+        .drop("code"),
         "table-uses",
     )
     saved = """bigint(round(if(advice = 'filter_layout',
@@ -126,11 +128,11 @@ def _candidates(uses: DataFrame) -> DataFrame:
             F.size("names").alias("width"),
         )
         .agg(
-            F.count("*").alias("statement_count"),
+            F.sum("statement_count").alias("statement_count"),
             F.sum("runs").alias("runs"),
             F.sum("shared_reads").alias("logical_reads"),
-            F.expr("sum(if(mean_rows is null, 0, shared_reads)) as measured_reads"),
-            F.expr("sum(shared_reads * greatest(mean_rows, 0)) as row_weighted_reads"),
+            F.expr("sum(measured_reads / table_count) as measured_reads"),
+            F.expr("sum(row_weighted_reads / table_count) as row_weighted_reads"),
         )
     )
 

@@ -6,7 +6,7 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,8 +44,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 def stage_and_count(
     rows: DataFrame, label: str, **conditions: Column
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Stage `rows`, and count in the same pass how many meet each named condition."""
-    observation = Observation()
+    """Stage `rows`, and count how many of them meet each named condition."""
+    staged = stage(rows, label)
     counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    staged = stage(rows.observe(observation, *counters), label)
-    return staged, observation.get
+    return staged, staged.agg(*counters).first().asDict()

@@ -95,7 +95,7 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now. Later changes to the table don't show in the result."""
-        return self.spark.read.schema(self.schema).parquet(*self.folders(partitions))
+        return _read_folders(self.spark, self.schema, self.folders(partitions))
 
     def create(self, schema: str | StructType) -> None:
         """Make the table an empty one with this schema, replacing any earlier one."""
@@ -212,16 +212,17 @@ class Table:
         name = self._write_folder(rows)
         highest_key = base.highest_key
         if self.key is not None:
-            reader = self.spark.read.schema(f"`{self.key}` bigint")
-            kept = [f"{self.path}/{folder}" for names in folders.values() for folder in names]
-            highest_key = require_new_keys(
-                reader.parquet(f"{self.path}/{name}"), reader.parquet(*kept), self.key, highest_key
-            )
+            kept = [folder for names in folders.values() for folder in names]
+            highest_key = require_new_keys(self._keys([name]), self._keys(kept), self.key, highest_key)
         for value, folder in self._partition_folders(name).items():
             folders[value] = [*folders.get(value, []), folder]
         loads = base.loads if load is None else {**base.loads, load.source: load.number}
         self._publish(_Version(base.number + 1, base.schema, folders, loads, highest_key))
 
+    def _keys(self, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return _read_folders(self.spark, f"`{self.key}` bigint", paths)
+
     def _write_folder(self, rows: DataFrame) -> str:
         name = f"data-{uuid.uuid4().hex}"
         partition_by = []
@@ -260,6 +261,12 @@ class Table:
         return self._known
 
 
+def _read_folders(spark: SparkSession, schema: str | StructType, paths: Sequence[str]) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(*paths)
+    # The limit shows the optimizer that there are no rows, so that it can drop joins with them.
+    return rows if paths else rows.limit(0)
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 

@@ -8,13 +8,33 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.operators.top import latest
 from tillwatch.plans.memory.sizing import is_oversized, is_spill
-from tillwatch.sources.executions import RUN_ORDER, STATEMENT
+from tillwatch.sources.executions import STATEMENT
+from tillwatch.sources.stored import Load
 from tillwatch.streaming.runs import StreamRun
 
+# For each counter: how two values combine, and its value for a single execution.
+_COUNTERS = {
+    "first_seen": ("min", "ts"),
+    "last_seen": ("max", "ts"),
+    "execution_count": ("sum", "1L"),
+    "total_elapsed_us": ("sum", "elapsed_us"),
+    "total_reads": ("sum", "logical_reads"),
+    "min_grant_kb": ("min", "grant_kb"),
+    "max_grant_kb": ("max", "grant_kb"),
+}
+_LAST_VALUES = ("exec_id", "grant_kb", "elapsed_us")
 
-def _first_deliveries(run: StreamRun, *columns: str) -> DataFrame:
-    """Each execution once. Only its id is kept as state."""
-    return run.read("exec_log").select("exec_id", *columns).dropDuplicates(["exec_id"])
+
+def _combine_counters(counters: DataFrame) -> DataFrame:
+    last_values = [f"last_{name}" for name in _LAST_VALUES]
+    return (
+        counters.groupBy(*STATEMENT)
+        .agg(
+            *(F.expr(f"{how}({name}) as {name}") for name, (how, _) in _COUNTERS.items()),
+            latest(["last_seen"], last_values).alias("last"),
+        )
+        .select(*STATEMENT, *_COUNTERS, *(f"last.{name}" for name in last_values))
+    )
 
 
 def stream_execution_stats(
@@ -24,27 +44,40 @@ def stream_execution_stats(
 
     The last values are those of the execution that began last, not the one that arrived last.
     """
-    run = StreamRun(spark, "live_execution_stats", data_dir, out_dir, **options)
-    counters = (
-        _first_deliveries(run, *STATEMENT, "ts", "grant_kb", "elapsed_us", "logical_reads")
-        .groupBy(*STATEMENT)
-        .agg(
-            F.min("ts").alias("first_seen"),
-            F.max("ts").alias("last_seen"),
-            F.count("*").alias("execution_count"),
-            F.sum("elapsed_us").alias("total_elapsed_us"),
-            F.sum("logical_reads").alias("total_reads"),
-            F.min("grant_kb").alias("min_grant_kb"),
-            F.max("grant_kb").alias("max_grant_kb"),
-            latest(RUN_ORDER, ["grant_kb", "elapsed_us"]).alias("last"),
-        )
-        .selectExpr(
-            "* except (last)",
-            "last.grant_kb as last_grant_kb",
-            "last.elapsed_us as last_elapsed_us",
+
+    def as_counters(runs: DataFrame) -> DataFrame:
+        return runs.selectExpr(
+            *STATEMENT,
+            *(f"{value} as {name}" for name, (_, value) in _COUNTERS.items()),
+            *(f"{name} as last_{name}" for name in _LAST_VALUES),
         )
+
+    run = StreamRun(spark, "live_execution_stats", data_dir, out_dir, **options)
+    log = run.read("exec_log").select(*STATEMENT, *_LAST_VALUES, "ts", "logical_reads")
+    counters = run.upsert_table("live_execution_stats", as_counters(log).schema, STATEMENT)
+
+    def store(runs: DataFrame, load: Load) -> None:
+        counters.accumulate(as_counters(runs), _combine_counters, load)
+
+    run.process_once_each(log, "exec_id", store)
+    return counters.read().drop("last_exec_id")
+
+
+def _sliding_hours(runs: DataFrame) -> DataFrame:
+    """Counts per quarter of an hour, each repeated for the four hours that contain it."""
+    quarters = runs.groupBy(F.window("ts", "15 minutes").start.alias("quarter")).agg(
+        F.count("*").alias("runs"),
+        F.count("shortfall_kb").alias("spills"),
+        sum_or_zero("shortfall_kb").alias("shortfall_kb"),
+        F.count_if("oversized").alias("oversized"),
     )
-    return run.maintain(counters, STATEMENT, state_grows=True)
+    hour = F.window("quarter", "1 hour", "15 minutes")
+    return quarters.select(hour.start.alias("window_start"), *quarters.columns[1:])
+
+
+def _add_up_hours(hours: DataFrame) -> DataFrame:
+    measures = hours.drop("window_start").columns
+    return hours.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def stream_hourly_spills(
@@ -52,16 +85,16 @@ def stream_hourly_spills(
 ) -> DataFrame:
     """Count spills and oversized grants in `live_hourly_spills`, for an hour from every quarter."""
     run = StreamRun(spark, "live_hourly_spills", data_dir, out_dir, **options)
-    shortfall = F.when(is_spill(), F.col("ideal_kb") - F.col("grant_kb"))
-    windows = (
-        _first_deliveries(run, "ts", "ideal_kb", "grant_kb", "used_kb")
-        .withColumn("hour", F.window("ts", "1 hour", "15 minutes"))
-        .groupBy(F.col("hour.start").alias("window_start"))
-        .agg(
-            F.count("*").alias("runs"),
-            F.count_if(is_spill()).alias("spills"),
-            sum_or_zero(shortfall).alias("shortfall_kb"),
-            F.count_if(is_oversized()).alias("oversized"),
-        )
+    log = run.read("exec_log").select(
+        "exec_id",
+        "ts",
+        F.when(is_spill(), F.col("ideal_kb") - F.col("grant_kb")).alias("shortfall_kb"),
+        is_oversized().alias("oversized"),
     )
-    return run.maintain(windows, ["window_start"], state_grows=True)
+    hours = run.upsert_table("live_hourly_spills", _sliding_hours(log).schema, ["window_start"])
+
+    def store(runs: DataFrame, load: Load) -> None:
+        hours.accumulate(_sliding_hours(runs), _add_up_hours, load)
+
+    run.process_once_each(log, "exec_id", store)
+    return hours.read()

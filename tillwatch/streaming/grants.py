@@ -57,8 +57,7 @@ def stream_grant_state(
             weeks, dates = touched.agg(F.collect_set(F.expr(_WEEK)), F.collect_set("run_date")).first()
             recent = history.read(weeks).where(F.col("run_date").isin(dates))
             days.upsert(_summarize_days(recent, touched), load)
-            statements = touched.select(*STATEMENT).distinct()
-            states.upsert(states_of(days.read().join(statements, list(STATEMENT), "left_semi")), load)
+            states.upsert(states_of(days.read(touched.select(*STATEMENT))), load)
         finally:
             touched.unpersist()
 

@@ -9,7 +9,8 @@ from tillwatch.plans.currency.conversion import base_amount, with_rates
 from tillwatch.plans.orders.bulk import BULK_QUANTITY, HEADER_COLUMNS, bulk_lines
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.stored import Load
-from tillwatch.streaming.runs import BATCH_NUMBER, StreamRun
+from tillwatch.streaming.runs import StreamRun
+from tillwatch.streaming.tables import BATCH_NUMBER
 
 _LINE_COLUMNS = ("detail_id", "order_qty", "sales_order_id")
 

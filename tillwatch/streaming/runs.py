@@ -5,52 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.top import latest_per_key
-from tillwatch.session import session_settings
+from tillwatch.operators.keys import MASKS_SCHEMA
 from tillwatch.sources.inputs import stream_table
 from tillwatch.sources.stored import Load, Table, Warehouse
+from tillwatch.streaming.tables import BATCH_NUMBER, SeenIds, UpsertTable
 
-BATCH_NUMBER = "batch_number"
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-class UpsertTable:
-    """A table in which the latest row of each key counts.
-
-    An upsert only appends the changed rows, so its cost doesn't grow with the table. Superseded rows
-    are hidden on reading, and cleared out once `compact_after` upserts have piled up.
-    """
-
-    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 32):
-        self.table = table
-        self._keys = keys
-        self._compact_after = compact_after
-
-    def upsert(self, rows: DataFrame, load: Load) -> None:
-        """Store `rows`, at most one per key, unless this load has been stored before."""
-        # Readers have had the time between two micro-batches to finish with compacted files.
-        self.table.vacuum()
-        self.table.append(rows.withColumn(BATCH_NUMBER, F.lit(load.number)), load)
-        if len(self.table.folders()) > self._compact_after:
-            self.table.compact(self._latest)
-
-    def read(self) -> DataFrame:
-        rows = self.table.read()
-        return (self._latest(rows) if len(self.table.folders()) > 1 else rows).drop(BATCH_NUMBER)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, [BATCH_NUMBER])
+Store = Callable[[DataFrame, Load], None]
 
 
 class StreamRun:
@@ -79,7 +41,7 @@ class StreamRun:
     def read(self, table: str) -> DataFrame:
         return stream_table(self._spark, self._data_dir, table, self._files_per_batch)
 
-    def table(self, name: str, schema: StructType, **options) -> Table:
+    def table(self, name: str, schema: str | StructType, **options) -> Table:
         """One of the job's tables, created empty on the first run."""
         table = self._warehouse.table(name, **options)
         if not table.exists():
@@ -90,17 +52,11 @@ class StreamRun:
         with_number = StructType(list(schema)).add(BATCH_NUMBER, "long")
         return UpsertTable(self.table(name, with_number), keys)
 
-    def process(
-        self,
-        stream: DataFrame,
-        store: Callable[[DataFrame, Load], None],
-        last_written: Table,
-        state_grows: bool = False,
-    ) -> None:
+    def process(self, stream: DataFrame, store: Store, last_written: Table) -> None:
         """Hand the new or changed rows of each micro-batch to `store`.
 
-        `store` must pass the load on to every write and end with one to `last_written`. State that
-        grows with the input is kept on disk, unless the session has chosen a state store.
+        After a stop, Spark repeats the unfinished batch. `store` must therefore pass the load on to
+        every write, and end with one to `last_written`.
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
@@ -111,24 +67,30 @@ class StreamRun:
             else:
                 store(rows, load)
 
-        chosen = self._spark.conf.get(f"{_STATE_STORE}.providerClass", None)
-        with session_settings(self._spark, _STATE_ON_DISK if state_grows and not chosen else {}):
-            query = (
-                stream.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self._warehouse.path}/_progress/{self._name}")
-                .trigger(**self._trigger)
-                .foreachBatch(on_batch)
-                .start()
-            )
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self._warehouse.path}/_progress/{self._name}")
+            .trigger(**self._trigger)
+            .foreachBatch(on_batch)
+            .start()
+        )
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def maintain(
-        self, aggregate: DataFrame, keys: Sequence[str], state_grows: bool = False
-    ) -> DataFrame:
+    def process_once_each(self, stream: DataFrame, key: str, store: Store) -> None:
+        """Like `process`, but `store` gets only the first delivery of each `key`."""
+        seen = SeenIds(self.table(f"{self._name}_seen", MASKS_SCHEMA), key)
+
+        def store_new(batch: DataFrame, load: Load) -> None:
+            store(seen.first_deliveries(batch), load)
+            seen.add(batch, load)
+
+        self.process(stream, store_new, seen.table)
+
+    def maintain(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a streaming aggregate in the table named like the job, and return its rows."""
         result = self.upsert_table(self._name, aggregate.schema, keys)
-        self.process(aggregate, result.upsert, result.table, state_grows)
+        self.process(aggregate, result.upsert, result.table)
         return result.read()

@@ -30,7 +30,7 @@ def stream_sale_ingest(
     Returns the number of each, and the loaded amounts, per day of arrival.
     """
     run = StreamRun(spark, "sale_ingest", data_dir, out_dir, **options)
-    messages = run.read("sale_intake").dropDuplicates(["intake_id"])
+    messages = run.read("sale_intake")
     valid, invalid = split_intake(messages)
     loaded = run.table("ingested_sales", valid.schema)
     quarantined = run.table("quarantined_sales", invalid.schema)
@@ -43,7 +43,7 @@ def stream_sale_ingest(
         finally:
             batch.unpersist()
 
-    run.process(messages, store, quarantined, state_grows=True)
+    run.process_once_each(messages, "intake_id", store)
     problems = quarantined.read().select("received_at", "problem")
     return (
         loaded.read()

@@ -1,0 +1,90 @@
+"""Stored tables that a stream can change cheaply, however large they have grown."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.operators.keys import id_masks, merge_masks, with_presence_in_masks
+from tillwatch.operators.top import latest_per_key
+from tillwatch.sources.stored import Load, Table
+
+BATCH_NUMBER = "batch_number"
+COMPACT_AFTER = 32
+
+
+def _append_and_compact(
+    table: Table, rows: DataFrame, load: Load, condense: Callable[[DataFrame], DataFrame]
+) -> None:
+    # Readers have had the time between two micro-batches to finish with compacted files.
+    table.vacuum()
+    table.append(rows, load)
+    if len(table.folders()) > COMPACT_AFTER:
+        table.compact(condense)
+
+
+class UpsertTable:
+    """A table in which the row with the highest `batch_number` counts for each key.
+
+    An upsert only appends the changed rows. Superseded rows are hidden on reading, and cleared out
+    once `COMPACT_AFTER` upserts have piled up.
+    """
+
+    def __init__(self, table: Table, keys: Sequence[str]):
+        self.table = table
+        self._keys = keys
+
+    def upsert(self, rows: DataFrame, load: Load) -> None:
+        """Store `rows`, at most one per key, unless this load has been stored before."""
+        numbered = rows.withColumn(BATCH_NUMBER, F.lit(load.number))
+        _append_and_compact(self.table, numbered, load, self._latest)
+
+    def accumulate(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load
+    ) -> None:
+        """Upsert what `combine` makes of `rows` and the stored rows of the same keys."""
+        if not self.table.folders():
+            self.upsert(combine(rows), load)
+            return
+        changes = combine(rows).persist()
+        try:
+            self.upsert(combine(self.read(changes).unionByName(changes)), load)
+        finally:
+            changes.unpersist()
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match `wanted` in the key columns that it has."""
+        rows = self.table.read()
+        if wanted is not None:
+            rows = rows.join(wanted, [key for key in self._keys if key in wanted.columns], "semi")
+        return (self._latest(rows) if len(self.table.folders()) > 1 else rows).drop(BATCH_NUMBER)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._keys, [BATCH_NUMBER])
+
+
+class SeenIds:
+    """Every id that a stream has delivered, as bit masks.
+
+    Without a watermark, `dropDuplicates` would keep one state entry per row for ever. Ids that are
+    handed out in sequence take about one bit each here.
+    """
+
+    def __init__(self, table: Table, key: str):
+        self.table = table
+        self._key = key
+
+    def first_deliveries(self, batch: DataFrame) -> DataFrame:
+        """One row for each id of `batch` that hasn't been added yet."""
+        marked = with_presence_in_masks(batch.distinct(), self._masks(), self._key, "_seen")
+        return marked.where("not _seen").drop("_seen")
+
+    def add(self, batch: DataFrame, load: Load) -> None:
+        """Remember the batch's ids. Do this last, so that a repeated batch finds the same rows."""
+        _append_and_compact(self.table, id_masks(batch, self._key), load, merge_masks)
+
+    def _masks(self) -> DataFrame:
+        masks = self.table.read()
+        return merge_masks(masks) if len(self.table.folders()) > 1 else masks
