@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import write_tables
+from tillwatch.operators.ranges import MIN_ROWS_SETTING
 from tillwatch.session import build_session
 from tillwatch.sources.stored import Table
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
+            # Cut even the small groups of the test tables, as large ones would be.
+            MIN_ROWS_SETTING: "1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

@@ -10,18 +10,19 @@ from tillwatch.operators import graphs
 from tillwatch.operators.claims import refused_owners
 from tillwatch.operators.graphs import shortest_paths, with_roots
 from tillwatch.operators.joins import fan_out_join
+from tillwatch.sources.scratch import stage
 
 
 @pytest.fixture
 def passes(monkeypatch):
     """The labels of the intermediate tables that the graph operators have written."""
-    labels, stage_and_count = [], graphs.stage_and_count
+    labels = []
 
-    def recording(rows, label, **conditions):
+    def recording(rows, label):
         labels.append(label)
-        return stage_and_count(rows, label, **conditions)
+        return stage(rows, label)
 
-    monkeypatch.setattr(graphs, "stage_and_count", recording)
+    monkeypatch.setattr(graphs, "stage", recording)
     return labels
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import Stopped
 from tests.support import values
+from tillwatch.operators.keys import KeyViolation
 from tillwatch.sources.files import Folder
-from tillwatch.sources.scratch import shared_folder, stage_and_count
+from tillwatch.sources.scratch import scratch_scope, shared_folder, stage
 from tillwatch.sources.space import space_used
 from tillwatch.sources.stored import Load, Warehouse
-from tillwatch.operators.keys import KeyViolation
 
 
 @pytest.fixture
@@ -134,10 +134,14 @@ def test_space_counts_data_files_only(spark, warehouse):
     assert values(space_used(spark, {"t": table.folders()})) == expected
 
 
-def test_staged_rows_lie_in_the_configured_folder(spark):
-    staged, counts = stage_and_count(spark.range(10), "numbers", small=F.col("id") < 3)
-    assert (staged.count(), counts) == (10, {"small": 3})
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged.inputFiles())
+def test_staged_rows_lie_in_the_configured_folder_until_their_scope_ends(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = stage(spark.range(10), "lasting")
+    with scratch_scope(spark):
+        assert stage(spark.range(10), "passing").count() == 10
+        assert list(shared.glob("*/passing-*"))
+    assert not list(shared.glob("*/passing-*"))
+    assert list(shared.glob("*/lasting-*")) and lasting.count() == 10
 
 
 def test_only_a_local_session_falls_back_to_a_temporary_folder():

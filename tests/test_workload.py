@@ -12,6 +12,11 @@ from tillwatch.plans.memory.feedback import grant_audit
 from tillwatch.plans.memory.peaks import concurrent_grant_peak
 from tillwatch.plans.memory.sizing import spill_episodes
 from tillwatch.plans.texts.batches import hint_names, scalar_function_usage, text_shape
+from tillwatch.plans.texts.features import (
+    function_inlining_report,
+    hint_effect,
+    upgrade_gain_by_feature,
+)
 from tillwatch.plans.texts.mentions import bare_code, filter_columns, table_mentions, used_columns
 from tillwatch.plans.texts.tables import layout_advice, statement_table_usage
 from tillwatch.plans.workload.counters import counter_deltas
@@ -235,3 +240,61 @@ def test_advice_is_ranked_by_the_reads_that_it_would_save(spark, given):
         (1, "filter_layout", "d", 900, 1),
         (2, "columnar_copy", "a, b", 300, 1),
     ]
+
+
+def test_upgrade_gains_are_credited_to_each_construct_of_a_statement(spark, given):
+    times = {1: (800, 100), 2: (100, 200), 3: (100, 100), 4: (100, 0), 9: (5, 1)}
+    runs = [(h, level, time) for h, pair in times.items() for level, time in zip((140, 150), pair)]
+    data = given(
+        statement_text=records(
+            "batch_text",
+            ("select sum(s.é(a)) from t join @v v on 1=1",),
+            ("SELECT max (a) FROM t ORDER  BY 1",),
+            ("select 'order by' from s.rows(1)",),
+            ("exec s.p",),
+        ),
+        exec_log=records("sql_handle compat_level elapsed_us", *runs),
+    )
+    gains = upgrade_gain_by_feature(spark, data)
+    assert values(gains, "feature", "statement_count", "faster", "slower", "elapsed_gain") == [
+        ("aggregation", 2, 1, 1, pytest.approx(2)),
+        ("other", 2, 0, 0, pytest.approx(1)),
+        ("scalar_function", 1, 1, 0, pytest.approx(8)),
+        ("sort", 1, 0, 1, pytest.approx(0.5)),
+        ("table_variable", 1, 1, 0, pytest.approx(8)),
+    ]
+
+
+def test_hinted_statements_are_compared_with_their_own_plain_form(spark, given):
+    data = given(
+        statement_text=records(
+            "batch_text",
+            ("select a from t where b = 1;",),
+            ("SELECT a FROM t WHERE b = 22\nOPTION (USE HINT ('x', 'y', 'X'), maxdop 2);",),
+            ("select a from t where b = 'c' option (use hint('y'))",),
+            ("select other from t option (use hint('x', 'z'))",),
+            (None,),
+        ),
+        exec_log=records("sql_handle elapsed_us", (1, 5), (1, 15), (2, 30), (3, 10), (4, 99), (5, 9)),
+    )
+    assert values(hint_effect(spark, data)) == [("X", 1, 1, 2, 3.0), ("Y", 1, 2, 2, 2.0)]
+
+
+def test_what_keeps_a_function_from_being_inlined(spark, given):
+    bodies = {
+        "/* while */ set @while = 'exec getdate()'; return xs.f(@return)": "",
+        "declare @t table (a int); EXEC s.p; return GETDATE()": "clock, table_variable, procedure_call",
+        "if @p < 1 return 0; return [s].[F] (@p - 1)": "several_returns, recursion",
+        "while 1 = 1 with n as (select 1 a) select @p = a from n; return @p": "loop, named_subquery",
+    }
+    heading = "create function s.f (@p int) returns int as begin"
+    data = given(
+        catalog_objects=records(
+            "schema_name object_name object_type",
+            *[("s", "f", "scalar_function"), ("s", "gone", "scalar_function"), ("s", "p", "procedure")],
+        ),
+        statement_text=[{"object_id": 1, "batch_text": f"{heading} {body} end"} for body in bodies],
+    )
+    report = function_inlining_report(spark, data)
+    expected = [(n, not found, found) for n, found in enumerate(bodies.values(), start=1)]
+    assert values(report, "sql_handle", "is_inlineable", "blockers") == [(None,) * 3, *expected]

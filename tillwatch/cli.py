@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from tillwatch.jobs import all_jobs, summary
 from tillwatch.session import build_session
+from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.stored import Warehouse
 
 
@@ -77,10 +78,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     spark = build_session(options.master)
-    result = job(spark, options.data, **parameters)
-    if options.out is not None:
-        table = Warehouse(spark, options.out).table(f"{options.job}_result")
-        table.replace(result)
-        print("The result is in", *table.folders())
-        result = table.read()
-    result.show(options.show, truncate=60)
+    with scratch_scope(spark):
+        result = job(spark, options.data, **parameters)
+        if options.out is not None:
+            table = Warehouse(spark, options.out).table(f"{options.job}_result")
+            table.replace(result)
+            print("The result is in", *table.folders())
+            result = table.read()
+        result.show(options.show, truncate=60)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.ranges import RANGE, SPREAD, Ranges
 from tillwatch.session import parallelism
-from tillwatch.sources.scratch import stage, stage_and_count
+from tillwatch.sources.scratch import stage
 
 CLAIMS_PER_TASK = 200_000
 
@@ -27,14 +27,12 @@ def refused_owners(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     however long it is.
     """
     refused = claims.select("owner").limit(0)
+    verdict = F.col("verdict")
     while True:
         contested = stage(_contested(claims), "contested-claims")
-        verdict = F.col("verdict")
-        verdicts, counts = stage_and_count(
-            _verdicts(contested, claims_per_task), "verdicts", waiting=verdict == _WAITING
-        )
+        verdicts = stage(_verdicts(contested, claims_per_task), "verdicts")
         refused = refused.unionByName(verdicts.where(verdict == _REFUSED).select("owner"))
-        if not counts["waiting"]:
+        if verdicts.where(verdict == _WAITING).isEmpty():
             return refused
         judged = contested.join(verdicts, "owner")
         waiting = judged.where(verdict == _WAITING).select("turn", "owner", "key")

@@ -1,4 +1,4 @@
-"""Following links to any depth, in a number of joins that grows with its logarithm."""
+"""Following links to any depth, in few passes even where chains are long."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import fan_out_join
-from tillwatch.sources.scratch import stage_and_count
+from tillwatch.sources.scratch import stage
 
 # A join that can't have more matches than this isn't worth searching for hubs.
 _FEW_MATCHES = 2_000_000
@@ -22,13 +22,12 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     plain scans, so adaptive execution splits an ancestor that very many nodes point to.
     """
     unfinished = F.col("_above").isNotNull()
-    start = nodes.withColumns(
-        {"root": F.col(node), "depth": F.lit(0).cast("bigint"), "_above": F.col(parent)}
-    )
-    current, counts = stage_and_count(start, "ancestors", unfinished=unfinished)
-    finished = current.where(~unfinished)
-    while waiting := counts["unfinished"]:
-        climbing = current.where(unfinished)
+    start = nodes.selectExpr("*", f"`{node}` as root", "0L as depth", f"`{parent}` as _above")
+    current = stage(start, "ancestors")
+    finished, climbing = current.where(~unfinished), current.where(unfinished)
+    waiting, waited = climbing.count(), None
+    # The shallowest unfinished node of a tree always finishes, so without progress only cycles remain.
+    while waiting not in (0, waited):
         known = finished.unionByName(climbing).selectExpr(
             f"`{node}` as _above", "root as _root", "depth as _depth", "_above as _beyond"
         )
@@ -38,11 +37,10 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             F.expr("coalesce(depth + _depth + 1, depth) as depth"),
             F.expr("_beyond as _above"),
         )
-        current, counts = stage_and_count(climbed, "ancestors", unfinished=unfinished)
+        current = stage(climbed, "ancestors")
         finished = finished.unionByName(current.where(~unfinished))
-        # The shallowest unfinished node of a tree always finishes, so only cycles can be left.
-        if counts["unfinished"] == waiting:
-            break
+        climbing = current.where(unfinished)
+        waiting, waited = climbing.count(), waiting
     return finished.drop("_above")
 
 
@@ -53,27 +51,24 @@ def shortest_paths(edges: DataFrame, source: str, target: str) -> DataFrame:
     while the graph behaves like chains. In a dense graph it stays short, since a long one would
     find each pair through very many midpoints.
     """
-    distinct_edges = edges.select(source, target).distinct().withColumn("hops", F.lit(1))
-    known, counts = stage_and_count(distinct_edges, "paths", found=F.lit(True))
-    edge_count = known_count = longest_count = counts["found"]
+    known = stage(edges.select(source, target).distinct().withColumn("hops", F.lit(1)), "paths")
+    edge_count = known_count = longest_count = known.count()
     longest = extensions = known
     reach = stride = 1
     while longest_count:
-        heads, tails = longest.toDF(source, "_via", "_hops"), extensions.toDF("_via", target, "hops")
+        heads = longest.toDF(source, "_via", "_hops")
+        tails = extensions.toDF("_via", target, "hops")
         if longest_count * known_count > _FEW_MATCHES:
             chains = fan_out_join(heads, tails, "_via")
         else:
             chains = heads.join(tails, "_via")
-        extended = (
-            chains.groupBy(source, target)
-            .agg(F.min(F.col("_hops") + F.col("hops")).alias("hops"))
-            .join(known, [source, target], "left_anti")
-        )
+        shortest = chains.groupBy(source, target).agg(F.expr("min(_hops + hops) as hops"))
+        found = stage(shortest.join(known, [source, target], "left_anti"), "paths")
         reach += stride
         at_reach = F.col("hops") == reach
-        found, counts = stage_and_count(extended, "paths", found=F.lit(True), longest=at_reach)
-        known, known_count = known.unionByName(found), known_count + counts["found"]
-        longest, longest_count = found.where(at_reach), counts["longest"]
+        found_count, longest_count = found.agg(F.count("*"), F.count_if(at_reach)).first()
+        known, known_count = known.unionByName(found), known_count + found_count
+        longest = found.where(at_reach)
         if known_count <= 2 * reach * edge_count:
             extensions, stride = known, reach
     return known

@@ -22,7 +22,8 @@ class KeyViolation(ValueError):
     """A write would leave a table with a null or repeated key."""
 
 
-def _first_id(key: str) -> Column:
+def first_id(key: str) -> Column:
+    """The first id of the block that a key belongs to."""
     return F.col(key).bitwiseAND(~_LAST_BIT)
 
 
@@ -32,7 +33,7 @@ def _bit(key: str) -> Column:
 
 def id_masks(rows: DataFrame, key: str) -> DataFrame:
     """The keys of `rows` as one row per block: its `first_id`, and the `id_mask` of those present."""
-    return merge_masks(rows.select(_first_id(key).alias("first_id"), _bit(key).alias("id_mask")))
+    return merge_masks(rows.select(first_id(key).alias("first_id"), _bit(key).alias("id_mask")))
 
 
 def merge_masks(masks: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def merge_masks(masks: DataFrame) -> DataFrame:
 
 def with_presence_in_masks(rows: DataFrame, masks: DataFrame, key: str, name: str) -> DataFrame:
     """Add whether each row's key is in `masks`, which has one row per block. Null never is."""
-    joined = rows.join(masks, _first_id(key) == F.col("first_id"), "left")
+    joined = rows.join(masks, first_id(key) == F.col("first_id"), "left")
     present = F.coalesce(F.col("id_mask").bitwiseAND(_bit(key)) != 0, F.lit(False))
     return joined.select(*rows.columns, present.alias(name))
 
@@ -67,7 +68,7 @@ def require_new_keys(
 
     Stored keys are read only where their range overlaps that of the new ones.
     """
-    blocks = rows.groupBy(_first_id(key)).agg(
+    blocks = rows.groupBy(first_id(key)).agg(
         (F.count("*") - F.count(key)).alias("nulls"),
         (F.count(key) - F.bit_count(F.bit_or(_bit(key)))).alias("repeats"),
         F.min(key).alias("lowest"),

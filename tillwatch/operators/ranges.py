@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -22,6 +22,9 @@ RANGE = "_range"
 SPREAD = "_spread"
 
 MAX_RANGES = 32_768
+MIN_ROWS_SETTING = "spark.tillwatch.minRowsPerRange"
+
+_DEFAULT_MIN_ROWS = "40000"
 _RANGES_PER_TASK = 16
 _SAMPLES_PER_RANGE = 20
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -49,14 +52,11 @@ class Ranges:
         keys: Sequence[str] = (),
         rows_per_range: int | None = None,
     ) -> Ranges:
-        """Choose cuts for `rows`, or for anything that is distributed like them.
-
-        By default each task's even share of the rows makes several ranges.
-        """
+        """Choose cuts for `rows`, or for anything that is distributed like them."""
         points = rows.select(*keys, *order)
         row_count = max(points.count(), 1)
         if rows_per_range is None:
-            wanted = _RANGES_PER_TASK * parallelism(rows.sparkSession)
+            wanted = _default_range_count(rows.sparkSession, row_count, grouped=bool(keys))
         else:
             wanted = math.ceil(row_count / rows_per_range)
         picked = []
@@ -119,6 +119,16 @@ class Ranges:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.point_type), _JSON_OPTIONS)
 
 
+def _default_range_count(spark: SparkSession, row_count: int, grouped: bool) -> int:
+    """Several ranges per task, but none so small that passing on its summary is the main cost.
+
+    Without groups the ranges are all that divides the work, so there is at least one per task.
+    """
+    tasks = parallelism(spark)
+    worthwhile = math.ceil(row_count / int(spark.conf.get(MIN_ROWS_SETTING, _DEFAULT_MIN_ROWS)))
+    return max(min(_RANGES_PER_TASK * tasks, worthwhile), 1 if grouped else tasks)
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
 

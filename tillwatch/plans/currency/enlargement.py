@@ -16,7 +16,7 @@ from tillwatch.plans.currency.conversion import inline_base_amount, with_rates
 from tillwatch.session import parallelism
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.schemas import MONEY
-from tillwatch.sources.scratch import stage_and_count
+from tillwatch.sources.scratch import stage
 from tillwatch.sources.stored import Table, Warehouse
 
 BIG_ORDERS_SCHEMA = f"""
@@ -69,13 +69,14 @@ def write_big_orders(
     spread = with_rates(numbered, rates).repartition(
         parallelism(warehouse.spark), F.shiftright("position", _NEIGHBOUR_BITS)
     )
-    source, counts = stage_and_count(spread, "numbered-orders", orders=F.lit(True))
+    source = stage(spread, "numbered-orders")
+    order_count = source.count()
 
     table = warehouse.table("big_orders", key="big_order_id")
     table.create(BIG_ORDERS_SCHEMA)
     for copy_numbers in batched(range(1, copies + 1), copies_per_append):
         earlier_copies = F.col("copy_no").cast("bigint") - copy_numbers[0]
-        new_id = (table.highest_key or 0) + earlier_copies * counts["orders"] + F.col("position")
+        new_id = (table.highest_key or 0) + earlier_copies * order_count + F.col("position")
         rows = scaled_copies(source, copy_numbers, seed).withColumns(
             {"big_order_id": new_id, "source_order_id": F.col("sales_order_id")}
         )

@@ -82,3 +82,42 @@ def spill_episodes(spark: SparkSession, data_dir: str, min_runs: int = 2) -> Dat
             "grant_changed",
         )
     )
+
+
+def best_fixed_grant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each statement the one grant that would have fitted the most of its executions.
+
+    A grant fits if it lies from the need to twice the need; the lowest of the best is given. Where
+    even it fits few runs, the need swings with the parameters and only feedback can help.
+    `logged_fits` counts how often the actual grant fitted. Executions without a need don't count.
+    """
+    log = (
+        read_table(spark, data_dir, "exec_log")
+        .where("ideal_kb > 0")
+        .withColumn("fitted", F.expr("grant_kb between ideal_kb and 2 * ideal_kb"))
+    )
+
+    def limits(runs: DataFrame) -> DataFrame:
+        """For each execution, the grant at which it starts to fit and that at which it stops."""
+        both = "stack(2, ideal_kb, 1, fitted, 2 * ideal_kb + 1, -1, false) as (kb, step, fitted)"
+        return runs.selectExpr(*STATEMENT, both)
+
+    steps = (
+        limits(executions(log, *STATEMENT, "ideal_kb", "fitted"))
+        .groupBy(*STATEMENT, "kb")
+        .agg(
+            F.sum("step").alias("step"),
+            F.count_if(F.col("step") > 0).alias("runs"),
+            F.count_if("fitted").alias("logged_fits"),
+        )
+    )
+    return (
+        with_running_sum(steps, Ranges.sample(limits(log), ["kb"], STATEMENT), F.col("step"), "fits")
+        .groupBy(*STATEMENT)
+        .agg(
+            F.sum("runs").alias("runs"),
+            F.max_by("kb", F.struct("fits", -F.col("kb"))).alias("best_grant_kb"),
+            F.max("fits").alias("best_fits"),
+            F.sum("logged_fits").alias("logged_fits"),
+        )
+    )

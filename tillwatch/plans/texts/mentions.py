@@ -39,16 +39,19 @@ _TABLE = (
     rf"(?:{_WORD_START}({_WRITE_VERBS}|{_READ_VERBS}) |\G(?!\A) ?, ?)"
     rf"([@#]*+{_NAME})(?:( ?\()|(?: as)? {_NO_KEYWORD}({_WORD}))?"
 )
-_NAMED_SUBQUERY = rf"(?:{_WORD_START}with |, ?)({_PART}) ?(?:\([^()]*+\) ?)?as ?\("
 _COMPARED_COLUMN = rf"{_WORD_START}({_NAME})(?: ?[<>]?=| ?[<>]| between| in ?\()[ -]*+[?@]"
 _COLUMN = rf"{_WORD_START}(?<!\bas )({_NAME})(?! ?\(|\.)"
 
+NAMED_SUBQUERY = rf"(?:{_WORD_START}with |, ?)({_PART}) ?(?:\([^()]*+\) ?)?as ?\("
+AGGREGATION = r"\b(?:group by\b|(?:sum|avg|count|min|max) ?\()"
+
 
 def bare_code(statement: ColumnOrName) -> Column:
     """A statement in lower case, without comments or hints, and with `?` for its literals."""
     code = F.regexp_replace(F.lower(statement), _QUOTED_OR_COMMENT, " $1$2")
     code = F.regexp_replace(F.regexp_replace(code, _LITERALS, "?"), r"\s++", " ")
-    return F.trim(F.regexp_replace(F.replace(code, F.lit(". ["), F.lit(".[")), _HINTS, ""))
+    code = F.regexp_replace(F.replace(code, F.lit(". ["), F.lit(".[")), _HINTS, "")
+    return F.btrim(code, F.lit(" ;"))
 
 
 def _found(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
@@ -86,7 +89,7 @@ def table_mentions(statements: DataFrame) -> DataFrame:
     written = "m.written and (m.name = table_name or array_contains(aliases, m.name))"
     return (
         statements.withColumn("mentions", F.transform(phrases, _describe))
-        .withColumn("subqueries", _found("code", _NAMED_SUBQUERY))
+        .withColumn("subqueries", _found("code", NAMED_SUBQUERY))
         .selectExpr("*", f"{tables} as tables")
         .selectExpr("*", "inline(tables)")
         .selectExpr("*", f"{own}.alias as aliases")
@@ -127,5 +130,5 @@ def filter_columns() -> Column:
 
 def used_columns() -> Column:
     """For a row of `table_mentions`: all columns of the table that the statement names."""
-    without_tables = F.regexp_replace(F.regexp_replace("code", _TABLE, " "), _NAMED_SUBQUERY, " ")
+    without_tables = F.regexp_replace(F.regexp_replace("code", _TABLE, " "), NAMED_SUBQUERY, " ")
     return _own_columns(_found(without_tables, _COLUMN))

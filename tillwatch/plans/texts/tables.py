@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.functions.text import exact_statement
 from tillwatch.operators.top import top_rows
-from tillwatch.plans.texts.mentions import bare_code, filter_columns, table_mentions, used_columns
+from tillwatch.plans.texts.mentions import (
+    AGGREGATION,
+    bare_code,
+    filter_columns,
+    table_mentions,
+    used_columns,
+)
 from tillwatch.sources.executions import STATEMENT, executions
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
-_AGGREGATION = r"\b(?:group by\b|(?:sum|avg|count|min|max) ?\()"
 _ALL_COLUMNS = r"(?:select|distinct|top \(?\?\)?|[.,]) ?\*"
 
 # For each cost of a statement: how two values combine, and its value for a single execution.
@@ -83,7 +88,7 @@ def layout_advice(spark: SparkSession, data_dir: str, count: int = 100) -> DataF
     """
     log = read_table(spark, data_dir, "exec_log")
     code = F.col("code")
-    scans = code.rlike(_AGGREGATION) & ~code.rlike(_ALL_COLUMNS) & ~F.col("is_written")
+    scans = code.rlike(AGGREGATION) & ~code.rlike(_ALL_COLUMNS) & ~F.col("is_written")
     uses = stage(
         statement_tables(log, read_table(spark, data_dir, "statement_text"))
         .where("table_kind = 'stored'")

@@ -10,7 +10,7 @@ from tillwatch.functions.text import command_text, matches, text_length
 from tillwatch.plans.workload.statistics import MEASURES, resource_columns, summarize_executions
 from tillwatch.sources.executions import STATEMENT
 from tillwatch.sources.inputs import read_table
-from tillwatch.sources.scratch import stage_and_count
+from tillwatch.sources.scratch import stage
 
 AD_HOC = "Ad-Hoc"
 
@@ -107,8 +107,8 @@ def statement_report_from_log(
     texts = named_batches(spark, data_dir, include, exclude, object_id)
     log = read_table(spark, data_dir, "exec_log")
     if filtered:
-        texts, counts = stage_and_count(texts, "chosen-batches", handles=F.lit(True))
-        if counts["handles"] <= MAX_BROADCAST_HANDLES:
+        texts = stage(texts, "chosen-batches")
+        if texts.count() <= MAX_BROADCAST_HANDLES:
             log = log.join(F.broadcast(texts.select("sql_handle")), "sql_handle", "left_semi")
     statistics = summarize_executions(log)
     return (

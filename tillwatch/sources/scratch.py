@@ -5,10 +5,17 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.sources.files import Folder
+
+_scope: ContextVar[str] = ContextVar("scratch_scope", default="tillwatch")
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -28,7 +35,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tillwatch/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_scope.get()}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate data of a `with` block in a new folder, and remove that afterwards.
+
+    Results are lazy and may read such data, so they must be used up within the block.
+    """
+    own_folder = f"tillwatch-{uuid.uuid4().hex}"
+    token = _scope.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        Folder(spark, shared_folder(spark)).remove(own_folder)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -39,12 +61,3 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def stage_and_count(
-    rows: DataFrame, label: str, **conditions: Column
-) -> tuple[DataFrame, dict[str, int]]:
-    """Stage `rows`, and count how many of them meet each named condition."""
-    staged = stage(rows, label)
-    counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return staged, staged.agg(*counters).first().asDict()

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.keys import require_new_keys
 from tillwatch.sources.files import Folder
-from tillwatch.sources.scratch import new_folder
+from tillwatch.sources.scratch import new_folder, stage
 
 _PARTITION = "part"
 _WHOLE_TABLE = ""
@@ -153,16 +153,15 @@ class Table:
         """
         if self.has_load(load):
             return
-        changes = self._conform(changes).persist()
-        try:
-            touched = self._touched_partitions(changes)
-            stacked = self.read(touched).unionByName(changes).repartitionByRange(*keys)
-            rewritten = [_WHOLE_TABLE] if touched is None else [str(value) for value in touched]
-            self._write(self._conform(combine(stacked)), self._current(), load, rewritten)
-        finally:
-            changes.unpersist()
-
-    def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        changes, touched = self._conform(changes), None
+        if self._partition is not None:
+            changes = stage(changes, "changes")
+            touched = changes.agg(F.collect_set(self._partition)).first()[0]
+        stacked = self.read(touched).unionByName(changes).repartitionByRange(*keys)
+        rewritten = self._current().folders if touched is None else list(map(str, touched))
+        self._write(self._conform(combine(stacked)), self._current(), load, rewritten)
+
+    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the table into one folder as `arrange` returns it, still knowing its loads."""
         current = self._existing()
         self._write(self._conform(arrange(self.read())), current, None, list(current.folders))
@@ -187,11 +186,6 @@ class Table:
     def _live_folders(self) -> set[str]:
         return {name.split("/")[0] for names in self._current().folders.values() for name in names}
 
-    def _touched_partitions(self, changes: DataFrame) -> list[int] | None:
-        if self._partition is None:
-            return None
-        return changes.agg(F.collect_set(self._partition)).first()[0]
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         schema, given = self.schema, set(rows.columns)
         if unknown := given - set(schema.names):
@@ -262,9 +256,10 @@ class Table:
 
 
 def _read_folders(spark: SparkSession, schema: str | StructType, paths: Sequence[str]) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*paths)
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
     # The limit shows the optimizer that there are no rows, so that it can drop joins with them.
-    return rows if paths else rows.limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def _version_file(number: int) -> str:

@@ -52,14 +52,10 @@ def stream_grant_state(
 
     def store(batch: DataFrame, load: Load) -> None:
         history.append(batch, load)
-        touched = batch.select(*_STATEMENT_DAY).distinct().persist()
-        try:
-            weeks, dates = touched.agg(F.collect_set(F.expr(_WEEK)), F.collect_set("run_date")).first()
-            recent = history.read(weeks).where(F.col("run_date").isin(dates))
-            days.upsert(_summarize_days(recent, touched), load)
-            states.upsert(states_of(days.read(touched.select(*STATEMENT))), load)
-        finally:
-            touched.unpersist()
+        weeks, dates = batch.agg(F.collect_set(F.expr(_WEEK)), F.collect_set("run_date")).first()
+        recent = history.read(weeks).where(F.col("run_date").isin(dates))
+        days.upsert(_summarize_days(recent, batch.select(*_STATEMENT_DAY).distinct()), load)
+        states.upsert(states_of(days.read(batch.select(*STATEMENT).distinct())), load)
 
     run.process(arrivals, store, states.table)
     return states.read()

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.keys import id_masks, merge_masks, with_presence_in_masks
+from tillwatch.operators.keys import first_id, id_masks, merge_masks, with_presence_in_masks
 from tillwatch.operators.top import latest_per_key
 from tillwatch.sources.stored import Load, Table
 
@@ -78,13 +78,21 @@ class SeenIds:
 
     def first_deliveries(self, batch: DataFrame) -> DataFrame:
         """One row for each id of `batch` that hasn't been added yet."""
-        marked = with_presence_in_masks(batch.distinct(), self._masks(), self._key, "_seen")
+        marked = with_presence_in_masks(batch.distinct(), self._masks_near(batch), self._key, "_seen")
         return marked.where("not _seen").drop("_seen")
 
     def add(self, batch: DataFrame, load: Load) -> None:
         """Remember the batch's ids. Do this last, so that a repeated batch finds the same rows."""
-        _append_and_compact(self.table, id_masks(batch, self._key), load, merge_masks)
+        _append_and_compact(self.table, id_masks(batch, self._key), load, _merged_in_order)
 
-    def _masks(self) -> DataFrame:
+    def _masks_near(self, batch: DataFrame) -> DataFrame:
+        """The masks within the batch's range of ids. Files of older ids are skipped."""
         masks = self.table.read()
-        return merge_masks(masks) if len(self.table.folders()) > 1 else masks
+        if not self.table.folders():
+            return masks
+        lowest, highest = batch.agg(F.min(first_id(self._key)), F.max(self._key)).first()
+        return merge_masks(masks.where(F.col("first_id").between(lowest, highest)))
+
+
+def _merged_in_order(masks: DataFrame) -> DataFrame:
+    return merge_masks(masks).orderBy("first_id")
