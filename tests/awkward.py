@@ -148,6 +148,7 @@ class _Maker:
         }
 
     def execution(self, exec_id):
+        any_length = int(10 ** (self.random.random() * 10.5))
         parents = (None, None, exec_id - 1, exec_id - 1, self.skewed(1300))
         return {
             "exec_id": exec_id,
@@ -159,7 +160,7 @@ class _Maker:
             "ideal_kb": self.maybe(self.pick(0, 100, 101, 900)),
             "grant_kb": self.maybe(self.pick(*[100] * 40, 0, 101, 300, -5)),
             "used_kb": self.maybe(self.pick(0, 49, 50, 51)),
-            "elapsed_us": self.pick(-1500, 0, 1999, 3_600_000_000, int(10 ** (self.random.random() * 10.5))),
+            "elapsed_us": self.pick(-1500, 0, 1999, 3_600_000_000, any_length),
             "cpu_us": self.pick(0, 0, 7, self.random.randrange(5000)),
             "logical_reads": self.random.randint(-1, 99),
             **self.statement(),

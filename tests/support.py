@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from tillwatch.jobs import equivalent_sql
 from tillwatch.sources.schemas import SCHEMAS
 
+_COLUMN = r"(\w+) (\w+)(?:\((\d+),(\d+)\))?"
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -48,7 +49,7 @@ _DEFAULTS = {
 
 def arrow_schema(table):
     fields = []
-    for name, kind, precision, scale in re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", SCHEMAS[table]):
+    for name, kind, precision, scale in re.findall(_COLUMN, SCHEMAS[table]):
         decimal = precision and pa.decimal128(int(precision), int(scale))
         fields.append((name, decimal if precision else _ARROW_TYPES[kind]))
     return pa.schema(fields)
@@ -129,5 +130,5 @@ def assert_matches_sql(result, job, data_dir):
 
 
 def physical_plan(frame):
-    """The plan as text. After `frame.collect()` it is the one that adaptive execution ended with."""
+    """The plan as text. After `frame.collect()` it is the final, adapted one."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -49,7 +49,8 @@ def test_price_bands(spark, data_dir):
     _, rows = run_sql(data_dir, "SELECT unit_price FROM order_detail WHERE unit_price IS NOT NULL")
     prices = sorted(price for (price,) in rows)
     cuts = approx_price_bands(spark, data_dir).collect()
-    assert [(cut.cut_no, cut.priced_lines) for cut in cuts] == [(n, len(prices)) for n in range(1, 20)]
+    assert [cut.cut_no for cut in cuts] == list(range(1, 20))
+    assert {cut.priced_lines for cut in cuts} == {len(prices)}
     for cut in cuts:
         assert_near_rank(prices, cut.cut_price, cut.cut_no / 20, 0.001)
 
@@ -58,7 +59,8 @@ def test_distinct_statements(spark, data_dir):
     _, exact = run_sql(
         data_dir,
         """
-        WITH runs AS (SELECT ts::DATE AS day, (sql_handle, start_offset, end_offset) AS s FROM exec_log)
+        WITH runs AS (
+            SELECT ts::DATE AS day, (sql_handle, start_offset, end_offset) AS s FROM exec_log)
         SELECT d.day, count(*) FILTER (r.day = d.day), count(DISTINCT s) FILTER (r.day = d.day),
                count(DISTINCT s)
         FROM (SELECT DISTINCT day FROM runs) d JOIN runs r ON r.day BETWEEN d.day - 6 AND d.day

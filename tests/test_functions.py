@@ -103,8 +103,9 @@ def test_whole_number_division(spark):
 def test_sums_and_means_go_beyond_64_bits(spark):
     numbers = [2**63 - 1, 2**63 - 2, 2**62, -5]
     rows = spark.createDataFrame([(n,) for n in [*numbers, None]], "n bigint")
-    assert tuple(rows.agg(wide_sum("n"), whole_mean("n")).first()) == (sum(numbers), sum(numbers) // 4)
-    assert tuple(rows.where("n is null").agg(wide_sum("n"), whole_mean("n")).first()) == (None, None)
+    figures = (wide_sum("n"), whole_mean("n"))
+    assert tuple(rows.agg(*figures).first()) == (sum(numbers), sum(numbers) // 4)
+    assert tuple(rows.where("n is null").agg(*figures).first()) == (None, None)
 
 
 def test_amounts_add_up_exactly(spark):
@@ -215,7 +216,7 @@ def test_amounts_round_as_they_print(spark):
 
 
 def test_draws_are_uniform_and_independent_between_seeds(spark):
-    draws = spark.range(100_000).select(uniform("id", "a").alias("a"), uniform("id", "b").alias("b"))
+    draws = spark.range(100_000).withColumns({seed: uniform("id", seed) for seed in "ab"})
     tenths = dict(draws.groupBy(F.floor(F.col("a") * 10)).count().collect())
     assert sorted(tenths) == list(range(10))
     assert all(abs(count - 10_000) < 500 for count in tenths.values())

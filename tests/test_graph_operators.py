@@ -73,12 +73,14 @@ def test_paths_in_a_random_graph_with_a_hub(spark, monkeypatch):
     monkeypatch.setattr(graphs, "_FEW_MATCHES", 0)
     draw = random.Random(6)
     edges = [(draw.randrange(90), draw.randrange(90)) for _ in range(110)]
-    assert_shortest_paths(spark, edges + [(0, n) for n in range(20)] + [(n, 0) for n in range(70, 90)])
+    hub = [(0, n) for n in range(20)] + [(n, 0) for n in range(70, 90)]
+    assert_shortest_paths(spark, edges + hub)
 
 
 def test_a_hub_is_joined_by_many_tasks(spark):
-    left = spark.range(900).selectExpr("case when id < 600 then 0 when id < 620 then 1 else id end as k", "id as a")
-    right = spark.range(900).selectExpr("case when id < 90 then 0 when id < 700 then 1 else id end as k", "id as b")
+    two_hubs = "case when id < {} then 0 when id < {} then 1 else id end as k"
+    left = spark.range(900).selectExpr(two_hubs.format(600, 620), "id as a")
+    right = spark.range(900).selectExpr(two_hubs.format(90, 700), "id as b")
     joined = fan_out_join(left, right, "k", matches_per_piece=1000)
     expected = left.join(right, "k").collect()
     assert_same_rows(joined.collect(), expected)

@@ -49,7 +49,8 @@ def test_ids_continue_across_loads_and_runs(spark, given, out_dir):
             columns, (1, "2023-12-02", None), (2, "2023-11-02", "soon"), (3, "2023-11-03", None)
         ),
     )
-    assert values(identity_append(spark, data, out_dir), "sale_id", "intake_id") == [(41, 3), (42, 1)]
+    appended = identity_append(spark, data, out_dir)
+    assert values(appended, "sale_id", "intake_id") == [(41, 3), (42, 1)]
     given(sale_intake=records(columns, (3, "2023-11-03", None), (4, "2023-11-01", None)))
     assert values(identity_append(spark, data, out_dir), "sale_id", "intake_id")[2:] == [(43, 4)]
     assert stored(spark, out_dir, "numbered_sales").count() == 5
@@ -84,7 +85,9 @@ def test_entries_without_a_key_are_set_aside(spark, given, out_dir):
 
 def test_a_correction_moves_a_sale_and_a_stale_one_is_ignored(spark, given, out_dir):
     data = given(
-        sale_ledger=records(SALE, (1, "2021-01-01", 10), (2, "2022-01-01", 5), (3, "2022-01-01", None)),
+        sale_ledger=records(
+            SALE, (1, "2021-01-01", 10), (2, "2022-01-01", 5), (3, "2022-01-01", None)
+        ),
         sale_batches=records(
             ENTRY,
             ("2023-11-05", 1, "2023-01-01", 11),

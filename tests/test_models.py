@@ -50,7 +50,8 @@ def test_predictions_ignore_later_measurements(spark, tmp_path, model, column, h
     log = awkward_tables(seed=5)["exec_log"]
     later = [run for run in log if run["ts"] >= dt.datetime.fromisoformat(DEFAULT_CUT)]
     predicted = values(model(spark, write_tables(tmp_path / "a", exec_log=log)), "exec_id", column)
-    untrained = values(model(spark, write_tables(tmp_path / "b", exec_log=later)), "exec_id", column)
+    without_history = write_tables(tmp_path / "b", exec_log=later)
+    untrained = values(model(spark, without_history), "exec_id", column)
     assert all(0 <= value <= highest for _, value in predicted + untrained)
     for run in later:
         run.update(used_kb=1, actual_rows=5, elapsed_us=9, cpu_us=9, logical_reads=9)
@@ -63,7 +64,8 @@ def test_the_cost_fit_is_least_squares(spark, medium_dir, given):
     for data in (medium_dir, given(exec_log=awkward_tables(seed=6)["exec_log"])):
         _, rows = run_sql(
             data,
-            "SELECT compat_level, elapsed_us, cpu_us, logical_reads, greatest(ideal_kb - grant_kb, 0)"
+            "SELECT compat_level, elapsed_us, cpu_us, logical_reads,"
+            " greatest(ideal_kb - grant_kb, 0)"
             f" FROM {RUNS} WHERE compat_level + ideal_kb + grant_kb IS NOT NULL"
             " AND least(elapsed_us, cpu_us, logical_reads) >= 0",
         )
@@ -82,8 +84,9 @@ def test_a_fit_without_a_unique_solution_is_null(spark, given):
     collinear = [(2, n * 7 % 11, n, n, n % 5, 0) for n in range(300)]
     too_few = [(3, n, 2 * n, n * n, 7 - n, 0) for n in range(3)]
     columns = "compat_level elapsed_us cpu_us logical_reads ideal_kb grant_kb"
-    fits = elapsed_cost_fit(spark, given(exec_log=records(columns, *constant, *collinear, *too_few)))
-    assert values(fits) == [(level, runs, *[None] * 5) for level, runs in ((1, 300), (2, 300), (3, 3))]
+    data = given(exec_log=records(columns, *constant, *collinear, *too_few))
+    expected = [(level, runs, *[None] * 5) for level, runs in ((1, 300), (2, 300), (3, 3))]
+    assert values(elapsed_cost_fit(spark, data)) == expected
 
 
 def test_clusters_are_compact_and_numbered_by_time(spark, medium_dir):
@@ -102,7 +105,7 @@ def test_there_are_fewer_clusters_only_if_fewer_points_differ(spark, given, diff
     times = [10**9] * 500 + [10**9 + n for n in range(different)]
     log = [{"sql_handle": n, "elapsed_us": time, "cpu_us": -5} for n, time in enumerate(times)]
     clusters = statement_clusters(spark, given(exec_log=log))
-    classes = values(clusters.select("log_elapsed", "log_cpu", "log_grant", "cluster_id").distinct())
+    classes = sorted(set(values(clusters, "log_elapsed", "log_cpu", "log_grant", "cluster_id")))
     assert [row[1:] for row in classes] == [(0.0, 0.0, n + 1) for n in range(different)]
 
 
@@ -117,7 +120,8 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root):
     forecast = frame(daily_sales_forecast(spark, data))
     assert list(zip(forecast.sale_date, forecast.actual_total)) == days[28:]
     actual = forecast.actual_total.astype(float)
-    assert (forecast.forecast_total - actual).abs().mean() < 0.5 * (recent_mean - actual).abs().mean()
+    error = (forecast.forecast_total - actual).abs().mean()
+    assert error < 0.5 * (recent_mean - actual).abs().mean()
 
 
 def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_peaks_and_later_sales(spark, given):

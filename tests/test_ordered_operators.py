@@ -101,7 +101,7 @@ def test_top_rows_per_group(rows, count):
 
 
 def test_the_latest_row_wins_even_with_null_values(spark):
-    rows = spark.createDataFrame([(1, "a", 1), (1, None, 2), (None, "c", 1)], "k int, v string, n int")
+    rows = spark.sql("values (1, 'a', 1), (1, null, 2), (null, 'c', 1) as t(k, v, n)")
     assert values(latest_per_key(rows, ["k"], ["n"])) == [(None, "c", 1), (1, None, 2)]
 
 
@@ -123,5 +123,6 @@ def test_missing_ranges_across_block_edges_and_the_whole_bigint_range(spark):
 
 def test_key_presence(spark):
     asked = [None, -(2**63), -66, -65, 1, 63, 64, 254, 10**15, 10**15 + 64, 2**63 - 1]
-    stored, rows = (spark.createDataFrame([(n,) for n in ids], "key bigint") for ids in (IDS, asked))
+    stored = spark.createDataFrame([(n,) for n in IDS], "key bigint")
+    rows = spark.createDataFrame([(n,) for n in asked], "key bigint")
     assert values(with_key_presence(rows, stored, "key", "found")) == [(n, n in IDS) for n in asked]

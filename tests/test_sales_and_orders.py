@@ -94,7 +94,7 @@ def test_a_copy_is_not_doubled_and_can_be_dropped(spark, given, out_dir):
     data = given(sale_ledger=records("total", (1,), (1,)))
     columnar_copy(spark, data, out_dir)
     assert columnar_copy(spark, data, out_dir).count() == 2
-    drop_columnar_copy(spark, out_dir)
+    assert len(drop_columnar_copy(spark, out_dir)) == 2
     assert not Warehouse(spark, out_dir).table(COPY_NAME).exists()
     assert read_table(spark, data, "sale_ledger").count() == 2
 
@@ -148,7 +148,8 @@ def test_the_price_layout_keeps_all_lines_in_disjoint_files(spark, medium_dir, o
 
 
 def test_line_filters_are_optional(spark, given):
-    data = given(order_detail=records("product_id order_qty unit_price", (1, 9, 100), (2, None, None)))
+    lines = records("product_id order_qty unit_price", (1, 9, 100), (2, None, None))
+    data = given(order_detail=lines)
     assert find_lines(spark, data, band=None, above=None).count() == 2
     assert values(find_lines(spark, data, None, None, product_id=2), "detail_id") == [(2,)]
 
@@ -156,8 +157,9 @@ def test_line_filters_are_optional(spark, given):
 def test_largest_lines_can_be_called_from_sql(spark, given):
     lines = records("sales_order_id line_total", (1, None), (1, 5), (1, 9), (1, 9))
     result = order_top_lines(spark, given(order_header=[{}, {}], order_detail=lines), count=2)
-    assert values(result, "sales_order_id", "place", "detail_id") == [(1, 1, 3), (1, 2, 4), (2, 0, None)]
-    assert values(spark.sql("select * from largest_lines(1, 9)"), "place", "detail_id")[-1] == (4, 1)
+    places = values(result, "sales_order_id", "place", "detail_id")
+    assert places == [(1, 1, 3), (1, 2, 4), (2, 0, None)]
+    assert values(spark.sql("select place, detail_id from largest_lines(1, 9)"))[-1] == (4, 1)
 
 
 def test_the_two_conversion_rules_differ_on_an_id_without_a_rate(spark, given):
@@ -189,7 +191,8 @@ def test_a_blank_rate_takes_the_latest_positive_one_of_an_earlier_day(spark, giv
         ("2023-01-09", None),
         ("2023-01-09", 8),
     )
-    data = given(currency_rate=rates, order_header=records("currency_rate_id sub_total", (1, 1), (5, 1)))
+    orders = records("currency_rate_id sub_total", (1, 1), (5, 1))
+    data = given(currency_rate=rates, order_header=orders)
     assert values(rate_gap_repair(spark, data)) == [
         (1, "ZKA", None, None, None, None),
         (2, "ZKA", 3, "4.0000", 7, "0.2500"),

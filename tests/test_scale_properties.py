@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 from tillwatch.jobs import all_jobs
+from tillwatch.operators import joins
 from tillwatch.operators.keys import with_key_presence
+from tillwatch.plans.workload.reports import PRICE_BAND_QUERIES
 from tillwatch.session import session_settings
 
 JOBS = all_jobs()
@@ -63,13 +65,13 @@ def test_sql_functions_dissolve_into_the_plan(spark, small_dir, name):
 def test_a_hot_join_key_is_split(spark, given, name):
     for file in range(4):
         ids = range(file * 2000, (file + 1) * 2000)
-        keys = {n: 1 if n % 2 else n for n in ids}
+        keys = {n: 0 if n % 2 else n for n in ids}
         data = given(
             order_detail=[{"detail_id": n, "sales_order_id": key} for n, key in keys.items()],
-            order_header=[{"sales_order_id": n, "currency_rate_id": keys[n] - 1 or None} for n in ids],
+            order_header=[{"sales_order_id": n, "currency_rate_id": keys[n] or None} for n in ids],
             currency_rate=[{"currency_rate_id": n} for n in ids],
             statement_counters=[{"counter_id": n, "sql_handle": key} for n, key in keys.items()],
-            statement_text=[{"sql_handle": n, "batch_text": "where UnitPrice between"} for n in ids],
+            statement_text=[{"sql_handle": n, "batch_text": PRICE_BAND_QUERIES} for n in ids],
             catalog_objects=[{"object_id": n} for n in ids],
         )
     with session_settings(spark, AS_IF_LARGE):
@@ -85,3 +87,23 @@ def test_a_hot_key_is_split_when_it_is_looked_up_in_masks(spark):
         marked = with_key_presence(rows, spark.range(1000).toDF("key"), "key", "found")
         marked.collect()
     assert "SortMergeJoin(skew=true)" in physical_plan(marked)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sale_ledger_upsert",
+        "daily_totals_refresh",
+        "execution_counters_merge",
+        "rare_bulk_order_headers",
+        "statement_report_from_log",
+    ],
+)
+def test_jobs_have_another_way_when_keys_are_too_many_to_broadcast(
+    spark, small_dir, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = JOBS[name](spark, small_dir)
+        assert_matches_sql(result, JOBS[name], small_dir)
+    assert "Broadcast" not in physical_plan(result)

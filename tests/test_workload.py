@@ -24,6 +24,8 @@ from tillwatch.plans.workload.reports import statement_report, statement_report_
 from tillwatch.plans.workload.statistics import elapsed_percentiles, execution_stats
 from tillwatch.streaming.grants import stream_grant_state
 
+OBJECT = "schema_name object_name object_type"
+
 
 def texts(spark, *batch_texts):
     return spark.createDataFrame(list(enumerate(batch_texts)), "n int, text string")
@@ -148,7 +150,7 @@ def test_hints_are_read_from_closed_clauses_only(spark):
 
 def test_function_calls_need_the_whole_name_and_skip_its_own_text(spark, given):
     data = given(
-        catalog_objects=records("schema_name object_name object_type", ("s", "é", "scalar_function")),
+        catalog_objects=records(OBJECT, ("s", "é", "scalar_function")),
         statement_text=records(
             "object_id batch_text",
             (None, "S.É (s.é(1)) " + "x" * 60_000 + " s.é("),
@@ -167,7 +169,7 @@ def test_tables_are_found_in_the_usual_statement_forms(spark):
         "insert into t (a) select a from u, v w, #z": {
             *("t stored w", "u stored r", "v stored r", "#z temporary r")
         },
-        "update o set a = 1 from s.orders as o with (nolock), b": {"s.orders stored rw", "b stored r"},
+        "update o set a = 1 from s.t as o with (nolock), b": {"s.t stored rw", "b stored r"},
         "delete from t where a is distinct from b": {"t stored w"},
         "with n (a) as (select a from t) select a into @v from n": {"t stored r", "@v variable w"},
         "select 1 from sys.x cross apply s.f(1)": {"sys.x system r", "s.f function r"},
@@ -192,7 +194,8 @@ def test_columns_go_to_their_own_table(spark):
         "select x.a, loose from u x join w on w.k = x.k where x.b between @low and 9 and w.c = -1",
     )
     mentions = table_mentions(statements.select(bare_code("text").alias("code")))
-    assert values(mentions.select("table_name", filter_columns().alias("f"), used_columns().alias("u"))) == [
+    columns = mentions.withColumns({"filtered": filter_columns(), "used": used_columns()})
+    assert values(columns, "table_name", "filtered", "used") == [
         ("t", ["d", "k"], ["d", "j", "k", "région", "v"]),
         ("u", ["b"], ["a", "b", "k"]),
         ("w", ["c"], ["c", "k"]),
@@ -217,7 +220,8 @@ def test_usage_follows_each_statement_of_a_batch(spark, given):
 
 def test_shared_reads_never_exceed_the_log(spark, medium_dir):
     usage = statement_table_usage(spark, medium_dir).collect()
-    _, [(logged,)] = run_sql(medium_dir, "SELECT sum(logical_reads) FROM (SELECT DISTINCT * FROM exec_log)")
+    all_reads = "SELECT sum(logical_reads) FROM (SELECT DISTINCT * FROM exec_log)"
+    _, [(logged,)] = run_sql(medium_dir, all_reads)
     assert 0.7 * logged < sum(row.shared_reads for row in usage) <= logged
     assert {"stored", "variable"} <= {row.table_kind for row in usage}
 
@@ -232,7 +236,8 @@ def test_advice_is_ranked_by_the_reads_that_it_would_save(spark, given):
             ("select * from @v where e = 1",),
         ),
         exec_log=records(
-            "sql_handle logical_reads actual_rows", (1, 1000, 10), (2, 600, 100), (3, 5, 1), (4, 9999, 1)
+            "sql_handle logical_reads actual_rows",
+            *[(1, 1000, 10), (2, 600, 100), (3, 5, 1), (4, 9999, 1)],
         ),
     )
     advice = layout_advice(spark, data)
@@ -275,7 +280,9 @@ def test_hinted_statements_are_compared_with_their_own_plain_form(spark, given):
             ("select other from t option (use hint('x', 'z'))",),
             (None,),
         ),
-        exec_log=records("sql_handle elapsed_us", (1, 5), (1, 15), (2, 30), (3, 10), (4, 99), (5, 9)),
+        exec_log=records(
+            "sql_handle elapsed_us", (1, 5), (1, 15), (2, 30), (3, 10), (4, 99), (5, 9)
+        ),
     )
     assert values(hint_effect(spark, data)) == [("X", 1, 1, 2, 3.0), ("Y", 1, 2, 2, 2.0)]
 
@@ -283,15 +290,21 @@ def test_hinted_statements_are_compared_with_their_own_plain_form(spark, given):
 def test_what_keeps_a_function_from_being_inlined(spark, given):
     bodies = {
         "/* while */ set @while = 'exec getdate()'; return xs.f(@return)": "",
-        "declare @t table (a int); EXEC s.p; return GETDATE()": "clock, table_variable, procedure_call",
+        "declare @t table (a int); EXEC s.p; return GETDATE()": (
+            "clock, table_variable, procedure_call"
+        ),
         "if @p < 1 return 0; return [s].[F] (@p - 1)": "several_returns, recursion",
-        "while 1 = 1 with n as (select 1 a) select @p = a from n; return @p": "loop, named_subquery",
+        "while 1 = 1 with n as (select 1 a) select @p = a from n; return @p": (
+            "loop, named_subquery"
+        ),
     }
     heading = "create function s.f (@p int) returns int as begin"
     data = given(
         catalog_objects=records(
-            "schema_name object_name object_type",
-            *[("s", "f", "scalar_function"), ("s", "gone", "scalar_function"), ("s", "p", "procedure")],
+            OBJECT,
+            ("s", "f", "scalar_function"),
+            ("s", "gone", "scalar_function"),
+            ("s", "p", "procedure"),
         ),
         statement_text=[{"object_id": 1, "batch_text": f"{heading} {body} end"} for body in bodies],
     )

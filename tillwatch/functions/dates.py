@@ -12,8 +12,7 @@ from tillwatch.functions.named import SqlFunction
 
 Moment = str | dt.date | dt.datetime
 
-MINUTE_US = 60_000_000
-HOUR_US = 60 * MINUTE_US
+HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
 
 _EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"

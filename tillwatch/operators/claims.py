@@ -22,7 +22,7 @@ def refused_owners(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     earlier granted owner holds one of its keys, and a refused owner blocks nobody.
 
     Each pass keeps only the contested keys, cuts their claims into consecutive ranges of about
-    `claims_per_task`, and walks the ranges side by side. An owner waits for the next pass only if it
+    `claims_per_task`, and walks the ranges side by side. An owner waits for another pass only if it
     depends on an undecided owner in an earlier range, so a chain within a range takes one pass
     however long it is.
     """

@@ -26,7 +26,7 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     current = stage(start, "ancestors")
     finished, climbing = current.where(~unfinished), current.where(unfinished)
     waiting, waited = climbing.count(), None
-    # The shallowest unfinished node of a tree always finishes, so without progress only cycles remain.
+    # A tree's shallowest unfinished node always finishes, so without progress only cycles remain.
     while waiting not in (0, waited):
         known = finished.unionByName(climbing).selectExpr(
             f"`{node}` as _above", "root as _root", "depth as _depth", "_above as _beyond"

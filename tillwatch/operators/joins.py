@@ -1,4 +1,4 @@
-"""A join for keys that have many rows on both sides."""
+"""Joins that need more than the optimizer's own size estimates."""
 
 from __future__ import annotations
 
@@ -7,18 +7,36 @@ from pyspark.sql import functions as F
 
 from tillwatch.session import parallelism
 
+MAX_BROADCAST_KEYS = 2_000_000
 MATCHES_PER_PIECE = 250_000
 
 _PIECES_PER_TASK = 4
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Count `keys`, rows of a few numbers each, to see whether every executor can hold them.
+
+    Adaptive execution finds out too, but only once it has begun to shuffle the large side.
+    """
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with `wanted`, drop in the scan the rows whose key it lacks.
+
+    If there are too many keys to broadcast, all rows stay and the join itself sorts them out.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, key: str, matches_per_piece: int = MATCHES_PER_PIECE
 ) -> DataFrame:
     """An inner equi-join whose tasks get even shares of the *result*.
 
     Adaptive execution weighs only a join's input, and so misses a hub whose few thousand rows on
-    each side make millions of matches. Here a hub's larger side is dealt into pieces and its smaller
+    each side make millions of matches. Here a hub's larger side is dealt into pieces and its other
     side is copied to each. Only the busiest keys are listed, a few per task, which bounds the
     broadcast; any other key has less than one task's share and is joined whole.
     """

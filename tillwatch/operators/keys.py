@@ -32,7 +32,7 @@ def _bit(key: str) -> Column:
 
 
 def id_masks(rows: DataFrame, key: str) -> DataFrame:
-    """The keys of `rows` as one row per block: its `first_id`, and the `id_mask` of those present."""
+    """The keys of `rows`, one row per block: its `first_id` and the `id_mask` of those present."""
     return merge_masks(rows.select(first_id(key).alias("first_id"), _bit(key).alias("id_mask")))
 
 

@@ -35,7 +35,10 @@ def least_squares(
         )
         .selectExpr(
             "*",
-            *(f"{_COLLINEAR} * c{i}_{i} + {_CONSTANT} * mean{i} * mean{i} as floor{i}" for i in range(size)),
+            *(
+                f"{_COLLINEAR} * c{i}_{i} + {_CONSTANT} * mean{i} * mean{i} as floor{i}"
+                for i in range(size)
+            ),
         )
     )
     for step in range(size):

@@ -33,7 +33,8 @@ def call_tree_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     top-level ones without calls, are left out. Calls are first summed into their callers, so only
     callers are traced upward, and one with very many calls is a single row.
     """
-    traced = with_roots(callers(read_table(spark, data_dir, "exec_log")), "exec_id", "parent_exec_id")
+    log = read_table(spark, data_dir, "exec_log")
+    traced = with_roots(callers(log), "exec_id", "parent_exec_id")
 
     def of_root(column: str) -> str:
         return f"max(if(depth = 0, {column}, null))"

@@ -60,7 +60,7 @@ def write_big_orders(
 ) -> Table:
     """Replace `big_orders` with scaled copies of the rated orders, numbered without gaps.
 
-    The orders are numbered once. A copy's ids then follow by addition from the highest stored id, so
+    The orders are numbered once. A copy's ids follow by addition from the highest stored id, so
     the enlarged rows are never shuffled. Each append stores its copies whole or not at all.
     """
     orders = headers.select(*_COPIED_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import Moment
 from tillwatch.functions.money import sum_amounts
+from tillwatch.operators.joins import narrow_to_keys
 from tillwatch.operators.periods import split_at
 from tillwatch.plans.loading.upsert import latest_entries
 from tillwatch.sources.inputs import read_table
@@ -56,6 +57,7 @@ class DailyTotals:
         """Each sale's newest entry, with the values that it supersedes in `replaced`."""
         values = "struct(sale_date, total, freight)"
         original = self._ledger.selectExpr("sale_id", f"{values} as replaced")
+        original = narrow_to_keys(original, entries, "sale_id")
         newest = latest_entries(entries).join(original, "sale_id", "left")
         if not self._corrections.exists():
             return newest

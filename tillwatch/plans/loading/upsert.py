@@ -69,5 +69,5 @@ def sale_ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = open_current_sales(warehouse, read_table(spark, data_dir, "sale_ledger"))
     warehouse.table("keyless_entries").replace(entries.where("sale_id is null").distinct())
     merge_entries(table, entries)
-    outcome = "case when entry_id is null then 'kept' when in_ledger then 'updated' else 'inserted' end"
+    outcome = "if(entry_id is null, 'kept', if(in_ledger, 'updated', 'inserted'))"
     return table.read().selectExpr("sale_id", *SALE_VALUES, f"{outcome} as outcome", "entry_id")

@@ -1,18 +1,20 @@
 """The most memory that overlapping executions held at once.
 
-Each execution becomes a rise at its start and a fall at its end. A span of time is described by its
-`start`, its net change (`kb`, `running`), the time of its first change, and its `peak` relative to
-the level at its start. Instants are merged into minutes and minutes into hours, so the clock, not
-the number of executions, bounds what one task has to put in order.
+Each execution becomes a rise at its start and a fall at its end. A span of time is described by the
+instant `at` of its first change, its net change (`kb`, `running`), and its `peak` relative to the
+level before it. Instants are merged into ranges and ranges into hours, so a busy hour is worked on
+by many tasks. Only the hours, which the calendar bounds, are finally put in one order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import HOUR_US, MINUTE_US, epoch_micros, from_epoch_micros
-from tillwatch.operators.ranges import so_far
+from tillwatch.functions.dates import HOUR_US, epoch_micros, from_epoch_micros
+from tillwatch.operators.ranges import RANGE, Ranges, so_far
 from tillwatch.sources.executions import executions
 from tillwatch.sources.inputs import read_table
 
@@ -24,9 +26,16 @@ def concurrent_grant_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing is held are left out.
     """
     log = read_table(spark, data_dir, "exec_log").where("grant_kb > 0 and elapsed_us > 0")
-    hours = _merge_spans(_merge_spans(_instants(log), MINUTE_US), HOUR_US)
+    ranges = Ranges.sample(_changes(log), ["at"], ["hour"])
+    instants = (
+        _changes(executions(log, "ts", "grant_kb", "elapsed_us"))
+        .groupBy("hour", "at")
+        .agg(F.sum("kb").alias("kb"), F.sum("running").alias("running"))
+        .withColumn("peak", _level("kb", "at", "running"))
+    )
+    pieces = _merge_spans(ranges.assign(instants), ["hour", RANGE], ranges.within)
     return (
-        _hourly_peaks(hours)
+        _hourly_peaks(_merge_spans(pieces, ["hour"], ranges.across))
         .where("peak.kb > 0")
         .select(
             from_epoch_micros("hour").alias("hour_start"),
@@ -37,25 +46,16 @@ def concurrent_grant_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _peak(kb: str, at: str, running: str) -> Column:
+def _level(kb: str, at: str, running: str) -> Column:
     """A level of memory. Of two such structs the greater is the higher, or else the earlier."""
     return F.expr(f"struct({kb} as kb, -({at}) as earliness, {running} as running)")
 
 
-def _instants(log: DataFrame) -> DataFrame:
-    changes = (
-        executions(log, "ts", "grant_kb", "elapsed_us")
-        .withColumn("began", epoch_micros("ts"))
-        .selectExpr(
-            "stack(2, began, grant_kb, 1, began + elapsed_us, -grant_kb, -1)"
-            " as (start, kb, running)"
-        )
-    )
-    return (
-        changes.groupBy("start")
-        .agg(F.sum("kb").alias("kb"), F.sum("running").alias("running"))
-        .withColumns({"first_change": F.col("start"), "peak": _peak("kb", "start", "running")})
-    )
+def _changes(runs: DataFrame) -> DataFrame:
+    """The rise and the fall of each execution, timed in microseconds."""
+    both = "stack(2, began, grant_kb, 1, began + elapsed_us, -grant_kb, -1) as (at, kb, running)"
+    changes = runs.withColumn("began", epoch_micros("ts")).selectExpr(both)
+    return changes.selectExpr("*", f"at - pmod(at, {HOUR_US}) as hour")
 
 
 def _stack_spans(spans: DataFrame, order: WindowSpec) -> DataFrame:
@@ -64,19 +64,18 @@ def _stack_spans(spans: DataFrame, order: WindowSpec) -> DataFrame:
         f"opening_{name}": F.sum(name).over(so_far(order)) - F.col(name)
         for name in ("kb", "running")
     }
-    raised = _peak("opening_kb + peak.kb", "-peak.earliness", "opening_running + peak.running")
+    raised = _level("opening_kb + peak.kb", "-peak.earliness", "opening_running + peak.running")
     return spans.withColumns(opening).withColumn("peak", raised)
 
 
-def _merge_spans(spans: DataFrame, length_us: int) -> DataFrame:
-    spans = spans.withColumn("span", F.expr(f"start - pmod(start, {length_us})"))
+def _merge_spans(spans: DataFrame, keys: Sequence[str], order: WindowSpec) -> DataFrame:
     return (
-        _stack_spans(spans, Window.partitionBy("span").orderBy("start"))
-        .groupBy(F.col("span").alias("start"))
+        _stack_spans(spans, order)
+        .groupBy(*keys)
         .agg(
+            F.min("at").alias("at"),
             F.sum("kb").alias("kb"),
             F.sum("running").alias("running"),
-            F.min("first_change").alias("first_change"),
             F.max("peak").alias("peak"),
         )
     )
@@ -84,17 +83,15 @@ def _merge_spans(spans: DataFrame, length_us: int) -> DataFrame:
 
 def _hourly_peaks(hours: DataFrame) -> DataFrame:
     """The peak of each hour with changes, and of each quiet hour that memory is held through."""
-    by_time = Window.orderBy("start")
-    last_quiet_hour = f"if(opening_kb + kb > 0, next_start - {HOUR_US}, start)"
-    inherited = F.when(
-        F.col("first_change") > F.col("start"), _peak("opening_kb", "start", "opening_running")
-    )
-    peak = F.when(F.col("hour") == F.col("start"), F.greatest("peak", inherited)).otherwise(
-        _peak("opening_kb + kb", "hour", "opening_running + running")
+    by_time = Window.orderBy("hour")
+    last_quiet_hour = f"if(opening_kb + kb > 0, next_hour - {HOUR_US}, hour)"
+    inherited = F.when(F.col("at") > F.col("hour"), _level("opening_kb", "hour", "opening_running"))
+    peak = F.when(F.col("covered") == F.col("hour"), F.greatest("peak", inherited)).otherwise(
+        _level("opening_kb + kb", "covered", "opening_running + running")
     )
     return (
         _stack_spans(hours, by_time)
-        .withColumn("next_start", F.lead("start").over(by_time))
-        .withColumn("hour", F.expr(f"explode(sequence(start, {last_quiet_hour}, {HOUR_US}))"))
-        .select("hour", peak.alias("peak"))
+        .withColumn("next_hour", F.lead("hour").over(by_time))
+        .withColumn("covered", F.expr(f"explode(sequence(hour, {last_quiet_hour}, {HOUR_US}))"))
+        .select(F.col("covered").alias("hour"), peak.alias("peak"))
     )

@@ -111,8 +111,9 @@ def best_fixed_grant(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("fitted").alias("logged_fits"),
         )
     )
+    ranges = Ranges.sample(limits(log), ["kb"], STATEMENT)
     return (
-        with_running_sum(steps, Ranges.sample(limits(log), ["kb"], STATEMENT), F.col("step"), "fits")
+        with_running_sum(steps, ranges, F.col("step"), "fits")
         .groupBy(*STATEMENT)
         .agg(
             F.sum("runs").alias("runs"),

@@ -66,7 +66,8 @@ def _with_forecast(series: DataFrame, days: int) -> DataFrame:
     """Decompose an unbroken daily series whose known values stop `days` before its end."""
     count, share = F.col("known_count"), F.col("weekday_share")
     weekday, year = F.dayofweek("sale_date"), F.expr(f"days_back div {_YEAR_DAYS}")
-    same_year, same_weekday_and_year = Window.partitionBy(year), Window.partitionBy(weekday, year)
+    same_weekday, same_year = Window.partitionBy(weekday), Window.partitionBy(year)
+    same_weekday_and_year = Window.partitionBy(weekday, year)
     week_mean = F.avg(count).over(Window.orderBy("sale_date").rowsBetween(-3, 3))
     place = F.col("days_back") % _YEAR_DAYS
     level = F.try_divide(count, share)
@@ -78,7 +79,7 @@ def _with_forecast(series: DataFrame, days: int) -> DataFrame:
     forecast = F.col("base") * share * move * F.col("mean_sale")
     return (
         series.withColumn("share_of_week", F.try_divide(count, week_mean))
-        .withColumn("weekday_share", _median_or_one(F.col("share_of_week"), Window.partitionBy(weekday)))
+        .withColumn("weekday_share", _median_or_one(F.col("share_of_week"), same_weekday))
         .withColumns(
             {
                 "base": F.median(F.when(in_base, level)).over(same_year),

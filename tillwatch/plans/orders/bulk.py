@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sum_or_zero
+from tillwatch.operators.joins import fits_broadcast
 from tillwatch.operators.ordered import sorted_with_rank
 from tillwatch.plans.currency.conversion import base_amount, with_rates
 from tillwatch.plans.orders.price_bands import write_line_layout
@@ -67,6 +68,8 @@ def rare_bulk_order_headers(
 ) -> DataFrame:
     """Use the layout by quantity to fetch a header for each of the few very large lines."""
     keys = rare_bulk_lines(spark, data_dir, out_dir, above).select("sales_order_id")
+    # The layout makes counting cheap, and with few keys the headers need no shuffle.
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
     return headers_for_keys(read_table(spark, data_dir, "order_header"), keys)
 
 

@@ -23,7 +23,8 @@ def inclusive_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_by_days_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders by their number of inclusive days; unshipped ones have none."""
-    return inclusive_days(spark, data_dir).groupBy("day_count").agg(F.count("*").alias("order_count"))
+    orders = inclusive_days(spark, data_dir)
+    return orders.groupBy("day_count").agg(F.count("*").alias("order_count"))
 
 
 def account_shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,14 @@ def write_columnar_copy(sales: DataFrame, warehouse: Warehouse, name: str = COPY
     return copy
 
 
-def drop_columnar_copy(spark: SparkSession, out_dir: str, name: str = COPY_NAME) -> None:
-    """Drop a copy by name. The table that it was made from stays as it is."""
-    Warehouse(spark, out_dir).table(name).drop()
+def drop_columnar_copy(spark: SparkSession, out_dir: str, name: str = COPY_NAME) -> list[str]:
+    """Drop a copy by name, and return the folders inside it that can now be cleared away.
+
+    The table that it was made from stays as it is.
+    """
+    copy = Warehouse(spark, out_dir).table(name)
+    copy.drop()
+    return copy.unused_folders()
 
 
 def columnar_copy(
@@ -58,7 +63,7 @@ def sales_load_and_report(
 ) -> DataFrame:
     """Load the keyed sale table, size it, and write its daily totals and largest sales.
 
-    Replaces the tables `sales`, `sales_size`, `daily_totals` and `largest_sales`. A null or repeated
+    Replaces `sales`, `sales_size`, `daily_totals` and `largest_sales`. A null or repeated
     `sale_id` fails the load and leaves the earlier table. The daily totals are verified against a
     narrow copy, which is then dropped. Returns each day's totals and how many of the largest sales
     fall on it.

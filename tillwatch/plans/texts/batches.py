@@ -17,7 +17,8 @@ _SPACE = r"[ \t\r\n]"
 _HINT_CLAUSE = rf"(?i)use{_SPACE}++hint{_SPACE}*+\(([^)]*+)\)"
 _HINT_NAME = r"'([A-Za-z0-9_]++)'"
 _NAME_CHARACTER = r"[\p{L}\p{Nd}_.]"
-_CALLED_NAME = rf"(?<!{_NAME_CHARACTER})({_NAME_CHARACTER}++) *+\("
+
+CALLED_NAME = rf"(?<!{_NAME_CHARACTER})({_NAME_CHARACTER}++) *+\("
 
 
 def batch_costs(log: DataFrame, measure: str) -> DataFrame:
@@ -92,7 +93,7 @@ def _fold_case(name: ColumnOrName) -> Column:
 
 def called_names(texts: DataFrame) -> DataFrame:
     """How often each batch holds each dotted `name` before an opening parenthesis."""
-    word = F.explode(F.regexp_extract_all("batch_text", F.lit(_CALLED_NAME)))
+    word = F.explode(F.regexp_extract_all("batch_text", F.lit(CALLED_NAME)))
     return (
         texts.select("sql_handle", "object_id", word.alias("word"))
         .where("contains(word, '.')")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import exact_statement
-from tillwatch.plans.texts.batches import hint_names
+from tillwatch.plans.texts.batches import CALLED_NAME, hint_names
 from tillwatch.plans.texts.mentions import AGGREGATION, NAMED_SUBQUERY, bare_code
 from tillwatch.plans.workload.comparisons import level_comparison
 from tillwatch.sources.executions import STATEMENT, executions
@@ -119,7 +119,7 @@ def function_inlining_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "object_type = 'scalar_function'"
     )
     own_name = F.lower(F.concat_ws(".", "schema_name", "object_name"))
-    called = F.regexp_extract_all(F.translate("code", "[]", ""), F.lit(r"(?U)(?<![\w.])([\w.]++) ?\("))
+    called = F.regexp_extract_all(F.translate("code", "[]", ""), F.lit(CALLED_NAME))
     # The first time that the name stands before a parenthesis is the function's own heading.
     recursive = F.size(F.filter(called, lambda name: name == own_name)) > 1
     blockers = _names_where({**_found_in_code(INLINING_BLOCKERS), "recursion": recursive})

@@ -91,7 +91,9 @@ def table_mentions(statements: DataFrame) -> DataFrame:
         statements.withColumn("mentions", F.transform(phrases, _describe))
         .withColumn("subqueries", _found("code", NAMED_SUBQUERY))
         .selectExpr("*", f"{tables} as tables")
-        .selectExpr("*", "inline(tables)")
+        # A plain `inline` would make the optimizer repeat all the searches in a filter before it.
+        .selectExpr("*", "inline_outer(tables)")
+        .where("table_name is not null")
         .selectExpr("*", f"{own}.alias as aliases")
         .selectExpr(
             "* except (mentions, subqueries, tables)",

@@ -39,7 +39,9 @@ def batch_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each batch in characters, apart from the spaces that pad its end."""
     length = text_length("batch_text")
     return read_table(spark, data_dir, "statement_text").select(
-        "sql_handle", length.alias("text_length"), (F.length("batch_text") - length).alias("padding")
+        "sql_handle",
+        length.alias("text_length"),
+        (F.length("batch_text") - length).alias("padding"),
     )
 
 

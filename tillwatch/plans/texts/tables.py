@@ -15,6 +15,7 @@ from tillwatch.plans.texts.mentions import (
     table_mentions,
     used_columns,
 )
+from tillwatch.session import parallelism
 from tillwatch.sources.executions import STATEMENT, executions
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
@@ -51,7 +52,8 @@ def statement_tables(log: DataFrame, texts: DataFrame) -> DataFrame:
             *(F.expr(f"{how}({name}) as {name}") for name, (how, _) in _COSTS.items()),
         )
     )
-    mentions = table_mentions(stage(forms, "statement-forms"))
+    # Searching costs far more than the size of the forms suggests, so all cores take part.
+    mentions = table_mentions(forms.repartition(parallelism(log.sparkSession)))
     return mentions.selectExpr("*", "logical_reads / table_count as shared_reads")
 
 
@@ -80,7 +82,7 @@ def statement_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_advice(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Recommend the filter layouts and columnar copies that would save the most reads.
 
-    A 'filter_layout' on a column lets the statements that filter on it skip the rows that they don't
+    A 'filter_layout' on a column lets the statements that filter on it skip the rows they don't
     return, the table's size being taken as the most rows that any execution found in it. A
     'columnar_copy' lets aggregating statements skip the table's other known columns. Savings are
     estimated for each piece of advice alone, and `write_runs` counts the writes that would have to

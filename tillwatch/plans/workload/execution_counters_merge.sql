@@ -6,7 +6,8 @@ WITH polls AS (
     SELECT sql_handle, start_offset, end_offset, count(*) AS runs, sum(elapsed_us) AS elapsed,
            sum(logical_reads) AS pages, min(elapsed_us) AS fastest, max(elapsed_us) AS slowest,
            max(grant_kb) AS largest, last(elapsed_us ORDER BY ts, exec_id) AS latest
-    FROM (SELECT DISTINCT * FROM exec_log) LEFT JOIN polls USING (sql_handle, start_offset, end_offset)
+    FROM (SELECT DISTINCT * FROM exec_log)
+    LEFT JOIN polls USING (sql_handle, start_offset, end_offset)
     WHERE polled_at IS NULL OR ts > polled_at
     GROUP BY ALL
 )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quotient
 from tillwatch.functions.text import command_text, matches, text_length
+from tillwatch.operators.joins import narrow_to_keys
 from tillwatch.plans.workload.statistics import MEASURES, resource_columns, summarize_executions
 from tillwatch.sources.executions import STATEMENT
 from tillwatch.sources.inputs import read_table
@@ -18,8 +19,6 @@ AD_HOC = "Ad-Hoc"
 PRICE_BAND_QUERIES = "%where UnitPrice between%"
 MONITORING_QUERIES = "%sys.dm_exec_query_stats%"
 
-MAX_BROADCAST_HANDLES = 2_000_000
-
 
 def with_object_names(texts: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the catalog's `object_name` for each `object_id`, or 'Ad-Hoc' where there is none."""
@@ -108,8 +107,7 @@ def statement_report_from_log(
     log = read_table(spark, data_dir, "exec_log")
     if filtered:
         texts = stage(texts, "chosen-batches")
-        if texts.count() <= MAX_BROADCAST_HANDLES:
-            log = log.join(F.broadcast(texts.select("sql_handle")), "sql_handle", "left_semi")
+        log = narrow_to_keys(log, texts, "sql_handle")
     statistics = summarize_executions(log)
     return (
         statistics.join(texts, "sql_handle", "inner" if filtered else "left")

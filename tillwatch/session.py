@@ -19,7 +19,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tillwatch").config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("tillwatch").config(map=_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.keys import require_new_keys
+from tillwatch.operators.merging import merged_rows
 from tillwatch.sources.files import Folder
 from tillwatch.sources.scratch import new_folder, stage
 
@@ -136,7 +137,8 @@ class Table:
             )
             for row in rows
         ]
-        self.append(self.spark.range(0, 1, numPartitions=1).select(F.inline(F.array(structs))), load)
+        one_row = self.spark.range(0, 1, numPartitions=1)
+        self.append(one_row.select(F.inline(F.array(structs))), load)
 
     def merge(
         self,
@@ -148,18 +150,18 @@ class Table:
         """Rewrite the partitions that `changes` touch, and leave the others as they lie.
 
         `changes` holds at most one row per value of `keys`, which must determine the partition.
-        `combine` gets the stored rows and the changes stacked, and returns the rows to keep. They
-        are shuffled once, by key range, which serves both its grouping and the file layout.
+        `combine` is as for `merged_rows`.
         """
         if self.has_load(load):
             return
-        changes, touched = self._conform(changes), None
-        if self._partition is not None:
-            changes = stage(changes, "changes")
+        changes = stage(self._conform(changes), "changes")
+        if self._partition is None:
+            stored, rewritten = self.read(), list(self._current().folders)
+        else:
             touched = changes.agg(F.collect_set(self._partition)).first()[0]
-        stacked = self.read(touched).unionByName(changes).repartitionByRange(*keys)
-        rewritten = self._current().folders if touched is None else list(map(str, touched))
-        self._write(self._conform(combine(stacked)), self._current(), load, rewritten)
+            stored, rewritten = self.read(touched), [str(value) for value in touched]
+        rows = merged_rows(stored, changes, keys, lambda stacked: self._conform(combine(stacked)))
+        self._write(rows, self._current(), load, rewritten)
 
     def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the table into one folder as `arrange` returns it, still knowing its loads."""
@@ -207,7 +209,8 @@ class Table:
         highest_key = base.highest_key
         if self.key is not None:
             kept = [folder for names in folders.values() for folder in names]
-            highest_key = require_new_keys(self._keys([name]), self._keys(kept), self.key, highest_key)
+            new_keys, kept_keys = self._keys([name]), self._keys(kept)
+            highest_key = require_new_keys(new_keys, kept_keys, self.key, highest_key)
         for value, folder in self._partition_folders(name).items():
             folders[value] = [*folders.get(value, []), folder]
         loads = base.loads if load is None else {**base.loads, load.source: load.number}

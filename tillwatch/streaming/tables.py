@@ -78,7 +78,8 @@ class SeenIds:
 
     def first_deliveries(self, batch: DataFrame) -> DataFrame:
         """One row for each id of `batch` that hasn't been added yet."""
-        marked = with_presence_in_masks(batch.distinct(), self._masks_near(batch), self._key, "_seen")
+        masks = self._masks_near(batch)
+        marked = with_presence_in_masks(batch.distinct(), masks, self._key, "_seen")
         return marked.where("not _seen").drop("_seen")
 
     def add(self, batch: DataFrame, load: Load) -> None:
