@@ -81,7 +81,10 @@ def write_tables(folder, **tables):
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         file = target / f"part-{len(list(target.iterdir())):03}.parquet"
-        pq.write_table(pa.table(columns, schema=schema), file)
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        draft = target / ".draft"
+        pq.write_table(pa.table(columns, schema=schema), draft)
+        draft.rename(file)
     return str(folder)
 
 

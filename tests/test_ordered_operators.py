@@ -17,7 +17,7 @@ from tillwatch.operators.ordered import (
     with_running_sum,
 )
 from tillwatch.operators.ranges import RANGE, SPREAD, Ranges, so_far, whole
-from tillwatch.operators.top import latest_per_key, top_rows, top_rows_per_group
+from tillwatch.operators.top import contenders, latest_per_key, top_rows, top_rows_per_group
 
 ROWS = 12_000
 
@@ -90,6 +90,12 @@ def test_top_rows_are_a_prefix_of_the_full_order(rows):
     assert "TakeOrderedAndProject" in physical_plan(top)
 
 
+def test_contenders_keep_the_top_however_often_one_row_is_repeated(spark):
+    rows = spark.range(3000).selectExpr("least(id, 1999) as id", "least(id, 1999) * 2 as value")
+    kept = {number for (number,) in values(contenders(rows, "value", "id", 20), "id")}
+    assert set(range(1980, 2000)) <= kept and len(kept) < 50
+
+
 @pytest.mark.parametrize("count", [2, 1500])
 def test_top_rows_per_group(rows, count):
     order = [F.desc("value"), F.col("id")]

@@ -87,7 +87,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     def keep_unpaired(rows):
         return rows.groupBy("id").count().where("count = 1").drop("count")
 
-    table = warehouse.table("t", key="id", partition=F.expr("id div 10"))
+    table = warehouse.table("t", key="id", partition="id div 10")
     table.replace(ids(spark, 1, 11, 12, 21))
     untouched = table.folders([0])
     for _ in range(2):
@@ -97,6 +97,17 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert values(table.read([1, 2])) == [(11,)]
 
 
+def test_a_table_opened_by_name_keeps_its_key_partitions_and_loads(spark, warehouse):
+    warehouse.table("t", key="id", partition="id div 10").replace(ids(spark, 1, 11))
+    table = warehouse.table("t")
+    table.append(ids(spark, 12), Load("later"))
+    table.compact()
+    assert values(table.read([1])) == [(11,), (12,)] and len(table.folders([1])) == 1
+    assert table.has_load(Load("later"))
+    with pytest.raises(KeyViolation):
+        table.append(ids(spark, 1))
+
+
 def test_only_folders_of_the_same_run_are_ever_removed(spark, warehouse):
     earlier_run, this_run = warehouse.table("t"), warehouse.table("t")
     earlier_run.replace(ids(spark, 1))

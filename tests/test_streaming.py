@@ -1,11 +1,14 @@
 """Streams fed in several micro-batches, over several runs, with late and repeated rows."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, records, values
-from tillwatch.sources.stored import Warehouse
+from tillwatch.sources.stored import Load, Warehouse
 from tillwatch.streaming import tables
 from tillwatch.streaming.executions import stream_execution_stats, stream_hourly_spills
 from tillwatch.streaming.grants import stream_grant_state
@@ -76,3 +79,26 @@ def test_a_late_execution_corrects_the_grant_state(spark, given, out_dir):
     given(exec_log=records(run, (3, "2023-12-01 10:00", 200)))
     state = values(stream_grant_state(spark, data, out_dir), "exec_id", "grant_state")
     assert state == [(2, "Yes: Adjusting")]
+
+
+def test_a_stream_can_keep_running(spark, given, out_dir):
+    data = given(sale_ledger=[{"sale_id": 1}])
+    table = Warehouse(spark, out_dir).table("live_daily_sales")
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not table.has_load(Load("live_daily_sales", number)):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_daily_sales, spark, data, out_dir, every="200 milliseconds")
+        try:
+            wait_for_batch(0)
+            given(sale_ledger=[{"sale_id": 2}])
+            wait_for_batch(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "sale_count") == [(2,)]

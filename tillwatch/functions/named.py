@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import ColumnOrName
@@ -19,11 +19,19 @@ class SqlFunction:
     returns: str
     body: str
 
-    def define(self, spark: SparkSession) -> None:
-        """Make the function callable in this session, replacing any earlier one of its name."""
+    def define(self, spark: SparkSession, **tables: DataFrame) -> None:
+        """Make the function callable in this session, replacing any earlier one of its name.
+
+        Each of `tables` stands for a `{placeholder}` of the same name in the body.
+        """
+        body = self.body
+        for placeholder, rows in tables.items():
+            view = f"{self.name}_{placeholder}"
+            rows.createOrReplaceTempView(view)
+            body = body.replace(f"{{{placeholder}}}", view)
         spark.sql(
             f"create or replace temporary function {self.name}({self.parameters})"
-            f" returns {self.returns} return {self.body}"
+            f" returns {self.returns} return {body}"
         )
 
     def drop(self, spark: SparkSession) -> None:

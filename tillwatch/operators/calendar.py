@@ -1,4 +1,4 @@
-"""Series with one row per calendar day.
+"""Series with one row per calendar day or month.
 
 The calendar bounds such a series, whatever the size of the table behind it, so one window over
 all its rows stays small.
@@ -6,9 +6,11 @@ all its rows stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import months
+
 
 def fill_missing_days(daily: DataFrame, day: str) -> DataFrame:
     """Add the days that are absent between the first and the last, with 0 in every other column."""
@@ -22,3 +24,10 @@ def fill_missing_days(daily: DataFrame, day: str) -> DataFrame:
         F.date_from_unix_date("_day").alias(day),
         *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in measures),
     )
+
+
+def by_month_of_year(rows: DataFrame, day: str, *aggregates: Column) -> DataFrame:
+    """Aggregate all years into twelve named rows, in order. A month without rows gets nulls."""
+    monthly = rows.groupBy(F.month(day).alias("month_id")).agg(*aggregates)
+    twelve = months(rows.sparkSession).join(F.broadcast(monthly), "month_id", "left")
+    return twelve.coalesce(1).orderBy("month_id")

@@ -12,6 +12,7 @@ from tillwatch.sources.scratch import stage
 
 CLAIMS_PER_TASK = 200_000
 
+_MAX_GROWTH = 8
 _GRANTED, _WAITING, _REFUSED = range(3)
 
 
@@ -24,13 +25,15 @@ def refused_owners(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     Each pass keeps only the contested keys, cuts their claims into consecutive ranges of about
     `claims_per_task`, and walks the ranges side by side. An owner waits for another pass only if it
     depends on an undecided owner in an earlier range, so a chain within a range takes one pass
-    however long it is.
+    however long it is. Chains that cross ranges gain little from many tasks, so the ranges grow
+    from pass to pass, up to a fixed multiple.
     """
     refused = claims.select("owner").limit(0)
     verdict = F.col("verdict")
+    range_size = claims_per_task
     while True:
         contested = stage(_contested(claims), "contested-claims")
-        verdicts = stage(_verdicts(contested, claims_per_task), "verdicts")
+        verdicts = stage(_verdicts(contested, range_size), "verdicts")
         refused = refused.unionByName(verdicts.where(verdict == _REFUSED).select("owner"))
         if verdicts.where(verdict == _WAITING).isEmpty():
             return refused
@@ -41,6 +44,7 @@ def refused_owners(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
         blocked = stage(blocked, "blocked-owners")
         refused = refused.unionByName(blocked)
         claims = waiting.join(blocked, "owner", "left_anti")
+        range_size = min(2 * range_size, _MAX_GROWTH * claims_per_task)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def _contested(claims: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(contested: DataFrame, claims_per_task: int) -> DataFrame:
+def _verdicts(contested: DataFrame, range_size: int) -> DataFrame:
     """One verdict per owner. A very large owner is judged in pieces, and the worst counts."""
 
     def walk(claims: pd.DataFrame) -> pd.DataFrame:
@@ -66,6 +70,7 @@ def _verdicts(contested: DataFrame, claims_per_task: int) -> DataFrame:
         for owner, key in zip(claims["owner"].tolist(), claims["key"].tolist()):
             wanted.setdefault(owner, []).append(key)
         taken: set[int] = set()
+        # Keys that an earlier range also wants may or may not be free.
         undecided = set(claims["key"]) - set(claims["key"][claims["leads"]])
         verdicts = []
         for keys in wanted.values():
@@ -79,7 +84,7 @@ def _verdicts(contested: DataFrame, claims_per_task: int) -> DataFrame:
                 undecided.update(keys)
         return pd.DataFrame({"owner": list(wanted), "verdict": verdicts})
 
-    ranges = Ranges.sample(contested, ["turn", "owner"], rows_per_range=claims_per_task)
+    ranges = Ranges.sample(contested, ["turn", "owner"], rows_per_range=range_size)
     piece = F.pmod(F.xxhash64("key"), F.lit(parallelism(contested.sparkSession)))
     return (
         ranges.assign_spreading_ties(contested, piece)

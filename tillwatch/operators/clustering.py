@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_ITERATIONS = 100
-_TOLERANCE = 0.005
+# The centres have come to rest when none moves by more than this share of the points' spread.
+_TOLERANCE = 0.002
 
 
 def with_clusters(
@@ -21,9 +22,10 @@ def with_clusters(
     There are `count` clusters unless fewer points differ. `points` is read several times, so it
     should be stored. Only centres are collected.
     """
-    if points.isEmpty():
+    spread = points.agg(F.sqrt(sum(F.var_pop(axis) for axis in axes))).first()[0]
+    if not spread:
         return points.withColumn(name, F.lit(1))
-    kmeans = KMeans(k=count, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed)
+    kmeans = KMeans(k=count, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE * spread, seed=seed)
     model = kmeans.fit(points.select(array_to_vector(F.array(*axes)).alias("features")))
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:

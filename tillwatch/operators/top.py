@@ -24,6 +24,18 @@ def top_rows(rows: DataFrame, count: int, order: Sequence[Column]) -> DataFrame:
     return first.withColumn("place", F.row_number().over(Window.orderBy(*order))).orderBy("place")
 
 
+def contenders(rows: DataFrame, value: str, identity: str, count: int) -> DataFrame:
+    """Drop the rows whose `value` is too low to be among those of the `count` highest identities.
+
+    Identities are hashed into buckets. The buckets' maxima belong to different identities, so the
+    `count`-th highest of them is a safe floor, however often rows are repeated.
+    """
+    bucket = F.pmod(F.xxhash64(identity), F.lit(4 * count + 1))
+    maxima = rows.groupBy(bucket).agg(F.max(value).alias("top")).orderBy(F.desc("top")).limit(count)
+    found, floor = maxima.agg(F.count("top"), F.min("top")).first()
+    return rows.where(F.col(value) >= floor) if found == count else rows
+
+
 def top_rows_per_group(
     rows: DataFrame, keys: Sequence[str], count: int, order: Sequence[Column]
 ) -> DataFrame:

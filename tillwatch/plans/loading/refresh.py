@@ -30,9 +30,7 @@ class DailyTotals:
     def __init__(self, warehouse: Warehouse, ledger: DataFrame):
         self._ledger = ledger
         self._corrections = warehouse.table("sale_corrections")
-        self._totals = warehouse.table(
-            "corrected_totals", partition=F.expr("ifnull(year(sale_date), 0)")
-        )
+        self._totals = warehouse.table("corrected_totals", partition="ifnull(year(sale_date), 0)")
         if not self._totals.exists():
             self._totals.replace(_signed_totals(ledger.withColumn("sign", F.lit(1))))
         self._catch_up()

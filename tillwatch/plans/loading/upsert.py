@@ -28,7 +28,7 @@ def open_current_sales(
 
     It is partitioned by ranges of ids, so a merge rewrites only the ranges that it touches.
     """
-    id_range = F.expr(f"pmod(sale_id div {int(ids_per_partition)}, {_MAX_PARTITIONS})")
+    id_range = f"pmod(sale_id div {int(ids_per_partition)}, {_MAX_PARTITIONS})"
     table = warehouse.table("current_sales", key="sale_id", partition=id_range)
     if not table.exists():
         table.replace(

@@ -18,6 +18,11 @@ def is_spill() -> Column:
     return F.col("ideal_kb") > F.col("grant_kb")
 
 
+def shortfall() -> Column:
+    """The memory that a spilling execution lacked; null for any other."""
+    return F.when(is_spill(), F.col("ideal_kb") - F.col("grant_kb"))
+
+
 def is_oversized() -> Column:
     """The execution used less than half of its grant; null if either is unknown."""
     return F.col("used_kb") < F.col("grant_kb") - F.col("used_kb")
@@ -55,7 +60,7 @@ def spill_episodes(spark: SparkSession, data_dir: str, min_runs: int = 2) -> Dat
     log = (
         read_table(spark, data_dir, "exec_log")
         .where("ideal_kb is not null and grant_kb is not null")
-        .withColumn("shortfall_kb", F.when(is_spill(), F.col("ideal_kb") - F.col("grant_kb")))
+        .withColumn("shortfall_kb", shortfall())
     )
     runs = executions(log, *STATEMENT, "ts", "grant_kb", "shortfall_kb")
     fitted = F.col("shortfall_kb").isNull()

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import log_size
 from tillwatch.operators.regression import least_squares
+from tillwatch.plans.memory.sizing import shortfall
 from tillwatch.sources.executions import executions
 from tillwatch.sources.inputs import read_table
 
@@ -20,7 +20,7 @@ def elapsed_cost_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "exec_log")
         .where("compat_level is not null and ideal_kb is not null and grant_kb is not null")
         .where("elapsed_us >= 0 and cpu_us >= 0 and logical_reads >= 0")
-        .withColumn("shortfall_kb", F.expr("if(ideal_kb > grant_kb, ideal_kb - grant_kb, 0)"))
+        .withColumn("shortfall_kb", shortfall())
     )
     runs = executions(log, "compat_level", "elapsed_us", "cpu_us", "logical_reads", "shortfall_kb")
     features = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import months
+from tillwatch.operators.calendar import by_month_of_year
 from tillwatch.operators.ordered import with_row_number
 from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.inputs import read_table
@@ -35,11 +35,8 @@ def numbered_orders(spark: SparkSession, data_dir: str, first: int = 1, step: in
 def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders of all years by month of the year, January to December."""
     orders = read_table(spark, data_dir, "order_header")
-    monthly = orders.groupBy(F.month("order_date").alias("month_id")).agg(
-        F.count("*").alias("order_count")
-    )
-    twelve = months(spark).join(F.broadcast(monthly), "month_id", "left")
-    return twelve.fillna(0, "order_count").coalesce(1).orderBy("month_id")
+    monthly = by_month_of_year(orders, "order_date", F.count("*").alias("order_count"))
+    return monthly.fillna(0, "order_count")
 
 
 def order_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

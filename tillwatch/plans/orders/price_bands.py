@@ -18,13 +18,11 @@ from tillwatch.sources.stored import Table, Warehouse
 
 Price = int | Decimal
 
-_LINES_VIEW = "price_band_source"
-
 PRICE_BAND = SqlFunction(
     name="price_band",
     parameters=f"low {MONEY}, high {MONEY}",
     returns=f"table({SCHEMAS['order_detail']})",
-    body=f"select * from {_LINES_VIEW} where unit_price between low and high",
+    body="select * from {lines} where unit_price between low and high",
 )
 
 
@@ -43,8 +41,7 @@ def products_in_band(
     spark: SparkSession, data_dir: str, low: Price = 100, high: Price = 12500
 ) -> DataFrame:
     """Define the table function `price_band(low, high)`, and count a band's lines by product."""
-    read_table(spark, data_dir, "order_detail").createOrReplaceTempView(_LINES_VIEW)
-    PRICE_BAND.define(spark)
+    PRICE_BAND.define(spark, lines=read_table(spark, data_dir, "order_detail"))
     band = spark.sql(f"select * from price_band({Decimal(str(low))}, {Decimal(str(high))})")
     return band.groupBy("product_id").agg(F.count("*").alias("line_count"))
 
@@ -73,7 +70,7 @@ def write_band_listings(
         .withColumn("band_high", F.explode(F.lit(sorted(set(highs)))))
         .where("unit_price <= band_high")
     )
-    listings = warehouse.table("band_listings", partition=F.col("band_high"))
+    listings = warehouse.table("band_listings", partition="band_high")
     open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(highs) + 1)}
     with session_settings(warehouse.spark, open_files):
         listings.replace(listed)

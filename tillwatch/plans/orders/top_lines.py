@@ -8,36 +8,28 @@ from tillwatch.functions.named import SqlFunction
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.schemas import MONEY
 
-_LINES_VIEW = "largest_lines_source"
-
 LARGEST_LINES = SqlFunction(
     name="largest_lines",
     parameters="order_id bigint, line_count int",
     returns=f"table(place int, detail_id bigint, product_id bigint, line_total {MONEY})",
-    body=f"""
+    body="""
         select place, detail_id, product_id, line_total
         from (
             select *, row_number() over (
                 partition by sales_order_id order by line_total desc nulls last, detail_id
             ) as place
-            from {_LINES_VIEW})
+            from {lines})
         where sales_order_id = order_id and place <= line_count""",
 )
 
 
-def define_largest_lines(lines: DataFrame) -> None:
-    """Offer `largest_lines(order_id, line_count)` over `lines` to the session's SQL."""
-    lines.createOrReplaceTempView(_LINES_VIEW)
-    LARGEST_LINES.define(lines.sparkSession)
-
-
 def order_top_lines(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """List each order's largest lines. An order without lines gets one row, in place 0.
 
-    Spark turns the call per order into one join, and trims every order to `count` lines within
-    each task before the shuffle.
+    Defines the table function `largest_lines(order_id, line_count)`. Spark turns the call per order
+    into one join and, for counts up to 1000, trims every order within each task before the shuffle.
     """
-    define_largest_lines(read_table(spark, data_dir, "order_detail"))
+    LARGEST_LINES.define(spark, lines=read_table(spark, data_dir, "order_detail"))
     return spark.sql(
         f"""
         select sales_order_id, order_date, ifnull(place, 0) as place,

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.dates import months
 from tillwatch.functions.money import sum_amounts
-from tillwatch.operators.calendar import fill_missing_days
+from tillwatch.operators.calendar import by_month_of_year, fill_missing_days
 from tillwatch.operators.ranges import so_far
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.schemas import AMOUNT_SUM
@@ -84,8 +83,9 @@ def peak_sales_days(spark: SparkSession, data_dir: str, factor: float = 2) -> Da
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales of all years by month of the year, January to December."""
+    """Total the sales of all years by month of the year, January to December.
+
+    The months come from the table function `months()`, which this defines.
+    """
     sales = read_table(spark, data_dir, "sale_ledger")
-    monthly = sales.groupBy(F.month("sale_date").alias("month_id")).agg(*sale_totals())
-    twelve = months(spark).join(F.broadcast(monthly), "month_id", "left")
-    return twelve.fillna(0, "sale_count").coalesce(1).orderBy("month_id")
+    return by_month_of_year(sales, "sale_date", *sale_totals()).fillna(0, "sale_count")

@@ -11,13 +11,11 @@ from tillwatch.plans.workload.reports import MONITORING_QUERIES, PRICE_BAND_QUER
 from tillwatch.sources.executions import STATEMENT
 from tillwatch.sources.inputs import read_table
 
-_TEXTS_VIEW = "batch_of_source"
-
 BATCH_OF = SqlFunction(
     name="batch_of",
     parameters="handle bigint",
     returns="table(object_id bigint, batch_text string)",
-    body=f"select object_id, batch_text from {_TEXTS_VIEW} where sql_handle = handle",
+    body="select object_id, batch_text from {texts} where sql_handle = handle",
 )
 
 
@@ -55,8 +53,7 @@ def executed_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the table function `batch_of(handle)` to every poll, keeping those without a text."""
-    read_table(spark, data_dir, "statement_text").createOrReplaceTempView(_TEXTS_VIEW)
-    BATCH_OF.define(spark)
+    BATCH_OF.define(spark, texts=read_table(spark, data_dir, "statement_text"))
     return spark.sql(
         """
         select counter_id, polled_at, sql_handle, object_id, batch_text

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.measures import Measure
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.functions.text import exact_statement
 from tillwatch.operators.top import top_rows
@@ -22,14 +23,13 @@ from tillwatch.sources.scratch import stage
 
 _ALL_COLUMNS = r"(?:select|distinct|top \(?\?\)?|[.,]) ?\*"
 
-# For each cost of a statement: how two values combine, and its value for a single execution.
-_COSTS = {
-    "runs": ("sum", "1"),
-    "logical_reads": ("sum", "logical_reads"),
-    "measured_reads": ("sum", "if(actual_rows is null, 0, logical_reads)"),
-    "row_weighted_reads": ("sum", "logical_reads * greatest(actual_rows, 0D)"),
-    "max_rows": ("max", "actual_rows"),
-}
+_COSTS = (
+    Measure("runs", "sum", "1L"),
+    Measure("logical_reads", "sum", "logical_reads"),
+    Measure("measured_reads", "sum", "if(actual_rows is null, 0, logical_reads)"),
+    Measure("row_weighted_reads", "sum", "logical_reads * greatest(actual_rows, 0D)"),
+    Measure("max_rows", "max", "actual_rows"),
+)
 
 
 def statement_tables(log: DataFrame, texts: DataFrame) -> DataFrame:
@@ -40,17 +40,15 @@ def statement_tables(log: DataFrame, texts: DataFrame) -> DataFrame:
     """
     costs = (
         executions(log, *STATEMENT, "logical_reads", "actual_rows")
+        .select(*STATEMENT, *(cost.of_row() for cost in _COSTS))
         .groupBy(*STATEMENT)
-        .agg(*(F.expr(f"{how}({value}) as {name}") for name, (how, value) in _COSTS.items()))
+        .agg(*(cost.combined() for cost in _COSTS))
     )
     code = bare_code(exact_statement("batch_text", "start_offset", "end_offset"))
     forms = (
         costs.join(texts.where("batch_text is not null"), "sql_handle")
         .groupBy(code.alias("code"))
-        .agg(
-            F.count("*").alias("statement_count"),
-            *(F.expr(f"{how}({name}) as {name}") for name, (how, _) in _COSTS.items()),
-        )
+        .agg(F.count("*").alias("statement_count"), *(cost.combined() for cost in _COSTS))
     )
     # Searching costs far more than the size of the forms suggests, so all cores take part.
     mentions = table_mentions(forms.repartition(parallelism(log.sparkSession)))

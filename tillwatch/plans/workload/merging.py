@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import Moment
+from tillwatch.functions.measures import Measure
 from tillwatch.operators.periods import split_at
 from tillwatch.operators.top import latest, latest_per_key
 from tillwatch.plans.workload.counters import POLL_ORDER
@@ -15,23 +16,21 @@ from tillwatch.sources.executions import STATEMENT, executions
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.stored import Load, Table, Warehouse
 
-# For each counter: how two values combine, and its value for a single execution.
-_COUNTERS = {
-    "new_runs": ("sum", "1L"),
-    "execution_count": ("sum", "1L"),
-    "total_elapsed_us": ("sum", "elapsed_us"),
-    "total_reads": ("sum", "logical_reads"),
-    "min_elapsed_us": ("min", "elapsed_us"),
-    "max_elapsed_us": ("max", "elapsed_us"),
-    "max_grant_kb": ("max", "grant_kb"),
-}
+_COUNTERS = (
+    Measure("new_runs", "sum", "1L"),
+    Measure("execution_count", "sum", "1L"),
+    Measure("total_elapsed_us", "sum", "elapsed_us"),
+    Measure("total_reads", "sum", "logical_reads"),
+    Measure("min_elapsed_us", "min", "elapsed_us"),
+    Measure("max_elapsed_us", "max", "elapsed_us"),
+    Measure("max_grant_kb", "max", "grant_kb"),
+)
+_REPORTED = (*STATEMENT, *(counter.name for counter in _COUNTERS), "last_elapsed_us")
 
 
 def starting_counters(counters: DataFrame) -> DataFrame:
     """Each statement's latest poll, in the shape of the stored table."""
-    polls = counters.selectExpr("*", "0L as new_runs").select(
-        *STATEMENT, *_COUNTERS, "last_elapsed_us", *POLL_ORDER
-    )
+    polls = counters.selectExpr("*", "0L as new_runs").select(*_REPORTED, *POLL_ORDER)
     return latest_per_key(polls, STATEMENT, POLL_ORDER).selectExpr(
         "* except (counter_id)",
         "cast(null as timestamp_ntz) as last_ts",
@@ -51,7 +50,7 @@ def merge_executions(table: Table, log: DataFrame, load: Load) -> None:
     last_poll = F.lit(polls.agg(F.max("counted_until").cast("string")).first()[0])
     runs = executions(log, *STATEMENT, "ts", "elapsed_us", "logical_reads", "grant_kb").select(
         *STATEMENT,
-        *(F.expr(f"{value} as {name}") for name, (_, value) in _COUNTERS.items()),
+        *(counter.of_row() for counter in _COUNTERS),
         F.expr("cast(null as timestamp_ntz) as polled_at"),
         F.expr("ts as last_ts"),
         F.expr("exec_id as last_exec_id"),
@@ -70,7 +69,7 @@ def _combine(counters: DataFrame, *further_keys: str) -> DataFrame:
     return (
         counters.groupBy(*STATEMENT, *further_keys)
         .agg(
-            *(F.expr(f"{how}({name}) as {name}") for name, (how, _) in _COUNTERS.items()),
+            *(counter.combined() for counter in _COUNTERS),
             F.max("polled_at").alias("polled_at"),
             latest(["last_ts", "last_exec_id"], ["last_elapsed_us"]).alias("last"),
         )
@@ -96,4 +95,4 @@ def execution_counters_merge(
     periods = split_at(read_table(spark, data_dir, "exec_log"), "ts", cuts)
     for number, log in enumerate(periods, start=1):
         merge_executions(table, log, Load(source, number))
-    return table.read().select(*STATEMENT, *_COUNTERS, "last_elapsed_us")
+    return table.read().select(*_REPORTED)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quotient
@@ -55,8 +55,13 @@ def named_batches(
     return with_object_names(texts, read_table(spark, data_dir, "catalog_objects"))
 
 
-def _command() -> Column:
-    return command_text("batch_text", "start_offset", "end_offset").alias("command")
+def _with_command(statements: DataFrame, texts: DataFrame, keep_textless: bool) -> DataFrame:
+    """Give each statement the columns of its named batch, and its own text as `command`."""
+    return (
+        statements.join(texts, "sql_handle", "left" if keep_textless else "inner")
+        .fillna(AD_HOC, "object_name")
+        .withColumn("command", command_text("batch_text", "start_offset", "end_offset"))
+    )
 
 
 def statement_report(
@@ -74,20 +79,9 @@ def statement_report(
     filtered = (include, exclude, object_id) != (None, None, None)
     texts = named_batches(spark, data_dir, include, exclude, object_id)
     averages = {f"avg_{name}": quotient(f"total_{name}", "execution_count") for name in MEASURES}
-    return (
-        read_table(spark, data_dir, "statement_counters")
-        .join(texts, "sql_handle", "inner" if filtered else "left")
-        .fillna(AD_HOC, "object_name")
-        .withColumns(averages)
-        .select(
-            "counter_id",
-            "object_name",
-            _command(),
-            "creation_time",
-            "execution_count",
-            *resource_columns(),
-        )
-    )
+    polls = read_table(spark, data_dir, "statement_counters").withColumns(averages)
+    heading = ("counter_id", "object_name", "command", "creation_time", "execution_count")
+    return _with_command(polls, texts, not filtered).select(*heading, *resource_columns())
 
 
 def statement_report_from_log(
@@ -109,10 +103,8 @@ def statement_report_from_log(
         texts = stage(texts, "chosen-batches")
         log = narrow_to_keys(log, texts, "sql_handle")
     statistics = summarize_executions(log)
-    return (
-        statistics.join(texts, "sql_handle", "inner" if filtered else "left")
-        .fillna(AD_HOC, "object_name")
-        .select(*STATEMENT, "object_name", _command(), *statistics.drop(*STATEMENT).columns)
+    return _with_command(statistics, texts, not filtered).select(
+        *STATEMENT, "object_name", "command", *statistics.drop(*STATEMENT).columns
     )
 
 
@@ -120,8 +112,5 @@ def statement_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each executed statement out of its batch, keeping those whose text is gone."""
     statements = read_table(spark, data_dir, "exec_log").select(*STATEMENT).distinct()
     texts = named_batches(spark, data_dir).withColumn("text_length", text_length("batch_text"))
-    return (
-        statements.join(texts, "sql_handle", "left")
-        .fillna(AD_HOC, "object_name")
-        .select(*STATEMENT, "object_name", "text_length", _command())
-    )
+    sliced = _with_command(statements, texts, keep_textless=True)
+    return sliced.select(*STATEMENT, "object_name", "text_length", "command")

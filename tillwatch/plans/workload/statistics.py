@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import whole_mean
 from tillwatch.operators.ordered import with_row_number
 from tillwatch.operators.ranges import Ranges
-from tillwatch.operators.top import latest, top_rows
+from tillwatch.operators.top import contenders, latest, top_rows
 from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions
 from tillwatch.sources.inputs import read_table
 
@@ -88,7 +88,8 @@ def elapsed_percentiles(
 
 def slowest_executions(spark: SparkSession, data_dir: str, count: int = 1000) -> DataFrame:
     """List the single executions that took longest, slowest first."""
-    runs = executions(read_table(spark, data_dir, "exec_log"), "ts", *STATEMENT, "elapsed_us")
+    slow = contenders(read_table(spark, data_dir, "exec_log"), "elapsed_us", "exec_id", count)
+    runs = executions(slow, "ts", *STATEMENT, "elapsed_us")
     return top_rows(runs, count, [F.desc("elapsed_us"), F.col("exec_id")])
 
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,9 @@ class Load(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict | None = None
+    key: str | None = None
+    partition: str | None = None
+    sort_by: Sequence[str] = ()
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
     highest_key: int | None = None
@@ -46,8 +49,9 @@ class Table:
     """A stored table.
 
     `key` names a bigint column that every write must leave filled and unique. `partition` is a
-    never-null integer expression with at most a few thousand values; reads and merges can then
-    be limited to some of them. `sort_by` orders the rows within each file.
+    never-null integer SQL expression with at most a few thousand values; reads and merges can then
+    be limited to some of them. `sort_by` orders the rows within each file. The three apply when the
+    table is created or replaced, and are stored with it for all later writes.
     """
 
     def __init__(
@@ -56,14 +60,12 @@ class Table:
         path: str,
         *,
         key: str | None = None,
-        partition: Column | None = None,
+        partition: str | None = None,
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
-        self.key = key
-        self._partition = partition
-        self._sort_by = sort_by
+        self._blank = _Version(key=key, partition=partition, sort_by=sort_by)
         self._versions = Folder(spark, f"{path}/_versions")
         self._known = _Version()
         self._written: set[str] = set()
@@ -82,7 +84,7 @@ class Table:
 
     @property
     def loads(self) -> dict[str, int]:
-        """The last load number taken from each source, in order of their first loads."""
+        """The last load number taken from each source."""
         return dict(self._current().loads)
 
     def has_load(self, load: Load | None) -> bool:
@@ -101,11 +103,11 @@ class Table:
     def create(self, schema: str | StructType) -> None:
         """Make the table an empty one with this schema, replacing any earlier one."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._publish(_Version(self._current().number + 1, schema.jsonValue()))
+        self._publish(self._emptied(schema))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make `rows` the whole table. Earlier loads are forgotten along with their rows."""
-        self._write(rows, _Version(self._current().number, rows.schema.jsonValue()), load)
+        self._write(rows, self._emptied(rows.schema), load)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows, matched by name and cast to the table's types. Missing columns are null."""
@@ -154,14 +156,15 @@ class Table:
         """
         if self.has_load(load):
             return
+        current = self._existing()
         changes = stage(self._conform(changes), "changes")
-        if self._partition is None:
-            stored, rewritten = self.read(), list(self._current().folders)
+        if current.partition is None:
+            stored, rewritten = self.read(), list(current.folders)
         else:
-            touched = changes.agg(F.collect_set(self._partition)).first()[0]
+            touched = changes.agg(F.collect_set(F.expr(current.partition))).first()[0]
             stored, rewritten = self.read(touched), [str(value) for value in touched]
         rows = merged_rows(stored, changes, keys, lambda stacked: self._conform(combine(stacked)))
-        self._write(rows, self._current(), load, rewritten)
+        self._write(rows, current, load, rewritten)
 
     def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the table into one folder as `arrange` returns it, still knowing its loads."""
@@ -171,7 +174,7 @@ class Table:
     def drop(self) -> None:
         """Withdraw the table, and free the files that this object wrote."""
         if self.exists():
-            self._publish(_Version(self._current().number + 1))
+            self._publish(_Version(self._current().number))
         self.vacuum()
 
     def unused_folders(self) -> list[str]:
@@ -205,35 +208,33 @@ class Table:
     ) -> None:
         """Write `rows`, check their keys, and publish them on top of `base`."""
         folders = {value: names for value, names in base.folders.items() if value not in rewritten}
-        name = self._write_folder(rows)
+        name = self._write_folder(rows, base)
         highest_key = base.highest_key
-        if self.key is not None:
-            kept = [folder for names in folders.values() for folder in names]
-            new_keys, kept_keys = self._keys([name]), self._keys(kept)
-            highest_key = require_new_keys(new_keys, kept_keys, self.key, highest_key)
-        for value, folder in self._partition_folders(name).items():
+        if base.key is not None:
+            kept = [f"{self.path}/{folder}" for names in folders.values() for folder in names]
+            new_keys, kept_keys = (
+                _read_folders(self.spark, f"`{base.key}` bigint", paths)
+                for paths in ([f"{self.path}/{name}"], kept)
+            )
+            highest_key = require_new_keys(new_keys, kept_keys, base.key, highest_key)
+        added = {_WHOLE_TABLE: name} if base.partition is None else self._partition_folders(name)
+        for value, folder in added.items():
             folders[value] = [*folders.get(value, []), folder]
         loads = base.loads if load is None else {**base.loads, load.source: load.number}
-        self._publish(_Version(base.number + 1, base.schema, folders, loads, highest_key))
+        self._publish(replace(base, folders=folders, loads=loads, highest_key=highest_key))
 
-    def _keys(self, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return _read_folders(self.spark, f"`{self.key}` bigint", paths)
-
-    def _write_folder(self, rows: DataFrame) -> str:
+    def _write_folder(self, rows: DataFrame, layout: _Version) -> str:
         name = f"data-{uuid.uuid4().hex}"
         partition_by = []
-        if self._partition is not None:
-            rows, partition_by = rows.withColumn(_PARTITION, self._partition), [_PARTITION]
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self._sort_by)
+        if layout.partition is not None:
+            rows, partition_by = rows.withColumn(_PARTITION, F.expr(layout.partition)), [_PARTITION]
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *layout.sort_by)
         rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         self._written.add(name)
         return name
 
     def _partition_folders(self, name: str) -> dict[str, str]:
-        if self._partition is None:
-            return {_WHOLE_TABLE: name}
         prefix = f"{_PARTITION}="
         return {
             child.removeprefix(prefix): f"{name}/{child}"
@@ -241,7 +242,12 @@ class Table:
             if child.startswith(prefix)
         }
 
-    def _publish(self, version: _Version) -> None:
+    def _emptied(self, schema: StructType) -> _Version:
+        return replace(self._blank, number=self._current().number, schema=schema.jsonValue())
+
+    def _publish(self, changed: _Version) -> None:
+        """Store `changed` as the successor of the version whose number it still has."""
+        version = replace(changed, number=changed.number + 1)
         self._versions.add_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
 

@@ -5,35 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.measures import Measure
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.operators.top import latest
-from tillwatch.plans.memory.sizing import is_oversized, is_spill
+from tillwatch.plans.memory.sizing import is_oversized, shortfall
 from tillwatch.sources.executions import STATEMENT
 from tillwatch.sources.stored import Load
 from tillwatch.streaming.runs import StreamRun
 
-# For each counter: how two values combine, and its value for a single execution.
-_COUNTERS = {
-    "first_seen": ("min", "ts"),
-    "last_seen": ("max", "ts"),
-    "execution_count": ("sum", "1L"),
-    "total_elapsed_us": ("sum", "elapsed_us"),
-    "total_reads": ("sum", "logical_reads"),
-    "min_grant_kb": ("min", "grant_kb"),
-    "max_grant_kb": ("max", "grant_kb"),
-}
+_COUNTERS = (
+    Measure("first_seen", "min", "ts"),
+    Measure("last_seen", "max", "ts"),
+    Measure("execution_count", "sum", "1L"),
+    Measure("total_elapsed_us", "sum", "elapsed_us"),
+    Measure("total_reads", "sum", "logical_reads"),
+    Measure("min_grant_kb", "min", "grant_kb"),
+    Measure("max_grant_kb", "max", "grant_kb"),
+)
 _LAST_VALUES = ("exec_id", "grant_kb", "elapsed_us")
 
 
+def _as_counters(runs: DataFrame) -> DataFrame:
+    return runs.select(
+        *STATEMENT,
+        *(counter.of_row() for counter in _COUNTERS),
+        *(F.col(name).alias(f"last_{name}") for name in _LAST_VALUES),
+    )
+
+
 def _combine_counters(counters: DataFrame) -> DataFrame:
     last_values = [f"last_{name}" for name in _LAST_VALUES]
+    last = latest(["last_seen"], last_values).alias("last")
     return (
         counters.groupBy(*STATEMENT)
-        .agg(
-            *(F.expr(f"{how}({name}) as {name}") for name, (how, _) in _COUNTERS.items()),
-            latest(["last_seen"], last_values).alias("last"),
-        )
-        .select(*STATEMENT, *_COUNTERS, *(f"last.{name}" for name in last_values))
+        .agg(*(counter.combined() for counter in _COUNTERS), last)
+        .selectExpr("* except (last)", *(f"last.{name}" for name in last_values))
     )
 
 
@@ -44,20 +50,12 @@ def stream_execution_stats(
 
     The last values are those of the execution that began last, not the one that arrived last.
     """
-
-    def as_counters(runs: DataFrame) -> DataFrame:
-        return runs.selectExpr(
-            *STATEMENT,
-            *(f"{value} as {name}" for name, (_, value) in _COUNTERS.items()),
-            *(f"{name} as last_{name}" for name in _LAST_VALUES),
-        )
-
     run = StreamRun(spark, "live_execution_stats", data_dir, out_dir, **options)
     log = run.read("exec_log").select(*STATEMENT, *_LAST_VALUES, "ts", "logical_reads")
-    counters = run.upsert_table("live_execution_stats", as_counters(log).schema, STATEMENT)
+    counters = run.upsert_table("live_execution_stats", _as_counters(log).schema, STATEMENT)
 
     def store(runs: DataFrame, load: Load) -> None:
-        counters.accumulate(as_counters(runs), _combine_counters, load)
+        counters.accumulate(_as_counters(runs), _combine_counters, load)
 
     run.process_once_each(log, "exec_id", store)
     return counters.read().drop("last_exec_id")
@@ -86,10 +84,7 @@ def stream_hourly_spills(
     """Count spills and oversized grants in `live_hourly_spills`, for an hour from every quarter."""
     run = StreamRun(spark, "live_hourly_spills", data_dir, out_dir, **options)
     log = run.read("exec_log").select(
-        "exec_id",
-        "ts",
-        F.when(is_spill(), F.col("ideal_kb") - F.col("grant_kb")).alias("shortfall_kb"),
-        is_oversized().alias("oversized"),
+        "exec_id", "ts", shortfall().alias("shortfall_kb"), is_oversized().alias("oversized")
     )
     hours = run.upsert_table("live_hourly_spills", _sliding_hours(log).schema, ["window_start"])
 

@@ -44,9 +44,7 @@ def stream_grant_state(
 
     run = StreamRun(spark, "live_grant_states", data_dir, out_dir, **options)
     arrivals = grants(run.read("exec_log")).withColumn("run_date", F.col("ts").cast("date"))
-    history = run.table(
-        "grant_history", arrivals.schema, partition=F.expr(_WEEK), sort_by=["run_date"]
-    )
+    history = run.table("grant_history", arrivals.schema, partition=_WEEK, sort_by=["run_date"])
     days = run.upsert_table("grant_days", as_stretches(arrivals).schema, _STATEMENT_DAY)
     states = run.upsert_table("live_grant_states", states_of(days.read()).schema, STATEMENT)
 
