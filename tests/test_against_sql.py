@@ -1,5 +1,7 @@
 """Every job that SQL can state, compared with that SQL on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import write_awkward_tables
@@ -21,11 +23,23 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sessions(spark, medium_dir, awkward_dir, empty_dir):
+    """A session for each set of tables, so that they can run side by side."""
+    return {data_dir: spark.newSession() for data_dir in (medium_dir, awkward_dir, empty_dir)}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+def test_job_matches_its_sql(sessions, name):
+    def compare(data_dir):
+        try:
+            assert_matches_sql(JOBS[name](sessions[data_dir], data_dir), JOBS[name], data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, sessions))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])

@@ -52,6 +52,18 @@ def test_a_very_common_value_is_spread(rows):
     assert largest_group(ranged, RANGE, SPREAD) < ROWS / 20
 
 
+@pytest.mark.parametrize(("copies_of_one_row", "merged_first"), [(3, False), (ROWS // 2, True)])
+def test_copies_get_a_shuffle_of_their_own_only_if_they_would_fill_a_range(
+    rows, copies_of_one_row, merged_first
+):
+    times = f"case when id = 3 then {copies_of_one_row} when id % 10 = 0 then 2 else 1 end"
+    repeated = rows.selectExpr("*", f"explode(sequence(1, {times})) as copy").drop("copy")
+    ranges = Ranges.sample(repeated, ["amount", "id"], ["key"])
+    distinct = ranges.assign_dropping_copies(repeated).drop(RANGE)
+    assert_same_rows(distinct.collect(), rows.collect())
+    assert ("Aggregate" in physical_plan(distinct)) == merged_first
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 @pytest.mark.parametrize("cuts", ["sampled", "none", "shuffled"])
 def test_any_cuts_give_the_results_of_a_plain_window(rows, keys, cuts):

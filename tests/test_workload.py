@@ -105,7 +105,7 @@ def test_report_filters_are_optional(spark, given, report):
         statement_counters=handles,
         exec_log=handles,
         statement_text=records("object_id batch_text", (1, "select a;"), (None, "SELECT b;")),
-        catalog_objects=[{"object_name": "list_a"}],
+        catalog_objects=[{"schema_name": "s", "object_name": "list_a"}],
     )
 
     def commands(**filters):
@@ -114,7 +114,7 @@ def test_report_filters_are_optional(spark, given, report):
 
     assert commands() == [("Ad-Hoc", None), ("Ad-Hoc", "SELECT b"), ("list_a", "select a")]
     assert commands(include="select _;", exclude="%A%") == [("Ad-Hoc", "SELECT b")]
-    assert commands(object_id=1) == [("list_a", "select a")]
+    assert commands(of_object=1) == commands(of_object="S.List_A") == [("list_a", "select a")]
 
 
 def test_call_trees_and_object_chains(spark, given):

@@ -8,7 +8,9 @@ poor sample can only make ranges uneven, never a result wrong.
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -90,8 +92,11 @@ class Ranges:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `RANGE`: the number of cuts at or before the row, or 0 in a group without cuts.
 
-        This is a binary search with one projection per level, which stays in generated code.
+        This is a binary search with one projection per level, which stays in generated code. Rows
+        that already have a range keep it.
         """
+        if RANGE in rows.columns:
+            return rows
         node = F.col(RANGE)
         searching = rows.withColumns({RANGE: F.when(self.is_cut, 0), "_point": self._point()})
         for level in reversed(range(len(self.cuts).bit_length())):
@@ -100,6 +105,20 @@ class Ranges:
             searching = searching.withColumn(RANGE, 2 * node + passed)
         return searching.select(*rows.columns, F.coalesce(node, F.lit(0)).alias(RANGE))
 
+    def assign_dropping_copies(self, rows: DataFrame) -> DataFrame:
+        """Like `assign`, keeping one of any rows that agree in the keys and the never-null order.
+
+        Copies are neighbours within their range, so they are dropped in the shuffle that the window
+        needs anyway. Only if one row has enough copies to fill a range, which shows as a repeated
+        cut, are they merged in a shuffle of their own first.
+        """
+        ranged = self.assign(rows)
+        if len(set(self.cuts)) < len(self.cuts):
+            return ranged.dropDuplicates([*self.keys, RANGE, *self.order])
+        same = (F.lag(name).over(self.within) == F.col(name) for name in self.order)
+        marked = ranged.withColumn("_is_copy", functools.reduce(operator.and_, same))
+        return marked.where("_is_copy is not true").drop("_is_copy")
+
     def assign_spreading_ties(self, rows: DataFrame, spread: Column) -> DataFrame:
         """Like `assign`, for an order in which one value may be very common.
 

@@ -59,7 +59,8 @@ class DailyTotals:
         newest = latest_entries(entries).join(original, "sale_id", "left")
         if not self._corrections.exists():
             return newest
-        corrected = latest_entries(self._corrections.read()).selectExpr(
+        earlier = narrow_to_keys(self._corrections.read(), entries, "sale_id")
+        corrected = latest_entries(earlier).selectExpr(
             "sale_id", f"{values} as corrected", "struct(received_at, entry_id) as corrected_by"
         )
         return (

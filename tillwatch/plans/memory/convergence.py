@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.ranges import RANGE, Ranges, so_far
 from tillwatch.plans.memory.sizing import is_spill
-from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions
+from tillwatch.sources.executions import RUN_ORDER, STATEMENT
 from tillwatch.sources.inputs import read_table
 
 
@@ -22,7 +22,7 @@ def grant_convergence(spark: SparkSession, data_dir: str, level: int = 150) -> D
     log = read_table(spark, data_dir, "exec_log").withColumn("spilled", is_spill())
     log = log.where((F.col("compat_level") == level) & F.col("grant_kb").isNotNull())
     ranges = Ranges.sample(log, RUN_ORDER, STATEMENT)
-    runs = ranges.assign(executions(log, *STATEMENT, "ts", "grant_kb", "spilled")).selectExpr(
+    runs = ranges.assign_dropping_copies(log).selectExpr(
         "*",
         "1L as runs",
         "grant_kb as first_grant_kb",

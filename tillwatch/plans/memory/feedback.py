@@ -20,17 +20,17 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.ranges import RANGE, Ranges, before, so_far
 from tillwatch.plans.memory.sizing import is_oversized, is_spill
-from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions
+from tillwatch.sources.executions import RUN_ORDER, STATEMENT
 from tillwatch.sources.inputs import read_table
 
 MAX_FLIPS = 4
-GRANT_COLUMNS = (*STATEMENT, *RUN_ORDER, "grant_kb", "accurate")
 
 
 def grants(log: DataFrame) -> DataFrame:
     """The log rows that have a grant, with whether it was `accurate`: no spill, half of it used."""
     accurate = F.coalesce(~is_spill() & ~is_oversized(), F.lit(False))
-    return log.where("grant_kb is not null").withColumn("accurate", accurate).select(*GRANT_COLUMNS)
+    granted = log.where("grant_kb is not null")
+    return granted.select(*STATEMENT, *RUN_ORDER, "grant_kb", accurate.alias("accurate"))
 
 
 def as_stretches(runs: DataFrame) -> DataFrame:
@@ -106,15 +106,17 @@ def grant_audit(spark: SparkSession, data_dir: str, max_flips: int = MAX_FLIPS)
     """
     granted = grants(read_table(spark, data_dir, "exec_log"))
     ranges = Ranges.sample(granted, RUN_ORDER, STATEMENT)
-    runs = as_stretches(ranges.assign(executions(granted, *GRANT_COLUMNS)))
-    per_range = join_stretches(runs.where(ranges.is_cut), ranges.within)
+    logged = ranges.assign(granted)
+    in_cut_groups = ranges.assign_dropping_copies(logged.where(ranges.is_cut))
+    per_range = join_stretches(as_stretches(in_cut_groups), ranges.within)
     histories = (
         extend_to_start(per_range, ranges.across)
         .withColumns({RANGE: F.lead(RANGE).over(ranges.across), "_is_history": F.lit(True)})
         .where(F.col(RANGE).isNotNull())
     )
+    stretches = as_stretches(logged).unionByName(histories, allowMissingColumns=True)
     return (
-        extend_to_start(runs.unionByName(histories, allowMissingColumns=True), ranges.within)
+        extend_to_start(ranges.assign_dropping_copies(stretches), ranges.within)
         .where("_is_history is null")
         .select("exec_id", *STATEMENT, "grant_kb", "flips", grant_state(max_flips))
     )

@@ -1,8 +1,11 @@
 """The most memory that overlapping executions held at once.
 
-Each execution becomes a rise at its start and a fall at its end. A span of time is described by the
-instant `at` of its first change, its net change (`kb`, `running`), and its `peak` relative to the
-level before it. Instants are merged into ranges and ranges into hours, so a busy hour is worked on
+Each execution becomes a rise at its start and a fall at its end. Time is counted in ticks of half a
+microsecond, with a fall one tick early: it then comes before the rises of its instant, and one on
+the hour still belongs to the hour before. A peak is always a rise or the start of an hour.
+
+A span of time is described by its net change (`kb`, `running`) and by its `peak` relative to the
+level before it. Changes are merged into ranges and ranges into hours, so a busy hour is worked on
 by many tasks. Only the hours, which the calendar bounds, are finally put in one order.
 """
 
@@ -15,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import HOUR_US, epoch_micros, from_epoch_micros
 from tillwatch.operators.ranges import RANGE, Ranges, so_far
-from tillwatch.sources.executions import executions
 from tillwatch.sources.inputs import read_table
 
+_HOUR = 2 * HOUR_US
+
 
 def concurrent_grant_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each hour the largest total grant held, when it was first reached, and by how many.
@@ -26,36 +30,35 @@ def concurrent_grant_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing is held are left out.
     """
     log = read_table(spark, data_dir, "exec_log").where("grant_kb > 0 and elapsed_us > 0")
-    ranges = Ranges.sample(_changes(log), ["at"], ["hour"])
-    instants = (
-        _changes(executions(log, "ts", "grant_kb", "elapsed_us"))
-        .groupBy("hour", "at")
-        .agg(F.sum("kb").alias("kb"), F.sum("running").alias("running"))
-        .withColumn("peak", _level("kb", "at", "running"))
+    changes = _changes(log)
+    ranges = Ranges.sample(changes, ["tick", "exec_id"], ["hour"])
+    spans = (
+        ranges.assign_dropping_copies(changes)
+        .selectExpr("*", "if(kb > 0, 1, -1) as running")
+        .withColumn("peak", _level("if(kb > 0, kb, null)", "tick", "running"))
     )
-    pieces = _merge_spans(ranges.assign(instants), ["hour", RANGE], ranges.within)
+    pieces = _merge_spans(spans, ["hour", RANGE], ranges.within)
     return (
         _hourly_peaks(_merge_spans(pieces, ["hour"], ranges.across))
         .where("peak.kb > 0")
         .select(
-            from_epoch_micros("hour").alias("hour_start"),
+            from_epoch_micros(F.expr("hour div 2")).alias("hour_start"),
             F.col("peak.kb").alias("peak_kb"),
-            from_epoch_micros(-F.col("peak.earliness")).alias("peak_at"),
+            from_epoch_micros(F.expr("-peak.earliness div 2")).alias("peak_at"),
             "peak.running",
         )
     )
 
 
-def _level(kb: str, at: str, running: str) -> Column:
+def _level(kb: str, tick: str, running: str) -> Column:
     """A level of memory. Of two such structs the greater is the higher, or else the earlier."""
-    return F.expr(f"struct({kb} as kb, -({at}) as earliness, {running} as running)")
+    return F.expr(f"struct({kb} as kb, -({tick}) as earliness, {running} as running)")
 
 
-def _changes(runs: DataFrame) -> DataFrame:
-    """The rise and the fall of each execution, timed in microseconds."""
-    both = "stack(2, began, grant_kb, 1, began + elapsed_us, -grant_kb, -1) as (at, kb, running)"
-    changes = runs.withColumn("began", epoch_micros("ts")).selectExpr(both)
-    return changes.selectExpr("*", f"at - pmod(at, {HOUR_US}) as hour")
+def _changes(log: DataFrame) -> DataFrame:
+    both = "stack(2, 2 * began, grant_kb, 2 * (began + elapsed_us) - 1, -grant_kb) as (tick, kb)"
+    changes = log.withColumn("began", epoch_micros("ts")).selectExpr("exec_id", both)
+    return changes.selectExpr("*", f"tick - pmod(tick, {_HOUR}) as hour")
 
 
 def _stack_spans(spans: DataFrame, order: WindowSpec) -> DataFrame:
@@ -69,29 +72,20 @@ def _stack_spans(spans: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _merge_spans(spans: DataFrame, keys: Sequence[str], order: WindowSpec) -> DataFrame:
-    return (
-        _stack_spans(spans, order)
-        .groupBy(*keys)
-        .agg(
-            F.min("at").alias("at"),
-            F.sum("kb").alias("kb"),
-            F.sum("running").alias("running"),
-            F.max("peak").alias("peak"),
-        )
-    )
+    figures = ("sum(kb) as kb", "sum(running) as running", "max(peak) as peak")
+    return _stack_spans(spans, order).groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def _hourly_peaks(hours: DataFrame) -> DataFrame:
     """The peak of each hour with changes, and of each quiet hour that memory is held through."""
     by_time = Window.orderBy("hour")
-    last_quiet_hour = f"if(opening_kb + kb > 0, next_hour - {HOUR_US}, hour)"
-    inherited = F.when(F.col("at") > F.col("hour"), _level("opening_kb", "hour", "opening_running"))
-    peak = F.when(F.col("covered") == F.col("hour"), F.greatest("peak", inherited)).otherwise(
-        _level("opening_kb + kb", "covered", "opening_running + running")
-    )
+    last_quiet_hour = f"if(opening_kb + kb > 0, next_hour - {_HOUR}, hour)"
+    own_peak = F.greatest("peak", _level("opening_kb", "hour", "opening_running"))
+    quiet_peak = _level("opening_kb + kb", "covered", "opening_running + running")
+    peak = F.when(F.col("covered") == F.col("hour"), own_peak).otherwise(quiet_peak)
     return (
         _stack_spans(hours, by_time)
         .withColumn("next_hour", F.lead("hour").over(by_time))
-        .withColumn("covered", F.expr(f"explode(sequence(hour, {last_quiet_hour}, {HOUR_US}))"))
+        .withColumn("covered", F.expr(f"explode(sequence(hour, {last_quiet_hour}, {_HOUR}))"))
         .select(F.col("covered").alias("hour"), peak.alias("peak"))
     )

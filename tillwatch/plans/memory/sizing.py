@@ -62,11 +62,10 @@ def spill_episodes(spark: SparkSession, data_dir: str, min_runs: int = 2) -> Dat
         .where("ideal_kb is not null and grant_kb is not null")
         .withColumn("shortfall_kb", shortfall())
     )
-    runs = executions(log, *STATEMENT, "ts", "grant_kb", "shortfall_kb")
     fitted = F.col("shortfall_kb").isNull()
     ranges = Ranges.sample(log, RUN_ORDER, STATEMENT)
     return (
-        with_running_sum(runs, ranges, fitted.cast("int"), "episode")
+        with_running_sum(ranges.assign_dropping_copies(log), ranges, fitted.cast("int"), "episode")
         .where(~fitted)
         .groupBy(*STATEMENT, "episode")
         .agg(

@@ -28,14 +28,9 @@ def with_object_names(texts: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def select_texts(
-    texts: DataFrame,
-    include: str | None = None,
-    exclude: str | None = None,
-    object_id: int | None = None,
+    texts: DataFrame, include: str | None = None, exclude: str | None = None
 ) -> DataFrame:
-    """The batches that pass every filter given. A null text passes neither pattern."""
-    if object_id is not None:
-        texts = texts.where(F.col("object_id") == object_id)
+    """The batches that pass each `LIKE` pattern given. A null text passes neither."""
     if include is not None:
         texts = texts.where(matches("batch_text", include))
     if exclude is not None:
@@ -43,16 +38,28 @@ def select_texts(
     return texts
 
 
+def texts_of_object(texts: DataFrame, objects: DataFrame, wanted: int | str) -> DataFrame:
+    """The batches that define an object, given by its id or as `schema.name` in any case."""
+    if isinstance(wanted, int):
+        return texts.where(F.col("object_id") == wanted)
+    name = F.lower(F.concat_ws(".", "schema_name", "object_name"))
+    chosen = texts.join(objects.where(name == wanted.lower()), "object_id", "left_semi")
+    return chosen.select(*texts.columns)
+
+
 def named_batches(
     spark: SparkSession,
     data_dir: str,
     include: str | None = None,
     exclude: str | None = None,
-    object_id: int | None = None,
+    of_object: int | str | None = None,
 ) -> DataFrame:
     """List the batch texts with the name of the object that each defines, optionally filtered."""
-    texts = select_texts(read_table(spark, data_dir, "statement_text"), include, exclude, object_id)
-    return with_object_names(texts, read_table(spark, data_dir, "catalog_objects"))
+    texts = select_texts(read_table(spark, data_dir, "statement_text"), include, exclude)
+    objects = read_table(spark, data_dir, "catalog_objects")
+    if of_object is not None:
+        texts = texts_of_object(texts, objects, of_object)
+    return with_object_names(texts, objects)
 
 
 def _with_command(statements: DataFrame, texts: DataFrame, keep_textless: bool) -> DataFrame:
@@ -69,15 +76,15 @@ def statement_report(
     data_dir: str,
     include: str | None = PRICE_BAND_QUERIES,
     exclude: str | None = MONITORING_QUERIES,
-    object_id: int | None = None,
+    of_object: int | str | None = None,
 ) -> DataFrame:
     """Report the memory, time and read counters of each poll of the chosen statements.
 
-    `include` and `exclude` are `LIKE` patterns for the batch text that ignore case. With all three
-    filters None, statements whose text is gone are reported too.
+    `include` and `exclude` are `LIKE` patterns for the batch text that ignore case. `of_object` is
+    an id or a `schema.name`. With all three None, statements whose text is gone are reported too.
     """
-    filtered = (include, exclude, object_id) != (None, None, None)
-    texts = named_batches(spark, data_dir, include, exclude, object_id)
+    filtered = (include, exclude, of_object) != (None, None, None)
+    texts = named_batches(spark, data_dir, include, exclude, of_object)
     averages = {f"avg_{name}": quotient(f"total_{name}", "execution_count") for name in MEASURES}
     polls = read_table(spark, data_dir, "statement_counters").withColumns(averages)
     heading = ("counter_id", "object_name", "command", "creation_time", "execution_count")
@@ -89,15 +96,15 @@ def statement_report_from_log(
     data_dir: str,
     include: str | None = PRICE_BAND_QUERIES,
     exclude: str | None = MONITORING_QUERIES,
-    object_id: int | None = None,
+    of_object: int | str | None = None,
 ) -> DataFrame:
     """Build the resource report straight from the log, one row per chosen statement.
 
     The filters are those of `statement_report`. If few batches pass them, the rest of the log is
     dropped in the scan. Otherwise it is condensed first and joined afterwards.
     """
-    filtered = (include, exclude, object_id) != (None, None, None)
-    texts = named_batches(spark, data_dir, include, exclude, object_id)
+    filtered = (include, exclude, of_object) != (None, None, None)
+    texts = named_batches(spark, data_dir, include, exclude, of_object)
     log = read_table(spark, data_dir, "exec_log")
     if filtered:
         texts = stage(texts, "chosen-batches")

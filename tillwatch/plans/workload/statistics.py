@@ -77,7 +77,7 @@ def elapsed_percentiles(
     """
     log = read_table(spark, data_dir, "exec_log")
     ranges = Ranges.sample(log, ["elapsed_us", "exec_id"], STATEMENT)
-    ranked = with_row_number(executions(log, *STATEMENT, "elapsed_us"), ranges, "position", "runs")
+    ranked = with_row_number(ranges.assign_dropping_copies(log), ranges, "position", "runs")
     wanted = {percent: f"position = (runs * {int(percent)} + 99) div 100" for percent in percents}
     return (
         ranked.where(" or ".join(wanted.values()))

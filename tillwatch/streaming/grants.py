@@ -2,7 +2,7 @@
 
 A late execution can land anywhere in a history and change its flips, so no summary of fixed size
 is enough to go on from. The history is therefore stored, and summarized by day: a micro-batch reads
-again only the days of the statements that it touches, and then joins those statements' days.
+again only the days that it touches, and then joins the days of the statements in it.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import narrow_to_keys
 from tillwatch.operators.ranges import RANGE, Ranges
 from tillwatch.plans.memory.feedback import (
     MAX_FLIPS,
@@ -50,18 +51,20 @@ def stream_grant_state(
 
     def store(batch: DataFrame, load: Load) -> None:
         history.append(batch, load)
-        weeks, dates = batch.agg(F.collect_set(F.expr(_WEEK)), F.collect_set("run_date")).first()
-        recent = history.read(weeks).where(F.col("run_date").isin(dates))
-        days.upsert(_summarize_days(recent, batch.select(*_STATEMENT_DAY).distinct()), load)
-        states.upsert(states_of(days.read(batch.select(*STATEMENT).distinct())), load)
+        touched = batch.selectExpr("run_date", f"{_WEEK} as week").distinct().collect()
+        recent = history.read({day.week for day in touched})
+        recent = recent.where(F.col("run_date").isin([day.run_date for day in touched]))
+        handles = batch.select("sql_handle").distinct()
+        days.upsert(_summarize_days(recent, handles), load)
+        states.upsert(states_of(days.read(handles)), load)
 
     run.process(arrivals, store, states.table)
     return states.read()
 
 
-def _summarize_days(history: DataFrame, touched: DataFrame) -> DataFrame:
-    """One stretch for each touched statement and day."""
+def _summarize_days(history: DataFrame, handles: DataFrame) -> DataFrame:
+    """One stretch for each statement and day, of the given handles at least."""
     ranges = Ranges.sample(history, RUN_ORDER, _STATEMENT_DAY)
-    runs = history.distinct().join(touched, _STATEMENT_DAY, "left_semi")
-    per_range = join_stretches(as_stretches(ranges.assign(runs)), ranges.within)
+    runs = ranges.assign_dropping_copies(narrow_to_keys(history, handles, "sql_handle"))
+    per_range = join_stretches(as_stretches(runs), ranges.within)
     return join_stretches(per_range, ranges.across).drop(RANGE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import fits_broadcast
 from tillwatch.plans.currency.conversion import base_amount, with_rates
 from tillwatch.plans.orders.bulk import BULK_QUANTITY, HEADER_COLUMNS, bulk_lines
 from tillwatch.sources.inputs import read_table
@@ -20,8 +21,9 @@ def stream_converted_totals(
 ) -> DataFrame:
     """Keep base-currency totals per order day and currency current in `live_converted_totals`."""
     run = StreamRun(spark, "live_converted_totals", data_dir, out_dir, **options)
+    rates = read_table(spark, data_dir, "currency_rate")
     totals = (
-        with_rates(run.read("order_header"), read_table(spark, data_dir, "currency_rate"))
+        with_rates(run.read("order_header"), F.broadcast(rates) if fits_broadcast(rates) else rates)
         .groupBy(F.col("order_date").cast("date").alias("order_day"), "currency_code")
         .agg(F.count("*").alias("order_count"), F.sum(base_amount()).alias("base_total"))
     )
