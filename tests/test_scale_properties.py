@@ -1,13 +1,16 @@
 """What the physical plans must look like for the jobs to hold up on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 from tillwatch.jobs import all_jobs
 from tillwatch.operators import joins
 from tillwatch.operators.keys import with_key_presence
+from tillwatch.operators.ranges import Ranges
 from tillwatch.plans.workload.reports import PRICE_BAND_QUERIES
 from tillwatch.session import session_settings
 
@@ -61,24 +64,46 @@ def test_sql_functions_dissolve_into_the_plan(spark, small_dir, name):
     assert not re.search("Python|NestedLoop|Cartesian", plan_of(spark, name, small_dir))
 
 
-@pytest.mark.parametrize("name", ["lines_with_headers", "rated_orders", "statement_report"])
-def test_a_hot_join_key_is_split(spark, given, name):
+@pytest.fixture
+def half_on_one_key(given):
+    """8000 lines, orders and polls. Half of each have the same order, rate id and handle."""
     for file in range(4):
         ids = range(file * 2000, (file + 1) * 2000)
         keys = {n: 0 if n % 2 else n for n in ids}
         data = given(
-            order_detail=[{"detail_id": n, "sales_order_id": key} for n, key in keys.items()],
+            order_detail=[{"detail_id": n, "sales_order_id": keys[n], "order_qty": 9} for n in ids],
             order_header=[{"sales_order_id": n, "currency_rate_id": keys[n] or None} for n in ids],
             currency_rate=[{"currency_rate_id": n} for n in ids],
-            statement_counters=[{"counter_id": n, "sql_handle": key} for n, key in keys.items()],
+            statement_counters=[{"counter_id": n, "sql_handle": keys[n]} for n in ids],
             statement_text=[{"sql_handle": n, "batch_text": PRICE_BAND_QUERIES} for n in ids],
             catalog_objects=[{"object_id": n} for n in ids],
         )
+    return data
+
+
+@pytest.mark.parametrize("name", ["bulk_order_headers", "lines_with_headers", "statement_report"])
+def test_a_hot_key_is_salted_even_without_adaptive_execution(spark, half_on_one_key, name):
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        result = JOBS[name](spark, half_on_one_key)
+        rows_per_task = Counter(result.select(F.spark_partition_id()).collect())
+    assert rows_per_task.total() == 8000
+    assert max(rows_per_task.values()) < 8000 / 5
+
+
+def test_the_null_rate_id_is_split_if_the_rates_are_not_broadcast(spark, half_on_one_key):
     with session_settings(spark, AS_IF_LARGE):
-        result = JOBS[name](spark, data)
+        result = JOBS["rated_orders"](spark, half_on_one_key)
         assert len(result.collect()) == 8000
-    outermost_join = re.search(r"SortMergeJoin\S*", physical_plan(result))
-    assert outermost_join[0] == "SortMergeJoin(skew=true)"
+    assert "SortMergeJoin(skew=true)" in physical_plan(result)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_the_plain_join(spark, how):
+    key = "case id % 6 when 0 then 1 when 1 then null when 2 then -5 else id end as key"
+    rows = spark.range(6000).selectExpr("id", key)
+    lookup = spark.range(3000).selectExpr("int(id) as key", "id * 2 as value")
+    joined = joins.lookup_join(rows, lookup, Ranges.sample(rows, ["id"], ["key"]), how)
+    assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
 
 
 def test_a_hot_key_is_split_when_it_is_looked_up_in_masks(spark):

@@ -177,6 +177,7 @@ def test_tables_are_found_in_the_usual_statement_forms(spark):
             *("t stored w", "u stored r")
         },
         "exec s.load_from 5": set(),
+        f"select /*{'x' * 99_999}*/ {"'a', 1, " * 30_000} z from far": {"far stored r"},
     }
     code = texts(spark, *cases).select("text", bare_code("text").alias("code"))
     found = {text: set() for text in cases}

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import fan_out_join
+from tillwatch.operators.joins import fan_out_join, lookup_join
+from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.scratch import stage
 
 # A join that can't have more matches than this isn't worth searching for hubs.
@@ -18,20 +19,24 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     A root's parent is null or not among the nodes. Nodes in or below a cycle are left out.
 
     Every node keeps its highest known ancestor and takes over the knowledge of the next one up,
-    which doubles its reach. Only unfinished nodes are written again. Both sides of the join are
-    plain scans, so adaptive execution splits an ancestor that very many nodes point to.
+    which doubles its reach. Only unfinished nodes are written again, and an ancestor that very many
+    of them point to is salted.
     """
     unfinished = F.col("_above").isNotNull()
     start = nodes.selectExpr("*", f"`{node}` as root", "0L as depth", f"`{parent}` as _above")
     current = stage(start, "ancestors")
-    finished, climbing = current.where(~unfinished), current.where(unfinished)
-    waiting, waited = climbing.count(), None
-    # A tree's shallowest unfinished node always finishes, so without progress only cycles remain.
-    while waiting not in (0, waited):
+    finished, still_climbing = current.where(~unfinished), None
+    while True:
+        climbing = current.where(unfinished)
+        ranges = Ranges.sample(climbing, [node], ["_above"])
+        # A tree's shallowest unfinished node always finishes, so no progress means only cycles.
+        if ranges.row_count in (0, still_climbing):
+            return finished.drop("_above")
+        still_climbing = ranges.row_count
         known = finished.unionByName(climbing).selectExpr(
             f"`{node}` as _above", "root as _root", "depth as _depth", "_above as _beyond"
         )
-        climbed = climbing.join(known, "_above", "left").select(
+        climbed = lookup_join(climbing, known, ranges, "left").select(
             *nodes.columns,
             F.expr("coalesce(_root, root) as root"),
             F.expr("coalesce(depth + _depth + 1, depth) as depth"),
@@ -39,9 +44,6 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         )
         current = stage(climbed, "ancestors")
         finished = finished.unionByName(current.where(~unfinished))
-        climbing = current.where(unfinished)
-        waiting, waited = climbing.count(), waiting
-    return finished.drop("_above")
 
 
 def shortest_paths(edges: DataFrame, source: str, target: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.ranges import Ranges
 from tillwatch.session import parallelism
 
 MAX_BROADCAST_KEYS = 2_000_000
@@ -30,6 +31,25 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, ranges: Ranges, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join on the keys of `ranges`, for a `lookup` with one row per key.
+
+    The rows of a key that `ranges` has found too large are salted by a hash of its order columns,
+    and only those keys' lookup rows are copied, about once per range.
+    """
+    keys = list(ranges.keys)
+    if not ranges.cuts:
+        return rows.join(lookup, keys, how)
+    pieces = ranges.range_count
+    # Hot keys are recognised by their hash, which differs between types.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    dealt = rows.withColumn("_piece", F.pmod(F.hash(*ranges.order), pieces))
+    copied = lookup.withColumn("_piece", F.explode_outer(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, key: str, matches_per_piece: int = MATCHES_PER_PIECE
 ) -> DataFrame:

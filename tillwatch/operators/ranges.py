@@ -11,7 +11,8 @@ from __future__ import annotations
 import functools
 import math
 import operator
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
@@ -42,9 +43,10 @@ class Ranges:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    row_count: int
     point_type: StructType
     cuts: tuple[str, ...]
-    cut_groups: tuple[int, ...]
+    cuts_per_group: Mapping[int, int]
 
     @classmethod
     def sample(
@@ -56,28 +58,37 @@ class Ranges:
     ) -> Ranges:
         """Choose cuts for `rows`, or for anything that is distributed like them."""
         points = rows.select(*keys, *order)
-        row_count = max(points.count(), 1)
+        row_count = points.count()
         if rows_per_range is None:
             wanted = _default_range_count(rows.sparkSession, row_count, grouped=bool(keys))
         else:
             wanted = math.ceil(row_count / rows_per_range)
         picked = []
-        if wanted > 1:
+        if wanted > 1 and row_count:
             fraction = min(min(wanted, MAX_RANGES) * _SAMPLES_PER_RANGE / row_count, 1.0)
             picked = _pick_cuts(points.sample(fraction=fraction, seed=0), keys, order)
         return cls(
             tuple(keys),
             tuple(order),
+            row_count,
             points.schema,
             cuts=tuple(row.point for row in picked),
-            cut_groups=tuple({row.group_hash for row in picked}),
+            cuts_per_group=Counter(row.group_hash for row in picked),
         )
 
     @property
     def is_cut(self) -> Column:
         """Whether a row's group may span several ranges."""
-        hashes = ", ".join(f"{value}L" for value in self.cut_groups)
-        return F.expr(f"{_group_hash(self.keys)} in ({hashes})" if hashes else "false")
+        return self._in_groups(self.cuts_per_group)
+
+    @property
+    def range_count(self) -> Column:
+        """The number of ranges in a row's group, rounded up to a power of two."""
+        groups = defaultdict(list)
+        for group, cuts in self.cuts_per_group.items():
+            groups[2 ** cuts.bit_length()].append(group)
+        counts = (F.when(self._in_groups(members), count) for count, members in groups.items())
+        return F.coalesce(*counts, F.lit(1))
 
     @property
     def within(self) -> WindowSpec:
@@ -131,6 +142,10 @@ class Ranges:
             {RANGE: 2 * passed - on_cut.cast("int"), SPREAD: F.when(on_cut, spread)}
         )
 
+    def _in_groups(self, group_hashes: Iterable[int]) -> Column:
+        listed = ", ".join(f"{value}L" for value in group_hashes)
+        return F.expr(f"{_group_hash(self.keys)} in ({listed})" if listed else "false")
+
     def _point(self) -> Column:
         return F.struct(*self.keys, *self.order)
 

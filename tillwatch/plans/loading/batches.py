@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import epoch_micros
 from tillwatch.operators.claims import refused_owners
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.keys import with_key_presence
+from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 from tillwatch.sources.stored import Warehouse
@@ -36,6 +38,10 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_batch(entries: DataFrame, batches: DataFrame) -> DataFrame:
+    return lookup_join(entries, batches, Ranges.sample(entries, ["entry_id"], ["batch_id"]))
+
+
 def batch_outcomes(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Decide each batch as if all were tried in turn, by first arrival and then `batch_id`.
 
@@ -64,7 +70,7 @@ def batch_outcomes(entries: DataFrame, ledger: DataFrame) -> DataFrame:
         ),
         "batches",
     )
-    claims = entries.join(batches.where("fault is null"), "batch_id").selectExpr(
+    claims = _with_batch(entries, batches.where("fault is null")).selectExpr(
         "turn", "batch_id as owner", "sale_id as key"
     )
     refused = refused_owners(claims).selectExpr("owner as batch_id", "'batch_key' as clash")
@@ -87,7 +93,7 @@ def ordered_batch_commit(
     outcomes = warehouse.table("batch_outcomes")
     outcomes.replace(batch_outcomes(entries, ledger))
 
-    decided = entries.join(outcomes.read().drop("entry_count"), "batch_id")
+    decided = _with_batch(entries, outcomes.read().drop("entry_count"))
     committed = decided.where("outcome = 'committed'").select(*ledger.columns)
     warehouse.table("committed_sales", key="sale_id").replace(ledger.unionByName(committed))
     warehouse.table("refused_entries").replace(decided.where("outcome != 'committed'"))

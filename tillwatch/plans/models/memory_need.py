@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import Moment, moment
 from tillwatch.functions.numbers import log_size
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.ranges import Ranges
 from tillwatch.plans.memory.sizing import is_spill
 from tillwatch.sources.executions import STATEMENT, executions
 from tillwatch.sources.inputs import read_table
@@ -75,11 +77,12 @@ class MemoryModel:
         )
         return cls(statements, pooled.first().asDict())
 
-    def predict(self, runs: DataFrame) -> DataFrame:
-        """Add `log_need`, the expected ln(1 + kilobytes), and `log_error`, its standard error.
+    def predict(self, log: DataFrame, *carried: str) -> DataFrame:
+        """One row per execution: `exec_id`, the `carried` columns, `log_need` and `log_error`.
 
-        Both sides of the join get a shuffle of their own, so a hot statement can be split.
+        `log_need` is the expected ln(1 + kilobytes), and `log_error` its standard error.
         """
+        runs = executions(log, *STATEMENT, "est_rows", *carried)
         on_line = "x is not null and pairs > 0"
         slope = f"(sxy + {_SLOPE_PRIOR} * pooled_slope) / (sxx + {_SLOPE_PRIOR})"
         need = f"""case
@@ -93,11 +96,12 @@ class MemoryModel:
             else (1 + 1 / runs) / (runs - 1 + {_SCATTER_PRIOR})
                 * (scatter_y + {_SCATTER_PRIOR} * mean_variance) end"""
         return (
-            runs.join(self.statements, list(STATEMENT), "left")
+            lookup_join(runs, self.statements, Ranges.sample(log, ["exec_id"], STATEMENT), "left")
             .withColumns({name: F.lit(value) for name, value in self.pooled.items()})
             .withColumns({"x": _log_estimate(), "slope": F.expr(slope)})
             .selectExpr(
-                *runs.columns,
+                "exec_id",
+                *carried,
                 f"least(greatest({need}, 0), {_MAX_LOG_KB}) as log_need",
                 f"sqrt(greatest(if(mean_y = 0, 0, {variance}), {_MIN_VARIANCE})) as log_error",
             )
@@ -112,7 +116,7 @@ def _train_and_hold_out(log: DataFrame, cut: Moment) -> tuple[MemoryModel, DataF
 def memory_need_model(spark: SparkSession, data_dir: str, cut: Moment = DEFAULT_CUT) -> DataFrame:
     """Learn memory needs from the executions before `cut`, and predict them for all later ones."""
     model, later = _train_and_hold_out(read_table(spark, data_dir, "exec_log"), cut)
-    scored = model.predict(executions(later, *STATEMENT, "est_rows", "ideal_kb"))
+    scored = model.predict(later, "ideal_kb")
     return scored.selectExpr("exec_id", "ideal_kb", "rint(expm1(log_need)) as predicted_kb")
 
 
@@ -123,8 +127,7 @@ def spill_risk_model(spark: SparkSession, data_dir: str, cut: Moment = DEFAULT_C
     """
     log = read_table(spark, data_dir, "exec_log")
     model, later = _train_and_hold_out(log.dropna(subset=["ideal_kb", "grant_kb"]), cut)
-    later = later.withColumn("spilled", is_spill())
-    scored = model.predict(executions(later, *STATEMENT, "est_rows", "grant_kb", "spilled"))
+    scored = model.predict(later.withColumn("spilled", is_spill()), "grant_kb", "spilled")
     # Needs are whole kilobytes, so a spill begins half a kilobyte above the grant.
     excess = (F.col("log_need") - log_size(F.col("grant_kb") + 0.5)) / F.col("log_error")
     chance = (1 + F.tanh(excess * (_LOGISTIC_SCALE / 2))) / 2

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sum_or_zero
-from tillwatch.operators.joins import fits_broadcast
+from tillwatch.operators.joins import fits_broadcast, lookup_join
 from tillwatch.operators.ordered import sorted_with_rank
+from tillwatch.operators.ranges import Ranges
 from tillwatch.plans.currency.conversion import base_amount, with_rates
 from tillwatch.plans.orders.price_bands import write_line_layout
 from tillwatch.sources.inputs import read_table
@@ -29,13 +30,12 @@ def bulk_lines(lines: DataFrame, above: int) -> DataFrame:
     return lines.where(F.col("order_qty") > above)
 
 
-def headers_for_keys(headers: DataFrame, keys: DataFrame) -> DataFrame:
-    """One header per key, so an order appears as often as its key does.
+def with_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Give each line its header. An order with very many lines is spread over several tasks.
 
-    How many keys there are is known only at run time. The join carries no hint, which lets adaptive
-    execution broadcast a few keys, or shuffle many and split the order that has most of them.
+    The join carries no hint, so Spark chooses its method once it knows the real sizes.
     """
-    return headers.join(keys, "sales_order_id").select(*HEADER_COLUMNS)
+    return lookup_join(lines, headers, Ranges.sample(lines, ["detail_id"], ["sales_order_id"]), how)
 
 
 def bulk_order_lines(spark: SparkSession, data_dir: str, above: int = BULK_QUANTITY) -> DataFrame:
@@ -50,8 +50,8 @@ def bulk_order_keys(spark: SparkSession, data_dir: str, above: int = BULK_QUANTI
 
 def bulk_order_headers(spark: SparkSession, data_dir: str, above: int = BULK_QUANTITY) -> DataFrame:
     """Return an order's header once for each of its bulk lines."""
-    keys = bulk_order_keys(spark, data_dir, above)
-    return headers_for_keys(read_table(spark, data_dir, "order_header"), keys)
+    keys = bulk_order_lines(spark, data_dir, above).select("sales_order_id", "detail_id")
+    return with_headers(keys, read_table(spark, data_dir, "order_header")).select(*HEADER_COLUMNS)
 
 
 def rare_bulk_lines(
@@ -67,10 +67,12 @@ def rare_bulk_order_headers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, above: int = RARE_QUANTITY
 ) -> DataFrame:
     """Use the layout by quantity to fetch a header for each of the few very large lines."""
-    keys = rare_bulk_lines(spark, data_dir, out_dir, above).select("sales_order_id")
+    keys = rare_bulk_lines(spark, data_dir, out_dir, above).select("sales_order_id", "detail_id")
+    headers = read_table(spark, data_dir, "order_header")
     # The layout makes counting cheap, and with few keys the headers need no shuffle.
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return headers_for_keys(read_table(spark, data_dir, "order_header"), keys)
+    if fits_broadcast(keys):
+        return headers.join(F.broadcast(keys), "sales_order_id").select(*HEADER_COLUMNS)
+    return with_headers(keys, headers).select(*HEADER_COLUMNS)
 
 
 def bulk_account_ranking(

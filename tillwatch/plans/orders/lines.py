@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import money_divide, scale_amount
-from tillwatch.plans.orders.bulk import BULK_QUANTITY, bulk_lines
+from tillwatch.plans.orders.bulk import BULK_QUANTITY, bulk_lines, with_headers
 from tillwatch.plans.orders.price_bands import Price, in_price_band
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.schemas import MONEY, MONEY_SUM
@@ -40,7 +40,7 @@ def lines_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each line its order's date and account. Lines without a header are left out."""
     lines = read_table(spark, data_dir, "order_detail")
-    return lines.join(read_table(spark, data_dir, "order_header"), "sales_order_id").select(
+    return with_headers(lines, read_table(spark, data_dir, "order_header")).select(
         *lines.columns, "order_date", "account_number"
     )
 

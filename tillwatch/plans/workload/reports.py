@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quotient
 from tillwatch.functions.text import command_text, matches, text_length
-from tillwatch.operators.joins import narrow_to_keys
+from tillwatch.operators.joins import lookup_join, narrow_to_keys
+from tillwatch.operators.ranges import Ranges
 from tillwatch.plans.workload.statistics import MEASURES, resource_columns, summarize_executions
 from tillwatch.sources.executions import STATEMENT
 from tillwatch.sources.inputs import read_table
@@ -62,13 +63,10 @@ def named_batches(
     return with_object_names(texts, objects)
 
 
-def _with_command(statements: DataFrame, texts: DataFrame, keep_textless: bool) -> DataFrame:
-    """Give each statement the columns of its named batch, and its own text as `command`."""
-    return (
-        statements.join(texts, "sql_handle", "left" if keep_textless else "inner")
-        .fillna(AD_HOC, "object_name")
-        .withColumn("command", command_text("batch_text", "start_offset", "end_offset"))
-    )
+def _with_command(statements: DataFrame) -> DataFrame:
+    """Finish statements that were joined with `named_batches`: add their text as `command`."""
+    command = command_text("batch_text", "start_offset", "end_offset")
+    return statements.fillna(AD_HOC, "object_name").withColumn("command", command)
 
 
 def statement_report(
@@ -88,7 +86,9 @@ def statement_report(
     averages = {f"avg_{name}": quotient(f"total_{name}", "execution_count") for name in MEASURES}
     polls = read_table(spark, data_dir, "statement_counters").withColumns(averages)
     heading = ("counter_id", "object_name", "command", "creation_time", "execution_count")
-    return _with_command(polls, texts, not filtered).select(*heading, *resource_columns())
+    ranges = Ranges.sample(polls, ["counter_id"], ["sql_handle"])
+    joined = lookup_join(polls, texts, ranges, "inner" if filtered else "left")
+    return _with_command(joined).select(*heading, *resource_columns())
 
 
 def statement_report_from_log(
@@ -110,7 +110,8 @@ def statement_report_from_log(
         texts = stage(texts, "chosen-batches")
         log = narrow_to_keys(log, texts, "sql_handle")
     statistics = summarize_executions(log)
-    return _with_command(statistics, texts, not filtered).select(
+    joined = statistics.join(texts, "sql_handle", "inner" if filtered else "left")
+    return _with_command(joined).select(
         *STATEMENT, "object_name", "command", *statistics.drop(*STATEMENT).columns
     )
 
@@ -119,5 +120,5 @@ def statement_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each executed statement out of its batch, keeping those whose text is gone."""
     statements = read_table(spark, data_dir, "exec_log").select(*STATEMENT).distinct()
     texts = named_batches(spark, data_dir).withColumn("text_length", text_length("batch_text"))
-    sliced = _with_command(statements, texts, keep_textless=True)
+    sliced = _with_command(statements.join(texts, "sql_handle", "left"))
     return sliced.select(*STATEMENT, "object_name", "text_length", "command")

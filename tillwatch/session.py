@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Beyond 2000 shuffle partitions, Spark would otherwise average away the sizes that show skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every column expression costs about a millisecond each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

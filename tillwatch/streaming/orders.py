@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import fits_broadcast
 from tillwatch.plans.currency.conversion import base_amount, with_rates
-from tillwatch.plans.orders.bulk import BULK_QUANTITY, HEADER_COLUMNS, bulk_lines
+from tillwatch.plans.orders.bulk import BULK_QUANTITY, HEADER_COLUMNS, bulk_lines, with_headers
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.stored import Load
 from tillwatch.streaming.runs import StreamRun
@@ -60,7 +60,7 @@ def stream_bulk_order_headers(
         candidates = seen.read().where(
             (F.col(BATCH_NUMBER) == load.number) | F.col("sales_order_id").between(lowest, highest)
         )
-        tried = waiting.read().unionByName(new_lines).join(candidates, "sales_order_id", "left")
+        tried = with_headers(waiting.read().unionByName(new_lines), candidates, "left")
         matched = F.col(BATCH_NUMBER).isNotNull()
         tried.persist()
         try:
