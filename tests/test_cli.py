@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tests.support import records, values
@@ -24,6 +26,27 @@ def test_a_job_runs_with_parameters_and_stores_its_result(spark, given, out_dir,
     assert table("band_listings").exists()
 
 
+def test_stored_tables_can_be_listed_compacted_and_dropped(spark, out_dir, capsys):
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.table("blank").create("id bigint")
+    for _ in range(3):
+        warehouse.table("grown").append(spark.range(5))
+    main(["tables", "--out", out_dir])
+    listed = re.findall(r"^\|(\w+) *\|(\d+)", capsys.readouterr().out, flags=re.MULTILINE)
+    assert listed == [("blank", "0"), ("grown", "15")]
+
+    main(["compact", "grown", "--out", out_dir])
+    assert capsys.readouterr().out.count("No longer in use") == 3
+    grown = warehouse.table("grown")
+    assert (len(grown.folders()), grown.read().count()) == (1, 15)
+
+    main(["drop", "grown", "--out", out_dir])
+    assert list(warehouse.tables()) == ["blank"]
+    with pytest.raises(SystemExit):
+        main(["drop", "grown", "--out", out_dir])
+    assert "there is no table" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

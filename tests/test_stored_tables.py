@@ -37,6 +37,13 @@ def test_replacing_and_appending_are_seen_by_a_later_run(spark, warehouse):
     assert values(snapshot) == [(1,), (2,)]
 
 
+def test_rows_can_be_read_in_the_order_written_whatever_the_file_sizes(spark, warehouse):
+    table = warehouse.table("t")
+    growing_files = spark.range(0, 4000, numPartitions=4).where("id % 1000 <= id div 4")
+    table.replace(growing_files)
+    assert table.read_in_order().collect() == growing_files.collect() != table.read().collect()
+
+
 def test_a_load_counts_once(spark, warehouse):
     for load in (Load("a", 0), Load("a", 0), Load("a", 1), Load("a", 0), Load("b", 0)):
         warehouse.table("t").append(ids(spark, load.number), load)

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: find and run the jobs, and look after the tables that they store."""
 
 from __future__ import annotations
 
@@ -6,12 +6,95 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from tillwatch.jobs import all_jobs, summary
+from tillwatch.jobs import Job, all_jobs, summary
 from tillwatch.session import build_session
 from tillwatch.sources.scratch import scratch_scope
-from tillwatch.sources.stored import Warehouse
+from tillwatch.sources.space import space_used
+from tillwatch.sources.stored import Table, Warehouse
+
+
+class _UsageError(Exception):
+    """A mistake in the arguments, to be explained without a traceback."""
+
+
+def _list(options: argparse.Namespace) -> None:
+    """name every job and what it does"""
+    for name, job in all_jobs().items():
+        print(f"{name:30} {summary(job)}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    """show a job's description and parameters"""
+    job = _job(options)
+    print(inspect.getdoc(job), end="\n\n")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.default is not parameter.empty and name != "out_dir":
+            print(f"--set {name}={json.dumps(parameter.default, default=float)}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    """run a job"""
+    job, parameters = _job(options), dict(options.parameters)
+    signature = inspect.signature(job)
+    if "out_dir" in signature.parameters:
+        parameters["out_dir"] = options.out
+    try:
+        signature.bind(None, options.data, **parameters)
+    except TypeError as error:
+        raise _UsageError(f"{options.job}: {error}") from error
+    spark = build_session(options.master)
+    with scratch_scope(spark):
+        result = job(spark, options.data, **parameters)
+        if options.out is not None:
+            table = Warehouse(spark, options.out).table(f"{options.job}_result")
+            table.replace(result)
+            print("The result is in", *table.folders())
+            result = table.read_in_order()
+        result.show(options.show, truncate=60)
+
+
+def _tables(options: argparse.Namespace) -> None:
+    """show the stored tables with their rows, files and bytes"""
+    warehouse = Warehouse(build_session(options.master), options.out)
+    folders = {name: table.folders() for name, table in warehouse.tables().items()}
+    if not folders:
+        raise _UsageError(f"there are no tables in {options.out}")
+    space_used(warehouse.spark, folders).orderBy("table_name").show(len(folders), truncate=False)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """rewrite a table that many appends have left in small files"""
+    table = _table(options)
+    table.compact()
+    _print_unused_folders(table)
+
+
+def _drop(options: argparse.Namespace) -> None:
+    """withdraw a stored table, such as a columnar copy"""
+    table = _table(options)
+    table.drop()
+    _print_unused_folders(table)
+
+
+def _job(options: argparse.Namespace) -> Job:
+    jobs = all_jobs()
+    if options.job not in jobs:
+        raise _UsageError(f"there is no job {options.job!r}; `tillwatch list` names them all")
+    return jobs[options.job]
+
+
+def _table(options: argparse.Namespace) -> Table:
+    tables = Warehouse(build_session(options.master), options.out).tables()
+    if options.table not in tables:
+        raise _UsageError(f"there is no table {options.table!r} in {options.out}")
+    return tables[options.table]
+
+
+def _print_unused_folders(table: Table) -> None:
+    for name in table.unused_folders():
+        print(f"No longer in use: {table.path}/{name}")
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -28,14 +111,19 @@ def _parameter(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and what it does")
-    describe = commands.add_parser("describe", help="show a job's description and parameters")
-    describe.add_argument("job")
-    run = commands.add_parser("run", help="run a job")
+
+    def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    command("list", _list)
+    command("describe", _describe).add_argument("job")
+
+    run = command("run", _run)
     run.add_argument("job")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--out", help="the folder for the job's tables and its result")
-    run.add_argument("--master", help="a Spark master, unless spark-submit names one")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     run.add_argument(
         "--set",
@@ -46,43 +134,24 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job, as JSON or plain text",
     )
+
+    changes = [command("compact", _compact), command("drop", _drop)]
+    upkeep = [command("tables", _tables), *changes]
+    for each in changes:
+        each.add_argument("table")
+    for each in upkeep:
+        each.add_argument("--out", required=True, help="the folder of the stored tables")
+    for each in (run, *upkeep):
+        each.add_argument("--master", help="a Spark master, unless spark-submit names one")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    jobs = all_jobs()
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:30} {summary(job)}")
-        return
-    if options.job not in jobs:
-        parser.error(f"there is no job {options.job!r}; `tillwatch list` names them all")
-    job = jobs[options.job]
-    signature = inspect.signature(job)
-    if options.command == "describe":
-        print(inspect.getdoc(job), end="\n\n")
-        for name, parameter in signature.parameters.items():
-            if parameter.default is not parameter.empty and name != "out_dir":
-                print(f"--set {name}={json.dumps(parameter.default, default=float)}")
-        return
-
-    parameters = dict(options.parameters)
-    if "out_dir" in signature.parameters:
-        parameters["out_dir"] = options.out
-    try:
-        signature.bind(None, options.data, **parameters)
-    except TypeError as error:
-        parser.error(f"{options.job}: {error}")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    with scratch_scope(spark):
-        result = job(spark, options.data, **parameters)
-        if options.out is not None:
-            table = Warehouse(spark, options.out).table(f"{options.job}_result")
-            table.replace(result)
-            print("The result is in", *table.folders())
-            result = table.read()
-        result.show(options.show, truncate=60)
+    try:
+        options.action(options)
+    except _UsageError as error:
+        parser.error(str(error))

@@ -100,6 +100,14 @@ class Table:
         """The rows as they are now. Later changes to the table don't show in the result."""
         return _read_folders(self.spark, self.schema, self.folders(partitions))
 
+    def read_in_order(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of a single write in the order written. A plain read takes the files by size."""
+        rows = self.read(partitions)
+        if not self.folders(partitions):
+            return rows
+        task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+        return rows.orderBy(task, "_metadata.file_name", "_metadata.row_index")
+
     def create(self, schema: str | StructType) -> None:
         """Make the table an empty one with this schema, replacing any earlier one."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -286,3 +294,8 @@ class Warehouse:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name")
         return Table(self.spark, f"{self.path}/{name}", **options)
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that exist now, by name."""
+        names = sorted(filter(str.isidentifier, Folder(self.spark, self.path).names()))
+        return {name: table for name in names if (table := self.table(name)).exists()}
