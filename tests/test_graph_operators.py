@@ -77,6 +77,12 @@ def test_paths_in_a_random_graph_with_a_hub(spark, monkeypatch):
     assert_shortest_paths(spark, edges + hub)
 
 
+def test_a_long_chain_behind_a_hub_takes_few_passes(spark, passes):
+    hub = [(-n, 0) for n in range(1, 301)] + [(0, n) for n in range(1, 301)]
+    assert_shortest_paths(spark, hub + [(n, n + 1) for n in range(300, 328)])
+    assert passes.count("paths") <= 7 and "candidates" in passes
+
+
 def test_a_hub_is_joined_by_many_tasks(spark):
     two_hubs = "case when id < {} then 0 when id < {} then 1 else id end as k"
     left = spark.range(900).selectExpr(two_hubs.format(600, 620), "id as a")
@@ -85,7 +91,7 @@ def test_a_hub_is_joined_by_many_tasks(spark):
     expected = left.join(right, "k").collect()
     assert_same_rows(joined.collect(), expected)
     per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    assert per_task.agg(F.max("count")).first()[0] < len(expected) / 3
+    assert per_task.agg(F.max("count")).first()[0] < len(expected) / 6
 
 
 def try_in_turn(claims):

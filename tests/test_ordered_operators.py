@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, values
+from tillwatch.operators import copies
 from tillwatch.operators.calendar import fill_missing_days
 from tillwatch.operators.keys import missing_ranges, with_key_presence
 from tillwatch.operators.ordered import (
@@ -18,6 +19,8 @@ from tillwatch.operators.ordered import (
 )
 from tillwatch.operators.ranges import RANGE, SPREAD, Ranges, so_far, whole
 from tillwatch.operators.top import contenders, latest_per_key, top_rows, top_rows_per_group
+from tillwatch.session import session_settings
+from tillwatch.sources.scratch import stage
 
 ROWS = 12_000
 
@@ -52,18 +55,42 @@ def test_a_very_common_value_is_spread(rows):
     assert largest_group(ranged, RANGE, SPREAD) < ROWS / 20
 
 
+def redelivered(rows, copies_of_one_row):
+    times = f"case when id = 3 then {copies_of_one_row} when id % 10 = 0 then 2 else 1 end"
+    return rows.selectExpr("*", f"explode(sequence(1, {times})) as copy").drop("copy")
+
+
 @pytest.mark.parametrize(("copies_of_one_row", "merged_first"), [(3, False), (ROWS // 2, True)])
 def test_copies_get_a_shuffle_of_their_own_only_if_they_would_fill_a_range(
     rows, copies_of_one_row, merged_first
 ):
-    times = f"case when id = 3 then {copies_of_one_row} when id % 10 = 0 then 2 else 1 end"
-    repeated = rows.selectExpr("*", f"explode(sequence(1, {times})) as copy").drop("copy")
+    repeated = redelivered(rows, copies_of_one_row)
     ranges = Ranges.sample(repeated, ["amount", "id"], ["key"])
     distinct = ranges.assign_dropping_copies(repeated).drop(RANGE)
     assert_same_rows(distinct.collect(), rows.collect())
     assert ("Aggregate" in physical_plan(distinct)) == merged_first
 
 
+def test_only_hot_groups_are_scattered_when_copies_are_dropped(spark, rows, monkeypatch):
+    monkeypatch.setattr(copies, "FEW_TASKS", 0)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        distinct = copies.distinct_within_groups(redelivered(rows, 3), ["key"], "id")
+        assert_same_rows(distinct.collect(), rows.collect())
+        placed = distinct.select("key", F.spark_partition_id().alias("task"))
+        scattered = placed.distinct().groupBy("key").count().where("count > 1")
+        assert values(scattered, "key") == [(None,), (0,)]
+        assert largest_group(placed, "task") < ROWS / 5
+    assert physical_plan(distinct).count("Exchange") == 1
+
+
+def test_very_many_copies_of_a_row_are_merged_before_the_shuffle(rows, monkeypatch):
+    monkeypatch.setattr(copies, "FEW_TASKS", 0)
+    repeated = stage(redelivered(rows, ROWS // 2), "repeated")
+    distinct = copies.distinct_within_groups(repeated, ["key"], "id")
+    assert_same_rows(distinct.collect(), rows.collect())
+    assert "Aggregate" in physical_plan(distinct).split("Exchange")[1]
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 @pytest.mark.parametrize("cuts", ["sampled", "none", "shuffled"])
 def test_any_cuts_give_the_results_of_a_plain_window(rows, keys, cuts):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 from tillwatch.jobs import all_jobs
-from tillwatch.operators import joins
+from tillwatch.operators import copies, joins
 from tillwatch.operators.keys import with_key_presence
 from tillwatch.operators.ranges import Ranges
 from tillwatch.plans.workload.reports import PRICE_BAND_QUERIES
@@ -132,3 +132,13 @@ def test_jobs_have_another_way_when_keys_are_too_many_to_broadcast(
         result = JOBS[name](spark, small_dir)
         assert_matches_sql(result, JOBS[name], small_dir)
     assert "Broadcast" not in physical_plan(result)
+
+
+@pytest.mark.parametrize(
+    "name", ["execution_stats", "statement_regressions", "hint_usage", "execution_counters_merge"]
+)
+def test_log_summaries_are_the_same_when_arranged_for_many_tasks(
+    spark, small_dir, monkeypatch, name
+):
+    monkeypatch.setattr(copies, "FEW_TASKS", 0)
+    assert_matches_sql(JOBS[name](spark, small_dir), JOBS[name], small_dir)

@@ -10,7 +10,7 @@ from tillwatch.plans.calls.trees import call_tree_cost
 from tillwatch.plans.memory.convergence import grant_convergence
 from tillwatch.plans.memory.feedback import grant_audit
 from tillwatch.plans.memory.peaks import concurrent_grant_peak
-from tillwatch.plans.memory.sizing import spill_episodes
+from tillwatch.plans.memory.sizing import spill_episodes, spill_time_lost
 from tillwatch.plans.texts.batches import hint_names, scalar_function_usage, text_shape
 from tillwatch.plans.texts.features import (
     function_inlining_report,
@@ -19,7 +19,7 @@ from tillwatch.plans.texts.features import (
 )
 from tillwatch.plans.texts.mentions import bare_code, filter_columns, table_mentions, used_columns
 from tillwatch.plans.texts.tables import layout_advice, statement_table_usage
-from tillwatch.plans.workload.counters import counter_deltas
+from tillwatch.plans.workload.counters import cache_churn, counter_deltas
 from tillwatch.plans.workload.reports import statement_report, statement_report_from_log
 from tillwatch.plans.workload.statistics import elapsed_percentiles, execution_stats
 from tillwatch.streaming.grants import stream_grant_state
@@ -203,6 +203,30 @@ def test_columns_go_to_their_own_table(spark):
     ]
 
 
+def test_a_spill_is_measured_against_the_processor_time_that_it_used(spark, given):
+    log = records(
+        "sql_handle ideal_kb grant_kb elapsed_us cpu_us",
+        *[(1, 10, 10, 20, 10), (1, 99, 10, 500, 100), (1, None, 10, 9999, 1)],
+        *[(2, 99, 10, 70, 7), (3, 10, 10, 5, 5)],
+    )
+    lost = spill_time_lost(spark, given(exec_log=log))
+    expected = [(1, 1, 1, 300), (2, 1, 0, None)]
+    assert values(lost, "sql_handle", "spills", "fits", "lost_us") == expected
+
+
+def test_only_the_first_cache_entry_of_a_statement_is_new(spark, given):
+    polls = records(
+        "sql_handle creation_time polled_at execution_count",
+        (1, "2023-11-01 08:00", "2023-11-01 12:00", 1),
+        (1, "2023-11-01 08:00", "2023-11-01 18:00", 5),
+        (1, "2023-11-01 19:00", "2023-11-02 00:00", 1),
+        (1, "2023-11-02 09:00", "2023-11-02 12:00", 2),
+        (2, "2023-11-02 09:00", "2023-11-02 12:00", 1),
+    )
+    churn = cache_churn(spark, given(statement_counters=polls))
+    assert values(churn) == [("2023-11-01", 2, 1, 1, 6), ("2023-11-02", 2, 1, 1, 3)]
+
+
 def test_usage_follows_each_statement_of_a_batch(spark, given):
     first, second = "/*📦📦*/select a from t join @v v on 1=1;", "update t set a = 1"
     cut = len(first.encode("utf-16-le"))

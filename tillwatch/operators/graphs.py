@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import fan_out_join, lookup_join
+from tillwatch.operators.joins import fan_out_join, lookup_join, narrow_to_keys
 from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.scratch import stage
 
 # A join that can't have more matches than this isn't worth searching for hubs.
 _FEW_MATCHES = 2_000_000
+# A pass that extends less than this share of the known paths avoids shuffling them all.
+_TRICKLE = 0.05
 
 
 def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -49,28 +51,49 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 def shortest_paths(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Every pair that a chain of one or more edges joins, with the `hops` of the shortest.
 
-    The longest paths so far are extended by all paths of up to `stride` hops. The stride doubles
-    while the graph behaves like chains. In a dense graph it stays short, since a long one would
-    find each pair through very many midpoints.
+    Each pass extends the longest paths so far. Extending them by all known paths doubles the reach,
+    which keeps long chains to few passes. In a dense graph that would find each pair through very
+    many midpoints, so there they are extended by a single edge.
     """
-    known = stage(edges.select(source, target).distinct().withColumn("hops", F.lit(1)), "paths")
-    edge_count = known_count = longest_count = known.count()
-    longest = extensions = known
-    reach = stride = 1
+    pairs = edges.select(source, target).toDF("source", "target").distinct()
+    known = longest = single_edges = stage(pairs.withColumn("hops", F.lit(1)), "paths")
+    known_count = longest_count = known.count()
+    reach = 1
     while longest_count:
-        heads = longest.toDF(source, "_via", "_hops")
-        tails = extensions.toDF("_via", target, "hops")
-        if longest_count * known_count > _FEW_MATCHES:
-            chains = fan_out_join(heads, tails, "_via")
+        is_small = longest_count * known_count <= _FEW_MATCHES
+        if is_small or reach == 1 or _doubling_pays(longest, known, reach, known_count):
+            extensions, reach = known, 2 * reach
         else:
-            chains = heads.join(tails, "_via")
-        shortest = chains.groupBy(source, target).agg(F.expr("min(_hops + hops) as hops"))
-        found = stage(shortest.join(known, [source, target], "left_anti"), "paths")
-        reach += stride
+            extensions, reach = single_edges, reach + 1
+        if is_small or longest_count > _TRICKLE * known_count:
+            candidates, rivals = _extend(longest, extensions, is_small), known
+        else:
+            ends = longest.selectExpr("target as source").distinct()
+            extensions = narrow_to_keys(extensions, ends, "source")
+            candidates = stage(_extend(longest, extensions, is_small), "candidates")
+            rivals = narrow_to_keys(known, candidates, "source", "target")
+        found = stage(candidates.join(rivals, ["source", "target"], "left_anti"), "paths")
         at_reach = F.col("hops") == reach
         found_count, longest_count = found.agg(F.count("*"), F.count_if(at_reach)).first()
         known, known_count = known.unionByName(found), known_count + found_count
         longest = found.where(at_reach)
-        if known_count <= 2 * reach * edge_count:
-            extensions, stride = known, reach
-    return known
+    return known.toDF(source, target, "hops")
+
+
+def _extend(paths: DataFrame, extensions: DataFrame, is_small: bool) -> DataFrame:
+    """The pairs that a path and then an extension join, each with its fewest hops."""
+    heads = paths.selectExpr("source", "target as via", "hops as head_hops")
+    tails = extensions.selectExpr("source as via", "target", "hops")
+    chains = heads.join(tails, "via") if is_small else fan_out_join(heads, tails, "via")
+    return chains.groupBy("source", "target").agg(F.expr("min(head_hops + hops) as hops"))
+
+
+def _doubling_pays(longest: DataFrame, known: DataFrame, reach: int, known_count: int) -> bool:
+    """Whether one doubling handles fewer rows than going as far by single edges would."""
+    arriving = longest.groupBy(F.col("target").alias("via")).agg(F.count("*").alias("heads"))
+    leaving = known.groupBy(F.col("source").alias("via")).agg(
+        F.count("*").alias("paths"), F.count_if(F.col("hops") == 1).alias("edges")
+    )
+    matches = (f"ifnull(sum(double(heads) * {tails}), 0)" for tails in ("paths", "edges"))
+    by_doubling, by_one_edge = arriving.join(leaving, "via").selectExpr(*matches).first()
+    return by_doubling <= reach * (by_one_edge + known_count)

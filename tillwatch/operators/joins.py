@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillwatch.session import parallelism
 MAX_BROADCAST_KEYS = 2_000_000
 MATCHES_PER_PIECE = 250_000
 
-_PIECES_PER_TASK = 4
+_HUBS_PER_TASK = 4
 
 
 def fits_broadcast(keys: DataFrame) -> bool:
@@ -22,13 +24,13 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_KEYS
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join with `wanted`, drop in the scan the rows whose key it lacks.
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of a join with `wanted`, drop in the scan the rows whose keys it lacks.
 
     If there are too many keys to broadcast, all rows stay and the join itself sorts them out.
     """
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    wanted = wanted.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "semi") if fits_broadcast(wanted) else rows
 
 
 def lookup_join(
@@ -42,12 +44,9 @@ def lookup_join(
     keys = list(ranges.keys)
     if not ranges.cuts:
         return rows.join(lookup, keys, how)
-    pieces = ranges.range_count
-    # Hot keys are recognised by their hash, which differs between types.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    dealt = rows.withColumn("_piece", F.pmod(F.hash(*ranges.order), pieces))
-    copied = lookup.withColumn("_piece", F.explode_outer(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
+    every_salt = F.explode_outer(F.sequence(F.lit(0), ranges.range_count - 1))
+    copied = _with_types_of(rows, lookup, keys).withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", ranges.salt).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out_join(
@@ -56,12 +55,12 @@ def fan_out_join(
     """An inner equi-join whose tasks get even shares of the *result*.
 
     Adaptive execution weighs only a join's input, and so misses a hub whose few thousand rows on
-    each side make millions of matches. Here a hub's larger side is dealt into pieces and its other
-    side is copied to each. Only the busiest keys are listed, a few per task, which bounds the
-    broadcast; any other key has less than one task's share and is joined whole.
+    each side make millions of matches. Here a hub's larger side is dealt into pieces, each for a
+    different task, and its other side is copied to each. Only the busiest keys are listed, a few
+    per task, which bounds the broadcast; any other key has less than one task's share and is joined
+    whole.
     """
     tasks = parallelism(left.sparkSession)
-    most_pieces = _PIECES_PER_TASK * tasks
     on_left = F.col("on_left")
     sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
     hubs = (
@@ -70,22 +69,28 @@ def fan_out_join(
         .withColumn("load", F.col("lefts") / matches_per_piece * F.col("rights"))
         .where("load > 1")
         .orderBy(F.desc("load"), key)
-        .limit(most_pieces)
-        .selectExpr(
-            key, f"ceil(least(load, {most_pieces})) as _pieces", "lefts >= rights as _deal_left"
-        )
+        .limit(_HUBS_PER_TASK * tasks)
+        .selectExpr(key, f"ceil(least(load, {tasks})) as _pieces", "lefts >= rights as _deal_left")
     )
 
     def in_pieces(rows: DataFrame, is_dealt: Column) -> DataFrame:
         count = F.coalesce("_pieces", F.lit(1))
         own_piece = F.array(F.pmod(F.xxhash64(*rows.columns), count))
         pieces = F.when(is_dealt, own_piece).otherwise(F.sequence(F.lit(0), count - 1))
+        task = F.pmod(F.hash(key) + F.col("_piece"), F.lit(tasks)).cast("int")
         return (
             rows.join(F.broadcast(hubs), key, "left")
-            .select(*rows.columns, F.explode(pieces).alias("_piece"))
-            .repartition(tasks, key, "_piece")
+            .withColumn("_piece", F.explode(pieces))
+            .select(*rows.columns, task.alias("_task"))
+            .repartitionById(tasks, "_task")
         )
 
     deal_left = F.col("_deal_left")
-    joined = in_pieces(left, deal_left).join(in_pieces(right, ~deal_left), [key, "_piece"])
-    return joined.drop("_piece")
+    right = _with_types_of(left, right, [key])
+    joined = in_pieces(left, deal_left).join(in_pieces(right, ~deal_left), [key, "_task"])
+    return joined.drop("_task")
+
+
+def _with_types_of(model: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cast the keys of `rows` to their types in `model`: a value's hash depends on its type."""
+    return rows.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})

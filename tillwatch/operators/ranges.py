@@ -90,6 +90,16 @@ class Ranges:
         counts = (F.when(self._in_groups(members), count) for count, members in groups.items())
         return F.coalesce(*counts, F.lit(1))
 
+    @property
+    def salt(self) -> Column:
+        """A number below `range_count` that deals out a group's rows where order doesn't matter."""
+        return F.pmod(F.hash(*self.order), self.range_count)
+
+    @property
+    def has_common_point(self) -> bool:
+        """Whether rows that agree in keys and order fill a range, which shows as a repeated cut."""
+        return len(set(self.cuts)) < len(self.cuts)
+
     @property
     def within(self) -> WindowSpec:
         """The rows of one range of one group, in order."""
@@ -120,11 +130,11 @@ class Ranges:
         """Like `assign`, keeping one of any rows that agree in the keys and the never-null order.
 
         Copies are neighbours within their range, so they are dropped in the shuffle that the window
-        needs anyway. Only if one row has enough copies to fill a range, which shows as a repeated
-        cut, are they merged in a shuffle of their own first.
+        needs anyway. Only if one row has enough copies to fill a range are they merged in a shuffle
+        of their own first.
         """
         ranged = self.assign(rows)
-        if len(set(self.cuts)) < len(self.cuts):
+        if self.has_common_point:
             return ranged.dropDuplicates([*self.keys, RANGE, *self.order])
         same = (F.lag(name).over(self.within) == F.col(name) for name in self.order)
         marked = ranged.withColumn("_is_copy", functools.reduce(operator.and_, same))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.graphs import shortest_paths
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.inputs import read_table
 
 
@@ -14,7 +16,8 @@ def object_calls(log: DataFrame, texts: DataFrame) -> DataFrame:
         "parent_exec_id as exec_id", "sql_handle as callee_handle"
     )
     parents = log.selectExpr("exec_id", "sql_handle as caller_handle").dropDuplicates(["exec_id"])
-    handle_pairs = calls.distinct().join(parents, "exec_id").drop("exec_id").distinct()
+    ranges = Ranges.sample(calls, ["callee_handle"], ["exec_id"])
+    handle_pairs = lookup_join(calls.distinct(), parents, ranges).drop("exec_id").distinct()
     owners = texts.where("object_id is not null").select("sql_handle", "object_id")
     return (
         handle_pairs.join(owners.toDF("caller_handle", "caller_id"), "caller_handle")

@@ -9,7 +9,7 @@ from tillwatch.operators.ordered import with_running_sum
 from tillwatch.operators.ranges import Ranges
 from tillwatch.operators.top import top_rows
 from tillwatch.plans.workload.reports import with_object_names
-from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions
+from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
 
 
@@ -34,7 +34,7 @@ def grant_waste_ranking(spark: SparkSession, data_dir: str, count: int = 100) ->
         "unused_kb", F.when(is_oversized(), F.col("grant_kb") - F.col("used_kb"))
     )
     wasteful = (
-        executions(log, *STATEMENT, "unused_kb")
+        executions_by(log, STATEMENT, "unused_kb")
         .groupBy(*STATEMENT)
         .agg(
             F.count("*").alias("runs"),
@@ -88,6 +88,37 @@ def spill_episodes(spark: SparkSession, data_dir: str, min_runs: int = 2) -> Dat
     )
 
 
+def spill_time_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the time that each statement loses when it spills to disk.
+
+    The runs that spill are usually the larger ones, so the mean time of the others is no measure
+    for them. They are expected to take as long per unit of processor time as the statement's runs
+    that fitted, and `lost_us` is what they took beyond that. It is null where no run that fitted
+    used processor time. Statements that never spilled are left out.
+    """
+    log = (
+        read_table(spark, data_dir, "exec_log")
+        .where("ideal_kb is not null and grant_kb is not null")
+        .withColumn("spilled", is_spill())
+    )
+    sums = (
+        "count_if(spilled) as spills",
+        "count_if(not spilled) as fits",
+        "sum(elapsed_us) filter (where spilled) as spill_us",
+        "sum(cpu_us) filter (where spilled) as spill_cpu_us",
+        "sum(elapsed_us) filter (where not spilled) as fit_us",
+        "sum(cpu_us) filter (where not spilled) as fit_cpu_us",
+    )
+    lost = "spill_us - spill_cpu_us * try_divide(fit_us, fit_cpu_us)"
+    return (
+        executions_by(log, STATEMENT, "spilled", "elapsed_us", "cpu_us")
+        .groupBy(*STATEMENT)
+        .agg(*map(F.expr, sums))
+        .where("spills > 0")
+        .selectExpr(*STATEMENT, "spills", "fits", "spill_us", f"{lost} as lost_us")
+    )
+
+
 def best_fixed_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each statement the one grant that would have fitted the most of its executions.
 
@@ -107,7 +138,7 @@ def best_fixed_grant(spark: SparkSession, data_dir: str) -> DataFrame:
         return runs.selectExpr(*STATEMENT, both)
 
     steps = (
-        limits(executions(log, *STATEMENT, "ideal_kb", "fitted"))
+        limits(executions_by(log, STATEMENT, "ideal_kb", "fitted"))
         .groupBy(*STATEMENT, "kb")
         .agg(
             F.sum("step").alias("step"),

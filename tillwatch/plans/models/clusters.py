@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import log_size
 from tillwatch.operators.clustering import with_clusters
-from tillwatch.sources.executions import STATEMENT, executions
+from tillwatch.sources.executions import STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
@@ -23,7 +23,7 @@ AXES = {
 def statement_clusters(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
     """Group the statements into classes by time, reads and memory, from fastest to slowest."""
     points = (
-        executions(read_table(spark, data_dir, "exec_log"), *STATEMENT, *AXES.values())
+        executions_by(read_table(spark, data_dir, "exec_log"), STATEMENT, *AXES.values())
         .groupBy(*STATEMENT)
         .agg(*(log_size(F.avg(measure)).alias(axis) for axis, measure in AXES.items()))
     )

@@ -18,7 +18,7 @@ from tillwatch.functions.numbers import log_size
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranges import Ranges
 from tillwatch.plans.memory.sizing import is_spill
-from tillwatch.sources.executions import STATEMENT, executions
+from tillwatch.sources.executions import STATEMENT, executions, executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
@@ -47,7 +47,7 @@ class MemoryModel:
 
     @classmethod
     def fit(cls, log: DataFrame) -> MemoryModel:
-        runs = executions(log.where("ideal_kb is not null"), *STATEMENT, "est_rows", "ideal_kb")
+        runs = executions_by(log.where("ideal_kb is not null"), STATEMENT, "est_rows", "ideal_kb")
         moments = (
             "count(*) as runs",
             "avg(y) as mean_y",

@@ -27,6 +27,7 @@ HEADER_COLUMNS = (
 
 
 def bulk_lines(lines: DataFrame, above: int) -> DataFrame:
+    """The lines with a quantity strictly above the threshold."""
     return lines.where(F.col("order_qty") > above)
 
 
@@ -38,6 +39,11 @@ def with_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> Da
     return lookup_join(lines, headers, Ranges.sample(lines, ["detail_id"], ["sales_order_id"]), how)
 
 
+def stage_order_keys(lines: DataFrame) -> DataFrame:
+    """Set aside each line's id and order key for this run, so that the lines are read only once."""
+    return stage(lines.select("sales_order_id", "detail_id"), "order-keys")
+
+
 def bulk_order_lines(spark: SparkSession, data_dir: str, above: int = BULK_QUANTITY) -> DataFrame:
     """List the bulk lines. A null quantity doesn't qualify."""
     return bulk_lines(read_table(spark, data_dir, "order_detail"), above)
@@ -45,12 +51,15 @@ def bulk_order_lines(spark: SparkSession, data_dir: str, above: int = BULK_QUANT
 
 def bulk_order_keys(spark: SparkSession, data_dir: str, above: int = BULK_QUANTITY) -> DataFrame:
     """Stage the order key of every bulk line, repeats kept. Nothing is stored beyond the run."""
-    return bulk_order_lines(spark, data_dir, above).select("sales_order_id")
+    return stage_order_keys(bulk_order_lines(spark, data_dir, above)).select("sales_order_id")
 
 
 def bulk_order_headers(spark: SparkSession, data_dir: str, above: int = BULK_QUANTITY) -> DataFrame:
-    """Return an order's header once for each of its bulk lines."""
-    keys = bulk_order_lines(spark, data_dir, above).select("sales_order_id", "detail_id")
+    """Return an order's header once for each of its bulk lines.
+
+    The keys are staged first, so the join is planned for their real number, whatever the threshold.
+    """
+    keys = stage_order_keys(bulk_order_lines(spark, data_dir, above))
     return with_headers(keys, read_table(spark, data_dir, "order_header")).select(*HEADER_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.operators.keys import missing_ranges
-from tillwatch.sources.executions import executions
+from tillwatch.sources.executions import executions_by
 from tillwatch.sources.inputs import read_table, table_path
 from tillwatch.sources.space import space_used
 
@@ -49,7 +49,7 @@ def dangling_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, (table, key, partner_table) in LINKS.items():
         rows = read_table(spark, data_dir, table)
         if table == "exec_log":
-            rows = executions(rows, key)
+            rows = executions_by(rows, [key])
         health = link_health(rows, key, read_table(spark, data_dir, partner_table))
         reports.append(health.select(F.lit(name).alias("link_name"), "*"))
     return reduce(DataFrame.unionByName, reports)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import ColumnOrName
 from tillwatch.functions.numbers import sum_or_zero
-from tillwatch.sources.executions import executions
+from tillwatch.sources.executions import executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
@@ -24,7 +24,7 @@ CALLED_NAME = rf"(?<!{_NAME_CHARACTER})({_NAME_CHARACTER}++) *+\("
 def batch_costs(log: DataFrame, measure: str) -> DataFrame:
     """For each handle, the `runs` of all its statements and their summed `measure`."""
     return (
-        executions(log, "sql_handle", measure)
+        executions_by(log, ["sql_handle"], measure)
         .groupBy("sql_handle")
         .agg(F.count("*").alias("runs"), F.sum(measure).alias(measure))
     )

@@ -11,7 +11,7 @@ from tillwatch.functions.text import exact_statement
 from tillwatch.plans.texts.batches import CALLED_NAME, hint_names
 from tillwatch.plans.texts.mentions import AGGREGATION, NAMED_SUBQUERY, bare_code
 from tillwatch.plans.workload.comparisons import level_comparison
-from tillwatch.sources.executions import STATEMENT, executions
+from tillwatch.sources.executions import STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
@@ -82,7 +82,7 @@ def hint_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     that the hinted runs took over what as many plain runs would have, so above 1 the hint hurts.
     """
     costs = (
-        executions(read_table(spark, data_dir, "exec_log"), *STATEMENT, "elapsed_us")
+        executions_by(read_table(spark, data_dir, "exec_log"), STATEMENT, "elapsed_us")
         .groupBy(*STATEMENT)
         .agg(F.count("*").alias("runs"), F.expr("sum(double(elapsed_us)) as elapsed_us"))
     )

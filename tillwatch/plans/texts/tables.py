@@ -17,7 +17,7 @@ from tillwatch.plans.texts.mentions import (
     used_columns,
 )
 from tillwatch.session import parallelism
-from tillwatch.sources.executions import STATEMENT, executions
+from tillwatch.sources.executions import STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
@@ -39,7 +39,7 @@ def statement_tables(log: DataFrame, texts: DataFrame) -> DataFrame:
     The log doesn't say which table a page came from, so `shared_reads` divides the reads evenly.
     """
     costs = (
-        executions(log, *STATEMENT, "logical_reads", "actual_rows")
+        executions_by(log, STATEMENT, "logical_reads", "actual_rows")
         .select(*STATEMENT, *(cost.of_row() for cost in _COSTS))
         .groupBy(*STATEMENT)
         .agg(*(cost.combined() for cost in _COSTS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quotient, whole_mean, wide_sum
-from tillwatch.sources.executions import STATEMENT, executions
+from tillwatch.sources.executions import STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
 
 # For each compared cost: its column in the log, and the names of its average and of its gain.
@@ -37,7 +37,7 @@ def level_comparison(
         for _, average, gain in _COSTS
     }
     return (
-        executions(log, *STATEMENT, "compat_level", "elapsed_us", "cpu_us", "logical_reads")
+        executions_by(log, STATEMENT, "compat_level", "elapsed_us", "cpu_us", "logical_reads")
         .groupBy(*STATEMENT)
         .agg(*(F.count_if(at_level[level]).alias(f"runs_{level}") for level in levels), *averages)
         .where(f"runs_{old_level} > 0 and runs_{new_level} > 0")
@@ -58,7 +58,7 @@ def row_estimate_errors(spark: SparkSession, data_dir: str, far: int = 10) -> Da
     estimated, actual = F.greatest("est_rows", F.lit(1)), F.greatest("actual_rows", F.lit(1))
     error = F.greatest(estimated, actual) / F.least(estimated, actual)
     return (
-        executions(log, *STATEMENT, "compat_level", "est_rows", "actual_rows")
+        executions_by(log, STATEMENT, "compat_level", "est_rows", "actual_rows")
         .groupBy(*STATEMENT, "compat_level")
         .agg(
             F.count("*").alias("runs"),
@@ -81,7 +81,7 @@ def statement_regressions(
     """Flag the days on which a statement averaged over `slowdown` times its previous seven days."""
     log = read_table(spark, data_dir, "exec_log").withColumn("run_date", F.col("ts").cast("date"))
     daily = (
-        executions(log, *STATEMENT, "run_date", "elapsed_us")
+        executions_by(log, STATEMENT, "run_date", "elapsed_us")
         .groupBy(*STATEMENT, "run_date")
         .agg(F.count("*").alias("runs"), wide_sum("elapsed_us").alias("total_us"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quotient, wide_sum
@@ -61,6 +61,36 @@ def counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cache_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's new cache entries, and those that were compiled again or used only once.
+
+    An entry is `recached` unless it is its statement's first. What grant feedback had learned goes
+    with the old entry, so a day with many of them points to a cache that was flushed or is too
+    small. `single_use` and `execution_count` go by each entry's last poll.
+    """
+    polls = read_table(spark, data_dir, "statement_counters").select(
+        *CACHE_ENTRY, *POLL_ORDER, "execution_count"
+    )
+    first_day = F.min("cached_on").over(Window.partitionBy(*STATEMENT))
+    return (
+        latest_per_key(polls, CACHE_ENTRY, POLL_ORDER)
+        .groupBy(*STATEMENT, F.col("creation_time").cast("date").alias("cached_on"))
+        .agg(
+            F.count("*").alias("entry_count"),
+            F.count_if(F.col("execution_count") == 1).alias("single_use"),
+            F.sum("execution_count").alias("execution_count"),
+        )
+        .withColumn("first_entries", (F.col("cached_on") == first_day).cast("int"))
+        .groupBy("cached_on")
+        .agg(
+            F.sum("entry_count").alias("entry_count"),
+            F.sum(F.col("entry_count") - F.col("first_entries")).alias("recached"),
+            F.sum("single_use").alias("single_use"),
+            F.sum("execution_count").alias("execution_count"),
+        )
+    )
+
+
 def object_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the last poll of every cache entry by object, with each object's share of the time.
 

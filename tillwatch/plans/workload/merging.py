@@ -12,7 +12,7 @@ from tillwatch.functions.measures import Measure
 from tillwatch.operators.periods import split_at
 from tillwatch.operators.top import latest, latest_per_key
 from tillwatch.plans.workload.counters import POLL_ORDER
-from tillwatch.sources.executions import STATEMENT, executions
+from tillwatch.sources.executions import STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.stored import Load, Table, Warehouse
 
@@ -48,7 +48,7 @@ def merge_executions(table: Table, log: DataFrame, load: Load) -> None:
         return
     polls = table.read().select(*STATEMENT, F.col("polled_at").alias("counted_until"))
     last_poll = F.lit(polls.agg(F.max("counted_until").cast("string")).first()[0])
-    runs = executions(log, *STATEMENT, "ts", "elapsed_us", "logical_reads", "grant_kb").select(
+    runs = executions_by(log, STATEMENT, "ts", "elapsed_us", "logical_reads", "grant_kb").select(
         *STATEMENT,
         *(counter.of_row() for counter in _COUNTERS),
         F.expr("cast(null as timestamp_ntz) as polled_at"),

@@ -11,7 +11,7 @@ from tillwatch.functions.numbers import whole_mean
 from tillwatch.operators.ordered import with_row_number
 from tillwatch.operators.ranges import Ranges
 from tillwatch.operators.top import contenders, latest, top_rows
-from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions
+from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions, executions_by
 from tillwatch.sources.inputs import read_table
 
 # The counters' name for each measure, and its column in the log.
@@ -50,7 +50,7 @@ def summarize_executions(log: DataFrame) -> DataFrame:
     ]
     last_values = [f"last.{column} as last_{name}" for name, column in MEASURES.items()]
     return (
-        executions(log, *STATEMENT, "ts", *logged)
+        executions_by(log, STATEMENT, "ts", *logged)
         .groupBy(*STATEMENT)
         .agg(
             F.min("ts").alias("first_seen"),

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tillwatch.operators.copies import distinct_within_groups
+
 STATEMENT = ("sql_handle", "start_offset", "end_offset")
 RUN_ORDER = ("ts", "exec_id")
 
@@ -15,3 +19,8 @@ def executions(log: DataFrame, *columns: str) -> DataFrame:
     shuffled, and copies within a task collapse before the shuffle.
     """
     return log.select(*dict.fromkeys(("exec_id", *columns))).distinct()
+
+
+def executions_by(log: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """Like `executions`, with `keys` as well, for a job that goes on to aggregate by them."""
+    return distinct_within_groups(log.select("exec_id", *keys, *columns), keys, "exec_id")
