@@ -26,6 +26,13 @@ def test_a_job_runs_with_parameters_and_stores_its_result(spark, given, out_dir,
     assert table("band_listings").exists()
 
 
+def test_sql_statements_run_in_turn(spark, given, capsys):
+    data = given(sale_ledger=records("total", (2,)))
+    staged = "create or replace temporary view thirds as select money_divide(total, 3) as third"
+    main(["sql", "--data", data, f"{staged} from sale_ledger", "select * from thirds"])
+    assert "0.6666" in capsys.readouterr().out
+
+
 def test_stored_tables_can_be_listed_compacted_and_dropped(spark, out_dir, capsys):
     warehouse = Warehouse(spark, out_dir)
     warehouse.table("blank").create("id bigint")

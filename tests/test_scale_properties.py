@@ -90,6 +90,16 @@ def test_a_hot_key_is_salted_even_without_adaptive_execution(spark, half_on_one_
     assert max(rows_per_task.values()) < 8000 / 5
 
 
+def test_the_many_texts_of_one_function_are_searched_by_many_tasks(spark, given):
+    function = {"schema_name": "s", "object_name": "f", "object_type": "scalar_function"}
+    data = given(statement_text=[{"object_id": 1}] * 4000, catalog_objects=[function])
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        report = JOBS["function_inlining_report"](spark, data)
+        rows_per_task = Counter(report.select(F.spark_partition_id()).collect())
+    assert rows_per_task.total() == 4000
+    assert max(rows_per_task.values()) < 4000 / 4
+
+
 def test_the_null_rate_id_is_split_if_the_rates_are_not_broadcast(spark, half_on_one_key):
     with session_settings(spark, AS_IF_LARGE):
         result = JOBS["rated_orders"](spark, half_on_one_key)

@@ -1,4 +1,4 @@
-"""The command line: find and run the jobs, and look after the tables that they store."""
+"""The command line: run jobs and SQL, and look after the stored tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from tillwatch.catalog import open_catalog
 from tillwatch.jobs import Job, all_jobs, summary
 from tillwatch.session import build_session
 from tillwatch.sources.scratch import scratch_scope
@@ -55,6 +56,16 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=60)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """run Spark SQL over the input tables, the stored tables and the named functions"""
+    spark = build_session(options.master)
+    open_catalog(spark, options.data, options.out)
+    for statement in options.statements:
+        result = spark.sql(statement)
+        if result.columns:
+            result.show(options.show, truncate=60)
+
+
 def _tables(options: argparse.Namespace) -> None:
     """show the stored tables with their rows, files and bytes"""
     warehouse = Warehouse(build_session(options.master), options.out)
@@ -109,22 +120,27 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="a Spark master, unless spark-submit names one")
+    query = argparse.ArgumentParser(add_help=False, parents=[session])
+    query.add_argument("--data", required=True, help="the folder of the input tables")
+    query.add_argument("--out", help="the folder of the stored tables and results")
+    query.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    upkeep = argparse.ArgumentParser(add_help=False, parents=[session])
+    upkeep.add_argument("--out", required=True, help="the folder of the stored tables")
+
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=action.__doc__)
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser):
+        added = commands.add_parser(name, help=action.__doc__, parents=shared)
         added.set_defaults(action=action)
         return added
 
     command("list", _list)
     command("describe", _describe).add_argument("job")
-
-    run = command("run", _run)
+    run = command("run", _run, query)
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
-    run.add_argument("--out", help="the folder for the job's tables and its result")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     run.add_argument(
         "--set",
         type=_parameter,
@@ -134,15 +150,10 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job, as JSON or plain text",
     )
-
-    changes = [command("compact", _compact), command("drop", _drop)]
-    upkeep = [command("tables", _tables), *changes]
-    for each in changes:
-        each.add_argument("table")
-    for each in upkeep:
-        each.add_argument("--out", required=True, help="the folder of the stored tables")
-    for each in (run, *upkeep):
-        each.add_argument("--master", help="a Spark master, unless spark-submit names one")
+    command("sql", _sql, query).add_argument("statements", nargs="+", metavar="statement")
+    command("tables", _tables, upkeep)
+    command("compact", _compact, upkeep).add_argument("table")
+    command("drop", _drop, upkeep).add_argument("table")
     return parser
 
 

@@ -49,6 +49,13 @@ def to_base_currency(amount: str, rate: str) -> Column:
     return F.expr(_conversion(f"`{amount}`", f"`{rate}`"))
 
 
+MONEY_DIVIDE = SqlFunction(
+    name="money_divide",
+    parameters=f"amount {MONEY}, rate {MONEY}",
+    returns=MONEY,
+    body=_division("amount", "rate"),
+)
+
 CONVERT_CURRENCY = SqlFunction(
     name="convert_currency",
     parameters=f"amount {MONEY}, rate {MONEY}",

@@ -10,9 +10,10 @@ from tillwatch.operators.ranges import RANGE, SPREAD, Ranges
 from tillwatch.session import parallelism
 from tillwatch.sources.scratch import stage
 
-CLAIMS_PER_TASK = 200_000
+CLAIMS_PER_TASK = 25_000
 
-_MAX_GROWTH = 8
+_GROWTH = 4
+_MAX_GROWTH = 64
 _GRANTED, _WAITING, _REFUSED = range(3)
 
 
@@ -44,7 +45,7 @@ def refused_owners(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
         blocked = stage(blocked, "blocked-owners")
         refused = refused.unionByName(blocked)
         claims = waiting.join(blocked, "owner", "left_anti")
-        range_size = min(2 * range_size, _MAX_GROWTH * claims_per_task)
+        range_size = min(_GROWTH * range_size, _MAX_GROWTH * claims_per_task)
 
 
 def _contested(claims: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import ColumnOrName
 from tillwatch.functions.numbers import sum_or_zero
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.executions import executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
@@ -120,11 +122,13 @@ def scalar_function_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_owner = stage(by_owner, "function-calls")
     by_name = by_owner.groupBy("name").agg(*(F.sum(name).alias(f"all_{name}") for name in measures))
-    return (
+    functions = (
         read_table(spark, data_dir, "catalog_objects")
         .where("object_type = 'scalar_function'")
         .withColumn("name", _fold_case(F.concat_ws(".", "schema_name", "object_name")))
-        .join(by_name, "name", "left")
+    )
+    return (
+        lookup_join(functions, by_name, Ranges.sample(functions, ["object_id"], ["name"]), "left")
         .join(by_owner, ["name", "object_id"], "left")
         .selectExpr(
             "object_id",

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import exact_statement
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.ranges import Ranges
 from tillwatch.plans.texts.batches import CALLED_NAME, hint_names
 from tillwatch.plans.texts.mentions import AGGREGATION, NAMED_SUBQUERY, bare_code
 from tillwatch.plans.workload.comparisons import level_comparison
@@ -118,13 +120,16 @@ def function_inlining_report(spark: SparkSession, data_dir: str) -> DataFrame:
     functions = read_table(spark, data_dir, "catalog_objects").where(
         "object_type = 'scalar_function'"
     )
+    texts = read_table(spark, data_dir, "statement_text").where("object_id is not null")
+    defined = lookup_join(texts, functions, Ranges.sample(texts, ["sql_handle"], ["object_id"]))
+    undefined = functions.join(texts.select("object_id").distinct(), "object_id", "left_anti")
     own_name = F.lower(F.concat_ws(".", "schema_name", "object_name"))
     called = F.regexp_extract_all(F.translate("code", "[]", ""), F.lit(CALLED_NAME))
     # The first time that the name stands before a parenthesis is the function's own heading.
     recursive = F.size(F.filter(called, lambda name: name == own_name)) > 1
     blockers = _names_where({**_found_in_code(INLINING_BLOCKERS), "recursion": recursive})
     return (
-        functions.join(read_table(spark, data_dir, "statement_text"), "object_id", "left")
+        defined.unionByName(undefined, allowMissingColumns=True)
         .withColumn("code", bare_code("batch_text"))
         .withColumn("blockers", F.when(F.col("code").isNotNull(), F.array_join(blockers, ", ")))
         .selectExpr(

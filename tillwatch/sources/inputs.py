@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.files import Folder
 from tillwatch.sources.schemas import SCHEMAS
 
 
@@ -19,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The input tables that the folder holds, by name."""
+    folder = Folder(spark, str(data_dir))
+    present = [name for name in SCHEMAS if folder.holds(f"{name}.parquet")]
+    return {name: read_table(spark, data_dir, name) for name in present}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

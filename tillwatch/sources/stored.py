@@ -40,6 +40,7 @@ class _Version:
     key: str | None = None
     partition: str | None = None
     sort_by: Sequence[str] = ()
+    upsert_keys: Sequence[str] = ()
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
     highest_key: int | None = None
@@ -50,8 +51,9 @@ class Table:
 
     `key` names a bigint column that every write must leave filled and unique. `partition` is a
     never-null integer SQL expression with at most a few thousand values; reads and merges can then
-    be limited to some of them. `sort_by` orders the rows within each file. The three apply when the
-    table is created or replaced, and are stored with it for all later writes.
+    be limited to some of them. `sort_by` orders the rows within each file. `upsert_keys` tells
+    readers that a later row supersedes earlier ones with the same values in these columns. The four
+    apply when the table is created or replaced, and are stored with it for all later writes.
     """
 
     def __init__(
@@ -62,10 +64,13 @@ class Table:
         key: str | None = None,
         partition: str | None = None,
         sort_by: Sequence[str] = (),
+        upsert_keys: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
-        self._blank = _Version(key=key, partition=partition, sort_by=sort_by)
+        self._blank = _Version(
+            key=key, partition=partition, sort_by=sort_by, upsert_keys=upsert_keys
+        )
         self._versions = Folder(spark, f"{path}/_versions")
         self._known = _Version()
         self._written: set[str] = set()
@@ -77,6 +82,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(self._existing().schema)
 
+    @property
+    def upsert_keys(self) -> Sequence[str]:
+        return self._existing().upsert_keys
+
     @property
     def highest_key(self) -> int | None:
         """The highest key stored since the table was last replaced."""
@@ -88,6 +97,7 @@ class Table:
         return dict(self._current().loads)
 
     def has_load(self, load: Load | None) -> bool:
+        """Whether this load, or a later one from its source, has taken effect."""
         return load is not None and load.number <= self._current().loads.get(load.source, -1)
 
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
@@ -291,6 +301,7 @@ class Warehouse:
         self.path = new_folder(spark, "tables") if path is None else str(path).rstrip("/")
 
     def table(self, name: str, **options) -> Table:
+        """The table of this name, which need not exist yet. The options are those of `Table`."""
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name")
         return Table(self.spark, f"{self.path}/{name}", **options)

@@ -54,9 +54,8 @@ def stream_grant_state(
         touched = batch.selectExpr("run_date", f"{_WEEK} as week").distinct().collect()
         recent = history.read({day.week for day in touched})
         recent = recent.where(F.col("run_date").isin([day.run_date for day in touched]))
-        handles = batch.select("sql_handle").distinct()
-        days.upsert(_summarize_days(recent, handles), load)
-        states.upsert(states_of(days.read(handles)), load)
+        days.upsert(_summarize_days(recent, batch.select("sql_handle").distinct()), load)
+        states.upsert(states_of(days.read(batch.select(*STATEMENT).distinct())), load)
 
     run.process(arrivals, store, states.table)
     return states.read()

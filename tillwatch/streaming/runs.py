@@ -39,6 +39,7 @@ class StreamRun:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def read(self, table: str) -> DataFrame:
+        """An input table as a stream."""
         return stream_table(self._spark, self._data_dir, table, self._files_per_batch)
 
     def table(self, name: str, schema: str | StructType, **options) -> Table:
@@ -49,8 +50,9 @@ class StreamRun:
         return table
 
     def upsert_table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
+        """Like `table`, for rows that later micro-batches replace by `keys`."""
         with_number = StructType(list(schema)).add(BATCH_NUMBER, "long")
-        return UpsertTable(self.table(name, with_number), keys)
+        return UpsertTable(self.table(name, with_number, upsert_keys=keys))
 
     def process(self, stream: DataFrame, store: Store, last_written: Table) -> None:
         """Hand the new or changed rows of each micro-batch to `store`.

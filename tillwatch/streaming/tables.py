@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,9 @@ class UpsertTable:
     once `COMPACT_AFTER` upserts have piled up.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str]):
+    def __init__(self, table: Table):
         self.table = table
-        self._keys = keys
+        self._keys = table.upsert_keys
 
     def upsert(self, rows: DataFrame, load: Load) -> None:
         """Store `rows`, at most one per key, unless this load has been stored before."""
@@ -59,12 +59,18 @@ class UpsertTable:
         rows = self.table.read()
         if wanted is not None:
             rows = rows.join(wanted, [key for key in self._keys if key in wanted.columns], "semi")
-        return (self._latest(rows) if len(self.table.folders()) > 1 else rows).drop(BATCH_NUMBER)
+        is_first_batch = not any(self.table.loads.values())
+        return (rows if is_first_batch else self._latest(rows)).drop(BATCH_NUMBER)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, [BATCH_NUMBER])
 
 
+def current_rows(table: Table) -> DataFrame:
+    """The rows of any stored table, without those that an upsert has superseded."""
+    return UpsertTable(table).read() if table.upsert_keys else table.read()
+
+
 class SeenIds:
     """Every id that a stream has delivered, as bit masks.
 
