@@ -13,7 +13,8 @@ from tillwatch.sources.stored import Table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
             # Cut even the small groups of the test tables, as large ones would be.
             MIN_ROWS_SETTING: "1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )

@@ -1,3 +1,4 @@
+import datetime as dt
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -67,6 +68,13 @@ def test_inserts_cast_by_position_or_by_column_list(spark, warehouse):
         table.append(spark.sql("select 1 as other"))
 
 
+def test_inserted_dates_and_times_are_stored_as_given(warehouse):
+    table = warehouse.table("t")
+    table.create("day date, moment timestamp_ntz")
+    table.insert_values([(dt.date(1582, 10, 10), dt.datetime(2023, 3, 12, 2, 30))])
+    assert values(table.read()) == [("1582-10-10", "2023-03-12 02:30:00")]
+
+
 @pytest.mark.parametrize(
     ("new", "message"), [([5, None], "null"), ([5, 5], "repeated"), ([2, 70, 99], "70 is already")]
 )

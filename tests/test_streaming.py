@@ -81,6 +81,11 @@ def test_a_late_execution_corrects_the_grant_state(spark, given, out_dir):
     assert state == [(2, "Yes: Adjusting")]
 
 
+def test_an_execution_with_an_absurd_date_still_counts(spark, given):
+    data = given(exec_log=records("ts grant_kb", ("1582-10-10", 100), ("2023-12-20", 200)))
+    assert values(stream_grant_state(spark, data), "grant_state") == [("Yes: Adjusting",)]
+
+
 def test_a_stream_can_keep_running(spark, given, out_dir):
     data = given(sale_ledger=[{"sale_id": 1}])
     table = Warehouse(spark, out_dir).table("live_daily_sales")

@@ -158,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out one command, by default that of the process's own arguments."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")

@@ -7,4 +7,5 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column, given as itself or by its name."""
     return F.col(value) if isinstance(value, str) else value

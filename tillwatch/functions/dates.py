@@ -61,6 +61,7 @@ def epoch_micros(timestamp: ColumnOrName) -> Column:
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """Microseconds since 1970 as a zone-less timestamp."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
 
 

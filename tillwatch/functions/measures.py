@@ -16,6 +16,7 @@ class Measure(NamedTuple):
     value: str
 
     def of_row(self) -> Column:
+        """The figure of a single row, under its name."""
         return F.expr(self.value).alias(self.name)
 
     def combined(self) -> Column:

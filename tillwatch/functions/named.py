@@ -35,6 +35,7 @@ class SqlFunction:
         )
 
     def drop(self, spark: SparkSession) -> None:
+        """Take the function out of this session, if it is defined there."""
         spark.sql(f"drop temporary function if exists {self.name}")
 
     def __call__(self, *arguments: ColumnOrName) -> Column:

@@ -5,9 +5,10 @@ WITH moves AS (
     WHERE grant_kb IS NOT NULL
     WINDOW history AS (PARTITION BY sql_handle, start_offset, end_offset ORDER BY ts, exec_id)
 ), turns AS (
-    SELECT *, move != lag(move IGNORE NULLS) OVER history AS flipped
+    SELECT *, move != lag(move) OVER changes AS flipped
     FROM moves
-    WINDOW history AS (PARTITION BY sql_handle, start_offset, end_offset ORDER BY run_no)
+    WINDOW changes AS (
+        PARTITION BY sql_handle, start_offset, end_offset, move IS NULL ORDER BY run_no)
 ), labelled AS (
     SELECT *, count(*) FILTER (flipped) OVER history AS flips,
            CASE WHEN run_no = 1 THEN 'No: FirstExecution'

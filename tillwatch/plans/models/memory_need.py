@@ -47,6 +47,7 @@ class MemoryModel:
 
     @classmethod
     def fit(cls, log: DataFrame) -> MemoryModel:
+        """Learn from the executions of `log` whose need is known."""
         runs = executions_by(log.where("ideal_kb is not null"), STATEMENT, "est_rows", "ideal_kb")
         moments = (
             "count(*) as runs",

@@ -27,6 +27,7 @@ PRICE_BAND = SqlFunction(
 
 
 def in_price_band(lines: DataFrame, low: Price, high: Price) -> DataFrame:
+    """The lines with a unit price from `low` to `high`."""
     return lines.where(F.col("unit_price").between(low, high))
 
 

@@ -1,7 +1,8 @@
 SELECT sql_handle, start_offset, end_offset,
        substring(units, greatest(first_unit, 0) + 1,
            greatest(
-               if(end_offset = -1, length(units), first_unit + (end_offset - start_offset) // 2)
+               if(end_offset = -1, length(units),
+                  first_unit + (end_offset::BIGINT - start_offset) // 2)
                - greatest(first_unit, 0), 0)) AS statement
 FROM (
     SELECT *, start_offset // 2 AS first_unit,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import Measure
 from tillwatch.functions.numbers import sum_or_zero
 from tillwatch.functions.text import exact_statement
-from tillwatch.operators.top import top_rows
+from tillwatch.operators.ordered import sorted_with_rank
 from tillwatch.plans.texts.mentions import (
     AGGREGATION,
     bare_code,
@@ -77,14 +77,14 @@ def statement_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layout_advice(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def layout_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend the filter layouts and columnar copies that would save the most reads.
 
     A 'filter_layout' on a column lets the statements that filter on it skip the rows they don't
     return, the table's size being taken as the most rows that any execution found in it. A
     'columnar_copy' lets aggregating statements skip the table's other known columns. Savings are
     estimated for each piece of advice alone, and `write_runs` counts the writes that would have to
-    maintain it.
+    maintain it. All advice that saves anything is listed, best first, and ties share a `place`.
     """
     log = read_table(spark, data_dir, "exec_log")
     code = F.col("code")
@@ -114,8 +114,8 @@ def layout_advice(spark: SparkSession, data_dir: str, count: int = 100) -> DataF
         )
         .where("saved_reads > 0")
     )
-    order = [F.desc("saved_reads"), *map(F.col, ("table_name", "advice", "column_names"))]
-    return top_rows(advice, count, order).select("place", *advice.columns)
+    ranked = sorted_with_rank(stage(advice, "advice"), -F.col("saved_reads"), "table_name", "place")
+    return ranked.select("place", *advice.columns)
 
 
 def _candidates(uses: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ version in force. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -151,7 +152,7 @@ class Table:
         structs = [
             F.struct(
                 *(
-                    F.lit(value).cast(column.dataType).alias(column.name)
+                    _literal(value).cast(column.dataType).alias(column.name)
                     for value, column in zip(row, fields, strict=True)
                 )
             )
@@ -289,6 +290,11 @@ def _read_folders(spark: SparkSession, schema: str | StructType, paths: Sequence
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _literal(value: object) -> Column:
+    """Dates and times go through text, which no time zone or calendar can shift."""
+    return F.lit(str(value) if isinstance(value, dt.date) else value)
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 

@@ -20,11 +20,11 @@ from tillwatch.plans.memory.feedback import (
     join_stretches,
 )
 from tillwatch.sources.executions import RUN_ORDER, STATEMENT
-from tillwatch.sources.stored import Load
+from tillwatch.sources.stored import Load, Table
 from tillwatch.streaming.runs import StreamRun
 
-_STATEMENT_DAY = [*STATEMENT, "run_date"]
-_WEEK = "pmod(unix_date(run_date) div 7, 4096)"
+_STATEMENT_DAY = [*STATEMENT, "day_number"]
+_WEEK = "pmod(day_number div 7, 4096)"
 
 
 def stream_grant_state(
@@ -40,20 +40,18 @@ def stream_grant_state(
     """
 
     def states_of(days: DataFrame) -> DataFrame:
-        whole = join_stretches(days, Window.partitionBy(*STATEMENT).orderBy("run_date"))
+        whole = join_stretches(days, Window.partitionBy(*STATEMENT).orderBy("day_number"))
         return whole.select(*STATEMENT, "exec_id", "grant_kb", grant_state(max_flips))
 
     run = StreamRun(spark, "live_grant_states", data_dir, out_dir, **options)
-    arrivals = grants(run.read("exec_log")).withColumn("run_date", F.col("ts").cast("date"))
-    history = run.table("grant_history", arrivals.schema, partition=_WEEK, sort_by=["run_date"])
+    arrivals = grants(run.read("exec_log")).withColumn("day_number", F.expr("unix_date(date(ts))"))
+    history = run.table("grant_history", arrivals.schema, partition=_WEEK, sort_by=["day_number"])
     days = run.upsert_table("grant_days", as_stretches(arrivals).schema, _STATEMENT_DAY)
     states = run.upsert_table("live_grant_states", states_of(days.read()).schema, STATEMENT)
 
     def store(batch: DataFrame, load: Load) -> None:
         history.append(batch, load)
-        touched = batch.selectExpr("run_date", f"{_WEEK} as week").distinct().collect()
-        recent = history.read({day.week for day in touched})
-        recent = recent.where(F.col("run_date").isin([day.run_date for day in touched]))
+        recent = _days_touched(history, batch)
         days.upsert(_summarize_days(recent, batch.select("sql_handle").distinct()), load)
         states.upsert(states_of(days.read(batch.select(*STATEMENT).distinct())), load)
 
@@ -61,6 +59,13 @@ def stream_grant_state(
     return states.read()
 
 
+def _days_touched(history: Table, batch: DataFrame) -> DataFrame:
+    """The stored history of the days that occur in `batch`. The files of other days aren't read."""
+    touched = batch.selectExpr("day_number", f"{_WEEK} as week").distinct().collect()
+    weeks = history.read({day.week for day in touched})
+    return weeks.where(F.col("day_number").isin([day.day_number for day in touched]))
+
+
 def _summarize_days(history: DataFrame, handles: DataFrame) -> DataFrame:
     """One stretch for each statement and day, of the given handles at least."""
     ranges = Ranges.sample(history, RUN_ORDER, _STATEMENT_DAY)
