@@ -31,6 +31,9 @@ def test_sql_statements_run_in_turn(spark, given, capsys):
     staged = "create or replace temporary view thirds as select money_divide(total, 3) as third"
     main(["sql", "--data", data, f"{staged} from sale_ledger", "select * from thirds"])
     assert "0.6666" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["sql", "--data", data, "select * from nowhere"])
+    assert "`nowhere` cannot be found" in capsys.readouterr().err
 
 
 def test_stored_tables_can_be_listed_compacted_and_dropped(spark, out_dir, capsys):

@@ -187,3 +187,14 @@ def test_a_rerun_after_a_stop_counts_everything_once(
 def test_where_loads_are_cut_does_not_matter(spark, small_dir, out_dir, job):
     for cuts in (["2023-11-20", "2023-12-10 12:00"], []):
         assert_matches_sql(job(spark, small_dir, out_dir, cuts), job, small_dir)
+
+
+def test_a_later_run_merges_only_the_newly_logged_executions(spark, given, out_dir):
+    run = "exec_id ts elapsed_us"
+    data = given(statement_counters=[], exec_log=records(run, (-5, "2023-12-20", 10)))
+    figures = ("execution_count", "total_elapsed_us", "last_elapsed_us")
+    assert values(execution_counters_merge(spark, data, out_dir), *figures) == [(1, 10, 10)]
+    repeated, late, new = (-5, "2023-12-20", 10), (2, "2023-12-05", 200), (3, "2023-12-21", 3000)
+    given(exec_log=records(run, repeated, late, new))
+    for _ in range(2):
+        assert values(execution_counters_merge(spark, data, out_dir), *figures) == [(3, 3210, 3000)]

@@ -8,21 +8,23 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, records, values
+from tillwatch.session import session_settings
 from tillwatch.sources.stored import Load, Warehouse
 from tillwatch.streaming import tables
 from tillwatch.streaming.executions import stream_execution_stats, stream_hourly_spills
 from tillwatch.streaming.grants import stream_grant_state
 from tillwatch.streaming.orders import stream_bulk_order_headers, stream_converted_totals
+from tillwatch.streaming.runs import FEW_PARTITIONS
 from tillwatch.streaming.sales import stream_daily_sales, stream_sale_ingest
 
-# Each job, and the number of tables that it writes for a micro-batch.
+# Each job, and the number of writes that it makes for a micro-batch.
 STREAMS = {
     stream_daily_sales: 1,
     stream_converted_totals: 1,
     stream_execution_stats: 2,
     stream_hourly_spills: 2,
     stream_sale_ingest: 3,
-    stream_bulk_order_headers: 3,
+    stream_bulk_order_headers: 4,
     stream_grant_state: 3,
 }
 INPUTS = awkward_tables(seed=3)
@@ -86,6 +88,12 @@ def test_an_execution_with_an_absurd_date_still_counts(spark, given):
     assert values(stream_grant_state(spark, data), "grant_state") == [("Yes: Adjusting",)]
 
 
+def test_daily_totals_take_few_files_however_wide_the_session_is(spark, small_dir, out_dir):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(stream_daily_sales(spark, small_dir, out_dir).inputFiles()) <= FEW_PARTITIONS
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_stream_can_keep_running(spark, given, out_dir):
     data = given(sale_ledger=[{"sale_id": 1}])
     table = Warehouse(spark, out_dir).table("live_daily_sales")

@@ -8,6 +8,8 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from tillwatch.catalog import open_catalog
 from tillwatch.jobs import Job, all_jobs, summary
 from tillwatch.session import build_session
@@ -61,7 +63,10 @@ def _sql(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     open_catalog(spark, options.data, options.out)
     for statement in options.statements:
-        result = spark.sql(statement)
+        try:
+            result = spark.sql(statement)
+        except AnalysisException as error:
+            raise _UsageError(error.getMessage()) from error
         if result.columns:
             result.show(options.show, truncate=60)
 

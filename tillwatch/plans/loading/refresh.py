@@ -33,7 +33,8 @@ class DailyTotals:
         self._totals = warehouse.table("corrected_totals", partition="ifnull(year(sale_date), 0)")
         if not self._totals.exists():
             self._totals.replace(_signed_totals(ledger.withColumn("sign", F.lit(1))))
-        self._catch_up()
+        if self._corrections.exists():
+            self._catch_up()
 
     def apply(self, entries: DataFrame) -> None:
         """Take in entries. One that isn't later than its sale's current version changes nothing."""
@@ -72,7 +73,7 @@ class DailyTotals:
 
     def _catch_up(self) -> None:
         """Merge the last load of corrections into the totals, unless that has been done."""
-        load = Load(_SOURCE, self._corrections.loads.get(_SOURCE, -1))
+        load = Load(_SOURCE, self._corrections.loads[_SOURCE])
         if self._totals.has_load(load):
             return
         corrections = self._corrections.read().where(F.col("load_number") == load.number)

@@ -38,15 +38,26 @@ def starting_counters(counters: DataFrame) -> DataFrame:
     )
 
 
-def merge_executions(table: Table, log: DataFrame, load: Load) -> None:
-    """Add the executions that began after their statement's poll. Each `load` counts once.
+def merge_executions(table: Table, log: DataFrame, source: str) -> None:
+    """Add the executions that `source` has logged since it was last merged.
+
+    Executions are numbered on arrival, so the highest `exec_id` merged marks the place to go on
+    from. It is stored together with the counters, and the files below it aren't read again.
+    """
+    if source in table.loads:
+        log = log.where(F.col("exec_id") > table.loads[source])
+    highest = log.agg(F.max("exec_id")).first()[0]
+    if highest is not None:
+        table.merge(_uncounted(log, table.read()), STATEMENT, _combine, Load(source, highest))
+
+
+def _uncounted(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """The counters of the executions that began after their statement's poll.
 
     Executions after the latest poll of all are condensed before they meet the table. Only earlier
     ones keep their time, to be compared with their own statement's poll.
     """
-    if table.has_load(load):
-        return
-    polls = table.read().select(*STATEMENT, F.col("polled_at").alias("counted_until"))
+    polls = stored.select(*STATEMENT, F.col("polled_at").alias("counted_until"))
     last_poll = F.lit(polls.agg(F.max("counted_until").cast("string")).first()[0])
     runs = executions_by(log, STATEMENT, "ts", "elapsed_us", "logical_reads", "grant_kb").select(
         *STATEMENT,
@@ -62,7 +73,7 @@ def merge_executions(table: Table, log: DataFrame, load: Load) -> None:
         .join(polls, list(STATEMENT), "left")
         .where("early_ts is null or counted_until is null or early_ts > counted_until")
     )
-    table.merge(_combine(uncounted), STATEMENT, _combine, load)
+    return _combine(uncounted)
 
 
 def _combine(counters: DataFrame, *further_keys: str) -> DataFrame:
@@ -85,7 +96,8 @@ def execution_counters_merge(
 ) -> DataFrame:
     """Start `merged_counters` from the latest polls, and merge in the log period by period.
 
-    A rerun with the same cuts does only the periods that are still missing; other cuts start over.
+    A later run with the same cuts adds only what has been logged since, late rows included. Other
+    cuts start over.
     """
     table = Warehouse(spark, out_dir).table("merged_counters")
     source = f"log cut at {', '.join(map(str, cuts))}"
@@ -94,5 +106,5 @@ def execution_counters_merge(
         table.replace(starting_counters(counters), Load(source))
     periods = split_at(read_table(spark, data_dir, "exec_log"), "ts", cuts)
     for number, log in enumerate(periods, start=1):
-        merge_executions(table, log, Load(source, number))
+        merge_executions(table, log, f"period {number} of the {source}")
     return table.read().select(*_REPORTED)

@@ -60,3 +60,15 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a `with` block. Their lineage stays, to rebuild lost parts.
+
+    Unlike `stage` this leaves no files behind, which suits the micro-batches of an endless stream.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -99,7 +99,8 @@ class Table:
 
     def has_load(self, load: Load | None) -> bool:
         """Whether this load, or a later one from its source, has taken effect."""
-        return load is not None and load.number <= self._current().loads.get(load.source, -1)
+        taken = self._current().loads
+        return load is not None and load.source in taken and load.number <= taken[load.source]
 
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """The plain Parquet folders that hold the table, or some of its partitions."""

@@ -20,6 +20,7 @@ from tillwatch.plans.memory.feedback import (
     join_stretches,
 )
 from tillwatch.sources.executions import RUN_ORDER, STATEMENT
+from tillwatch.sources.scratch import persisted
 from tillwatch.sources.stored import Load, Table
 from tillwatch.streaming.runs import StreamRun
 
@@ -51,24 +52,29 @@ def stream_grant_state(
 
     def store(batch: DataFrame, load: Load) -> None:
         history.append(batch, load)
-        recent = _days_touched(history, batch)
-        days.upsert(_summarize_days(recent, batch.select("sql_handle").distinct()), load)
-        states.upsert(states_of(days.read(batch.select(*STATEMENT).distinct())), load)
+        # The first batch may be the whole backlog, and has no earlier history to be picked from.
+        if load.number == 0:
+            days.upsert(_summarize_days(history.read()), load)
+            states.upsert(states_of(days.read()), load)
+            return
+        with persisted(batch.select(*_STATEMENT_DAY).distinct()) as changed:
+            days.upsert(_summarize_days(_history_of(changed, history)), load)
+            states.upsert(states_of(days.read(changed.select(*STATEMENT))), load)
 
     run.process(arrivals, store, states.table)
     return states.read()
 
 
-def _days_touched(history: Table, batch: DataFrame) -> DataFrame:
-    """The stored history of the days that occur in `batch`. The files of other days aren't read."""
-    touched = batch.selectExpr("day_number", f"{_WEEK} as week").distinct().collect()
+def _history_of(changed: DataFrame, history: Table) -> DataFrame:
+    """At least the executions of the changed statements and days. Other days' files aren't read."""
+    touched = changed.selectExpr("day_number", f"{_WEEK} as week").distinct().collect()
     weeks = history.read({day.week for day in touched})
-    return weeks.where(F.col("day_number").isin([day.day_number for day in touched]))
+    on_those_days = weeks.where(F.col("day_number").isin([day.day_number for day in touched]))
+    return narrow_to_keys(on_those_days, changed, *_STATEMENT_DAY)
 
 
-def _summarize_days(history: DataFrame, handles: DataFrame) -> DataFrame:
-    """One stretch for each statement and day, of the given handles at least."""
-    ranges = Ranges.sample(history, RUN_ORDER, _STATEMENT_DAY)
-    runs = ranges.assign_dropping_copies(narrow_to_keys(history, handles, "sql_handle"))
-    per_range = join_stretches(as_stretches(runs), ranges.within)
+def _summarize_days(runs: DataFrame) -> DataFrame:
+    """One stretch for each statement and day."""
+    ranges = Ranges.sample(runs, RUN_ORDER, _STATEMENT_DAY)
+    per_range = join_stretches(as_stretches(ranges.assign_dropping_copies(runs)), ranges.within)
     return join_stretches(per_range, ranges.across).drop(RANGE)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import fits_broadcast
 from tillwatch.plans.currency.conversion import base_amount, with_rates
 from tillwatch.plans.orders.bulk import BULK_QUANTITY, HEADER_COLUMNS, bulk_lines, with_headers
+from tillwatch.session import parallelism
 from tillwatch.sources.inputs import read_table
+from tillwatch.sources.scratch import persisted
 from tillwatch.sources.stored import Load
-from tillwatch.streaming.runs import StreamRun
+from tillwatch.streaming.runs import FEW_PARTITIONS, StreamRun
 from tillwatch.streaming.tables import BATCH_NUMBER
 
 _LINE_COLUMNS = ("detail_id", "order_qty", "sales_order_id")
@@ -22,12 +24,15 @@ def stream_converted_totals(
     """Keep base-currency totals per order day and currency current in `live_converted_totals`."""
     run = StreamRun(spark, "live_converted_totals", data_dir, out_dir, **options)
     rates = read_table(spark, data_dir, "currency_rate")
+    partitions = parallelism(spark)
+    if fits_broadcast(rates):
+        rates, partitions = F.broadcast(rates), FEW_PARTITIONS
     totals = (
-        with_rates(run.read("order_header"), F.broadcast(rates) if fits_broadcast(rates) else rates)
+        with_rates(run.read("order_header"), rates)
         .groupBy(F.col("order_date").cast("date").alias("order_day"), "currency_code")
         .agg(F.count("*").alias("order_count"), F.sum(base_amount()).alias("base_total"))
     )
-    return run.maintain(totals, ["order_day", "currency_code"])
+    return run.maintain(totals, ["order_day", "currency_code"], partitions)
 
 
 def stream_bulk_order_headers(
@@ -49,25 +54,23 @@ def stream_bulk_order_headers(
     arrivals = lines.unionByName(headers, allowMissingColumns=True)
     seen = run.table("seen_headers", headers.selectExpr("*", f"0L as {BATCH_NUMBER}").schema)
     matches = run.table("bulk_matches", arrivals.schema)
-    waiting = run.table("waiting_lines", lines.schema)
+    waiting = run.table("waiting_lines", lines.selectExpr("*", "true as is_new").schema)
 
     def store(batch: DataFrame, load: Load) -> None:
         new_headers = batch.where("detail_id is null").select(*HEADER_COLUMNS)
         seen.append(new_headers.withColumn(BATCH_NUMBER, F.lit(load.number)), load)
         new_lines = batch.where("detail_id is not null").select(*_LINE_COLUMNS)
-        lowest, highest = new_lines.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
-        # Waiting lines can only match new headers, so older files outside this range are skipped.
-        candidates = seen.read().where(
-            (F.col(BATCH_NUMBER) == load.number) | F.col("sales_order_id").between(lowest, highest)
-        )
-        tried = with_headers(waiting.read().unionByName(new_lines), candidates, "left")
+        waiting.append(new_lines.withColumn("is_new", F.lit(True)), Load("arrivals", load.number))
+
+        pending, order = waiting.read(), F.col("sales_order_id")
+        lowest, highest = pending.where("is_new").agg(F.min(order), F.max(order)).first()
+        # Older lines can only match new headers, so older files outside this range are skipped.
+        in_reach = (F.col(BATCH_NUMBER) == load.number) | order.between(lowest, highest)
         matched = F.col(BATCH_NUMBER).isNotNull()
-        tried.persist()
-        try:
-            matches.append(tried.where(matched).drop(BATCH_NUMBER), load)
-            waiting.replace(tried.where(~matched).select(*_LINE_COLUMNS).hint("rebalance"), load)
-        finally:
-            tried.unpersist()
+        with persisted(with_headers(pending, seen.read().where(in_reach), "left")) as tried:
+            matches.append(tried.where(matched).select(*arrivals.columns), load)
+            unmatched = tried.where(~matched).selectExpr(*_LINE_COLUMNS, "false as is_new")
+            waiting.replace(unmatched.hint("rebalance"), load)
         waiting.vacuum()
 
     run.process(arrivals, store, waiting)

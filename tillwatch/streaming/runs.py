@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.keys import MASKS_SCHEMA
+from tillwatch.session import session_settings
 from tillwatch.sources.inputs import stream_table
 from tillwatch.sources.stored import Load, Table, Warehouse
 from tillwatch.streaming.tables import BATCH_NUMBER, SeenIds, UpsertTable
 
 Store = Callable[[DataFrame, Load], None]
 
+# Each state partition costs several files per micro-batch, however few keys it holds.
+FEW_PARTITIONS = 8
+
 
 class StreamRun:
     """One run of the streaming job `name`, whose tables and progress lie in `out_dir`.
@@ -60,7 +65,33 @@ class StreamRun:
         After a stop, Spark repeats the unfinished batch. `store` must therefore pass the load on to
         every write, and end with one to `last_written`.
         """
+        _await_end(self._start(stream, store, last_written))
+
+    def process_once_each(self, stream: DataFrame, key: str, store: Store) -> None:
+        """Like `process`, but `store` gets only the first delivery of each `key`."""
+        seen = SeenIds(self.table(f"{self._name}_seen", MASKS_SCHEMA), key)
+
+        def store_new(batch: DataFrame, load: Load) -> None:
+            store(seen.first_deliveries(batch), load)
+            seen.add(batch, load)
+
+        self.process(stream, store_new, seen.table)
 
+    def maintain(
+        self, aggregate: DataFrame, keys: Sequence[str], partitions: int = FEW_PARTITIONS
+    ) -> DataFrame:
+        """Keep a streaming aggregate in the table named like the job, and return its rows.
+
+        `partitions` applies to the state and to every shuffle, and is fixed by the first run. The
+        default suits keys that the calendar bounds, since the scanning tasks pre-aggregate.
+        """
+        result = self.upsert_table(self._name, aggregate.schema, keys)
+        with session_settings(self._spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = self._start(aggregate, result.upsert, result.table)
+        _await_end(query)
+        return result.read()
+
+    def _start(self, stream: DataFrame, store: Store, last_written: Table) -> StreamingQuery:
         def on_batch(rows: DataFrame, number: int) -> None:
             load = Load(self._name, number)
             if last_written.has_load(load):
@@ -69,30 +100,17 @@ class StreamRun:
             else:
                 store(rows, load)
 
-        query = (
+        return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._warehouse.path}/_progress/{self._name}")
             .trigger(**self._trigger)
             .foreachBatch(on_batch)
             .start()
         )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
 
-    def process_once_each(self, stream: DataFrame, key: str, store: Store) -> None:
-        """Like `process`, but `store` gets only the first delivery of each `key`."""
-        seen = SeenIds(self.table(f"{self._name}_seen", MASKS_SCHEMA), key)
 
-        def store_new(batch: DataFrame, load: Load) -> None:
-            store(seen.first_deliveries(batch), load)
-            seen.add(batch, load)
-
-        self.process(stream, store_new, seen.table)
-
-    def maintain(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a streaming aggregate in the table named like the job, and return its rows."""
-        result = self.upsert_table(self._name, aggregate.schema, keys)
-        self.process(aggregate, result.upsert, result.table)
-        return result.read()
+def _await_end(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.keys import first_id, id_masks, merge_masks, with_presence_in_masks
 from tillwatch.operators.top import latest_per_key
+from tillwatch.sources.scratch import persisted
 from tillwatch.sources.stored import Load, Table
 
 BATCH_NUMBER = "batch_number"
@@ -48,11 +49,8 @@ class UpsertTable:
         if not self.table.folders():
             self.upsert(combine(rows), load)
             return
-        changes = combine(rows).persist()
-        try:
+        with persisted(combine(rows)) as changes:
             self.upsert(combine(self.read(changes).unionByName(changes)), load)
-        finally:
-            changes.unpersist()
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `wanted` in the key columns that it has."""
