@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.support import assert_matches_sql, records, run_sql, values
-from tillwatch.plans.calls.dependencies import object_call_closure
+from tillwatch.plans.calls.dependencies import object_call_closure, unused_objects
 from tillwatch.plans.calls.trees import call_tree_cost
 from tillwatch.plans.memory.convergence import grant_convergence
 from tillwatch.plans.memory.feedback import grant_audit
@@ -13,6 +13,7 @@ from tillwatch.plans.memory.peaks import concurrent_grant_peak
 from tillwatch.plans.memory.sizing import spill_episodes, spill_time_lost
 from tillwatch.plans.texts.batches import hint_names, scalar_function_usage, text_shape
 from tillwatch.plans.texts.features import (
+    feature_symptoms,
     function_inlining_report,
     hint_effect,
     upgrade_gain_by_feature,
@@ -272,6 +273,38 @@ def test_advice_is_ranked_by_the_reads_that_it_would_save(spark, given):
     ]
 
 
+def test_an_object_is_unused_only_if_none_of_its_texts_ran(spark, given):
+    data = given(
+        catalog_objects=records(OBJECT, *[("s", name, "procedure") for name in "abc"]),
+        statement_text=records("object_id", (1,), (1,), (2,), (None,)),
+        exec_log=records("sql_handle", (2,), (4,)),
+        statement_counters=records("sql_handle polled_at", (3, "2023-11-02"), (3, "2023-11-09")),
+    )
+    unused = values(unused_objects(spark, data), "object_name", "text_count", "last_polled_at")
+    assert unused == [("b", 1, "2023-11-09 00:00:00"), ("c", 0, None)]
+
+
+def test_symptoms_are_counted_under_each_construct_and_level(spark, given):
+    guessed = (1, 1, 140, 1, 100, 900, 100, 100, 300)
+    data = given(
+        statement_text=records(
+            "batch_text", ("select a from t join @v v on 1=1 ORDER BY a",), ("exec p",), (None,)
+        ),
+        exec_log=records(
+            "exec_id sql_handle compat_level est_rows actual_rows"
+            " ideal_kb grant_kb used_kb logical_reads",
+            *[guessed, guessed, (2, 1, 150, 90, 100, 400, 900, 400, 10)],
+            *[(3, 1, 150, 1, 0, None, None, None, 999), (4, 1, None, 1, 5, 9, 1, 1, 1)],
+            *[(5, 2, 150, None, None, 0, 0, 0, 7), (6, 3, 150, 1, 5, 9, 1, 1, 1)],
+        ),
+    )
+    before, after = (140, 1, 1, 1, 0, 1, 3.0, 0.01), (150, 1, 2, 0, 1, 0, 0.1, 0.01)
+    assert values(feature_symptoms(spark, data)) == [
+        ("other", 150, 1, 1, 0, 0, 0, None, None),
+        *[(feature, *row) for feature in ("sort", "table_variable") for row in (before, after)],
+    ]
+
+
 def test_upgrade_gains_are_credited_to_each_construct_of_a_statement(spark, given):
     times = {1: (800, 100), 2: (100, 200), 3: (100, 100), 4: (100, 0), 9: (5, 1)}
     runs = [(h, level, time) for h, pair in times.items() for level, time in zip((140, 150), pair)]

@@ -178,7 +178,10 @@ def _group_hash(keys: Sequence[str]) -> str:
 
 
 def _pick_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """Every `_SAMPLES_PER_RANGE`-th sampled point of each group, as JSON, in ascending order."""
+    """Every `_SAMPLES_PER_RANGE`-th sampled point of each group, as JSON, in ascending order.
+
+    `MAX_RANGES` bounds the sample whatever the size of the table, so one task can sort it.
+    """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
         sample.repartition(1)

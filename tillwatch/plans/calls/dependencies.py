@@ -1,8 +1,9 @@
-"""Which procedures and functions depend on which."""
+"""Which procedures and functions depend on which, and which nothing uses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators.graphs import shortest_paths
 from tillwatch.operators.joins import lookup_join
@@ -35,3 +36,33 @@ def object_call_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "exec_log")
     calls = object_calls(log, read_table(spark, data_dir, "statement_text"))
     return shortest_paths(calls, "caller_id", "callee_id")
+
+
+def unused_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the procedures and functions that have no logged execution, as candidates for dropping.
+
+    `last_polled_at` tells when one of their statements was last seen in the cache, if ever. An
+    object with a `text_count` of 0 may well have run, since only a text ties it to the log.
+    """
+    logged = read_table(spark, data_dir, "exec_log").selectExpr("sql_handle", "true as has_run")
+    polled = read_table(spark, data_dir, "statement_counters").select("sql_handle", "polled_at")
+    signs_of_use = (F.max("has_run").alias("has_run"), F.max("polled_at").alias("polled_at"))
+    batches = (
+        logged.unionByName(polled, allowMissingColumns=True)
+        .groupBy("sql_handle")
+        .agg(*signs_of_use)
+    )
+    owners = (
+        read_table(spark, data_dir, "statement_text")
+        .join(batches, "sql_handle", "left")
+        .groupBy("object_id")
+        .agg(F.count("*").alias("text_count"), *signs_of_use)
+    )
+    objects = read_table(spark, data_dir, "catalog_objects")
+    return (
+        objects.join(owners, "object_id", "left")
+        .where("has_run is null")
+        .selectExpr(
+            *objects.columns, "ifnull(text_count, 0) as text_count", "polled_at as last_polled_at"
+        )
+    )

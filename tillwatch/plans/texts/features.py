@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.text import exact_statement
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranges import Ranges
+from tillwatch.plans.memory.sizing import is_oversized, is_spill
 from tillwatch.plans.texts.batches import CALLED_NAME, hint_names
 from tillwatch.plans.texts.mentions import AGGREGATION, NAMED_SUBQUERY, bare_code
-from tillwatch.plans.workload.comparisons import level_comparison
+from tillwatch.plans.workload.comparisons import is_one_row_guess, level_comparison
 from tillwatch.sources.executions import STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
@@ -52,6 +53,53 @@ def _with_statement(statements: DataFrame, texts: DataFrame) -> DataFrame:
     return known.select(*statements.columns, text.alias("statement"))
 
 
+def _by_feature(statements: DataFrame, texts: DataFrame) -> DataFrame:
+    """Repeat each statement that still has a text for every `feature` in it, or else as 'other'."""
+    found = _names_where(_found_in_code(FEATURES))
+    return (
+        _with_statement(statements, texts)
+        .withColumn("code", bare_code("statement"))
+        .select(*statements.columns, F.explode_outer(found).alias("feature"))
+        .fillna("other", "feature")
+    )
+
+
+def feature_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per kind of statement and optimizer level the troubles that an upgrade should cure.
+
+    Sorts suffer from spills and oversized grants, table variables from plans made for one row and
+    the reads that follow, and aggregations and scalar functions from processor time per row. The
+    figures per row cover the executions that found any rows.
+    """
+    found_rows = F.col("actual_rows") > 0
+    symptoms = {
+        "spills": is_spill(),
+        "oversized": is_oversized(),
+        "one_row_guesses": is_one_row_guess(),
+    }
+    work = ("actual_rows", "cpu_us", "logical_reads")
+    log = read_table(spark, data_dir, "exec_log").where("compat_level is not null")
+    statements = (
+        executions_by(log.withColumns(symptoms), STATEMENT, "compat_level", *symptoms, *work)
+        .groupBy(*STATEMENT, "compat_level")
+        .agg(
+            F.count("*").alias("runs"),
+            *(F.count_if(name).alias(name) for name in symptoms),
+            *(F.sum(F.when(found_rows, F.col(name).cast("double"))).alias(name) for name in work),
+        )
+    )
+    return (
+        _by_feature(statements, read_table(spark, data_dir, "statement_text"))
+        .groupBy("feature", "compat_level")
+        .agg(
+            F.count("*").alias("statement_count"),
+            *(F.sum(name).alias(name) for name in ("runs", *symptoms)),
+            (F.sum("logical_reads") / F.sum("actual_rows")).alias("reads_per_row"),
+            (F.sum("cpu_us") / F.sum("actual_rows")).alias("cpu_us_per_row"),
+        )
+    )
+
+
 def upgrade_gain_by_feature(spark: SparkSession, data_dir: str, notable: float = 1.25) -> DataFrame:
     """Show which kinds of statement gained from raising the optimizer level.
 
@@ -59,14 +107,10 @@ def upgrade_gain_by_feature(spark: SparkSession, data_dir: str, notable: float =
     means over statements. `faster` and `slower` count those whose time moved by more than the
     factor `notable`.
     """
-    found = _names_where(_found_in_code(FEATURES))
-    features = F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("other")))
     gains = ("elapsed_gain", "cpu_gain", "reads_gain")
     texts = read_table(spark, data_dir, "statement_text")
     return (
-        _with_statement(level_comparison(spark, data_dir), texts)
-        .withColumn("code", bare_code("statement"))
-        .select(F.explode_outer(features).alias("feature"), *gains)
+        _by_feature(level_comparison(spark, data_dir), texts)
         .groupBy("feature")
         .agg(
             F.count("*").alias("statement_count"),

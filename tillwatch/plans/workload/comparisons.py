@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import quotient, whole_mean, wide_sum
@@ -45,6 +45,11 @@ def level_comparison(
     )
 
 
+def is_one_row_guess() -> Column:
+    """The execution was planned for a single row at most and met more; null if unknown."""
+    return (F.col("est_rows") <= 1) & (F.col("actual_rows") > 1)
+
+
 def row_estimate_errors(spark: SparkSession, data_dir: str, far: int = 10) -> DataFrame:
     """Compare estimated with actual row counts per statement and optimizer level.
 
@@ -62,7 +67,7 @@ def row_estimate_errors(spark: SparkSession, data_dir: str, far: int = 10) -> Da
         .groupBy(*STATEMENT, "compat_level")
         .agg(
             F.count("*").alias("runs"),
-            F.count_if((estimated == 1) & (actual > 1)).alias("one_row_guesses"),
+            F.count_if(is_one_row_guess()).alias("one_row_guesses"),
             F.count_if(quotient(actual, far) >= estimated).alias("far_under"),
             F.count_if(quotient(estimated, far) >= actual).alias("far_over"),
             F.max(error).alias("max_error"),
