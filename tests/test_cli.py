@@ -1,10 +1,11 @@
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.support import records, values
 from tillwatch.cli import main
-from tillwatch.jobs import all_jobs
+from tillwatch.jobs import all_jobs, summary
 from tillwatch.sources.stored import Warehouse
 
 
@@ -13,7 +14,15 @@ def test_every_job_is_listed_and_described(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     for name in all_jobs():
         main(["describe", name])
-    assert "--set highs=[110, 12500, 12600, 52500]" in capsys.readouterr().out
+    described = capsys.readouterr().out
+    assert "--set highs=[110, 12500, 12600, 52500]" in described
+    assert "--set files_per_batch=null" in described
+
+
+def test_the_readme_says_what_every_job_does():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    rows = [f"| `{name}` | {summary(job)} |" for name, job in all_jobs().items()]
+    assert [row for row in rows if row not in readme] == []
 
 
 def test_a_job_runs_with_parameters_and_stores_its_result(spark, given, out_dir, capsys):
@@ -62,6 +71,7 @@ def test_stored_tables_can_be_listed_compacted_and_dropped(spark, out_dir, capsy
     [
         (["no_such_job"], "there is no job"),
         (["top_sales", "--set", "size=3"], "unexpected keyword argument 'size'"),
+        (["stream_daily_sales", "--set", "evry=1"], "unexpected keyword argument 'evry'"),
         (["top_sales", "--set", "count"], "expected NAME=VALUE"),
     ],
 )

@@ -26,9 +26,9 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(spark, name, data_dir):
+def plan_of(spark, name, data_dir, **parameters):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return physical_plan(JOBS[name](spark, data_dir))
+        return physical_plan(JOBS[name](spark, data_dir, **parameters))
 
 
 @pytest.mark.parametrize(
@@ -46,6 +46,11 @@ def test_filters_reach_the_scan(spark, small_dir, name, condition):
     assert condition in plan_of(spark, name, small_dir)
 
 
+def test_a_fractional_price_bound_reaches_the_scan(spark, small_dir):
+    plan = plan_of(spark, "lines_in_band", small_dir, low=99.5)
+    assert "GreaterThanOrEqual(unit_price,99.5000)" in plan
+
+
 def test_the_daily_ranking_reads_three_columns_and_sums_before_shuffling(spark, small_dir):
     plan = plan_of(spark, "daily_sales_ranking", small_dir)
     assert "struct<sale_date:date,total:decimal(12,2),freight:decimal(12,2)>" in plan

@@ -188,6 +188,14 @@ def test_tables_are_found_in_the_usual_statement_forms(spark):
     assert found == cases
 
 
+def test_long_texts_with_unclosed_brackets_are_searched_to_the_end(spark):
+    brackets = texts(spark, f"select {'[ ' * 100_000} from far")
+    mentions = table_mentions(brackets.select(bare_code("text").alias("code")))
+    assert values(mentions, "table_name") == [("far",)]
+    clauses = texts(spark, "use hint ('a') " + "use hint ('b' " * 50_000)
+    assert values(clauses.select(hint_names("text").alias("hints"))) == [(["A"],)]
+
+
 def test_columns_go_to_their_own_table(spark):
     statements = texts(
         spark,

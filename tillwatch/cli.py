@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 
 from tillwatch.catalog import open_catalog
-from tillwatch.jobs import Job, all_jobs, summary
+from tillwatch.jobs import Job, all_jobs, defaults, summary
 from tillwatch.session import build_session
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.space import space_used
@@ -32,21 +32,18 @@ def _describe(options: argparse.Namespace) -> None:
     """show a job's description and parameters"""
     job = _job(options)
     print(inspect.getdoc(job), end="\n\n")
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is not parameter.empty and name != "out_dir":
-            print(f"--set {name}={json.dumps(parameter.default, default=float)}")
+    for name, value in defaults(job).items():
+        if name != "out_dir":
+            print(f"--set {name}={json.dumps(value, default=float)}")
 
 
 def _run(options: argparse.Namespace) -> None:
     """run a job"""
     job, parameters = _job(options), dict(options.parameters)
-    signature = inspect.signature(job)
-    if "out_dir" in signature.parameters:
+    if unknown := sorted(parameters.keys() - defaults(job).keys()):
+        raise _UsageError(f"{options.job}: unexpected keyword argument {unknown[0]!r}")
+    if "out_dir" in defaults(job):
         parameters["out_dir"] = options.out
-    try:
-        signature.bind(None, options.data, **parameters)
-    except TypeError as error:
-        raise _UsageError(f"{options.job}: {error}") from error
     spark = build_session(options.master)
     with scratch_scope(spark):
         result = job(spark, options.data, **parameters)

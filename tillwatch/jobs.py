@@ -11,6 +11,7 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from tillwatch import plans, streaming
+from tillwatch.streaming.runs import StreamRun
 
 Job = Callable[..., DataFrame]
 
@@ -32,6 +33,14 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def defaults(job: Job) -> dict[str, object]:
+    """A job's optional parameters with their defaults. A stream also has those of `StreamRun`."""
+    parameters = list(inspect.signature(job).parameters.values())
+    if job.__module__.startswith(streaming.__name__):
+        parameters += inspect.signature(StreamRun).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL that states what the job returns with its default arguments, if there is any."""
     package = job.__module__.rpartition(".")[0]

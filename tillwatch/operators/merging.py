@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import fits_broadcast
+from tillwatch.sources.scratch import stage
 
 
 def merged_rows(
@@ -33,4 +34,5 @@ def merged_rows(
         stored.join(F.broadcast(changed_keys), F.struct(*keys) == F.col("_changed"), how)
         for how in ("left_semi", "left_anti")
     )
-    return unaffected.unionByName(combined(affected))
+    # Choosing the key ranges runs its input once more, which should not be a scan of all rows.
+    return unaffected.unionByName(combined(stage(affected, "affected-rows")))

@@ -13,6 +13,7 @@ from tillwatch.operators.ordered import with_row_number
 from tillwatch.operators.periods import split_at
 from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.inputs import read_table
+from tillwatch.sources.scratch import stage
 from tillwatch.sources.stored import Table, Warehouse
 
 ARRIVAL_ORDER = ("received_at", "intake_id")
@@ -76,8 +77,8 @@ def append_with_ids(table: Table, intake: DataFrame) -> None:
     """
     valid, _ = split_intake(intake)
     stored = table.read().select("intake_id").where("intake_id is not null")
-    new = valid.dropDuplicates(["intake_id"]).join(stored, "intake_id", "left_anti")
-    numbered = with_row_number(new, Ranges.sample(intake, ARRIVAL_ORDER), "sale_id")
+    new = stage(valid.dropDuplicates(["intake_id"]).join(stored, "intake_id", "anti"), "new-sales")
+    numbered = with_row_number(new, Ranges.sample(new, ARRIVAL_ORDER), "sale_id")
     sale_id = F.col("sale_id") + (table.highest_key or 0)
     table.append(numbered.withColumn("sale_id", sale_id).drop("received_at"))
 

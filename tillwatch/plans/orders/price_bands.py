@@ -16,7 +16,7 @@ from tillwatch.sources.inputs import read_table
 from tillwatch.sources.schemas import MONEY, MONEY_SUM, SCHEMAS
 from tillwatch.sources.stored import Table, Warehouse
 
-Price = int | Decimal
+Price = int | float | Decimal
 
 PRICE_BAND = SqlFunction(
     name="price_band",
@@ -26,9 +26,14 @@ PRICE_BAND = SqlFunction(
 )
 
 
+def _exact(price: Price) -> Decimal:
+    """A float bound would make Spark compare doubles, which keeps the filter out of the scan."""
+    return Decimal(str(price))
+
+
 def in_price_band(lines: DataFrame, low: Price, high: Price) -> DataFrame:
     """The lines with a unit price from `low` to `high`."""
-    return lines.where(F.col("unit_price").between(low, high))
+    return lines.where(F.col("unit_price").between(_exact(low), _exact(high)))
 
 
 def lines_in_band(
@@ -43,7 +48,7 @@ def products_in_band(
 ) -> DataFrame:
     """Define the table function `price_band(low, high)`, and count a band's lines by product."""
     PRICE_BAND.define(spark, lines=read_table(spark, data_dir, "order_detail"))
-    band = spark.sql(f"select * from price_band({Decimal(str(low))}, {Decimal(str(high))})")
+    band = spark.sql(f"select * from price_band({_exact(low)}, {_exact(high)})")
     return band.groupBy("product_id").agg(F.count("*").alias("line_count"))
 
 

@@ -16,7 +16,8 @@ from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
 _SPACE = r"[ \t\r\n]"
-_HINT_CLAUSE = rf"(?i)use{_SPACE}++hint{_SPACE}*+\(([^)]*+)\)"
+# An unclosed clause has no hints, and ends the search: no later one can be closed either.
+_HINT_CLAUSE = rf"(?i)use{_SPACE}++hint{_SPACE}*+\((?:([^)]*+)\)|[^)]*+)"
 _HINT_NAME = r"'([A-Za-z0-9_]++)'"
 _NAME_CHARACTER = r"[\p{L}\p{Nd}_.]"
 

@@ -23,7 +23,8 @@ _KEYWORDS = """
 _WRITE_VERBS = "insert into|insert|delete from|delete|merge into|merge|update|truncate table|into"
 _READ_VERBS = "(?<!distinct |next )from|join|apply|using"
 
-_BRACKETED = r"\[[^\]]*+\]"
+# The dialect allows 128 characters in a name.
+_BRACKETED = r"\[[^\]]{0,128}+\]"
 _WORD = r"[\p{L}_][\p{L}\d_$]*+"
 _WORD_START = r"(?<![\p{L}\d_$@#.\]])"
 _NO_KEYWORD = rf"(?!(?:{'|'.join(_KEYWORDS)})(?![\p{{L}}\d_$]))"

@@ -63,6 +63,12 @@ def named_batches(
     return with_object_names(texts, objects)
 
 
+def _rows_of_chosen(rows: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search the texts once and, if few pass, drop the other batches' `rows` in their scan."""
+    texts = stage(texts, "chosen-batches")
+    return narrow_to_keys(rows, texts, "sql_handle"), texts
+
+
 def _with_command(statements: DataFrame) -> DataFrame:
     """Finish statements that were joined with `named_batches`: add their text as `command`."""
     command = command_text("batch_text", "start_offset", "end_offset")
@@ -87,6 +93,8 @@ def statement_report(
     polls = read_table(spark, data_dir, "statement_counters").withColumns(averages)
     heading = ("counter_id", "object_name", "command", "creation_time", "execution_count")
     ranges = Ranges.sample(polls, ["counter_id"], ["sql_handle"])
+    if filtered:
+        polls, texts = _rows_of_chosen(polls, texts)
     joined = lookup_join(polls, texts, ranges, "inner" if filtered else "left")
     return _with_command(joined).select(*heading, *resource_columns())
 
@@ -107,8 +115,7 @@ def statement_report_from_log(
     texts = named_batches(spark, data_dir, include, exclude, of_object)
     log = read_table(spark, data_dir, "exec_log")
     if filtered:
-        texts = stage(texts, "chosen-batches")
-        log = narrow_to_keys(log, texts, "sql_handle")
+        log, texts = _rows_of_chosen(log, texts)
     statistics = summarize_executions(log)
     joined = statistics.join(texts, "sql_handle", "inner" if filtered else "left")
     return _with_command(joined).select(
