@@ -1,5 +1,6 @@
 """Streams fed in several micro-batches, over several runs, with late and repeated rows."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -94,6 +95,14 @@ def test_daily_totals_take_few_files_however_wide_the_session_is(spark, small_di
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
+def test_a_stream_refuses_tables_that_came_without_their_progress(spark, given, out_dir, tmp_path):
+    data = given(sale_ledger=[{"sale_id": 1}])
+    stream_daily_sales(spark, data, out_dir)
+    copy = shutil.copytree(out_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        stream_daily_sales(spark, data, str(copy))
+
+
 def test_a_stream_can_keep_running(spark, given, out_dir):
     data = given(sale_ledger=[{"sale_id": 1}])
     table = Warehouse(spark, out_dir).table("live_daily_sales")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.ordered import with_previous
 from tillwatch.operators.ranges import Ranges
+from tillwatch.sources.scratch import stage
 
 MASKS_SCHEMA = "first_id bigint, id_mask bigint"
 
@@ -109,8 +110,9 @@ def missing_ranges(rows: DataFrame, key: str) -> DataFrame:
         )
         .where("begins or ends")
     )
+    edges = stage(edges, "id-runs")
     return (
-        with_previous(edges, Ranges.sample(ids, ["id"]), ["id"], "previous")
+        with_previous(edges, Ranges.sample(edges, ["id"]), ["id"], "previous")
         .where("begins and previous.id + 1 < id")
         .selectExpr("previous.id + 1 as gap_start", "id - 1 as gap_end")
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.keys import MASKS_SCHEMA
 from tillwatch.session import session_settings
+from tillwatch.sources.files import Folder
 from tillwatch.sources.inputs import stream_table
 from tillwatch.sources.stored import Load, Table, Warehouse
 from tillwatch.streaming.tables import BATCH_NUMBER, SeenIds, UpsertTable
@@ -100,9 +101,13 @@ class StreamRun:
             else:
                 store(rows, load)
 
+        progress = f"{self._warehouse.path}/_progress/{self._name}"
+        # Batch numbers would start again at 0, and new rows be taken for ones already stored.
+        if self._name in last_written.loads and not Folder(self._spark, progress).names():
+            raise FileNotFoundError(f"{progress} is gone; start the stream in a new folder")
         return (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._warehouse.path}/_progress/{self._name}")
+            .option("checkpointLocation", progress)
             .trigger(**self._trigger)
             .foreachBatch(on_batch)
             .start()
