@@ -61,6 +61,15 @@ def test_a_stored_batch_that_spark_repeats_counts_once(spark, given, tmp_path, o
     assert_matches_sql(job(spark, data, out_dir), job, data)
 
 
+@pytest.mark.parametrize(
+    "job", [stream_grant_state, stream_execution_stats, stream_bulk_order_headers]
+)
+def test_a_later_batch_without_rows_changes_nothing(spark, given, out_dir, job):
+    given(**third(0))
+    data = given(exec_log=[], order_detail=[], order_header=[])
+    assert_matches_sql(job(spark, data, out_dir, files_per_batch=1), job, data)
+
+
 def test_a_line_waits_for_its_header_and_then_leaves_the_state(spark, given, out_dir):
     line = "detail_id sales_order_id order_qty"
     data = given(order_header=[{"sales_order_id": 1}], order_detail=records(line, (10, 2, 6)))
