@@ -15,6 +15,11 @@ class Folder:
         self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self._fs.exists(self._root):

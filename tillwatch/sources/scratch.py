@@ -52,13 +52,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Folder(spark, shared_folder(spark)).remove(own_folder)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage, and tells the optimizer the real size when it next plans a join.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
