@@ -17,7 +17,7 @@ from tillwatch.operators.ordered import (
     with_row_number,
     with_running_sum,
 )
-from tillwatch.operators.ranges import RANGE, SPREAD, Ranges, so_far, whole
+from tillwatch.operators.ranges import RANGE, Ranges, so_far, whole
 from tillwatch.operators.top import contenders, latest_per_key, top_rows, top_rows_per_group
 from tillwatch.session import session_settings
 from tillwatch.sources.scratch import stage
@@ -51,8 +51,8 @@ def test_a_group_is_cut_even_within_one_microsecond(rows):
 
 
 def test_a_very_common_value_is_spread(rows):
-    ranged = Ranges.sample(rows, ["value"]).assign_spreading_ties(rows, F.col("id"))
-    assert largest_group(ranged, RANGE, SPREAD) < ROWS / 20
+    ranged = Ranges.sample(rows, ["value", "id"]).assign_parting_ties(rows)
+    assert largest_group(ranged, RANGE) < ROWS / 20
 
 
 def redelivered(rows, copies_of_one_row):
@@ -71,8 +71,7 @@ def test_copies_get_a_shuffle_of_their_own_only_if_they_would_fill_a_range(
     assert ("Aggregate" in physical_plan(distinct)) == merged_first
 
 
-def test_only_hot_groups_are_scattered_when_copies_are_dropped(spark, rows, monkeypatch):
-    monkeypatch.setattr(copies, "FEW_TASKS", 0)
+def test_only_hot_groups_are_scattered_when_copies_are_dropped(spark, rows):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         distinct = copies.distinct_within_groups(redelivered(rows, 3), ["key"], "id")
         assert_same_rows(distinct.collect(), rows.collect())
@@ -83,8 +82,7 @@ def test_only_hot_groups_are_scattered_when_copies_are_dropped(spark, rows, monk
     assert physical_plan(distinct).count("Exchange") == 1
 
 
-def test_very_many_copies_of_a_row_are_merged_before_the_shuffle(rows, monkeypatch):
-    monkeypatch.setattr(copies, "FEW_TASKS", 0)
+def test_very_many_copies_of_a_row_are_merged_before_the_shuffle(rows):
     repeated = stage(redelivered(rows, ROWS // 2), "repeated")
     distinct = copies.distinct_within_groups(repeated, ["key"], "id")
     assert_same_rows(distinct.collect(), rows.collect())
@@ -119,7 +117,8 @@ def test_ranked_rows_come_sorted_from_a_single_range_shuffle(rows):
     ranked = sorted_with_rank(rows, F.col("value"), "id", "rank")
     expected = rows.withColumn("rank", F.rank().over(Window.orderBy("value")))
     assert ranked.collect() == expected.orderBy("value", "id").collect()
-    assert physical_plan(ranked).count("Exchange rangepartitioning") == 1
+    assert physical_plan(ranked).count("REPARTITION_BY_NUM") == 1
+    assert "rangepartitioning" not in physical_plan(ranked)
 
 
 def test_top_rows_are_a_prefix_of_the_full_order(rows):

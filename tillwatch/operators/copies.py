@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.ranges import Ranges
-from tillwatch.session import parallelism
-
-# Up to this many tasks, looking for hot groups costs about as much as it saves.
-FEW_TASKS = 200
 
 
 def distinct_within_groups(rows: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
@@ -22,8 +18,6 @@ def distinct_within_groups(rows: DataFrame, keys: Sequence[str], identity: str)
 
     If one row has very many copies the plain way is taken, since it merges them before the shuffle.
     """
-    if parallelism(rows.sparkSession) <= FEW_TASKS:
-        return rows.distinct()
     ranges = Ranges.sample(rows, [identity], keys)
     if ranges.has_common_point:
         return rows.distinct()

@@ -30,11 +30,11 @@ def with_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     finished, still_climbing = current.where(~unfinished), None
     while True:
         climbing = current.where(unfinished)
-        ranges = Ranges.sample(climbing, [node], ["_above"])
+        count = climbing.count()
         # A tree's shallowest unfinished node always finishes, so no progress means only cycles.
-        if ranges.row_count in (0, still_climbing):
+        if count in (0, still_climbing):
             return finished.drop("_above")
-        still_climbing = ranges.row_count
+        still_climbing, ranges = count, Ranges.sample(climbing, [node], ["_above"])
         known = finished.unionByName(climbing).selectExpr(
             f"`{node}` as _above", "root as _root", "depth as _depth", "_above as _beyond"
         )

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ranges import RANGE, SPREAD, Ranges, before, so_far, whole
+from tillwatch.operators.ranges import RANGE, Ranges, before, so_far, whole
+from tillwatch.session import parallelism
 
 
 def with_running_sum(
@@ -61,26 +62,27 @@ def with_previous(rows: DataFrame, ranges: Ranges, columns: Sequence[str], name:
 def sorted_with_rank(rows: DataFrame, value: Column, tie_breaker: str, name: str) -> DataFrame:
     """Sort by ascending `value`, nulls first, and add a rank that equal values share.
 
-    The rows are shuffled once: the ranges that the rank is computed in are also the sorted output.
-    `tie_breaker` orders equal values and lets a very common one span several tasks.
+    The rows are read three times (to sample, to count each range, and in full) and shuffled once:
+    consecutive ranges go to consecutive tasks, which rank and sort them. `tie_breaker` orders equal
+    values and lets a very common one span several tasks.
     """
     valued = rows.withColumn("_value", value)
-    ranges = Ranges.sample(valued, ["_value"])
-    ranged = ranges.assign_spreading_ties(valued, F.col(tie_breaker))
+    ranges = Ranges.sample(valued, ["_value", tie_breaker])
+    ranged = ranges.assign_parting_ties(valued)
     offsets = (
         ranged.groupBy(RANGE)
-        .count()
-        .select(RANGE, F.sum("count").over(before(ranges.across)).alias("_earlier"))
+        .agg(F.count("*").alias("_size"), F.min("_value").alias("_lowest"))
+        .withColumn("_before", F.sum("_size").over(so_far(ranges.across)) - F.col("_size"))
+        .select(RANGE, F.min("_before").over(Window.partitionBy("_lowest")).alias("_earlier"))
     )
-    local = (
-        ranged.repartitionByRange(RANGE, SPREAD)
-        .sortWithinPartitions(RANGE, SPREAD, "_value", tie_breaker)
-        .withColumn(name, F.rank().over(Window.partitionBy(RANGE, SPREAD).orderBy("_value")))
-    )
-    return (
-        _join_summaries(local, offsets, ranges)
-        .orderBy(RANGE, SPREAD, "_value", tie_breaker)
-        .select(*rows.columns, (F.col(name) + F.coalesce("_earlier", F.lit(0))).alias(name))
+    range_count = len(ranges.cuts) + 1
+    tasks = min(parallelism(rows.sparkSession), range_count)
+    task = F.expr(f"int(bigint({RANGE} div 3) * {tasks} div {range_count})")
+    placed = ranged.withColumn("_task", task).repartitionById(tasks, "_task")
+    rank = F.rank().over(Window.partitionBy("_task", RANGE).orderBy("_value"))
+    local = placed.sortWithinPartitions("_task", RANGE, "_value", tie_breaker).withColumn(name, rank)
+    return _join_summaries(local, offsets, ranges).select(
+        *rows.columns, (F.col(name) + F.col("_earlier")).alias(name)
     )
 
 

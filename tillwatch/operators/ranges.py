@@ -9,20 +9,19 @@ poor sample can only make ranges uneven, never a result wrong.
 from __future__ import annotations
 
 import functools
-import math
 import operator
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch.session import parallelism
+from tillwatch.sources.scratch import persisted
 
 RANGE = "_range"
-SPREAD = "_spread"
 
 MAX_RANGES = 32_768
 MIN_ROWS_SETTING = "spark.tillwatch.minRowsPerRange"
@@ -43,7 +42,6 @@ class Ranges:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    row_count: int
     point_type: StructType
     cuts: tuple[str, ...]
     cuts_per_group: Mapping[int, int]
@@ -54,23 +52,29 @@ class Ranges:
         rows: DataFrame,
         order: Sequence[str],
         keys: Sequence[str] = (),
-        rows_per_range: int | None = None,
+        min_rows: int | None = None,
     ) -> Ranges:
-        """Choose cuts for `rows`, or for anything that is distributed like them."""
-        points = rows.select(*keys, *order)
-        row_count = points.count()
-        if rows_per_range is None:
-            wanted = _default_range_count(rows.sparkSession, row_count, grouped=bool(keys))
-        else:
-            wanted = math.ceil(row_count / rows_per_range)
-        picked = []
-        if wanted > 1 and row_count:
-            fraction = min(min(wanted, MAX_RANGES) * _SAMPLES_PER_RANGE / row_count, 1.0)
-            picked = _pick_cuts(points.sample(fraction=fraction, seed=0), keys, order)
+        """Choose cuts for `rows`, or for anything that is distributed like them, in one pass.
+
+        There are several ranges per task, but groups of much less than `min_rows` aren't cut. That
+        fixes the sampling rate without a count. A sample that turns out larger than needed is
+        thinned out where it lies.
+        """
+        spark, points = rows.sparkSession, rows.select(*keys, *order)
+        setting = int(spark.conf.get(MIN_ROWS_SETTING, _DEFAULT_MIN_ROWS))
+        rate = min(_SAMPLES_PER_RANGE / min(setting, min_rows or setting), 1.0)
+        tasks, picked = parallelism(spark), []
+        with persisted(points.sample(fraction=rate, seed=0)) as sample:
+            size = sample.count()
+            needed = min(_RANGES_PER_TASK * tasks, MAX_RANGES) * _SAMPLES_PER_RANGE
+            # Without groups only the ranges divide the work, so every task should get one.
+            step = _SAMPLES_PER_RANGE if keys else min(max(size // tasks, 2), _SAMPLES_PER_RANGE)
+            if size >= step:
+                thinned = sample.sample(fraction=min(needed / size, 1.0), seed=1 << 32)
+                picked = _pick_cuts(thinned, keys, order, step)
         return cls(
             tuple(keys),
             tuple(order),
-            row_count,
             points.schema,
             cuts=tuple(row.point for row in picked),
             cuts_per_group=Counter(row.group_hash for row in picked),
@@ -140,17 +144,21 @@ class Ranges:
         marked = ranged.withColumn("_is_copy", functools.reduce(operator.and_, same))
         return marked.where("_is_copy is not true").drop("_is_copy")
 
-    def assign_spreading_ties(self, rows: DataFrame, spread: Column) -> DataFrame:
-        """Like `assign`, for an order in which one value may be very common.
+    def assign_parting_ties(self, rows: DataFrame) -> DataFrame:
+        """Like `assign`, for an order whose first column may have very common values.
 
-        Such a value is sure to be a cut. Rows equal to a cut form a range of their own and get
-        `spread` as their `SPREAD`, by which to divide them further. For other rows it is null.
+        Such a value is sure to occur in a cut, and may span many ranges. Here range r is divided
+        in three: 3r for the value of the cut below it, 3r + 2 for that of the cut above, and 3r + 1
+        for the values between, which no other range has.
         """
-        passed = F.col(RANGE)
-        on_cut = F.get(self._array(self.cuts), passed - 1).eqNullSafe(self._point())
-        return self.assign(rows).withColumns(
-            {RANGE: 2 * passed - on_cut.cast("int"), SPREAD: F.when(on_cut, spread)}
-        )
+        passed, value = F.col(RANGE), self.order[0]
+
+        def is_value_of(cut: Column) -> Column:
+            point = F.get(self._array(self.cuts), cut)
+            return point.isNotNull() & point[value].eqNullSafe(F.col(value))
+
+        third = F.when(is_value_of(passed - 1), 0).when(is_value_of(passed), 2).otherwise(1)
+        return self.assign(rows).withColumn(RANGE, 3 * passed + third)
 
     def _in_groups(self, group_hashes: Iterable[int]) -> Column:
         listed = ", ".join(f"{value}L" for value in group_hashes)
@@ -163,22 +171,14 @@ class Ranges:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.point_type), _JSON_OPTIONS)
 
 
-def _default_range_count(spark: SparkSession, row_count: int, grouped: bool) -> int:
-    """Several ranges per task, but none so small that passing on its summary is the main cost.
-
-    Without groups the ranges are all that divides the work, so there is at least one per task.
-    """
-    tasks = parallelism(spark)
-    worthwhile = math.ceil(row_count / int(spark.conf.get(MIN_ROWS_SETTING, _DEFAULT_MIN_ROWS)))
-    return max(min(_RANGES_PER_TASK * tasks, worthwhile), 1 if grouped else tasks)
-
-
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
 
 
-def _pick_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """Every `_SAMPLES_PER_RANGE`-th sampled point of each group, as JSON, in ascending order.
+def _pick_cuts(
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], step: int
+) -> list[Row]:
+    """Every `step`-th sampled point of each group, as JSON, in ascending order.
 
     `MAX_RANGES` bounds the sample whatever the size of the table, so one task can sort it.
     """
@@ -186,7 +186,7 @@ def _pick_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return (
         sample.repartition(1)
         .withColumn("_place", place)
-        .where(F.col("_place") % _SAMPLES_PER_RANGE == 0)
+        .where(F.col("_place") % step == 0)
         .sortWithinPartitions(*keys, *order)
         .select(
             F.expr(_group_hash(keys)).alias("group_hash"),

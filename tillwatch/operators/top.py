@@ -7,52 +7,66 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions import ColumnOrName, as_column
 from tillwatch.session import parallelism
 
 
-def bound_partial_results(rows: DataFrame) -> DataFrame:
-    """Merge input splits ahead of a step that sends one partial result per task to one place.
+def top_rows(rows: DataFrame, count: int, order: Sequence[Column]) -> DataFrame:
+    """The first `count` rows in order, numbered in `place`.
 
-    What arrives there then depends on the size of the cluster, not on that of the table.
+    Every task's first rows meet in one task, so narrow a large table with `contenders` before.
     """
-    return rows.coalesce(parallelism(rows.sparkSession))
-
-
-def top_rows(rows: DataFrame, count: int, order: Sequence[Column]) -> DataFrame:
-    """The first `count` rows in order, numbered in `place`. Only these meet in one task."""
-    first = bound_partial_results(rows).orderBy(*order).limit(count)
+    first = rows.orderBy(*order).limit(count)
     return first.withColumn("place", F.row_number().over(Window.orderBy(*order))).orderBy("place")
 
 
-def contenders(rows: DataFrame, value: str, identity: str, count: int) -> DataFrame:
-    """Drop the rows whose `value` is too low to be among those of the `count` highest identities.
+def contenders(rows: DataFrame, value: ColumnOrName, identity: str, count: int) -> DataFrame:
+    """Drop the rows that can't be among those of the `count` identities with the highest `value`.
 
     Identities are hashed into buckets. The buckets' maxima belong to different identities, so the
-    `count`-th highest of them is a safe floor, however often rows are repeated.
+    `count`-th highest of them is a safe floor, however often rows are repeated. Ties go to the
+    lower identity, and if many rows lie on the floor, they are narrowed by that in the same way.
     """
+    value = as_column(value)
     bucket = F.pmod(F.xxhash64(identity), F.lit(4 * count + 1))
-    maxima = rows.groupBy(bucket).agg(F.max(value).alias("top")).orderBy(F.desc("top")).limit(count)
-    found, floor = maxima.agg(F.count("top"), F.min("top")).first()
-    return rows.where(F.col(value) >= floor) if found == count else rows
+    maxima = rows.groupBy(bucket).agg(F.max(value).alias("top"))
+    ranked = maxima.agg(F.sort_array(F.collect_list("top"), asc=False).alias("tops"))
+    floor, far_below = ranked.select(F.get("tops", count - 1), F.get("tops", 2 * count)).first()
+    if floor is None:
+        return rows
+    if floor != far_below:
+        return rows.where(value >= floor)
+    tied = contenders(rows.where(value == floor), F.bitwise_not(identity), identity, count)
+    return rows.where(value > floor).unionByName(tied)
 
 
 def top_rows_per_group(
     rows: DataFrame, keys: Sequence[str], count: int, order: Sequence[Column]
 ) -> DataFrame:
-    """The first `count` rows of each group, numbered in `place`.
+    """The first `count` rows of each group, numbered in `place`."""
+    return _trim(group_contenders(rows, keys, count, order), keys, count, order)
+
+
+def group_contenders(
+    rows: DataFrame, keys: Sequence[str], count: int, order: Sequence[Column]
+) -> DataFrame:
+    """Rows among which a window can find each group's first `count` without a hot task.
 
     Spark trims each group within every task before the shuffle, but only up to a configured count.
-    Beyond it, each group is first trimmed in salted pieces.
+    Beyond it, each group is trimmed here, in salted pieces.
     """
     spark = rows.sparkSession
+    if count <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return rows
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(parallelism(spark)))
+    return _trim(rows, [*keys, salt], count, order).select(rows.columns)
 
-    def trim(candidates: DataFrame, *group: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn("place", place).where(F.col("place") <= count)
 
-    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = trim(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(parallelism(spark))))
-    return trim(rows, *keys)
+def _trim(
+    rows: DataFrame, group: Sequence[ColumnOrName], count: int, order: Sequence[Column]
+) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def latest(order: Sequence[str], columns: Sequence[str]) -> Column:

@@ -26,19 +26,14 @@ BIG_ORDERS_SCHEMA = f"""
 DEFAULT_SEED = "m"
 
 _COPIED_COLUMNS = ("sales_order_id", "currency_rate_id", "sub_total")
-_NEIGHBOUR_BITS = 10
 
 
 def scaled_copies(orders: DataFrame, copy_numbers: Sequence[int], seed: str) -> DataFrame:
     """Repeat each order once per copy, its subtotal scaled by that copy's factor from [1, 2)."""
-    factors = (
-        orders.sparkSession.range(1)
-        .select(F.explode(F.lit(list(copy_numbers))).alias("copy_no"))
-        .withColumn("factor", 1 + portable_uniform("copy_no", seed))
-        .collect()
-    )
-    copies = ", ".join(f"({row.copy_no}, {row.factor:.6f})" for row in factors)
-    repeated = orders.selectExpr("*", f"inline(array({copies})) as (copy_no, factor)")
+    # The optimizer folds these factors into constants.
+    numbers = (F.lit(number).alias("copy_no") for number in copy_numbers)
+    copies = (F.struct(n, (1 + portable_uniform(n, seed)).alias("factor")) for n in numbers)
+    repeated = orders.select("*", F.inline(F.array(*copies)))
     return repeated.withColumn("sub_total", scale_amount("sub_total", "factor"))
 
 
@@ -64,13 +59,11 @@ def write_big_orders(
     the enlarged rows are never shuffled. Each append stores its copies whole or not at all.
     """
     orders = headers.select(*_COPIED_COLUMNS)
-    numbered = with_row_number(orders, Ranges.sample(orders, ["sales_order_id"]), "position")
-    # Use every core for the multiplied rows, and keep neighbouring ids together for the key check.
-    spread = with_rates(numbered, rates).repartition(
-        parallelism(warehouse.spark), F.shiftright("position", _NEIGHBOUR_BITS)
-    )
-    source = stage(spread, "numbered-orders")
-    order_count = source.count()
+    order_count, ranges = orders.count(), Ranges.sample(orders, ["sales_order_id"])
+    numbered = with_row_number(with_rates(orders, rates), ranges, "position")
+    # At least a file per task, so that every core takes part in multiplying the rows.
+    file_rows = order_count // parallelism(warehouse.spark) + 1
+    source = stage(numbered, "numbered-orders", maxRecordsPerFile=file_rows)
 
     table = warehouse.table("big_orders", key="big_order_id")
     table.create(BIG_ORDERS_SCHEMA)

@@ -1,21 +1,28 @@
 """Estimates from mergeable sketches: one scan each, and only the sketches are shuffled.
 
-The log is taken as delivered, repeats included.
+Sketches are merged in two steps, so that the scan can have any number of tasks without one task
+having to merge all their sketches. The log is taken as delivered, repeats included.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.top import bound_partial_results
+from tillwatch.operators.ranges import so_far, whole
 from tillwatch.sources.executions import STATEMENT
 from tillwatch.sources.inputs import read_table
 
 # A frequent-items sketch is off by at most this many rows per tracked item, out of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
+_MERGERS = 256
+
+
+def _merger() -> Column:
+    """Where the scanning task's sketch is merged first."""
+    return (F.spark_partition_id() % _MERGERS).alias("merger")
 
 
 def approx_elapsed_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
@@ -40,9 +47,12 @@ def approx_distinct_statements(
     sketch = F.hll_sketch_agg(F.xxhash64(*STATEMENT), precision_bits)
     week = Window.orderBy(F.unix_date("run_date")).rangeBetween(-6, 0)
     return (
-        bound_partial_results(read_table(spark, data_dir, "exec_log"))
-        .groupBy(F.col("ts").cast("date").alias("run_date"))
+        read_table(spark, data_dir, "exec_log")
+        .select(*STATEMENT, F.col("ts").cast("date").alias("run_date"), _merger())
+        .groupBy("run_date", "merger")
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+        .groupBy("run_date")
+        .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "run_date",
             "row_count",
@@ -60,13 +70,20 @@ def approx_heavy_statements(spark: SparkSession, data_dir: str, share: float = 0
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4))
     reported = math.ceil(2 / share)
-    statement = f"concat_ws(' ', {', '.join(STATEMENT)})"
     return (
-        bound_partial_results(read_table(spark, data_dir, "exec_log"))
+        read_table(spark, data_dir, "exec_log")
+        .select(F.concat_ws(" ", *STATEMENT).alias("statement"), _merger())
+        .groupBy("merger")
         .agg(
-            F.expr(f"approx_top_k({statement}, {reported}, {tracked}) as frequent"),
+            F.expr(f"approx_top_k_accumulate(statement, {tracked}) as sketch"),
             F.count("*").alias("log_rows"),
         )
+        .groupBy(F.lit(0).alias("whole_log"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"),
+            F.sum("log_rows").alias("log_rows"),
+        )
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {reported})"))
         .select(F.inline("frequent"), "log_rows")
         .where(F.col("count") >= F.col("log_rows") * (0.75 * share))
         .selectExpr(
@@ -82,12 +99,34 @@ def approx_heavy_statements(spark: SparkSession, data_dir: str, share: float = 0
 def approx_price_bands(
     spark: SparkSession, data_dir: str, bands: int = 20, accuracy: int = 4000
 ) -> DataFrame:
-    """Estimate the unit prices that cut the priced lines into bands of about equal size."""
-    priced = read_table(spark, data_dir, "order_detail").where("unit_price is not null")
-    cuts = F.percentile_approx("unit_price", [cut / bands for cut in range(1, bands)], accuracy)
+    """Estimate the unit prices that cut the priced lines into bands of about equal size.
+
+    Each merger's lines are summed up by `accuracy` evenly spaced quantiles, which are then weighed
+    together. A cut is off by at most 1.5 / `accuracy` of the lines.
+    """
+    steps = F.expr(f"array({', '.join(f'{(n + 0.5) / accuracy}D' for n in range(accuracy))})")
+    ascending = Window.orderBy("price")
+    reached = f"least(int(through * {bands} div all_weight), {bands - 1})"
     return (
-        bound_partial_results(priced)
-        .agg(cuts.alias("cuts"), F.count("*").alias("priced_lines"))
-        .select(F.posexplode("cuts"), "priced_lines")
-        .selectExpr("pos + 1 as cut_no", "col as cut_price", "priced_lines")
+        read_table(spark, data_dir, "order_detail")
+        .where("unit_price is not null")
+        .select("unit_price", _merger())
+        .groupBy("merger")
+        .agg(
+            F.percentile_approx("unit_price", steps, accuracy).alias("prices"),
+            F.count("*").alias("weight"),
+        )
+        .select(F.explode("prices").alias("price"), "weight")
+        .select(
+            "price",
+            F.sum("weight").over(so_far(ascending)).alias("through"),
+            F.sum("weight").over(whole(ascending)).alias("all_weight"),
+        )
+        .where(f"{reached} > 0")
+        .withColumn("cut_no", F.explode(F.expr(f"sequence(1, {reached})")))
+        .groupBy("cut_no")
+        .agg(
+            F.min("price").alias("cut_price"),
+            F.expr(f"max(all_weight) div {accuracy} as priced_lines"),
+        )
     )

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import narrow_to_keys
 from tillwatch.operators.ordered import with_running_sum
 from tillwatch.operators.ranges import Ranges
 from tillwatch.operators.top import top_rows
 from tillwatch.plans.workload.reports import with_object_names
 from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
+from tillwatch.sources.scratch import stage
 
 
 def is_spill() -> Column:
@@ -43,11 +45,12 @@ def grant_waste_ranking(spark: SparkSession, data_dir: str, count: int = 100) ->
         )
         .where("oversized_runs > 0")
     )
-    worst = top_rows(wasteful, count, [F.desc("wasted_kb"), *map(F.col, STATEMENT)])
-    owners = read_table(spark, data_dir, "statement_text").select("sql_handle", "object_id")
-    named = with_object_names(
-        worst.join(owners, "sql_handle", "left"), read_table(spark, data_dir, "catalog_objects")
-    )
+    order = F.desc("wasted_kb"), *map(F.col, STATEMENT)
+    worst = stage(top_rows(wasteful, count, order), "worst-statements")
+    texts = read_table(spark, data_dir, "statement_text").select("sql_handle", "object_id")
+    owners = stage(narrow_to_keys(texts, worst, "sql_handle"), "their-batches")
+    objects = narrow_to_keys(read_table(spark, data_dir, "catalog_objects"), owners, "object_id")
+    named = with_object_names(worst.join(owners, "sql_handle", "left"), objects)
     return named.select("place", *STATEMENT, "object_name", "runs", "oversized_runs", "wasted_kb")
 
 

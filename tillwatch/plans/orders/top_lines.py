@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.named import SqlFunction
+from tillwatch.operators.top import group_contenders
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.schemas import MONEY
 
@@ -27,13 +29,19 @@ def order_top_lines(spark: SparkSession, data_dir: str, count: int = 3) -> DataF
     """List each order's largest lines. An order without lines gets one row, in place 0.
 
     Defines the table function `largest_lines(order_id, line_count)`. Spark turns the call per order
-    into one join and, for counts up to 1000, trims every order within each task before the shuffle.
+    into one join. Whatever the count, a very large order is trimmed by many tasks first.
     """
-    LARGEST_LINES.define(spark, lines=read_table(spark, data_dir, "order_detail"))
-    return spark.sql(
+    columns = "sales_order_id", "detail_id", "product_id", "line_total"
+    lines = read_table(spark, data_dir, "order_detail").select(*columns)
+    order = F.col("line_total").desc_nulls_last(), F.col("detail_id")
+    LARGEST_LINES.define(spark, lines=group_contenders(lines, ["sales_order_id"], count, order))
+    listing = spark.sql(
         f"""
         select sales_order_id, order_date, ifnull(place, 0) as place,
                detail_id, product_id, line_total
         from {{headers}} left join lateral largest_lines(sales_order_id, {int(count)})""",
         headers=read_table(spark, data_dir, "order_header"),
     )
+    # The listing has taken in the function's body. Later callers may ask for more lines.
+    LARGEST_LINES.define(spark, lines=lines)
+    return listing

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import sum_amounts
-from tillwatch.operators.top import top_rows, top_rows_per_group
+from tillwatch.operators.top import contenders, top_rows, top_rows_per_group
 from tillwatch.sources.inputs import read_table
 
 
@@ -16,7 +16,7 @@ def _largest_first() -> list[Column]:
 
 def largest_sales(sales: DataFrame, count: int) -> DataFrame:
     """The `count` largest sales, numbered in `place` and delivered in that order."""
-    return top_rows(sales, count, _largest_first())
+    return top_rows(contenders(sales, "total", "sale_id", count), count, _largest_first())
 
 
 def top_sales(spark: SparkSession, data_dir: str, count: int = 10_000) -> DataFrame:

@@ -29,22 +29,31 @@ def with_object_names(texts: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def select_texts(
-    texts: DataFrame, include: str | None = None, exclude: str | None = None
+    texts: DataFrame,
+    include: str | None = None,
+    exclude: str | None = None,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """The batches that pass each `LIKE` pattern given. A null text passes neither."""
     if include is not None:
-        texts = texts.where(matches("batch_text", include))
+        texts = texts.where(matches("batch_text", include, case_sensitive))
     if exclude is not None:
-        texts = texts.where(~matches("batch_text", exclude))
+        texts = texts.where(~matches("batch_text", exclude, case_sensitive))
     return texts
 
 
+def is_object(wanted: int | str) -> Column:
+    """Whether a catalog row is the object given by its id, or as `schema.name` in any case."""
+    if isinstance(wanted, int):
+        return F.col("object_id") == wanted
+    return F.lower(F.concat_ws(".", "schema_name", "object_name")) == wanted.lower()
+
+
 def texts_of_object(texts: DataFrame, objects: DataFrame, wanted: int | str) -> DataFrame:
-    """The batches that define an object, given by its id or as `schema.name` in any case."""
+    """The batches that define an object. One given by its id need not be in the catalog."""
     if isinstance(wanted, int):
-        return texts.where(F.col("object_id") == wanted)
-    name = F.lower(F.concat_ws(".", "schema_name", "object_name"))
-    chosen = texts.join(objects.where(name == wanted.lower()), "object_id", "left_semi")
+        return texts.where(is_object(wanted))
+    chosen = texts.join(objects.where(is_object(wanted)), "object_id", "left_semi")
     return chosen.select(*texts.columns)
 
 
@@ -92,9 +101,9 @@ def statement_report(
     averages = {f"avg_{name}": quotient(f"total_{name}", "execution_count") for name in MEASURES}
     polls = read_table(spark, data_dir, "statement_counters").withColumns(averages)
     heading = ("counter_id", "object_name", "command", "creation_time", "execution_count")
-    ranges = Ranges.sample(polls, ["counter_id"], ["sql_handle"])
     if filtered:
         polls, texts = _rows_of_chosen(polls, texts)
+    ranges = Ranges.sample(polls, ["counter_id"], ["sql_handle"])
     joined = lookup_join(polls, texts, ranges, "inner" if filtered else "left")
     return _with_command(joined).select(*heading, *resource_columns())
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import whole_mean
 from tillwatch.operators.ordered import with_row_number
 from tillwatch.operators.ranges import Ranges
-from tillwatch.operators.top import contenders, latest, top_rows
-from tillwatch.sources.executions import RUN_ORDER, STATEMENT, executions, executions_by
+from tillwatch.operators.top import contenders, top_rows
+from tillwatch.sources.executions import STATEMENT, executions, executions_by, run_position
 from tillwatch.sources.inputs import read_table
 
 # The counters' name for each measure, and its column in the log.
@@ -48,17 +48,20 @@ def summarize_executions(log: DataFrame) -> DataFrame:
         for name, column in MEASURES.items()
         for figure, aggregate in (("avg", whole_mean), ("min", F.min), ("max", F.max))
     ]
-    last_values = [f"last.{column} as last_{name}" for name, column in MEASURES.items()]
+    last_values = [
+        F.max_by(column, "position").alias(f"last_{name}")
+        for name, column in {**MEASURES, "ideal_kb": "ideal_kb"}.items()
+    ]
     return (
         executions_by(log, STATEMENT, "ts", *logged)
+        .withColumn("position", run_position())
         .groupBy(*STATEMENT)
         .agg(
             F.min("ts").alias("first_seen"),
             F.count("*").alias("execution_count"),
-            latest(RUN_ORDER, logged).alias("last"),
+            *last_values,
             *figures,
         )
-        .selectExpr("*", "last.ideal_kb as last_ideal_kb", *last_values)
         .select(*STATEMENT, "first_seen", "execution_count", *resource_columns())
     )
 

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import epoch_micros
 from tillwatch.operators.copies import distinct_within_groups
 
 STATEMENT = ("sql_handle", "start_offset", "end_offset")
 RUN_ORDER = ("ts", "exec_id")
 
 
+def run_position() -> Column:
+    """`RUN_ORDER` as one number. Unlike a struct it has a fixed width, so hash aggregates take it."""
+    return epoch_micros("ts").cast("decimal(18,0)") * F.expr(f"{2**64}BD") + F.col("exec_id")
+
+
 def executions(log: DataFrame, *columns: str) -> DataFrame:
     """One row per execution, with `exec_id` and the given columns.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -52,13 +52,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Folder(spark, shared_folder(spark)).remove(own_folder)
 
 
-def stage(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
+    """Write `rows` to the shared folder, with any options of Spark's writer, and read them back.
 
     This cuts the lineage, and tells the optimizer the real size when it next plans a join.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
