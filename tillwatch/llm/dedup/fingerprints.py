@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import ids_and_texts, whole_text
+from tillwatch.llm.frames import MIN_ROWS_PER_RANGE, ids_and_texts, whole_text
 from tillwatch.operators.ranges import RANGE, Ranges, whole
 
 LANES = 128
@@ -83,7 +83,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     the range that follows it.
     """
     rows = ids_and_texts(docs).withColumn("place", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    ranged = Ranges.sample(rows, ["place"]).assign(rows)
+    ranged = Ranges.sample(rows, ["place"], min_rows=MIN_ROWS_PER_RANGE).assign(rows)
     across = Window.orderBy(RANGE)
     host = F.coalesce(F.lag(RANGE).over(across), F.max(RANGE).over(whole(across)))
     # Two numbers per range, of which there are at most `MAX_RANGES`.

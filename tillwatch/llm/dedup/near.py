@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import CHUNK_BYTES, hash_pairs, to_lists, to_structs
 from tillwatch.llm.dedup.components import merge_classes
 from tillwatch.llm.dedup.probminhash import probability_jaccard, signatures, weighted_shingles
-from tillwatch.llm.frames import ids_and_texts, keep_rows, salted_join, text_function, whole_text
+from tillwatch.llm.frames import (
+    MIN_ROWS_PER_RANGE,
+    ids_and_texts,
+    keep_rows,
+    salted_join,
+    text_function,
+    whole_text,
+)
 from tillwatch.operators.joins import fan_out_join, lookup_join, narrow_to_keys
 from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.scratch import stage
@@ -147,7 +154,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     suspects = nodes.join(members.select("node").distinct(), "node")
     suspects = stage(suspects.select("node", "digest", "key", "signature.sketch"), "suspects")
     texts = narrow_to_keys(rows, suspects, "key").dropDuplicates(["digest"])
-    texts = stage(texts.join(suspects, "digest").select("node", "text"), "texts", "zstd")
+    texts = stage(texts.join(suspects, "digest").select("node", "text"), "texts", compression="zstd")
 
     classes = _link(members, suspects.select("node", "sketch"), texts, similarity)
     classified = nodes.join(classes, "node", "left").selectExpr(
@@ -215,7 +222,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     joined = pairs
     for end, other_end in (("node", "pivot"), ("pivot", "node")):
         wanted = narrow_to_keys(texts.toDF(end, f"{end}_text"), pairs, end)
-        joined = lookup_join(joined, wanted, Ranges.sample(pairs, [other_end], [end]))
+        ranges = Ranges.sample(pairs, [other_end], [end], MIN_ROWS_PER_RANGE)
+        joined = lookup_join(joined, wanted, ranges)
     is_near = text_function(similarity.verify, "boolean", CHUNK_BYTES // 4)
     links = joined.where(is_near("node_text", "pivot_text"))
     return links.selectExpr("class as one", "pivot_class as other")

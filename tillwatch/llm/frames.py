@@ -10,6 +10,9 @@ from tillwatch.llm.arrays import CHUNK_BYTES, chunks
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranges import Ranges
 
+# A row stands for a whole text here, so far fewer of them than usual are worth spreading.
+MIN_ROWS_PER_RANGE = 400
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
@@ -38,7 +41,7 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread: str, how: str = "inner"
 ) -> DataFrame:
     """Join to a `lookup` with one row per key, dealing out the rows of hot keys by `spread`."""
-    return lookup_join(rows, lookup, Ranges.sample(rows, [spread], [key]), how)
+    return lookup_join(rows, lookup, Ranges.sample(rows, [spread], [key], MIN_ROWS_PER_RANGE), how)
 
 
 def keep_rows(docs: DataFrame, digest: Column, keepers: DataFrame) -> DataFrame:

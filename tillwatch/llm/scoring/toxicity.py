@@ -31,6 +31,7 @@ from tillwatch.sources.scratch import stage
 _MINING_PENALTY = 1.0
 _LEAST_LEXICON_WEIGHT = 0.5
 _LEAST_PRECISION = 0.4
+_SURE_PRECISION = 0.97
 _CLASSIFIER_PENALTY = 0.5
 
 
@@ -69,7 +70,7 @@ def fit_toxicity_model(
     can't make its harmless words suspect. Without any documents, nothing scores as toxic.
     """
     examples = labelled_texts(docs, labels, max_labelled).groupBy("text")
-    examples = stage(examples.agg(F.max("label").alias("label")), "examples", "zstd")
+    examples = stage(examples.agg(F.max("label").alias("label")), "examples", compression="zstd")
     candidates, learned = _mine_terms(examples, max_terms)
     terms = list(dict.fromkeys(itertools.chain(candidates, *lexicons.values())))
     voters = Voters(terms, learned, lexicons, patterns)
@@ -102,32 +103,43 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(text_function(model.score, "double")(whole_text()) < threshold)
 
 
-def _mine_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], list[str]]:
-    """The terms most associated with toxic examples, and those of them that no others explain."""
+def _mine_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], dict[str, list[str]]]:
+    """The terms most associated with toxic examples, and lexicons of those that no others explain.
+
+    Terms that hardly ever mislead get a lexicon of their own, so that its voters can earn more trust.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[part] for batch in batches for part in chunks(batch["text"])):
-            yield from count_terms(some["text"], some["label"].to_numpy())
+            yield from count_terms(some["text"], some["label"].to_numpy(), some["key"].to_numpy())
 
     rate = examples.agg(F.expr("(ifnull(sum(label), 0) + 0.5) / (count(*) + 1D)")).first()[0]
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     precision = toxic / F.greatest("texts", F.lit(1))
     surprise = toxic * F.log(precision / rate) + clean * F.log((1.001 - precision) / (1 - rate))
+    # Of terms that mark the same toxic texts, take the one in fewest others, and then the narrowest.
+    best = "min(struct(texts, endswith(term, '*'), -length(term), term)) as best"
     ranked = (
-        examples.coalesce(parallelism(examples.sparkSession))
-        .mapInArrow(count, "term string, texts long, toxic long")
+        examples.withColumn("key", F.xxhash64("text"))
+        .coalesce(parallelism(examples.sparkSession))
+        .mapInArrow(count, "term string, texts long, toxic long, keys long")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .agg(F.sum("texts").alias("texts"), F.sum(toxic).alias("toxic"), F.expr("bit_xor(keys) keys"))
         .where((toxic >= 2) & (precision >= max(_LEAST_PRECISION, rate)))
-        .orderBy(surprise.desc(), F.length("term").desc(), "term")
-        .limit(max_terms)
+        .groupBy("toxic", "keys")
+        .agg(F.expr(best))
+        .select("best.term", "best.texts", "toxic")
+        .orderBy(surprise.desc(), "term")
     )
-    candidates = Voters([row.term for row in ranked.collect()])
+    precisions = {row.term: row.toxic / row.texts for row in ranked.take(max_terms)}
+    candidates = Voters(list(precisions))
     sample = _examined(examples, candidates).toArrow().sort_by("key")
     features = _features(sample, candidates)
     _, weights = fit_lasso(features, _labels(sample), _MINING_PENALTY, positive=True)
-    learned = itertools.compress(candidates.terms, weights >= _LEAST_LEXICON_WEIGHT)
-    return list(candidates.terms), list(learned)
+    learned = {"sure": [], "likely": []}
+    for term in itertools.compress(precisions, weights >= _LEAST_LEXICON_WEIGHT):
+        learned["sure" if precisions[term] >= _SURE_PRECISION else "likely"].append(term)
+    return list(precisions), learned
 
 
 def _examined(rows: DataFrame, voters: Voters) -> DataFrame:

@@ -51,23 +51,28 @@ _QUOTES_AND_DASHES = "«»‹›„“”‚‘’¿¡…–—"
 class Voters:
     """A panel of voters, and the `terms` whose occurrences it reports along with its votes.
 
-    Each named lexicon and pattern is a voter. The words that the `learned` terms match are dealt
-    by hash among all remaining seats, so that more such words in a text make more voters agree.
+    Each named lexicon and pattern is a voter. The `learned` lexicons share the remaining seats, and
+    deal their words among them by hash, so that more such words in a text make more voters agree.
     """
 
     terms: Sequence[str]
-    learned: Sequence[str] = ()
+    learned: Mapping[str, Sequence[str]] = field(default_factory=dict)
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=dict)
     patterns: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if len(self.lexicons) + len(self.patterns) >= MAX_VOTERS:
-            raise ValueError(f"there must be fewer than {MAX_VOTERS} lexicons and patterns")
+        if len(self.learned) + len(self.lexicons) + len(self.patterns) > MAX_VOTERS:
+            raise ValueError(f"there may be at most {MAX_VOTERS} lexicons and patterns")
 
     @property
     def names(self) -> list[str]:
-        named = [*self.lexicons, *self.patterns]
-        return named + [f"learned_{seat}" for seat in range(MAX_VOTERS - len(named))]
+        """The voters, in the order of their bits in `votes`."""
+        seats = [f"{name}_{seat}" for name in self.learned for seat in range(self._seats_each)]
+        return [*self.lexicons, *self.patterns, *seats]
+
+    @property
+    def _seats_each(self) -> int:
+        return (MAX_VOTERS - len(self.lexicons) - len(self.patterns)) // max(len(self.learned), 1)
 
     @property
     def feature_count(self) -> int:
@@ -106,11 +111,13 @@ class Voters:
         def among(lexicon: Sequence[str]) -> np.ndarray:
             return np.asarray(pc.is_in(found, pa.array(lexicon, pa.string()))).astype(np.int64)
 
-        named = len(self.lexicons) + len(self.patterns)
-        hashes = words._replace(vocabulary=words.vocabulary.take(matched)).digests()[:, 0]
-        votes = among(self.learned) << (named + hashes % (MAX_VOTERS - named)).astype(np.int64)
+        votes = np.zeros(len(terms), np.int64)
         for seat, lexicon in enumerate(self.lexicons.values()):
             votes |= among(lexicon) << seat
+        hashes = words._replace(vocabulary=words.vocabulary.take(matched)).digests()[:, 0]
+        seats = len(self.lexicons) + len(self.patterns) + (hashes % self._seats_each).astype(int)
+        for number, lexicon in enumerate(self.learned.values()):
+            votes |= among(lexicon) << (seats + number * self._seats_each)
         return votes
 
 
@@ -123,8 +130,11 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(plain.dictionary, plain.indices.to_numpy()[words.codes], words.bounds)
 
 
-def count_terms(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For every word and stem in these texts: how many `texts` have it, and how many `toxic` ones."""
+def count_terms(texts: pa.Array, labels: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For every word and stem, count the `texts` and the `toxic` ones that have it.
+
+    `keys` is the XOR of those toxic texts' keys, and so equal for terms that mark the same ones.
+    """
     words = plain_words(texts)
     owners, codes = _distinct_pairs(words.owners, words.codes)
     for length in (None, *_STEM_LENGTHS):
@@ -135,7 +145,9 @@ def count_terms(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]
             "term": encoded.dictionary,
             "texts": np.bincount(terms, minlength=size),
             "toxic": np.bincount(terms[labels[holders] > 0], minlength=size),
+            "keys": np.zeros(size, np.int64),
         }
+        np.bitwise_xor.at(counts["keys"], terms, (keys * (labels > 0))[holders])
         yield pa.record_batch(counts).drop_null()
 
 
