@@ -19,6 +19,8 @@ _TOLERANCE = 1e-5
 # had been seen on so many rows of each. This also settles which hidden class is label 1.
 _PRIOR_RATES = (0.002, 0.2)
 _PRIOR_ROWS = 10.0
+_AMPLE_LABELS = 2000
+_UNLABELLED_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,14 @@ class LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
-    """Fit to distinct rows of `votes`, each seen `counts` times. `known` is their label or NaN."""
+    """Fit to distinct rows of `votes`, each seen `counts` times. `known` is their label or NaN.
+
+    Once there are `_AMPLE_LABELS` labelled rows, all others together weigh a tenth as much (Nigam
+    and others, 2000). Else a large corpus could bend the hidden label to mean something else.
+    """
     is_known = ~np.isnan(known)
+    weight = counts[~is_known].sum() / max(counts[is_known].sum(), _AMPLE_LABELS)
+    counts = counts * np.where(is_known, max(weight / _UNLABELLED_WEIGHT, 1), 1)
     beliefs = np.where(is_known, known, sigmoid(4.0 * votes.sum(axis=1) - 5))
     for _ in range(_STEPS):
         model = _maximize(votes, counts * np.stack([1 - beliefs, beliefs]))

@@ -111,14 +111,18 @@ class Voters:
         def among(lexicon: Sequence[str]) -> np.ndarray:
             return np.asarray(pc.is_in(found, pa.array(lexicon, pa.string()))).astype(np.int64)
 
-        votes = np.zeros(len(terms), np.int64)
+        given, learned = np.zeros((2, len(terms)), np.int64)
         for seat, lexicon in enumerate(self.lexicons.values()):
-            votes |= among(lexicon) << seat
+            given |= among(lexicon) << seat
         hashes = words._replace(vocabulary=words.vocabulary.take(matched)).digests()[:, 0]
         seats = len(self.lexicons) + len(self.patterns) + (hashes % self._seats_each).astype(int)
         for number, lexicon in enumerate(self.learned.values()):
-            votes |= among(lexicon) << (seats + number * self._seats_each)
-        return votes
+            learned |= among(lexicon) << (seats + number * self._seats_each)
+        # A word casts one vote however many terms it matches: that of its first learned lexicon.
+        by_word = np.zeros(len(words.vocabulary), np.int64)
+        np.bitwise_or.at(by_word, matched, learned)
+        learned = by_word[matched]
+        return np.where(learned, learned & -learned, given)
 
 
 def plain_words(texts: pa.Array) -> Words:
