@@ -14,6 +14,8 @@ from tillwatch.llm.pages.blocks import CONTENT_ROLES, ROLES, Block
 
 # Tags that tell the kind of text. Those that tell its purpose are read as roles.
 _TAGS = "h1 h2 h3 h4 p li ul ol dl table td blockquote pre figure section div".split()
+# Roles are the surest evidence, and as larger inputs they are learned first.
+_ROLE_WEIGHT = 3
 _STEPS = 4
 _WORD_BUCKETS = 64
 _MEASURES = 6
@@ -56,7 +58,8 @@ def _paths(blocks: Sequence[Block]) -> np.ndarray:
     elements = (block.element for block in blocks)
     codes = [numbers.setdefault((each.roles, each.tags, each.tag), len(numbers)) for each in elements]
     rows = [
-        [*(role in roles for role in ROLES), *(tag in tags for tag in _TAGS)]
+        [_ROLE_WEIGHT * (role in roles) for role in ROLES]
+        + [tag in tags for tag in _TAGS]
         + [tag == own for tag in _TAGS]
         for roles, tags, own in numbers
     ]

@@ -34,6 +34,10 @@ class Typesetter:
         after = self._some(sidebar=0.5, comments=0.5, advert=0.2, form=0.3)
         below = self._some(footer=0.85, notice=0.15, menu=0.15)
         layout = self._random.random()
+        if layout > 0.9:
+            rows = [above], [before, _box("article", self._article()), after], [below]
+            cells = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+            return f"<table><tr>{'</tr><tr>'.join(cells)}</tr></table>"
         if layout < 0.2:
             return self._wrapped(above + before + _box("main", self._article()) + after + below)
         middle = before + _box("article", self._article()) + after
@@ -48,7 +52,7 @@ class Typesetter:
         tag = random.choices(["p", "div", "br"], [8, 1, 1])[0]
         body = self._times(1, random.choice([2, 6, 16]), lambda: self._passage(tag))
         body = self._paragraph(tag) + body if random.random() < 0.9 else self._paragraph(tag)
-        ending = self._some(footer=0.1, sidebar=0.1, comments=0.1)
+        ending = self._some(footer=0.2, sidebar=0.15, comments=0.1)
         return headline + (f"<div>{body}</div>" if random.random() < 0.25 else body) + ending
 
     def _paragraph(self, tag: str) -> str:
