@@ -1,4 +1,5 @@
 import itertools
+import json
 import os
 from pathlib import Path
 
@@ -34,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,6 +61,42 @@ def out_dir(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """Call a function and count, from an event log, the rows that its Parquet scans delivered."""
+
+    def scan_counters(node):
+        if node["nodeName"].startswith("Scan parquet"):
+            counters = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+            yield counters["number of output rows"]
+        for child in node["children"]:
+            yield from scan_counters(child)
+
+    def measure(action):
+        folder, context, jvm = tmp_path_factory.mktemp("events"), spark._jsc.sc(), spark._jvm
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty(60_000)
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        texts = (file.read_text() for file in folder.rglob("events_*"))
+        events = [json.loads(line) for text in texts for line in text.splitlines()]
+        plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+        counters = {counter for plan in plans for counter in scan_counters(plan)}
+        ended = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+        updates = [update for task in ended for update in task["Accumulables"]]
+        return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+
+    return measure
+
+
 class Stopped(Exception):
     """Stands for a job that dies."""
 

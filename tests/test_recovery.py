@@ -34,14 +34,14 @@ def test_retried_tasks_leave_no_gap_or_repeat_in_a_numbered_table(spark, out_dir
 @pytest.mark.parametrize("name", ["price_band_lines", "grant_audit", "call_tree_cost"])
 def test_a_result_is_rebuilt_after_its_shuffle_files_are_lost(spark, small_dir, name):
     def shuffle_files():
-        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*"))
+        own_folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in own_folders for file in Path(folder).rglob("shuffle_*")}
 
     job, earlier = all_jobs()[name], shuffle_files()
     result = job(spark, small_dir)
     result.collect()
     lost = shuffle_files() - earlier
-    if not lost:
-        pytest.skip("SPARK_LOCAL_DIRS has put the shuffle files elsewhere")
+    assert lost
     for file in lost:
         file.unlink(missing_ok=True)
     assert_matches_sql(result, job, small_dir)

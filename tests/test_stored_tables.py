@@ -12,7 +12,7 @@ from tillwatch.operators.keys import KeyViolation
 from tillwatch.sources.files import Folder
 from tillwatch.sources.scratch import scratch_scope, shared_folder, stage
 from tillwatch.sources.space import space_used
-from tillwatch.sources.stored import Load, Warehouse
+from tillwatch.sources.stored import Load, Warehouse, together
 
 
 @pytest.fixture
@@ -112,6 +112,32 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert values(table.read([1, 2])) == [(11,)]
 
 
+def test_a_merge_frees_the_partitions_that_it_supersedes(spark, warehouse):
+    table = warehouse.table("t", partition="id div 10")
+    table.replace(ids(spark, 1, 11))
+    untouched, superseded = map(Path, table.folders([0, 1]))
+    table.merge(ids(spark, 12), ["id"], lambda rows: rows)
+    assert (untouched.exists(), superseded.exists()) == (True, False)
+    assert stored_ids(table) == [1, 11, 12]
+
+
+def test_changes_made_together_show_all_at_once_or_never(spark, warehouse):
+    one, other, reader = map(warehouse.table, ("one", "other", "one"))
+    one.replace(ids(spark, 1))
+    for _ in range(2):
+        with pytest.raises(Stopped), together(one, other):
+            one.merge(ids(spark, 2), ["id"], lambda rows: rows)
+            other.replace(ids(spark, 9))
+            raise Stopped
+    assert stored_ids(one) == stored_ids(reader) == [1] and not other.exists()
+    with together(one, other):
+        one.append(ids(spark, 3))
+        one.append(ids(spark, 4))
+        other.append(ids(spark, 5))
+        assert (stored_ids(one), stored_ids(reader)) == ([1, 3, 4], [1])
+    assert (stored_ids(reader), stored_ids(warehouse.table("other"))) == ([1, 3, 4], [5])
+
+
 def test_a_table_opened_by_name_keeps_its_key_partitions_and_loads(spark, warehouse):
     warehouse.table("t", key="id", partition="id div 10").replace(ids(spark, 1, 11))
     table = warehouse.table("t")

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, records, values
+from tests.support import assert_matches_sql, records, values, write_tables
 from tillwatch.session import session_settings
+from tillwatch.sources import growing
 from tillwatch.sources.stored import Load, Warehouse
-from tillwatch.streaming import tables
 from tillwatch.streaming.executions import stream_execution_stats, stream_hourly_spills
 from tillwatch.streaming.grants import stream_grant_state
 from tillwatch.streaming.orders import stream_bulk_order_headers, stream_converted_totals
@@ -47,7 +47,7 @@ def test_a_stream_resumes_from_a_half_stored_batch(
     stop_before_publishing(STREAMS[job])
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         job(spark, data, out_dir, files_per_batch=1)
-    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(growing, "COMPACT_AFTER", 2)
     assert_matches_sql(job(spark, data, out_dir, files_per_batch=1), job, data)
 
 
@@ -83,6 +83,57 @@ def test_a_line_waits_for_its_header_and_then_leaves_the_state(spark, given, out
     assert values(Warehouse(spark, out_dir).table("waiting_lines").read(), "detail_id") == [(13,)]
 
 
+def history_of(size):
+    """So many orders and statements, each with one line or execution."""
+    ids = range(1, size + 1)
+    return {
+        "order_header": [{}] * size,
+        "order_detail": [{"sales_order_id": n if n % 2 else -n, "order_qty": 9} for n in ids],
+        # Scattered execution ids, so that even the record of seen ids has a row for each.
+        "exec_log": records(
+            "exec_id sql_handle ts grant_kb", *[(64 * n, n, "2023-12-04 12:00", 8) for n in ids]
+        ),
+    }
+
+
+@pytest.mark.parametrize(
+    "job", [stream_bulk_order_headers, stream_execution_stats, stream_grant_state]
+)
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, rows_read, job):
+    new, very_old = 4 * 10**6, 1
+    batch = {
+        "order_header": [{"sales_order_id": new}],
+        "order_detail": records(
+            "detail_id sales_order_id order_qty", (new, new, 9), (0, very_old, 9)
+        ),
+        "exec_log": records(
+            "exec_id sql_handle ts grant_kb",
+            (new, new, "2023-12-05", 8),
+            (0, very_old, "2023-12-04 11:00", 16),
+        ),
+    }
+
+    def cost(size):
+        data = write_tables(tmp_path / f"in{size}", **history_of(size))
+        out = f"{tmp_path}/out{size}"
+        job(spark, data, out)
+        write_tables(data, **batch)
+        count = rows_read(lambda: job(spark, data, out))
+        assert_matches_sql(job(spark, data, out), job, data)
+        return count
+
+    assert 0 < cost(50_000) <= 1.2 * cost(5_000)
+
+
+def test_executions_in_order_extend_a_day_without_reading_it(spark, given, out_dir, rows_read):
+    data = given(exec_log=[{"grant_kb": 8}] * 5000)
+    stream_grant_state(spark, data, out_dir)
+    given(exec_log=records("exec_id grant_kb", (5001, 16), (5002, 16)))
+    assert 0 < rows_read(lambda: stream_grant_state(spark, data, out_dir)) < 100
+    state = values(stream_grant_state(spark, data, out_dir), "exec_id", "grant_state")
+    assert state == [(5002, "Yes: Stable")]
+
+
 def test_a_late_execution_corrects_the_grant_state(spark, given, out_dir):
     run = "exec_id ts grant_kb"
     data = given(exec_log=records(run, (1, "2023-12-01", 100), (2, "2023-12-20", 100)))

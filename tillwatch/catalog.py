@@ -9,9 +9,9 @@ from tillwatch.functions.money import CONVERT_CURRENCY, MONEY_DIVIDE
 from tillwatch.plans.orders.price_bands import PRICE_BAND
 from tillwatch.plans.orders.top_lines import LARGEST_LINES
 from tillwatch.plans.texts.search import BATCH_OF
+from tillwatch.sources.growing import current_rows
 from tillwatch.sources.inputs import read_all_tables
 from tillwatch.sources.stored import Warehouse
-from tillwatch.streaming.tables import current_rows
 
 
 def open_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:

@@ -10,7 +10,7 @@ from tillwatch.operators.ordered import with_row_number
 from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.schemas import MONEY
-from tillwatch.sources.stored import Warehouse
+from tillwatch.sources.stored import Warehouse, together
 
 ARCHIVE_SCHEMA = f"order_id bigint, placed_on date, shipped_on date, amount {MONEY}"
 
@@ -42,14 +42,16 @@ def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace `order_archive` with the day-level record of every order, and read it back.
 
-    Shipped and unshipped orders are stored apart, so a read of either kind skips the other.
+    Shipped and unshipped orders are stored apart, so a read of either kind skips the other. A
+    stop at any point leaves the earlier archive or the new one.
     """
     orders = read_table(spark, data_dir, "order_header").select(
         "sales_order_id", "order_date", "ship_date", "sub_total"
     )
     archive = Warehouse(spark, out_dir).table("order_archive", key="order_id")
-    archive.create(ARCHIVE_SCHEMA)
-    archive.insert(orders.where("ship_date is not null"))
     unshipped = orders.where("ship_date is null").drop("ship_date")
-    archive.insert(unshipped, ["order_id", "placed_on", "amount"])
+    with together(archive):
+        archive.create(ARCHIVE_SCHEMA)
+        archive.insert(orders.where("ship_date is not null"))
+        archive.insert(unshipped, ["order_id", "placed_on", "amount"])
     return archive.read()

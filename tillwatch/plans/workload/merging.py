@@ -13,8 +13,9 @@ from tillwatch.operators.periods import split_at
 from tillwatch.operators.top import latest, latest_per_key
 from tillwatch.plans.workload.counters import POLL_ORDER
 from tillwatch.sources.executions import STATEMENT, executions_by
+from tillwatch.sources.growing import SeenIds, open_seen_ids
 from tillwatch.sources.inputs import read_table
-from tillwatch.sources.stored import Load, Table, Warehouse
+from tillwatch.sources.stored import Table, Warehouse, together
 
 _COUNTERS = (
     Measure("new_runs", "sum", "1L"),
@@ -38,17 +39,12 @@ def starting_counters(counters: DataFrame) -> DataFrame:
     )
 
 
-def merge_executions(table: Table, log: DataFrame, source: str) -> None:
-    """Add the executions that `source` has logged since it was last merged.
-
-    Executions are numbered on arrival, so the highest `exec_id` merged marks the place to go on
-    from. It is stored together with the counters, and the files below it aren't read again.
-    """
-    if source in table.loads:
-        log = log.where(F.col("exec_id") > table.loads[source])
-    highest = log.agg(F.max("exec_id")).first()[0]
-    if highest is not None:
-        table.merge(_uncounted(log, table.read()), STATEMENT, _combine, Load(source, highest))
+def merge_executions(table: Table, merged: SeenIds, log: DataFrame) -> None:
+    """Add the executions that aren't among the `merged` ones. Both tables change at once."""
+    new = merged.unseen(log)
+    with together(table, merged.table):
+        table.merge(_uncounted(new, table.read()), STATEMENT, _combine)
+        merged.add(new)
 
 
 def _uncounted(log: DataFrame, stored: DataFrame) -> DataFrame:
@@ -96,15 +92,14 @@ def execution_counters_merge(
 ) -> DataFrame:
     """Start `merged_counters` from the latest polls, and merge in the log period by period.
 
-    A later run with the same cuts adds only what has been logged since, late rows included. Other
-    cuts start over.
+    The ids of the merged executions are kept in `merged_executions`. So a later run, with any cuts,
+    adds just the others, however late they come, and the log may be rotated in between.
     """
-    table = Warehouse(spark, out_dir).table("merged_counters")
-    source = f"log cut at {', '.join(map(str, cuts))}"
-    if not table.has_load(Load(source)):
-        counters = read_table(spark, data_dir, "statement_counters")
-        table.replace(starting_counters(counters), Load(source))
-    periods = split_at(read_table(spark, data_dir, "exec_log"), "ts", cuts)
-    for number, log in enumerate(periods, start=1):
-        merge_executions(table, log, f"period {number} of the {source}")
+    warehouse = Warehouse(spark, out_dir)
+    table = warehouse.table("merged_counters")
+    merged = open_seen_ids(warehouse, "merged_executions", "exec_id")
+    if not merged.table.exists():
+        table.replace(starting_counters(read_table(spark, data_dir, "statement_counters")))
+    for log in split_at(read_table(spark, data_dir, "exec_log"), "ts", cuts):
+        merge_executions(table, merged, log)
     return table.read().select(*_REPORTED)

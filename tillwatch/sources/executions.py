@@ -15,7 +15,7 @@ RUN_ORDER = ("ts", "exec_id")
 
 
 def run_position() -> Column:
-    """`RUN_ORDER` as one number. Unlike a struct it has a fixed width, so hash aggregates take it."""
+    """`RUN_ORDER` as one number. Unlike a struct, it has the fixed width of a hash aggregate."""
     return epoch_micros("ts").cast("decimal(18,0)") * F.expr(f"{2**64}BD") + F.col("exec_id")
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ from tillwatch.sources.scratch import new_folder, stage
 
 _PARTITION = "part"
 _WHOLE_TABLE = ""
+# Small pages let a lookup in a sorted file skip nearly all of it.
+_SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "2048"}
 
 
 class Load(NamedTuple):
@@ -45,6 +48,9 @@ class _Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
     highest_key: int | None = None
+    # A version written by `together` counts once this mark exists. Until then `fallback` does.
+    mark: str | None = None
+    fallback: int = 0
 
 
 class Table:
@@ -73,6 +79,8 @@ class Table:
             key=key, partition=partition, sort_by=sort_by, upsert_keys=upsert_keys
         )
         self._versions = Folder(spark, f"{path}/_versions")
+        self._marks = Folder(spark, f"{path.rpartition('/')[0]}/_marks")
+        self._own_mark: str | None = None
         self._known = _Version()
         self._written: set[str] = set()
 
@@ -108,6 +116,10 @@ class Table:
         wanted = folders if partitions is None else map(str, partitions)
         return [f"{self.path}/{name}" for value in wanted for name in folders.get(value, [])]
 
+    def folder_counts(self) -> dict[int, int]:
+        """The number of folders in each partition of a partitioned table."""
+        return {int(value): len(names) for value, names in self._existing().folders.items()}
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now. Later changes to the table don't show in the result."""
         return _read_folders(self.spark, self.schema, self.folders(partitions))
@@ -172,7 +184,7 @@ class Table:
         """Rewrite the partitions that `changes` touch, and leave the others as they lie.
 
         `changes` holds at most one row per value of `keys`, which must determine the partition.
-        `combine` is as for `merged_rows`.
+        `combine` is as for `merged_rows`. What this object wrote of those partitions is freed.
         """
         if self.has_load(load):
             return
@@ -185,11 +197,17 @@ class Table:
             stored, rewritten = self.read(touched), [str(value) for value in touched]
         rows = merged_rows(stored, changes, keys, lambda stacked: self._conform(combine(stacked)))
         self._write(rows, current, load, rewritten)
+        self.vacuum()
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the table into one folder as `arrange` returns it, still knowing its loads."""
+    def compact(
+        self,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Collection[int] | None = None,
+    ) -> None:
+        """Rewrite the table, or some partitions, as `arrange` returns them. Loads stay known."""
         current = self._existing()
-        self._write(self._conform(arrange(self.read())), current, None, list(current.folders))
+        rewritten = list(current.folders if partitions is None else map(str, partitions))
+        self._write(self._conform(arrange(self.read(partitions))), current, None, rewritten)
 
     def drop(self) -> None:
         """Withdraw the table, and free the files that this object wrote."""
@@ -200,28 +218,22 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The names of the data folders that the current version no longer reads."""
         names = Folder(self.spark, self.path).names()
-        return sorted({name for name in names if name.startswith("data-")} - self._live_folders())
+        live = {name.split("/")[0] for name in self._live_folders()}
+        return sorted({name for name in names if name.startswith("data-")} - live)
 
     def vacuum(self) -> None:
         """Remove the unused folders that this object wrote. Those of other runs stay."""
-        for name in self._written - self._live_folders():
-            Folder(self.spark, self.path).remove(name)
-            self._written.discard(name)
+        if self._own_mark is None:
+            live = self._live_folders()
+            for name in self._written - live - {name.split("/")[0] for name in live}:
+                Folder(self.spark, self.path).remove(name)
+                self._written.discard(name)
 
     def _live_folders(self) -> set[str]:
-        return {name.split("/")[0] for names in self._current().folders.values() for name in names}
+        return {name for names in self._current().folders.values() for name in names}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        schema, given = self.schema, set(rows.columns)
-        if unknown := given - set(schema.names):
-            raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
-        return rows.selectExpr(
-            *(
-                f"cast({f'`{column.name}`' if column.name in given else 'null'}"
-                f" as {column.dataType.simpleString()}) as `{column.name}`"
-                for column in schema
-            )
-        )
+        return conformed(rows, self.schema)
 
     def _write(
         self, rows: DataFrame, base: _Version, load: Load | None, rewritten: Collection[str] = ()
@@ -238,6 +250,7 @@ class Table:
             )
             highest_key = require_new_keys(new_keys, kept_keys, base.key, highest_key)
         added = {_WHOLE_TABLE: name} if base.partition is None else self._partition_folders(name)
+        self._written.update(added.values())
         for value, folder in added.items():
             folders[value] = [*folders.get(value, []), folder]
         loads = base.loads if load is None else {**base.loads, load.source: load.number}
@@ -250,7 +263,8 @@ class Table:
             rows, partition_by = rows.withColumn(_PARTITION, F.expr(layout.partition)), [_PARTITION]
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *layout.sort_by)
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
+        options = _SORTED_FILE_OPTIONS if layout.sort_by else {}
+        rows.write.options(**options).parquet(f"{self.path}/{name}", partitionBy=partition_by)
         self._written.add(name)
         return name
 
@@ -267,21 +281,61 @@ class Table:
 
     def _publish(self, changed: _Version) -> None:
         """Store `changed` as the successor of the version whose number it still has."""
-        version = replace(changed, number=changed.number + 1)
+        is_continued = self._own_mark is not None and self._known.mark == self._own_mark
+        fallback = self._known.fallback if is_continued else changed.number
+        marked = replace(changed, mark=self._own_mark, fallback=fallback)
+        version = replace(marked, number=changed.number + 1)
         self._versions.add_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
 
     def _current(self) -> _Version:
+        """The version in force, under the highest number that has been used."""
         if self._known.number == 0 or self._versions.holds(_version_file(self._known.number + 1)):
             names = [name for name in self._versions.names() if name.endswith(".json")]
-            if names:
-                self._known = _Version(**json.loads(self._versions.read_text(max(names))))
-        return self._known
+            self._known = self._version(int(max(names, default="0").removesuffix(".json")))
+        version = self._known
+        while version.mark not in (None, self._own_mark) and not self._marks.holds(version.mark):
+            version = self._version(version.fallback)
+        return replace(version, number=self._known.number)
+
+    def _version(self, number: int) -> _Version:
+        stored = self._versions.read_text(_version_file(number)) if number else "{}"
+        return _Version(**json.loads(stored))
 
     def _existing(self) -> _Version:
-        if not self.exists():
+        if (version := self._current()).schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._known
+        return version
+
+
+@contextmanager
+def together(*tables: Table) -> Iterator[None]:
+    """Let the changes that a `with` block makes to tables of one warehouse take effect at once."""
+    mark = uuid.uuid4().hex
+    try:
+        for table in tables:
+            table._own_mark = mark
+        yield
+        tables[0]._marks.add_text(mark, "")
+    finally:
+        for table in tables:
+            table._own_mark = None
+    for table in tables:
+        table.vacuum()
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """`rows` with the columns of `schema`, matched by name and cast. Missing ones are null."""
+    given = set(rows.columns)
+    if unknown := given - set(schema.names):
+        raise ValueError(f"the table has no columns {sorted(unknown)}")
+    return rows.selectExpr(
+        *(
+            f"cast({f'`{column.name}`' if column.name in given else 'null'}"
+            f" as {column.dataType.simpleString()}) as `{column.name}`"
+            for column in schema
+        )
+    )
 
 
 def _read_folders(spark: SparkSession, schema: str | StructType, paths: Sequence[str]) -> DataFrame:

@@ -52,7 +52,8 @@ def stream_execution_stats(
     """
     run = StreamRun(spark, "live_execution_stats", data_dir, out_dir, **options)
     log = run.read("exec_log").select(*STATEMENT, *_LAST_VALUES, "ts", "logical_reads")
-    counters = run.upsert_table("live_execution_stats", _as_counters(log).schema, STATEMENT)
+    schema = _as_counters(log).schema
+    counters = run.upsert_table("live_execution_stats", schema, STATEMENT, by="sql_handle")
 
     def store(runs: DataFrame, load: Load) -> None:
         counters.accumulate(_as_counters(runs), _combine_counters, load)

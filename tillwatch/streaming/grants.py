@@ -1,8 +1,9 @@
 """The current state of each statement's memory grant.
 
 A late execution can land anywhere in a history and change its flips, so no summary of fixed size
-is enough to go on from. The history is therefore stored, and summarized by day: a micro-batch reads
-again only the days that it touches, and then joins the days of the statements in it.
+is enough to go on from. The history is therefore stored, clustered by day and statement, and
+summarized by both. Executions that arrive in order just extend their day's summary. Only for a late
+or repeated one is its statement's day read again. The changed statements' days are then joined.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from tillwatch.plans.memory.feedback import (
     grants,
     join_stretches,
 )
-from tillwatch.sources.executions import RUN_ORDER, STATEMENT
+from tillwatch.sources.executions import RUN_ORDER, STATEMENT, run_position
+from tillwatch.sources.growing import near_ids
 from tillwatch.sources.scratch import persisted
 from tillwatch.sources.stored import Load, Table
 from tillwatch.streaming.runs import StreamRun
 
 _STATEMENT_DAY = [*STATEMENT, "day_number"]
+_CLUSTERING = ["day_number", "sql_handle"]
 _WEEK = "pmod(day_number div 7, 4096)"
 
 
@@ -46,9 +49,10 @@ def stream_grant_state(
 
     run = StreamRun(spark, "live_grant_states", data_dir, out_dir, **options)
     arrivals = grants(run.read("exec_log")).withColumn("day_number", F.expr("unix_date(date(ts))"))
-    history = run.table("grant_history", arrivals.schema, partition=_WEEK, sort_by=["day_number"])
-    days = run.upsert_table("grant_days", as_stretches(arrivals).schema, _STATEMENT_DAY)
-    states = run.upsert_table("live_grant_states", states_of(days.read()).schema, STATEMENT)
+    history = run.table("grant_history", arrivals.schema, partition=_WEEK, sort_by=_CLUSTERING)
+    blank = as_stretches(history.read([]))
+    days = run.upsert_table("grant_days", blank.schema, _STATEMENT_DAY, "sql_handle")
+    states = run.upsert_table("live_grant_states", states_of(blank).schema, STATEMENT, "sql_handle")
 
     def store(batch: DataFrame, load: Load) -> None:
         history.append(batch, load)
@@ -57,20 +61,36 @@ def stream_grant_state(
             days.upsert(_summarize_days(history.read()), load)
             states.upsert(states_of(days.read()), load)
             return
-        with persisted(batch.select(*_STATEMENT_DAY).distinct()) as changed:
-            days.upsert(_summarize_days(_history_of(changed, history)), load)
+        openings = batch.groupBy(*_STATEMENT_DAY).agg(F.min(run_position()).alias("opening"))
+        with persisted(openings) as changed:
+            stored = days.read(changed).join(changed, _STATEMENT_DAY)
+            is_late = F.col("opening") <= run_position()
+            with persisted(stored.withColumn("is_late", is_late)) as known:
+                days.upsert(_extended_days(known.drop("opening"), batch, history), load)
             states.upsert(states_of(days.read(changed.select(*STATEMENT))), load)
 
     run.process(arrivals, store, states.table)
     return states.read()
 
 
-def _history_of(changed: DataFrame, history: Table) -> DataFrame:
-    """At least the executions of the changed statements and days. Other days' files aren't read."""
-    touched = changed.selectExpr("day_number", f"{_WEEK} as week").distinct().collect()
-    weeks = history.read({day.week for day in touched})
-    on_those_days = weeks.where(F.col("day_number").isin([day.day_number for day in touched]))
-    return narrow_to_keys(on_those_days, changed, *_STATEMENT_DAY)
+def _extended_days(known: DataFrame, batch: DataFrame, history: Table) -> DataFrame:
+    """The stretch of each statement's day in `batch`. A `known` one tells if that `is_late`."""
+    disturbed = known.where("is_late").select(*_STATEMENT_DAY)
+    in_order = batch.join(disturbed, _STATEMENT_DAY, "anti")
+    fresh = _summarize_days(in_order.unionByName(_history_of(disturbed, history)))
+    stretches = known.where("not is_late").drop("is_late").unionByName(fresh)
+    return join_stretches(stretches, Window.partitionBy(*_STATEMENT_DAY).orderBy(*RUN_ORDER))
+
+
+def _history_of(wanted: DataFrame, history: Table) -> DataFrame:
+    """The executions of some statements' days. The pages of most others aren't read."""
+    touched = wanted.selectExpr("day_number", f"{_WEEK} as week").distinct().collect()
+    nearby = (
+        history.read({day.week for day in touched})
+        .where(F.col("day_number").isin([day.day_number for day in touched]))
+        .where(near_ids(wanted, "sql_handle"))
+    )
+    return narrow_to_keys(nearby, wanted, *_STATEMENT_DAY).join(wanted, _STATEMENT_DAY, "semi")
 
 
 def _summarize_days(runs: DataFrame) -> DataFrame:

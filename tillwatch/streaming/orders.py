@@ -11,9 +11,8 @@ from tillwatch.plans.orders.bulk import BULK_QUANTITY, HEADER_COLUMNS, bulk_line
 from tillwatch.session import parallelism
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import persisted
-from tillwatch.sources.stored import Load
+from tillwatch.sources.stored import Load, together
 from tillwatch.streaming.runs import FEW_PARTITIONS, StreamRun
-from tillwatch.streaming.tables import BATCH_NUMBER
 
 _LINE_COLUMNS = ("detail_id", "order_qty", "sales_order_id")
 
@@ -47,31 +46,33 @@ def stream_bulk_order_headers(
     A stream-stream join without a time limit would keep every line for ever, and all lines of one
     order in one task. Here the state is two tables instead, `seen_headers` and `waiting_lines`:
     a matched line leaves the state, and the join is a batch join that splits a very large order.
+    Both lie in ranges of order ids, and a micro-batch reads only the parts around its own orders.
     """
     run = StreamRun(spark, "bulk_matches", data_dir, out_dir, **options)
     lines = bulk_lines(run.read("order_detail"), above).select(*_LINE_COLUMNS)
     headers = run.read("order_header").select(*HEADER_COLUMNS)
     arrivals = lines.unionByName(headers, allowMissingColumns=True)
-    seen = run.table("seen_headers", headers.selectExpr("*", f"0L as {BATCH_NUMBER}").schema)
+    seen = run.table_by("seen_headers", headers.schema, "sales_order_id")
+    waiting = run.table_by("waiting_lines", lines.schema, "sales_order_id")
     matches = run.table("bulk_matches", arrivals.schema)
-    waiting = run.table("waiting_lines", lines.selectExpr("*", "true as is_new").schema)
 
     def store(batch: DataFrame, load: Load) -> None:
         new_headers = batch.where("detail_id is null").select(*HEADER_COLUMNS)
-        seen.append(new_headers.withColumn(BATCH_NUMBER, F.lit(load.number)), load)
         new_lines = batch.where("detail_id is not null").select(*_LINE_COLUMNS)
-        waiting.append(new_lines.withColumn("is_new", F.lit(True)), Load("arrivals", load.number))
 
-        pending, order = waiting.read(), F.col("sales_order_id")
-        lowest, highest = pending.where("is_new").agg(F.min(order), F.max(order)).first()
-        # Older lines can only match new headers, so older files outside this range are skipped.
-        in_reach = (F.col(BATCH_NUMBER) == load.number) | order.between(lowest, highest)
-        matched = F.col(BATCH_NUMBER).isNotNull()
-        with persisted(with_headers(pending, seen.read().where(in_reach), "left")) as tried:
-            matches.append(tried.where(matched).select(*arrivals.columns), load)
-            unmatched = tried.where(~matched).selectExpr(*_LINE_COLUMNS, "false as is_new")
-            waiting.replace(unmatched.hint("rebalance"), load)
-        waiting.vacuum()
+        def still_waiting(stored: DataFrame) -> DataFrame:
+            return stored.join(new_headers, "sales_order_id", "anti")
 
-    run.process(arrivals, store, waiting)
+        with together(seen.table, waiting.table, matches):
+            seen.append(new_headers)
+            released = with_headers(waiting.near(new_headers), new_headers)
+            if emptied := waiting.partitions_of(released):
+                waiting.table.compact(still_waiting, emptied)
+            known = seen.near(new_lines).withColumn("is_matched", F.lit(True))
+            with persisted(with_headers(new_lines, known, "left")) as tried:
+                waiting.append(tried.where("is_matched is null").select(*_LINE_COLUMNS))
+                matched = tried.where("is_matched").drop("is_matched")
+                matches.append(matched.unionByName(released), load)
+
+    run.process(arrivals, store, matches)
     return matches.read()

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.keys import MASKS_SCHEMA
 from tillwatch.session import session_settings
 from tillwatch.sources.files import Folder
+from tillwatch.sources.growing import (
+    BATCH_NUMBER,
+    GrowingTable,
+    UpsertTable,
+    by_id_range,
+    open_seen_ids,
+)
 from tillwatch.sources.inputs import stream_table
 from tillwatch.sources.stored import Load, Table, Warehouse
-from tillwatch.streaming.tables import BATCH_NUMBER, SeenIds, UpsertTable
 
 Store = Callable[[DataFrame, Load], None]
 
@@ -55,10 +60,20 @@ class StreamRun:
             table.create(schema)
         return table
 
-    def upsert_table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
-        """Like `table`, for rows that later micro-batches replace by `keys`."""
+    def table_by(self, name: str, schema: StructType, by: str) -> GrowingTable:
+        """Like `table`, for rows that later micro-batches look up by the id column `by`."""
+        return GrowingTable(self.table(name, schema, **by_id_range(by)), by)
+
+    def upsert_table(
+        self, name: str, schema: StructType, keys: Sequence[str], by: str | None = None
+    ) -> UpsertTable:
+        """Like `table`, for rows that later micro-batches replace by `keys`.
+
+        Unless the calendar bounds the keys, name an id among them as `by` to lay the table out.
+        """
         with_number = StructType(list(schema)).add(BATCH_NUMBER, "long")
-        return UpsertTable(self.table(name, with_number, upsert_keys=keys))
+        layout = {} if by is None else by_id_range(by)
+        return UpsertTable(self.table(name, with_number, upsert_keys=keys, **layout), by)
 
     def process(self, stream: DataFrame, store: Store, last_written: Table) -> None:
         """Hand the new or changed rows of each micro-batch to `store`.
@@ -70,10 +85,11 @@ class StreamRun:
 
     def process_once_each(self, stream: DataFrame, key: str, store: Store) -> None:
         """Like `process`, but `store` gets only the first delivery of each `key`."""
-        seen = SeenIds(self.table(f"{self._name}_seen", MASKS_SCHEMA), key)
+        seen = open_seen_ids(self._warehouse, f"{self._name}_seen", key)
 
         def store_new(batch: DataFrame, load: Load) -> None:
-            store(seen.first_deliveries(batch), load)
+            store(seen.unseen(batch.distinct()), load)
+            # This comes last, so that a repeated batch finds the same rows.
             seen.add(batch, load)
 
         self.process(stream, store_new, seen.table)
