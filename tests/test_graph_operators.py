@@ -128,3 +128,19 @@ def test_random_claims_with_a_hot_key_and_a_very_large_owner(spark):
     wants |= {(owner, key) for owner in (7, 8) for key in range(1000, 1200)}
     claims = [(turns[owner], owner, key) for owner, key in wants]
     assert_refusals(spark, claims, claims_per_task=100)
+
+
+def test_doubling_a_chain_about_doubles_the_rows_staged(spark, monkeypatch):
+    staged = []
+
+    def counting(rows, label, **options):
+        rows = stage(rows, label, **options)
+        staged[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr("tillwatch.operators.claims.stage", counting)
+    for length in (300, 600):
+        staged.append(0)
+        chain = [(0, owner, owner + n) for owner in range(length) for n in (0, 1)]
+        assert_refusals(spark, chain, claims_per_task=150)
+    assert staged[1] < 2.4 * staged[0]

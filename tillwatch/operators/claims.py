@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ranges import RANGE, SPREAD, Ranges
-from tillwatch.session import parallelism
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.ordered import with_running_sum
+from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.scratch import stage
 
-CLAIMS_PER_TASK = 25_000
+CLAIMS_PER_TASK = 250_000
 
-_GROWTH = 4
-_MAX_GROWTH = 64
+_CLAIM = ("turn", "owner", "key")
 _GRANTED, _WAITING, _REFUSED = range(3)
 
 
@@ -23,29 +26,54 @@ def refused_owners(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) ->
     `claims` has distinct rows of the bigints `turn`, `owner` and `key`. An owner is refused if an
     earlier granted owner holds one of its keys, and a refused owner blocks nobody.
 
-    Each pass keeps only the contested keys, cuts their claims into consecutive ranges of about
-    `claims_per_task`, and walks the ranges side by side. An owner waits for another pass only if it
-    depends on an undecided owner in an earlier range, so a chain within a range takes one pass
-    however long it is. Chains that cross ranges gain little from many tasks, so the ranges grow
-    from pass to pass, up to a fixed multiple.
+    Each pass keeps only the contested keys, counts their claims off into consecutive pieces of
+    about `claims_per_task`, and walks the pieces side by side. An owner waits only if it depends on
+    an undecided owner in an earlier piece. Passes go on while each settles half of what is left.
+    Chains that cross many pieces are instead followed piece by piece, so the work stays linear.
     """
-    refused = claims.select("owner").limit(0)
+    nobody = claims.select("owner").limit(0)
+    return functools.reduce(DataFrame.union, _refusals(claims, claims_per_task), nobody)
+
+
+def _refusals(claims: DataFrame, size: int) -> Iterator[DataFrame]:
     verdict = F.col("verdict")
-    range_size = claims_per_task
     while True:
         contested = stage(_contested(claims), "contested-claims")
-        verdicts = stage(_verdicts(contested, range_size), "verdicts")
-        refused = refused.unionByName(verdicts.where(verdict == _REFUSED).select("owner"))
+        verdicts = stage(_verdicts(_in_pieces(contested, size)), "verdicts")
+        yield verdicts.where(verdict == _REFUSED).select("owner")
         if verdicts.where(verdict == _WAITING).isEmpty():
-            return refused
+            return
         judged = contested.join(verdicts, "owner")
-        waiting = judged.where(verdict == _WAITING).select("turn", "owner", "key")
-        taken = judged.where(verdict == _GRANTED).select("key")
-        blocked = waiting.join(taken, "key", "left_semi").select("owner").distinct()
-        blocked = stage(blocked, "blocked-owners")
-        refused = refused.unionByName(blocked)
-        claims = waiting.join(blocked, "owner", "left_anti")
-        range_size = min(_GROWTH * range_size, _MAX_GROWTH * claims_per_task)
+        waiting = judged.where(verdict == _WAITING).select(*_CLAIM)
+        blocked = _blocked(waiting, taken=judged.where(verdict == _GRANTED))
+        yield blocked
+        claims = stage(waiting.join(blocked, "owner", "left_anti"), "waiting-claims")
+        if 2 * claims.count() > contested.count():
+            yield from _refusals_in_sequence(claims, size)
+            return
+
+
+def _refusals_in_sequence(claims: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Store the pieces once, and settle each knowing only the taken keys that are still wanted."""
+    pieces = stage(_in_pieces(claims, size).select(*_CLAIM, "piece"), "pieces")
+    ends = pieces.groupBy("key").agg(F.max("piece").alias("last_piece"))
+    pieces = lookup_join(pieces, ends, Ranges.sample(pieces, ["owner"], ["key"]))
+    pieces = stage(pieces.hint("rebalance", "piece"), "pieces", partition_by=["piece"])
+    taken = pieces.select("key", "last_piece").limit(0)
+    for (number,) in sorted(pieces.select("piece").distinct().collect()):
+        piece = pieces.where(F.col("piece") == number)
+        blocked = _blocked(piece, taken)
+        free = piece.join(blocked, "owner", "left_anti")
+        beaten = refused_owners(free.select(*_CLAIM), size)
+        yield blocked.union(beaten)
+        granted = free.join(beaten, "owner", "left_anti").select("key", "last_piece")
+        taken = stage(taken.union(granted).where(F.col("last_piece") > number), "taken-keys")
+
+
+def _blocked(claims: DataFrame, taken: DataFrame) -> DataFrame:
+    """The owners that want a taken key."""
+    owners = claims.join(taken.select("key"), "key", "left_semi").select("owner")
+    return stage(owners.distinct(), "blocked-owners")
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -57,13 +85,29 @@ def _contested(claims: DataFrame) -> DataFrame:
         # With a shuffle of its own on this side, adaptive execution can split a hot key's claims.
         .hint("rebalance")
     )
-    return claims.join(leaders, "key").selectExpr(
-        "turn", "owner", "key", "owner = leader.owner as leads"
+    return claims.join(leaders, "key").selectExpr(*_CLAIM, "owner = leader.owner as leads")
+
+
+def _in_pieces(claims: DataFrame, size: int) -> DataFrame:
+    """Add `piece` and `shard`, which together group at most about twice `size` claims.
+
+    An owner lies in the piece in which its claims begin. One that has more than `size` claims is
+    dealt into shards of its own. All others have shard 0.
+    """
+    if claims.count() <= size:
+        return claims.selectExpr("*", "0L as piece", "0L as shard")
+    owners = stage(claims.groupBy("turn", "owner").agg(F.count("*").alias("wants")), "owners")
+    ranges = Ranges.sample(owners, ["turn", "owner"])
+    placed = with_running_sum(owners, ranges, F.col("wants"), "through").drop("turn")
+    return lookup_join(claims, placed, Ranges.sample(claims, ["key"], ["owner"])).selectExpr(
+        *claims.columns,
+        f"(through - wants) div {size} as piece",
+        f"if(wants > {size}, 1 + pmod(xxhash64(key), ceil(wants / {size})), 0) as shard",
     )
 
 
-def _verdicts(contested: DataFrame, range_size: int) -> DataFrame:
-    """One verdict per owner. A very large owner is judged in pieces, and the worst counts."""
+def _verdicts(pieces: DataFrame) -> DataFrame:
+    """One verdict per owner. A very large owner is judged in shards, and the worst counts."""
 
     def walk(claims: pd.DataFrame) -> pd.DataFrame:
         claims = claims.sort_values(["turn", "owner"])
@@ -71,7 +115,7 @@ def _verdicts(contested: DataFrame, range_size: int) -> DataFrame:
         for owner, key in zip(claims["owner"].tolist(), claims["key"].tolist()):
             wanted.setdefault(owner, []).append(key)
         taken: set[int] = set()
-        # Keys that an earlier range also wants may or may not be free.
+        # Keys that an earlier piece also wants may or may not be free.
         undecided = set(claims["key"]) - set(claims["key"][claims["leads"]])
         verdicts = []
         for keys in wanted.values():
@@ -85,11 +129,8 @@ def _verdicts(contested: DataFrame, range_size: int) -> DataFrame:
                 undecided.update(keys)
         return pd.DataFrame({"owner": list(wanted), "verdict": verdicts})
 
-    ranges = Ranges.sample(contested, ["turn", "owner"], rows_per_range=range_size)
-    piece = F.pmod(F.xxhash64("key"), F.lit(parallelism(contested.sparkSession)))
     return (
-        ranges.assign_spreading_ties(contested, piece)
-        .groupBy(RANGE, SPREAD)
+        pieces.groupBy("piece", "shard")
         .applyInPandas(walk, "owner bigint, verdict int")
         .groupBy("owner")
         .agg(F.max("verdict").alias("verdict"))

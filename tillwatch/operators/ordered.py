@@ -80,8 +80,8 @@ def sorted_with_rank(rows: DataFrame, value: Column, tie_breaker: str, name: str
     task = F.expr(f"int(bigint({RANGE} div 3) * {tasks} div {range_count})")
     placed = ranged.withColumn("_task", task).repartitionById(tasks, "_task")
     rank = F.rank().over(Window.partitionBy("_task", RANGE).orderBy("_value"))
-    local = placed.sortWithinPartitions("_task", RANGE, "_value", tie_breaker).withColumn(name, rank)
-    return _join_summaries(local, offsets, ranges).select(
+    local = placed.sortWithinPartitions("_task", RANGE, "_value", tie_breaker)
+    return _join_summaries(local.withColumn(name, rank), offsets, ranges).select(
         *rows.columns, (F.col(name) + F.col("_earlier")).alias(name)
     )
 
