@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillwatch.jobs import equivalent_sql
+from tillwatch.jobs import SQL_AS_OF, defaults, equivalent_sql
 from tillwatch.sources.schemas import SCHEMAS
 
 _COLUMN = r"(\w+) (\w+)(?:\((\d+),(\d+)\))?"
@@ -91,11 +91,9 @@ def write_tables(folder, **tables):
 def run_sql(data_dir, sql):
     """The `name type` of each column, and the rows, of a DuckDB query over the input tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = database.sql(sql)
         kinds = [str(kind).lower() for kind in result.types]
         columns = [f"{name} {_DUCKDB_TYPES.get(k, k)}" for name, k in zip(result.columns, kinds)]
@@ -124,6 +122,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def at_sql_time(job):
+    """The arguments that make a job which reads the clock agree with its SQL."""
+    return {"as_of": SQL_AS_OF} if "as_of" in defaults(job) else {}
+
+
 def assert_matches_sql(result, job, data_dir):
     """`result` has the columns, types and rows of the SQL that states `job`."""
     columns, expected = run_sql(data_dir, equivalent_sql(job))

@@ -132,3 +132,13 @@ def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_peaks_and_later_sales(
     forecast = daily_sales_forecast(spark, given(sale_ledger=records("sale_date total", *sales)))
     totals = [row.forecast_total for row in forecast.collect()]
     assert totals == pytest.approx([0, 10, 20, 30, 40, 50, 60] * 4)
+
+
+def test_sales_older_than_five_years_shape_the_forecast(spark, given):
+    first, sales = dt.date(2023, 12, 4), []
+    for back in range(1, 11 * 364 + 29):
+        years, day_of_year = divmod(-back, 364)
+        is_busy_season = years < -5 and day_of_year < 28
+        sales += [(first - dt.timedelta(back), 10)] * (4 if is_busy_season else 1)
+    forecast = daily_sales_forecast(spark, given(sale_ledger=records("sale_date total", *sales)))
+    assert forecast.first().forecast_total == pytest.approx(40)

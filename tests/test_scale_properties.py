@@ -6,13 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, at_sql_time, physical_plan, values
 from tillwatch.jobs import all_jobs
-from tillwatch.operators import copies, joins
+from tillwatch.operators import joins
 from tillwatch.operators.keys import with_key_presence
 from tillwatch.operators.ranges import Ranges
+from tillwatch.operators.top import contenders
 from tillwatch.plans.workload.reports import PRICE_BAND_QUERIES
 from tillwatch.session import session_settings
+from tillwatch.sources.inputs import read_table
 
 JOBS = all_jobs()
 
@@ -28,7 +30,7 @@ AS_IF_LARGE = {
 
 def plan_of(spark, name, data_dir, **parameters):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return physical_plan(JOBS[name](spark, data_dir, **parameters))
+        return physical_plan(JOBS[name](spark, data_dir, **at_sql_time(JOBS[name]), **parameters))
 
 
 @pytest.mark.parametrize(
@@ -152,8 +154,45 @@ def test_jobs_have_another_way_when_keys_are_too_many_to_broadcast(
 @pytest.mark.parametrize(
     "name", ["execution_stats", "statement_regressions", "hint_usage", "execution_counters_merge"]
 )
-def test_log_summaries_are_the_same_when_arranged_for_many_tasks(
-    spark, small_dir, monkeypatch, name
-):
-    monkeypatch.setattr(copies, "FEW_TASKS", 0)
-    assert_matches_sql(JOBS[name](spark, small_dir), JOBS[name], small_dir)
+def test_log_summaries_are_the_same_when_arranged_for_many_tasks(spark, small_dir, name):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "256"}):
+        assert_matches_sql(JOBS[name](spark, small_dir), JOBS[name], small_dir)
+
+
+@pytest.mark.parametrize("partitions", ["8", "512"])
+def test_statement_figures_need_no_sort_at_any_width(spark, small_dir, partitions):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        plan = plan_of(spark, "execution_stats", small_dir)
+    assert "Sort" not in plan and plan.count("Exchange") == 2 and "_salt" in plan
+
+
+def test_a_price_band_is_read_three_times(spark, given, rows_read):
+    lines = [{"unit_price": 200, "line_total": n % 700} for n in range(5000)]
+    data = given(order_detail=lines)
+    assert rows_read(lambda: JOBS["price_band_lines"](spark, data).collect()) == 3 * len(lines)
+
+
+@pytest.mark.parametrize("distinct_totals", [1, 5000])
+def test_few_sales_reach_the_merge_of_the_largest(spark, given, distinct_totals):
+    data = given(sale_ledger=[{"total": -(n % distinct_totals)} for n in range(5000)])
+    largest = JOBS["top_sales"](spark, data, count=20)
+    assert [row.sale_id for row in largest.collect()] == list(range(1, 21))
+    assert "Filter" in physical_plan(largest) and "Coalesce" not in physical_plan(largest)
+    assert contenders(read_table(spark, data, "sale_ledger"), "total", "sale_id", 20).count() < 50
+
+
+def test_wasteful_statements_are_named_without_shuffling_texts_or_catalog(spark, small_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = plan_of(spark, "grant_waste_ranking", small_dir)
+    assert "statement_text" not in plan
+    without_a_shuffle = r"\n(?:(?!.*Exchange).*\n)*"
+    assert re.search(f"BroadcastHashJoin .*LeftSemi.*{without_a_shuffle}.*catalog_objects", plan)
+
+
+def test_a_very_large_order_is_trimmed_in_pieces_however_many_lines_are_wanted(spark, given):
+    lines = [{"sales_order_id": 1, "line_total": n} for n in range(5100)]
+    data = given(order_header=[{}], order_detail=lines)
+    listing = JOBS["order_top_lines"](spark, data, count=5000)
+    assert re.search(r"hashpartitioning\(sales_order_id#\w+, _w", physical_plan(listing))
+    assert values(listing, "place", "detail_id") == [(n, 5101 - n) for n in range(1, 5001)]
+    assert spark.sql("select * from largest_lines(1, 9999)").count() == 5100

@@ -121,6 +121,19 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def add_parameter_option(parser: argparse.ArgumentParser) -> None:
+    """Let `--set NAME=VALUE` gather pairs in `parameters`."""
+    parser.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        dest="parameters",
+        metavar="NAME=VALUE",
+        help="a parameter of the job, as JSON or plain text",
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="a Spark master, unless spark-submit names one")
@@ -143,15 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     command("describe", _describe).add_argument("job")
     run = command("run", _run, query)
     run.add_argument("job")
-    run.add_argument(
-        "--set",
-        type=_parameter,
-        action="append",
-        default=[],
-        dest="parameters",
-        metavar="NAME=VALUE",
-        help="a parameter of the job, as JSON or plain text",
-    )
+    add_parameter_option(run)
     command("sql", _sql, query).add_argument("statements", nargs="+", metavar="statement")
     command("tables", _tables, upkeep)
     command("compact", _compact, upkeep).add_argument("table")

@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,19 +16,25 @@ from tillwatch.streaming.runs import StreamRun
 
 Job = Callable[..., DataFrame]
 
+# What the `.sql` files take for the current time.
+SQL_AS_OF = "2024-01-01"
+
 
 def all_jobs() -> dict[str, Job]:
     """Every batch and streaming job by name, grouped by subject."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, value in vars(module).items():
-                if _is_job(value) and value.__module__ == found.name:
-                    jobs[name] = value
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    found = ((name, value) for name, value in vars(module).items() if _is_job(value))
+    return {name: job for name, job in found if job.__module__ == module.__name__}
+
+
 def summary(job: Job) -> str:
     """What a job does, in one line."""
     return inspect.getdoc(job).splitlines()[0]
@@ -42,7 +49,7 @@ def defaults(job: Job) -> dict[str, object]:
 
 
 def equivalent_sql(job: Job) -> str | None:
-    """DuckDB SQL that states what the job returns with its default arguments, if there is any."""
+    """Any DuckDB SQL that states what the job returns at `SQL_AS_OF`, with its other defaults."""
     package = job.__module__.rpartition(".")[0]
     file = resources.files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

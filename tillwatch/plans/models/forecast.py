@@ -14,7 +14,6 @@ from tillwatch.sources.inputs import read_table
 # Fifty-two weeks, so that the same day of an earlier year is also the same weekday.
 _YEAR_DAYS = 364
 _BASE_DAYS = 28
-_YEARS_LEARNED = 5
 
 
 def daily_sales_forecast(
@@ -24,16 +23,15 @@ def daily_sales_forecast(
 
     The number of sales is steadier than their total, so that is what is forecast: the level of the
     last four weeks, times the weekday's usual share, times the way the level moved over the same
-    weeks in up to five earlier years. Each is a median, so peak days and closed days don't distort
-    it. The weekday's mean sale over the last year then turns the number into a total.
+    weeks in all earlier years. Each is a median, so peak days and closed days don't distort it. The
+    weekday's mean sale over the last year then turns the number into a total.
     """
     if not 0 < days <= _YEAR_DAYS - _BASE_DAYS:
         raise ValueError(f"days must be from 1 to {_YEAR_DAYS - _BASE_DAYS}")
     first = dt.date.fromisoformat(str(first_day))
     last = first + dt.timedelta(days - 1)
-    earliest = first - dt.timedelta(_YEARS_LEARNED * _YEAR_DAYS + _BASE_DAYS)
     day = F.col("sale_date")
-    sales = read_table(spark, data_dir, "sale_ledger").where(day.between(earliest, last))
+    sales = read_table(spark, data_dir, "sale_ledger").where(day <= last)
     ends = spark.range(1).select(F.explode(F.lit([first, last])).alias("sale_date"))
     daily = (
         sales.unionByName(ends, allowMissingColumns=True)

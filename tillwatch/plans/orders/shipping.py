@@ -47,10 +47,8 @@ def unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_header").where("ship_date is null").drop("ship_date")
 
 
-def order_backlog(
-    spark: SparkSession, data_dir: str, as_of: Moment | None = "2024-01-01"
-) -> DataFrame:
-    """List the orders that were waiting at a moment, with their age. `as_of=None` means now."""
+def order_backlog(spark: SparkSession, data_dir: str, as_of: Moment | None = None) -> DataFrame:
+    """List the orders that were waiting at `as_of`, by default now, with their age."""
     then = moment(as_of or now(spark))
     shipped = F.col("ship_date")
     return (

@@ -47,10 +47,10 @@ def look_back_totals(
 def trailing_order_totals(
     spark: SparkSession,
     data_dir: str,
-    as_of: Moment | None = "2024-01-01",
+    as_of: Moment | None = None,
     days_back: Sequence[float | Decimal] = LOOK_BACK_DAYS,
 ) -> DataFrame:
-    """Total the orders of several look-back periods, in fractional days. `as_of=None` means now."""
+    """Total the orders of several look-back periods, in fractional days, before `as_of` or now."""
     return look_back_totals(read_table(spark, data_dir, "order_header"), days_back, as_of)
 
 

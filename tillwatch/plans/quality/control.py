@@ -48,9 +48,9 @@ def control_total_journal(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: Moment | None = "2024-01-01",
+    as_of: Moment | None = None,
 ) -> DataFrame:
-    """Add the ledger's control totals to `control_journal`, once per `as_of`; None means now."""
+    """Add the ledger's control totals to `control_journal`, once per `as_of`, by default now."""
     journal = Warehouse(spark, out_dir).table("control_journal")
     if not journal.exists():
         journal.create(JOURNAL_SCHEMA)

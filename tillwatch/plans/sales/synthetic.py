@@ -36,7 +36,7 @@ def generate_sales(
 
 
 def synthetic_ledger(
-    spark: SparkSession, data_dir: str, as_of: Moment | None = "2024-01-01", seed: str = "sales"
+    spark: SparkSession, data_dir: str, as_of: Moment | None = None, seed: str = "sales"
 ) -> DataFrame:
     """Make a stand-in for the ledger that has its ids and size but none of its real figures."""
     return random_sales(read_table(spark, data_dir, "sale_ledger"), as_of, seed)
