@@ -194,6 +194,13 @@ def test_report_commands_lie_one_character_before_the_exact_statement(spark):
     check(spark, schema, exact_statement("text", "a", "b"), exact)
 
 
+def test_a_cut_keeps_four_byte_characters_whole(spark):
+    text = "a📦b📦"
+    cases = [(0, -1, text), (2, 8, "📦b"), (3, 9, "📦b"), (0, 4, "a📦"), (4, -1, "b📦"), (8, 10, "📦")]
+    cases += [(-6, 2, "a"), (6, 2, ""), (99, -1, ""), (0, 2**31 - 1, text), (None, 2, None)]
+    check(spark, "a int, b int", exact_statement(F.lit(text), "a", "b"), cases)
+
+
 def test_only_real_iso_dates_are_accepted(spark):
     day = dt.date(2024, 2, 29)
     valid = ["2024-02-29", "  2024-02-29 ", "2024-02-29T00:00:00", "2024-02-29 23:59:59.999"]

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tests.conftest import Stopped
 from tests.support import assert_matches_sql, records, run_sql, values
 from tillwatch.plans.calls.dependencies import object_call_closure, unused_objects
 from tillwatch.plans.calls.trees import call_tree_cost
@@ -12,6 +13,7 @@ from tillwatch.plans.memory.feedback import grant_audit
 from tillwatch.plans.memory.peaks import concurrent_grant_peak
 from tillwatch.plans.memory.sizing import spill_episodes, spill_time_lost
 from tillwatch.plans.texts.batches import hint_names, scalar_function_usage, text_shape
+from tillwatch.plans.texts.calls import uninlined_function_calls
 from tillwatch.plans.texts.features import (
     feature_symptoms,
     function_inlining_report,
@@ -19,10 +21,13 @@ from tillwatch.plans.texts.features import (
     upgrade_gain_by_feature,
 )
 from tillwatch.plans.texts.mentions import bare_code, filter_columns, table_mentions, used_columns
+from tillwatch.plans.texts.search import executed_statements
 from tillwatch.plans.texts.tables import layout_advice, statement_table_usage
+from tillwatch.plans.texts.upgrade import upgrade_review
 from tillwatch.plans.workload.counters import cache_churn, counter_deltas
 from tillwatch.plans.workload.reports import statement_report, statement_report_from_log
 from tillwatch.plans.workload.statistics import elapsed_percentiles, execution_stats
+from tillwatch.sources.stored import Warehouse
 from tillwatch.streaming.grants import stream_grant_state
 
 OBJECT = "schema_name object_name object_type"
@@ -276,7 +281,7 @@ def test_advice_is_ranked_by_the_reads_that_it_would_save(spark, given):
     )
     advice = layout_advice(spark, data)
     assert values(advice, "place", "advice", "column_names", "saved_reads", "write_runs") == [
-        (1, "filter_layout", "d", 900, 1),
+        (1, "filter_layout", "d", 996, 1),
         (2, "columnar_copy", "a, b", 300, 1),
     ]
 
@@ -295,6 +300,7 @@ def test_an_object_is_unused_only_if_none_of_its_texts_ran(spark, given):
 def test_symptoms_are_counted_under_each_construct_and_level(spark, given):
     guessed = (1, 1, 140, 1, 100, 900, 100, 100, 300)
     data = given(
+        catalog_objects=[],
         statement_text=records(
             "batch_text", ("select a from t join @v v on 1=1 ORDER BY a",), ("exec p",), (None,)
         ),
@@ -317,6 +323,7 @@ def test_upgrade_gains_are_credited_to_each_construct_of_a_statement(spark, give
     times = {1: (800, 100), 2: (100, 200), 3: (100, 100), 4: (100, 0), 9: (5, 1)}
     runs = [(h, level, time) for h, pair in times.items() for level, time in zip((140, 150), pair)]
     data = given(
+        catalog_objects=records(OBJECT, ("s", "é", "scalar_function")),
         statement_text=records(
             "batch_text",
             ("select sum(s.é(a)) from t join @v v on 1=1",),
@@ -377,3 +384,163 @@ def test_what_keeps_a_function_from_being_inlined(spark, given):
     report = function_inlining_report(spark, data)
     expected = [(n, not found, found) for n, found in enumerate(bodies.values(), start=1)]
     assert values(report, "sql_handle", "is_inlineable", "blockers") == [(None,) * 3, *expected]
+
+
+def test_a_named_function_is_shown_with_its_text_and_its_grouped_calls(spark, given):
+    definition = "create function s.f (@p int) returns int as begin return @p end"
+    data = given(
+        catalog_objects=records(OBJECT, *[("s", name, "scalar_function") for name in "fg"]),
+        statement_text=records(
+            "object_id batch_text",
+            (1, definition),
+            (2, "create function s.g () returns int as begin return 1 end"),
+            (None, "select s.f(a), s.g() from t GROUP\nBY s.f(a), [s].[f](b) -- , s.f(c)"),
+        ),
+    )
+    every = function_inlining_report(spark, data)
+    assert values(every, "object_name", "group_by_calls") == [("f", 2), ("g", 0)]
+    for wanted in ("S.F", 1):
+        report = function_inlining_report(spark, data, of_function=wanted)
+        assert values(report, "is_inlineable", "definition") == [(True, definition)]
+
+
+def test_statements_of_the_sample_tables_equal_their_bytes(spark, medium_dir):
+    cuts = "SELECT DISTINCT sql_handle, start_offset, end_offset, batch_text FROM exec_log"
+    _, rows = run_sql(medium_dir, f"{cuts} JOIN statement_text USING (sql_handle)")
+    expected = {
+        (handle, start, end): text.encode("utf-16-le")[start : None if end == -1 else end]
+        for handle, start, end, text in rows
+        if text is not None
+    }
+    statements = executed_statements(spark, medium_dir).dropna().collect()
+    assert {row[:3]: row.statement.encode("utf-16-le") for row in statements} == expected
+    assert any(max(row.statement) > "\uffff" for row in statements)
+
+
+def test_a_bracketed_name_may_have_any_length(spark):
+    name = f"7 {'long ' * 40}2"
+    statement = texts(spark, f"select 1 from [{name}] where a = 5")
+    code = statement.select(bare_code("text").alias("code"))
+    assert values(table_mentions(code), "code", "table_name") == [
+        (f"select ? from [{name}] where a = ?", name)
+    ]
+
+
+def test_a_table_used_only_for_costly_point_lookups_gets_the_first_advice(spark, given):
+    data = given(
+        statement_text=records(
+            "batch_text", ("select a from big where id = 7",), ("select a from small where k = 1",)
+        ),
+        exec_log=records(
+            "sql_handle logical_reads actual_rows", *[(1, 10**6, 1)] * 5, (2, 10, 1), (2, 2, 500)
+        ),
+    )
+    columns = "place", "table_name", "column_names", "saved_reads"
+    advice = values(layout_advice(spark, data), *columns)
+    assert advice == [(1, "big", "id", 4_999_980), (2, "small", "k", 6)]
+
+
+def test_only_runs_without_any_hint_are_plain_and_comments_carry_none(spark, given):
+    times = {
+        "": 100,
+        " option (use hint ('doubles'))": 200,
+        " OPTION (MAXDOP 1)": 9900,
+        " with (index(i), nolock)": 9900,
+        " -- option (use hint ('commented'))": 100,
+        " /* option (use hint ('commented')) */": 100,
+    }
+    data = given(
+        statement_text=[{"batch_text": f"select a from t{ending}"} for ending in times],
+        exec_log=records("sql_handle elapsed_us", *enumerate(times.values(), start=1)),
+    )
+    assert values(hint_effect(spark, data)) == [("DOUBLES", 1, 1, 3, 2.0)]
+
+
+def test_kinds_of_statement_follow_the_catalog_and_the_tables_mentioned(spark, given):
+    kinds = {
+        "scalar_function": ["select [s].[f](a) from t", "select db.s.f(a) from t"],
+        "table_variable": ["select a from t, @v"],
+        "other": ["create table s.t (a int)", "create procedure s.p (@a int)", "select @a, @b"],
+    }
+    statements = [(kind, text) for kind, examples in kinds.items() for text in examples]
+    times = {"scalar_function": 2, "table_variable": 3, "other": 5}
+    runs = [
+        (handle, level, times[kind] if level == 140 else 1)
+        for handle, (kind, _) in enumerate(statements, start=1)
+        for level in (140, 150)
+    ]
+    data = given(
+        catalog_objects=records(OBJECT, ("s", "f", "scalar_function"), ("s", "p", "procedure")),
+        statement_text=[{"batch_text": text} for _, text in statements],
+        exec_log=records("sql_handle compat_level elapsed_us", *runs),
+    )
+    counts = [(kind, len(kinds[kind])) for kind in sorted(kinds)]
+    symptoms = feature_symptoms(spark, data).where("compat_level = 140")
+    assert values(symptoms, "feature", "statement_count") == counts
+    columns = "feature", "statement_count", "elapsed_gain"
+    gains = values(upgrade_gain_by_feature(spark, data), *columns)
+    assert gains == [(kind, count, pytest.approx(times[kind])) for kind, count in counts]
+
+
+def test_calls_are_not_inlined_in_group_by_under_a_hint_or_at_the_old_level(spark, given):
+    cases = {
+        "select 1 from t group by abs(s.f(a)), s.f(b) order by s.f(b)": (3, 2, False, 3, 111),
+        "select [db].[S] . [f] (a), 's.f(b)', xs.f(c), s.p(d) /* s.f(e) */": (1, 0, False, 1, 1),
+        "select (select 1 from t group by a), s.f(1); select s.f(2)": (2, 0, False, 1, 1),
+        "group by t.[set], (select s.f(a) order by 1) having s.f(a) > 0": (2, 1, False, 3, 111),
+        "select s.f(a) option (USE  HINT('x', 'call_per_row'))": (1, 0, True, 3, 111),
+        "select s.f(a) -- option (use hint('CALL_PER_ROW'))": (1, 0, False, 1, 1),
+        "create function s.f (@p int) returns int as begin return s.f(1) end": (1, 0, False, 1, 1),
+        "alter function [s].[f] (@p int) returns int as begin return 1 end": None,
+    }
+    runs = [(n, *run) for n in range(1, 10) for run in ((140, 1), (150, 10), (None, 100))]
+    data = given(
+        catalog_objects=records(OBJECT, ("s", "f", "scalar_function"), ("s", "p", "procedure")),
+        statement_text=[{"batch_text": text} for text in cases],
+        exec_log=records("sql_handle compat_level cpu_us", *runs),
+    )
+    calls = uninlined_function_calls(spark, data).drop("start_offset", "end_offset", "object_id")
+    expected = [(n, *found) for n, found in enumerate(cases.values(), start=1) if found]
+    assert values(calls.drop("runs")) == expected
+
+
+def test_regressed_statements_get_a_hint_for_each_new_feature(
+    spark, given, out_dir, stop_before_publishing
+):
+    batch = "declare @t as TABLE (a int), @n int; select s.f(a) from @T order  by 1"
+    start = 2 * batch.index("select")
+    times = {
+        (1, start): ([1, 10, 11, 99], [15, 16, 16, 17]),
+        (2, 0): ([2, 2], [4, 4]),
+        (3, 0): ([10, 10], [15, 15]),
+        (4, 0): ([1], [9, 9]),
+        (9, 0): ([2, 2], [4, 5]),
+    }
+    runs = [
+        (*statement, level, time, time if statement == (9, 0) else 8)
+        for statement, both in times.items()
+        for level, some in zip((140, 150), both)
+        for time in some
+    ]
+    data = given(
+        catalog_objects=records(OBJECT, ("s", "f", "scalar_function")),
+        statement_text=records("batch_text", (batch,), ("select @t, 'order by' -- s.f(1)",)),
+        exec_log=records("sql_handle start_offset compat_level elapsed_us grant_kb", *runs),
+    )
+    review = upgrade_review(spark, data, out_dir, min_runs=2)
+    assert values(review.drop("start_offset", "end_offset")) == [
+        (1, "DISABLE_DEFERRED_COMPILATION_TV", 10, 16),
+        (1, "DISABLE_TSQL_SCALAR_UDF_INLINING", 10, 16),
+        (1, "DISALLOW_BATCH_MODE", 10, 16),
+        (2, "NONE", 2, 4),
+        (9, "DISABLE_ROW_MODE_MEMORY_GRANT_FEEDBACK", 2, 4),
+    ]
+    stop_before_publishing(3)
+    with pytest.raises(Stopped):
+        upgrade_review(spark, data, out_dir, min_runs=4)
+    tables = {name: table.read() for name, table in Warehouse(spark, out_dir).tables().items()}
+    assert values(tables["upgrade_evidence"], "sql_handle") == [(1,), (2,), (3,), (9,)]
+    assert values(tables["upgrade_untested"]) == [(4, 0, -1, 1, 2)]
+    assert ("Ad-Hoc", batch[start // 2 :]) in values(
+        tables["upgrade_regressions"], "object_name", "statement"
+    )

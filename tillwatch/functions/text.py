@@ -12,7 +12,9 @@ from tillwatch.functions.numbers import quotient
 
 END_OF_TEXT = -1
 
-_LONGEST_TEXT = 2**31 - 1
+_MOST_UNITS = 2**30 - 2
+# The lowest and highest first byte of the second half of a UTF-16 surrogate pair.
+_SECOND_HALVES = b"\xdc", b"\xdf"
 
 
 def matches(text: ColumnOrName, pattern: str, case_sensitive: bool = False) -> Column:
@@ -58,11 +60,27 @@ def command_text(batch_text: ColumnOrName, start: ColumnOrName, end: ColumnOrNam
 
 
 def exact_statement(batch_text: ColumnOrName, start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The text between two UTF-16 byte offsets.
+    """The text from one UTF-16 byte offset up to another. An odd offset is rounded down."""
+    return _between_offsets(batch_text, start, end, end_units=0)
 
-    A four-byte character comes back as two replacement marks, which keeps later offsets in step.
-    """
-    units = F.regexp_replace(batch_text, r"[\x{10000}-\x{10FFFF}]", "\N{REPLACEMENT CHARACTER}" * 2)
-    start, end = as_column(start).cast("bigint"), as_column(end)
-    count = F.when(end == END_OF_TEXT, _LONGEST_TEXT).otherwise(quotient(end - start, 2))
-    return characters(units, quotient(start, 2) + 1, count)
+
+def whole_statement(batch_text: ColumnOrName, start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Like `exact_statement`, with the character at the end offset: usually the semicolon."""
+    return _between_offsets(batch_text, start, end, end_units=1)
+
+
+def _between_offsets(
+    text: ColumnOrName, start: ColumnOrName, end: ColumnOrName, end_units: int
+) -> Column:
+    """A four-byte character is never split: it goes with the side on which it begins."""
+    encoded = F.encode(text, "UTF-16BE")
+
+    def boundary(unit: Column) -> Column:
+        byte = F.when(unit < 0, 0).when(unit > _MOST_UNITS, _MOST_UNITS).otherwise(unit) * 2
+        lead = F.substring(encoded, byte.cast("int") + 1, 1)
+        return (byte + F.when(lead.between(*_SECOND_HALVES), 2).otherwise(0)).cast("int")
+
+    is_open = as_column(end) == END_OF_TEXT
+    first = boundary(quotient(start, 2))
+    stop = boundary(F.when(is_open, _MOST_UNITS).otherwise(quotient(end, 2) + end_units))
+    return F.decode(F.substring(encoded, first + 1, stop - first), "UTF-16BE")

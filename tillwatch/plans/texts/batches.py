@@ -89,7 +89,7 @@ def hint_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fold_case(name: ColumnOrName) -> Column:
+def fold_case(name: ColumnOrName) -> Column:
     """Lower case, with the two forms of sigma made one."""
     return F.replace(F.lower(name), F.lit("ς"), F.lit("σ"))
 
@@ -100,7 +100,7 @@ def called_names(texts: DataFrame) -> DataFrame:
     return (
         texts.select("sql_handle", "object_id", word.alias("word"))
         .where("contains(word, '.')")
-        .groupBy("sql_handle", "object_id", _fold_case("word").alias("name"))
+        .groupBy("sql_handle", "object_id", fold_case("word").alias("name"))
         .agg(F.count("*").alias("call_sites"))
     )
 
@@ -126,7 +126,7 @@ def scalar_function_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     functions = (
         read_table(spark, data_dir, "catalog_objects")
         .where("object_type = 'scalar_function'")
-        .withColumn("name", _fold_case(F.concat_ws(".", "schema_name", "object_name")))
+        .withColumn("name", fold_case(F.concat_ws(".", "schema_name", "object_name")))
     )
     return (
         lookup_join(functions, by_name, Ranges.sample(functions, ["object_id"], ["name"]), "left")

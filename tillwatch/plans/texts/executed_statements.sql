@@ -1,12 +1,12 @@
+-- Each four-byte character is followed by a filler for its second unit, which is removed again.
 SELECT sql_handle, start_offset, end_offset,
-       substring(units, greatest(first_unit, 0) + 1,
-           greatest(
-               if(end_offset = -1, length(units),
-                  first_unit + (end_offset::BIGINT - start_offset) // 2)
-               - greatest(first_unit, 0), 0)) AS statement
+       replace(
+           substring(units, first_unit + 1,
+               greatest(if(end_offset = -1, length(units), end_offset // 2) - first_unit, 0)),
+           chr(1114111), '') AS statement
 FROM (
-    SELECT *, start_offset // 2 AS first_unit,
-           regexp_replace(batch_text, '[\x{10000}-\x{10FFFF}]', repeat(chr(65533), 2), 'g') AS units
+    SELECT *, greatest(start_offset // 2, 0) AS first_unit,
+           regexp_replace(batch_text, '[\x{10000}-\x{10FFFF}]', '\0' || chr(1114111), 'g') AS units
     FROM (SELECT DISTINCT sql_handle, start_offset, end_offset FROM exec_log)
     LEFT JOIN statement_text USING (sql_handle)
 )

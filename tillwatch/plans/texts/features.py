@@ -8,24 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import exact_statement
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, narrow_to_keys
 from tillwatch.operators.ranges import Ranges
 from tillwatch.plans.memory.sizing import is_oversized, is_spill
-from tillwatch.plans.texts.batches import CALLED_NAME, hint_names
-from tillwatch.plans.texts.mentions import AGGREGATION, NAMED_SUBQUERY, bare_code
+from tillwatch.plans.texts.batches import CALLED_NAME
+from tillwatch.plans.texts.calls import function_calls
+from tillwatch.plans.texts.mentions import (
+    AGGREGATION,
+    NAMED_SUBQUERY,
+    bare_code,
+    has_hints,
+    has_table_variable,
+    used_hints,
+)
 from tillwatch.plans.workload.comparisons import is_one_row_guess, level_comparison
+from tillwatch.plans.workload.reports import is_object
 from tillwatch.sources.executions import STATEMENT, executions_by
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.scratch import stage
 
-# The constructs that the higher optimizer level treats differently, as they look in bare code.
-FEATURES = {
-    "sort": r"\border by\b",
-    "table_variable": r"\b(?:from|join|using) @",
-    "aggregation": AGGREGATION,
-    "scalar_function": r"(?U)(?<![\w.]|from |join |apply |into |insert )\w++\.\w++ ?\(",
-}
-
 # The constructs that keep a scalar function from being inlined into its callers.
 INLINING_BLOCKERS = {
     "switched_off": r"\binline ?= ?off\b",
@@ -38,7 +39,8 @@ INLINING_BLOCKERS = {
 }
 
 
-def _names_where(conditions: Mapping[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose conditions hold."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
@@ -53,13 +55,25 @@ def _with_statement(statements: DataFrame, texts: DataFrame) -> DataFrame:
     return known.select(*statements.columns, text.alias("statement"))
 
 
-def _by_feature(statements: DataFrame, texts: DataFrame) -> DataFrame:
-    """Repeat each statement that still has a text for every `feature` in it, or else as 'other'."""
-    found = _names_where(_found_in_code(FEATURES))
+def _by_feature(spark: SparkSession, data_dir: str, statements: DataFrame) -> DataFrame:
+    """Repeat each statement that still has a text for every `feature` in it, or else as 'other'.
+
+    Features are the constructs that the higher optimizer level treats differently.
+    """
+    texts = read_table(spark, data_dir, "statement_text")
+    known = stage(_with_statement(statements, texts), "statements")
+    calls = function_calls(known, "statement", read_table(spark, data_dir, "catalog_objects"))
+    callers = calls.groupBy(*STATEMENT).agg(F.count("*").alias("calls"))
+    features = {
+        "sort": F.col("code").rlike(r"\border by\b"),
+        "table_variable": has_table_variable(),
+        "aggregation": F.col("code").rlike(AGGREGATION),
+        "scalar_function": F.col("calls") > 0,
+    }
     return (
-        _with_statement(statements, texts)
+        known.join(callers, list(STATEMENT), "left")
         .withColumn("code", bare_code("statement"))
-        .select(*statements.columns, F.explode_outer(found).alias("feature"))
+        .select(*statements.columns, F.explode_outer(names_where(features)).alias("feature"))
         .fillna("other", "feature")
     )
 
@@ -89,7 +103,7 @@ def feature_symptoms(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        _by_feature(statements, read_table(spark, data_dir, "statement_text"))
+        _by_feature(spark, data_dir, statements)
         .groupBy("feature", "compat_level")
         .agg(
             F.count("*").alias("statement_count"),
@@ -108,9 +122,8 @@ def upgrade_gain_by_feature(spark: SparkSession, data_dir: str, notable: float =
     factor `notable`.
     """
     gains = ("elapsed_gain", "cpu_gain", "reads_gain")
-    texts = read_table(spark, data_dir, "statement_text")
     return (
-        _by_feature(level_comparison(spark, data_dir), texts)
+        _by_feature(spark, data_dir, level_comparison(spark, data_dir))
         .groupBy("feature")
         .agg(
             F.count("*").alias("statement_count"),
@@ -124,8 +137,10 @@ def upgrade_gain_by_feature(spark: SparkSession, data_dir: str, notable: float =
 def hint_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the statements that carry each hint with the same statements run without any.
 
-    Statements are the same if they differ only in literals and hints. `elapsed_ratio` is the time
-    that the hinted runs took over what as many plain runs would have, so above 1 the hint hurts.
+    Hints are the names that `USE HINT` lists outside comments. A run is plain only if it has no
+    query or table hint of any kind. Statements are the same if they differ only in literals and
+    hints. `elapsed_ratio` is the time that the hinted runs took over what as many plain runs would
+    have, so above 1 the hint hurts.
     """
     costs = (
         executions_by(read_table(spark, data_dir, "exec_log"), STATEMENT, "elapsed_us")
@@ -134,8 +149,9 @@ def hint_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     forms = stage(
         _with_statement(costs, read_table(spark, data_dir, "statement_text"))
-        .withColumn("code", bare_code("statement"))
-        .withColumn("hint_name", F.explode_outer(F.array_distinct(hint_names("statement"))))
+        .withColumns({"code": bare_code("statement"), "is_hinted": has_hints("statement")})
+        .withColumn("hint_name", F.explode_outer(used_hints("statement")))
+        .where("hint_name is not null or not is_hinted")
         .groupBy("code", "hint_name")
         .agg(F.sum("runs").alias("runs"), F.sum("elapsed_us").alias("elapsed_us")),
         "hinted-forms",
@@ -156,22 +172,36 @@ def hint_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def function_inlining_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def function_inlining_report(
+    spark: SparkSession, data_dir: str, of_function: int | str | None = None
+) -> DataFrame:
     """Tell for each text of each scalar function whether it could be inlined, and if not, why.
 
-    Comments and literals are ignored. A function whose text is gone stays, with nulls.
+    `of_function`, an id or a `schema.name`, picks one function. `definition` is the text, in which
+    comments and literals are ignored. A function whose text is gone stays, with nulls.
+    `group_by_calls` counts its calls within the GROUP BY clauses of all batches, which aren't
+    inlined even if the function could be.
     """
-    functions = read_table(spark, data_dir, "catalog_objects").where(
-        "object_type = 'scalar_function'"
+    objects = read_table(spark, data_dir, "catalog_objects")
+    functions = objects.where("object_type = 'scalar_function'")
+    if of_function is not None:
+        functions = functions.where(is_object(of_function))
+    batches = read_table(spark, data_dir, "statement_text")
+    grouping = batches.select("sql_handle", "batch_text").where("batch_text ilike '%group%'")
+    grouped_calls = (
+        function_calls(grouping, "batch_text", functions)
+        .groupBy("object_id")
+        .agg(F.sum("group_by_sites").alias("group_by_calls"))
     )
-    texts = read_table(spark, data_dir, "statement_text").where("object_id is not null")
+    functions = stage(functions.join(grouped_calls, "object_id", "left"), "functions")
+    texts = narrow_to_keys(batches.where("object_id is not null"), functions, "object_id")
     defined = lookup_join(texts, functions, Ranges.sample(texts, ["sql_handle"], ["object_id"]))
     undefined = functions.join(texts.select("object_id").distinct(), "object_id", "left_anti")
     own_name = F.lower(F.concat_ws(".", "schema_name", "object_name"))
     called = F.regexp_extract_all(F.translate("code", "[]", ""), F.lit(CALLED_NAME))
     # The first time that the name stands before a parenthesis is the function's own heading.
     recursive = F.size(F.filter(called, lambda name: name == own_name)) > 1
-    blockers = _names_where({**_found_in_code(INLINING_BLOCKERS), "recursion": recursive})
+    blockers = names_where({**_found_in_code(INLINING_BLOCKERS), "recursion": recursive})
     return (
         defined.unionByName(undefined, allowMissingColumns=True)
         .withColumn("code", bare_code("batch_text"))
@@ -183,5 +213,7 @@ def function_inlining_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "sql_handle",
             "blockers = '' as is_inlineable",
             "blockers",
+            "ifnull(group_by_calls, 0) as group_by_calls",
+            "batch_text as definition",
         )
     )

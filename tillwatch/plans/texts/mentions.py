@@ -23,17 +23,22 @@ _KEYWORDS = """
 _WRITE_VERBS = "insert into|insert|delete from|delete|merge into|merge|update|truncate table|into"
 _READ_VERBS = "(?<!distinct |next )from|join|apply|using"
 
-# The dialect allows 128 characters in a name.
-_BRACKETED = r"\[[^\]]{0,128}+\]"
+# A search ends at the next bracket of either kind, so unclosed ones can't make it quadratic.
+_BRACKETED = r"\[[^\[\]]*+\]"
 _WORD = r"[\p{L}_][\p{L}\d_$]*+"
 _WORD_START = r"(?<![\p{L}\d_$@#.\]])"
 _NO_KEYWORD = rf"(?!(?:{'|'.join(_KEYWORDS)})(?![\p{{L}}\d_$]))"
 _PART = rf"(?:{_BRACKETED}|{_WORD})"
 _NAME = rf"{_NO_KEYWORD}{_PART}(?:\.++{_PART})*+"
 
-_QUOTED_OR_COMMENT = rf"(?s)({_BRACKETED})|(?:\bn)?(')[^']*+'|--[^\r\n]*+|/\*.*?(?:\*/|\z)"
-_LITERALS = rf"(?:'|{_WORD_START}\d[\d.]*+)(?:[\s,]*+(?:'|\d[\d.]*+))*+(?![^\[\]]{{0,128}}+\])"
-_HINTS = r" \b(?:option ?\((?:[^()]++|\([^()]*+\))*+\)|with ?\([^()]*+\))"
+_COMMENT = r"--[^\r\n]*+|/\*.*?(?:\*/|\z)"
+_QUOTED_OR_COMMENT = rf"(?s)({_BRACKETED})|(?:\bn)?(')[^']*+'|{_COMMENT}"
+# Group 1 is all that lies before a list of literals, with bracketed names passed over whole.
+_LITERALS = (
+    rf"(?s)\G((?:{_BRACKETED}|[^\['\d]++|(?!'|{_WORD_START}\d).)*+)"
+    r"(?:'|\d[\d.]*+)(?:[\s,]*+(?:'|\d[\d.]*+))*+"
+)
+_HINTS = r" ?\b(?:option ?\((?:[^()]++|\([^()]*+\))*+\)|with ?\((?:[^()]++|\([^()]*+\))*+\))"
 
 # Groups: the verb (none after a comma), the name, an opening parenthesis, and the alias.
 _TABLE = (
@@ -49,10 +54,35 @@ AGGREGATION = r"\b(?:group by\b|(?:sum|avg|count|min|max) ?\()"
 
 def bare_code(statement: ColumnOrName) -> Column:
     """A statement in lower case, without comments or hints, and with `?` for its literals."""
+    return F.btrim(F.regexp_replace(_hinted_code(statement), _HINTS, ""), F.lit(" ;"))
+
+
+def has_hints(statement: ColumnOrName) -> Column:
+    """Whether a statement has a query or table hint of any kind, outside comments and literals."""
+    return _hinted_code(statement).rlike(_HINTS)
+
+
+def used_hints(statement: ColumnOrName) -> Column:
+    """The distinct names, in upper case, that `USE HINT` lists outside comments and literals."""
+    uncommented = F.regexp_replace(statement, rf"(?s)({_BRACKETED}|'[^']*+')|{_COMMENT}", " $1")
+    clause = rf"(?i){_BRACKETED}|'[^']*+'|{_WORD_START}use\s++hint\s*+\(([^()]*+)\)"
+    lists = F.array_join(F.regexp_extract_all(uncommented, F.lit(clause)), " ")
+    return F.array_distinct(F.regexp_extract_all(F.upper(lists), F.lit("'([^']*+)'")))
+
+
+def plain_code(text: ColumnOrName) -> Column:
+    """A text in lower case and evenly spaced, without comments, strings or square brackets.
+
+    Unlike `bare_code` it keeps numbers and hints, and no space is left around a dot.
+    """
+    code = F.regexp_replace(F.lower(text), rf"(?s)({_BRACKETED})|'[^']*+'|{_COMMENT}", " $1 ")
+    return F.regexp_replace(F.regexp_replace(code, r"[\s\[\]]++", " "), r" \. ?|\. ", ".")
+
+
+def _hinted_code(statement: ColumnOrName) -> Column:
     code = F.regexp_replace(F.lower(statement), _QUOTED_OR_COMMENT, " $1$2")
-    code = F.regexp_replace(F.regexp_replace(code, _LITERALS, "?"), r"\s++", " ")
-    code = F.regexp_replace(F.replace(code, F.lit(". ["), F.lit(".[")), _HINTS, "")
-    return F.btrim(code, F.lit(" ;"))
+    code = F.regexp_replace(F.regexp_replace(code, _LITERALS, "$1?"), r"\s++", " ")
+    return F.replace(code, F.lit(". ["), F.lit(".["))
 
 
 def _found(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
@@ -73,6 +103,11 @@ def _describe(phrase: Column) -> Column:
     return phrase.withField("kind", kind).withField("written", written)
 
 
+def has_table_variable() -> Column:
+    """Whether a statement's `code`, as made by `bare_code`, reads or writes a table variable."""
+    return F.exists(_found("code", _TABLE, 2), lambda name: name.startswith("@"))
+
+
 def table_mentions(statements: DataFrame) -> DataFrame:
     """One row for each distinct table in each statement's `code`, as made by `bare_code`.
 

@@ -20,17 +20,25 @@ BATCH_OF = SqlFunction(
 
 
 def batches_matching(
-    spark: SparkSession, data_dir: str, pattern: str = PRICE_BAND_QUERIES
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = PRICE_BAND_QUERIES,
+    case_sensitive: bool = False,
 ) -> DataFrame:
-    """List the batches whose text matches a `LIKE` pattern, ignoring case."""
-    return select_texts(read_table(spark, data_dir, "statement_text"), include=pattern)
+    """List the batches whose text matches a `LIKE` pattern, by default ignoring case."""
+    texts = read_table(spark, data_dir, "statement_text")
+    return select_texts(texts, include=pattern, case_sensitive=case_sensitive)
 
 
 def batches_not_matching(
-    spark: SparkSession, data_dir: str, pattern: str = MONITORING_QUERIES
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = MONITORING_QUERIES,
+    case_sensitive: bool = False,
 ) -> DataFrame:
-    """List the batches that have a text which doesn't match a `LIKE` pattern, ignoring case."""
-    return select_texts(read_table(spark, data_dir, "statement_text"), exclude=pattern)
+    """List the batches with a text that fails a `LIKE` pattern, by default ignoring case."""
+    texts = read_table(spark, data_dir, "statement_text")
+    return select_texts(texts, exclude=pattern, case_sensitive=case_sensitive)
 
 
 def batch_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,15 @@ from tillwatch.sources.scratch import stage
 
 _ALL_COLUMNS = r"(?:select|distinct|top \(?\?\)?|[.,]) ?\*"
 
+# With a fitting layout, an execution reads a few pages to find its rows, and then those rows.
+_PAGES_PER_SEEK = 3
+_ROWS_PER_PAGE = 100
+_NEEDED_READS = f"{_PAGES_PER_SEEK} + ceil(if(actual_rows < 0, 0, actual_rows) / {_ROWS_PER_PAGE})"
+
 _COSTS = (
     Measure("runs", "sum", "1L"),
     Measure("logical_reads", "sum", "logical_reads"),
-    Measure("measured_reads", "sum", "if(actual_rows is null, 0, logical_reads)"),
-    Measure("row_weighted_reads", "sum", "logical_reads * greatest(actual_rows, 0D)"),
-    Measure("max_rows", "max", "actual_rows"),
+    Measure("needless_reads", "sum", f"greatest(logical_reads - ({_NEEDED_READS}), 0)"),
 )
 
 
@@ -80,11 +83,11 @@ def statement_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend the filter layouts and columnar copies that would save the most reads.
 
-    A 'filter_layout' on a column lets the statements that filter on it skip the rows they don't
-    return, the table's size being taken as the most rows that any execution found in it. A
-    'columnar_copy' lets aggregating statements skip the table's other known columns. Savings are
-    estimated for each piece of advice alone, and `write_runs` counts the writes that would have to
-    maintain it. All advice that saves anything is listed, best first, and ties share a `place`.
+    A 'filter_layout' on a column lets the statements that filter on it read little more than the
+    rows that they return: three pages, and one for every hundred rows. A 'columnar_copy' lets
+    aggregating statements skip the table's other known columns. Savings are estimated for each
+    piece of advice alone, and `write_runs` counts the writes that would have to maintain it. All
+    advice is listed, best first, even if it saves nothing, and ties share a `place`.
     """
     log = read_table(spark, data_dir, "exec_log")
     code = F.col("code")
@@ -97,8 +100,7 @@ def layout_advice(spark: SparkSession, data_dir: str) -> DataFrame:
         "table-uses",
     )
     saved = """bigint(round(if(advice = 'filter_layout',
-        measured_reads - try_divide(row_weighted_reads, table_rows),
-        logical_reads * (1 - width / table_width))))"""
+        needless_reads, logical_reads * (1 - width / table_width))))"""
     advice = (
         _candidates(uses)
         .join(_table_profiles(uses), "table_name")
@@ -112,7 +114,6 @@ def layout_advice(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{saved} as saved_reads",
             "write_runs",
         )
-        .where("saved_reads > 0")
     )
     ranked = sorted_with_rank(stage(advice, "advice"), -F.col("saved_reads"), "table_name", "place")
     return ranked.select("place", *advice.columns)
@@ -136,19 +137,17 @@ def _candidates(uses: DataFrame) -> DataFrame:
             F.sum("statement_count").alias("statement_count"),
             F.sum("runs").alias("runs"),
             F.sum("shared_reads").alias("logical_reads"),
-            F.expr("sum(measured_reads / table_count) as measured_reads"),
-            F.expr("sum(row_weighted_reads / table_count) as row_weighted_reads"),
+            F.expr("sum(needless_reads / table_count) as needless_reads"),
         )
     )
 
 
 def _table_profiles(uses: DataFrame) -> DataFrame:
-    """What the workload reveals of each table: its rows, its columns and how often it's written."""
+    """What the workload reveals of each table: its columns, and how often it's written."""
     return (
         uses.selectExpr("*", "posexplode_outer(used) as (position, name)")
         .groupBy("table_name")
         .agg(
-            F.max("max_rows").alias("table_rows"),
             F.count_distinct("name").alias("table_width"),
             F.expr("sum(if(is_written and ifnull(position, 0) = 0, runs, 0)) as write_runs"),
         )
