@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward import write_awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, at_sql_time, write_tables
 from tillwatch.jobs import all_jobs, equivalent_sql
 from tillwatch.sources.schemas import SCHEMAS
 
@@ -31,9 +31,11 @@ def sessions(spark, medium_dir, awkward_dir, empty_dir):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_job_matches_its_sql(sessions, name):
+    job = JOBS[name]
+
     def compare(data_dir):
         try:
-            assert_matches_sql(JOBS[name](sessions[data_dir], data_dir), JOBS[name], data_dir)
+            assert_matches_sql(job(sessions[data_dir], data_dir, **at_sql_time(job)), job, data_dir)
         except Exception as error:
             error.add_note(f"on the tables in {data_dir}")
             raise
@@ -44,5 +46,5 @@ def test_job_matches_its_sql(sessions, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
 def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"daily_sales_forecast": 28, "table_space_profile": 5}
+    fixed_rows = {"daily_sales_forecast": 28, "table_space_profile": 5, "column_statistics": 19}
     assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

@@ -4,15 +4,18 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.conftest import Stopped
-from tests.support import assert_matches_sql, records, run_sql, values
+from tests.support import assert_matches_sql, records, run_sql, values, write_tables
 from tillwatch.operators.keys import KeyViolation
 from tillwatch.plans.currency.enlargement import amplify_orders
 from tillwatch.plans.loading.batches import ordered_batch_commit, primary_key_check
+from tillwatch.plans.loading.facts import order_fact_load
 from tillwatch.plans.loading.intake import identity_append, typed_sale_load
 from tillwatch.plans.loading.refresh import DailyTotals, daily_totals_refresh
 from tillwatch.plans.loading.upsert import merge_entries, open_current_sales, sale_ledger_upsert
 from tillwatch.plans.sales.reporting import sales_load_and_report
+from tillwatch.plans.orders.headers import order_archive
 from tillwatch.plans.workload.merging import execution_counters_merge
+from tillwatch.plans.workload.retention import exec_log_retention
 from tillwatch.sources.inputs import read_table
 from tillwatch.sources.stored import Warehouse
 
@@ -198,3 +201,103 @@ def test_a_later_run_merges_only_the_newly_logged_executions(spark, given, out_d
     given(exec_log=records(run, repeated, late, new))
     for _ in range(2):
         assert values(execution_counters_merge(spark, data, out_dir), *figures) == [(3, 3210, 3000)]
+
+
+@pytest.mark.parametrize("stop_at", [None, 1, 2, 3, 4])
+def test_an_execution_with_a_lower_id_is_merged_when_it_lands_later(
+    spark, given, out_dir, stop_before_publishing, stop_at
+):
+    data = given(statement_counters=[], exec_log=records("exec_id elapsed_us", (1, 10), (3, 100)))
+    execution_counters_merge(spark, data, out_dir, cuts=[])
+    given(exec_log=records("exec_id elapsed_us", (2, 1000)))
+    if stop_at:
+        stop_before_publishing(stop_at)
+        with pytest.raises(Stopped):
+            execution_counters_merge(spark, data, out_dir)
+    merged = execution_counters_merge(spark, data, out_dir, cuts=[])
+    figures = values(merged, "execution_count", "total_elapsed_us", "last_elapsed_us")
+    assert figures == [(3, 1110, 100)]
+
+
+def test_merged_counters_outlast_a_rotated_log_and_other_cuts(spark, tmp_path, out_dir):
+    for exec_id, cuts in ((7, []), (5, ["2023-12-01"])):
+        data = write_tables(
+            tmp_path / f"log{exec_id}", statement_counters=[], exec_log=[{"exec_id": exec_id}]
+        )
+        merged = execution_counters_merge(spark, data, out_dir, cuts)
+    assert values(merged, "execution_count") == [(2,)]
+
+
+@pytest.mark.parametrize("stop_at", [1, 2, 3])
+def test_a_stop_leaves_the_earlier_archive(spark, given, out_dir, stop_before_publishing, stop_at):
+    data = given(order_header=[{"ship_date": "2023-01-02"}, {}])
+    order_archive(spark, data, out_dir)
+    given(order_header=[{"sales_order_id": 3}])
+    stop_before_publishing(stop_at)
+    with pytest.raises(Stopped):
+        order_archive(spark, data, out_dir)
+    assert values(stored(spark, out_dir, "order_archive"), "order_id") == [(1,), (2,)]
+    assert values(order_archive(spark, data, out_dir), "order_id") == [(1,), (2,), (3,)]
+
+
+def test_a_quarantined_line_becomes_a_fact_when_its_header_arrives(
+    spark, given, out_dir, stop_before_publishing
+):
+    header = "sales_order_id order_date currency_rate_id"
+    line = "detail_id sales_order_id line_total"
+    huge = "900000000000000"
+    data = given(
+        currency_rate=records("average_rate", (3,), (0,), ("0.0001",)),
+        order_header=records(
+            header, (1, "2023-01-31", 1), (2, "2023-01-01", 2), (3, "2023-12-01", 3)
+        ),
+        order_detail=records(line, (1, 1, -2), (2, 1, None), (3, 2, 5), (4, 3, huge), (5, 4, 7)),
+    )
+    assert values(order_fact_load(spark, data, out_dir), "detail_id", "base_amount", "problem") == [
+        (1, "-0.6666", None),
+        (2, None, "no_total"),
+        (3, None, "no_rate"),
+        (4, f"{huge}0000.0000", None),
+        (5, None, "no_header"),
+    ]
+    given(order_header=records(header, (4, "2023-01-09", None)))
+    given(order_detail=records(line, (0, 1, 9)))
+    stop_before_publishing(4)
+    with pytest.raises(Stopped):
+        order_fact_load(spark, data, out_dir, cuts=[])
+    assert values(stored(spark, out_dir, "order_facts"), "detail_id") == [(1,), (4,)]
+    assert order_fact_load(spark, data, out_dir, cuts=[]).count() == 6
+    january = Warehouse(spark, out_dir).table("order_facts").read([202301])
+    assert values(january, "detail_id", "currency_code", "base_amount") == [
+        (0, "ZKA", "3.0000"),
+        (1, "ZKA", "-0.6666"),
+        (5, "BASE", "7.0000"),
+    ]
+    assert values(stored(spark, out_dir, "quarantined_lines"), "detail_id") == [(2,), (3,)]
+
+
+def test_expired_and_late_executions_are_summed_up_once(
+    spark, given, out_dir, stop_before_publishing
+):
+    def history(as_of):
+        rows = exec_log_retention(spark, data, out_dir, cuts=[], as_of=as_of)
+        return values(rows, "run_date", "tier", "runs", "total_elapsed_us")
+
+    run = "exec_id ts elapsed_us"
+    old, edge, recent = (5, "2023-12-02 23:59", 1), (6, "2023-12-03", 10), (7, "2023-12-09", 100)
+    data = given(exec_log=records(run, old, old, edge, recent, recent))
+    assert history("2023-12-10") == [
+        ("2023-12-02", "summary", 1, 1),
+        ("2023-12-03", "detail", 1, 10),
+        ("2023-12-09", "detail", 1, 100),
+    ]
+    given(exec_log=records(run, old, (1, "2023-12-02", 1000)))
+    stop_before_publishing(3)
+    with pytest.raises(Stopped):
+        history("2023-12-11")
+    assert history("2023-12-11") == [
+        ("2023-12-02", "summary", 2, 1001),
+        ("2023-12-03", "summary", 1, 10),
+        ("2023-12-09", "detail", 1, 100),
+    ]
+    assert values(stored(spark, out_dir, "log_detail"), "exec_id") == [(7,)]

@@ -13,7 +13,7 @@ from tillwatch.functions.numbers import wide_sum
 from tillwatch.sources.schemas import AMOUNT_SUM, MONEY
 
 
-def _division(amount: str, rate: str) -> str:
+def _division(amount: str, rate: str, result: str = MONEY) -> str:
     """SQL for a quotient truncated at four places, where a decimal cast would round it.
 
     Ordinary amounts are divided as 64-bit counts of ten-thousandths. The general branch, about six
@@ -24,11 +24,11 @@ def _division(amount: str, rate: str) -> str:
             when {amount} is null or {rate} is null then null
             when {rate} = 0 then raise_error('cannot divide an amount by a zero rate')
             when abs({amount}) < 90000000000 and abs({rate}) < 90000000000 then
-                cast((bigint({amount} * 100000000) div bigint({rate} * 10000)) * 0.0001 as {MONEY})
+                cast((bigint({amount} * 100000000) div bigint({rate} * 10000)) * 0.0001 as {result})
             else coalesce(
                 try_cast(({amount} * 10000 - {amount} * 10000 % {rate}) / {rate} * 0.0001
-                    as {MONEY}),
-                raise_error('the converted amount is too large for {MONEY}'))
+                    as {result}),
+                raise_error('the converted amount is too large for {result}'))
         end"""
 
 
@@ -36,12 +36,12 @@ def _conversion(amount: str, rate: str) -> str:
     return f"if({rate} is null, {amount}, {_division(amount, rate)})"
 
 
-def money_divide(amount: str, rate: str) -> Column:
+def money_divide(amount: str, rate: str, result: str = MONEY) -> Column:
     """One money column over another, truncated toward zero at four places: 2 / 3 is 0.6666.
 
-    A zero rate or a quotient that doesn't fit fails the job, with or without ANSI mode.
+    A zero rate or a quotient too large for the type `result` fails the job, even without ANSI mode.
     """
-    return F.expr(_division(f"`{amount}`", f"`{rate}`"))
+    return F.expr(_division(f"`{amount}`", f"`{rate}`", result))
 
 
 def to_base_currency(amount: str, rate: str) -> Column:
