@@ -1,18 +1,11 @@
 """The corpus jobs that SQL can state, compared with that SQL."""
 
-import duckdb
 import pytest
 
-from tests.support import assert_same_rows
-from tillwatch.jobs import equivalent_sql
+from tests.support import assert_matches_sql
 from tillwatch.llm.queries import exact_copies, repeated_passages
 
 
 @pytest.mark.parametrize("job", [exact_copies, repeated_passages])
 def test_job_matches_its_sql(spark, medium_dir, job):
-    result = job(spark, medium_dir)
-    with duckdb.connect() as database:
-        database.register("documents", spark.read.parquet(f"{medium_dir}/documents.parquet").toArrow())
-        expected = database.sql(equivalent_sql(job))
-        assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
+    assert_matches_sql(job(spark, medium_dir), job, medium_dir)

@@ -68,7 +68,12 @@ def test_only_ascii_letters_are_folded(spark):
 
 def test_spilled_subtrees_are_settled_in_further_passes(spark, monkeypatch):
     passes = []
-    monkeypatch.setattr(exact, "stage", lambda rows, label: passes.append(label) or stage(rows, label))
+
+    def recording(rows, label):
+        passes.append(label)
+        return stage(rows, label)
+
+    monkeypatch.setattr(exact, "stage", recording)
     rows = [(n, prose(n % 80 if n % 3 else "hot", 20)) for n in range(600)]
     found = find_copies(documents(spark, rows), trie_bytes=4000)
     groups = {text: group for text, *group in owners_and_counts([row[::-1] for row in rows])}

@@ -23,7 +23,8 @@ from tillwatch.llm.queries import fingerprint_likeness
 def by_hand(text):
     lanes = np.zeros(128, int)
     for paragraph in filter(None, (text or "").split("\n")):
-        lanes += [2 * int(digit, 16) - 15 for digit in hashlib.sha512(paragraph.encode()).hexdigest()]
+        digits = hashlib.sha512(paragraph.encode()).hexdigest()
+        lanes += [2 * int(digit, 16) - 15 for digit in digits]
     return "".join(f"{lane % 2**24:06x}" for lane in lanes)
 
 
@@ -60,7 +61,8 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 def test_odd_rows(odd_docs):
     marked = with_fingerprint(odd_docs, "digest")
     assert marked.columns == odd_docs.columns
-    assert values(marked, "doc_id", "digest") == in_order((n, by_hand(text)) for n, text in ODD_ROWS)
+    digests = in_order((doc_id, by_hand(text)) for doc_id, text in ODD_ROWS)
+    assert values(marked, "doc_id", "digest") == digests
     ordered = in_order((doc_id, text or "") for doc_id, text in ODD_ROWS if doc_id != -(2**63))
     expected = [(*row, text) for row, (_, text) in zip(ordered, [*ordered[1:], ordered[0]])]
     paired = with_next_document(odd_docs.where(f"doc_id is distinct from {-(2**63)}"))

@@ -50,7 +50,7 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier, encoder):
     assert mixture.targets == pytest.approx([15_000, 15_000, 12_000, 12_000, 6_000])
     rows = mixture.rates().collect()
     shares = [
-        [*(each.posterior for each in row.domains), *(row.source == s for s in ("big", "small", None))]
+        [each.posterior for each in row.domains] + [row.source == s for s in ("big", "small", None)]
         for row in rows
     ]
     expected, drawn = np.array([(row.rate, row.copies) for row in rows]).T * 20 @ np.array(shares)

@@ -19,11 +19,12 @@ from tillwatch.llm.queries import main_texts
 STORY = ["Rain at last", f"{prose(1, 70)}.", "Short.", f"{prose(2, 40)}.", f"{prose(3, 90)}."]
 BODY = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{text}</p>" for text in STORY[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/">{prose(n, 2)}</a>' for n in range(5)) + "</ul>"
-REMARKS = "".join(f"<div><div>user{n} says:</div><p>{prose(n + 9, 25)}.</p></div>" for n in range(3))
+REMARKS = "".join(f"<div><div>user{n} says:</div><p>{prose(n, 25)}.</p></div>" for n in (9, 10, 11))
 LAYOUTS = {
     "semantic tags": f"""<header><p>Daily w1</p><nav>{LINKS}</nav></header><main><article>{BODY}
         </article><section id=comments><h2>Comments</h2>{REMARKS}</section></main>
-        <aside><p>{prose(5, 60)}.</p></aside><form><label>Email</label></form><footer>w2</footer>""",
+        <aside><p>{prose(5, 60)}.</p></aside><form><label>Email</label></form>
+        <footer>w2</footer>""",
     "class names": f"""<body class="has-sidebar"><div class=cookieNotice>{prose(6, 20)}.</div>
         <div class=top-menu>{LINKS}</div><div id=content><div class=post-body>{BODY}</div>
         <div class=comment-list>{REMARKS}</div></div><div class=sidebar>{prose(7, 50)}.</div>""",
@@ -92,7 +93,8 @@ def test_gradients_equal_finite_differences():
 
 def test_a_leaf_is_judged_by_both_sides_of_its_own_page_only():
     random = np.random.default_rng(0)
-    network, vectors, bounds = new_lstm(3, 4, random), random.normal(size=(8, 3)), np.array([0, 5, 8])
+    network = new_lstm(3, 4, random)
+    vectors, bounds = random.normal(size=(8, 3)), np.array([0, 5, 8])
     before = network.log_odds(vectors, bounds)
     vectors[2] += 1
     assert (network.log_odds(vectors, bounds) != before).tolist() == [True] * 5 + [False] * 3

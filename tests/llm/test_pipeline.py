@@ -15,7 +15,9 @@ from tillwatch.llm.corpus import read_corpus_table
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir, out_dir, encode, monkeypatch):
+def test_each_stage_works_on_what_the_one_before_kept(
+    spark, medium_dir, out_dir, encode, monkeypatch
+):
     sequences = sorted(corpus_pipeline.run(spark, medium_dir, out_dir).collect())
     source = read_corpus_table(spark, medium_dir, "documents")
     stages = [spark.read.parquet(f"{out_dir}/{name}") for name in NAMES[:-1]]

@@ -86,7 +86,8 @@ def test_held_out_documents_are_classified_well(spark, data_root, job, column, r
 
 @pytest.mark.parametrize("job", [quality_scores, toxicity_scores])
 def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path, job):
-    flipped = {name: F.abs(F.col(name) - is_held_out().cast("int")) for name in ("quality", "toxic")}
+    flip = is_held_out().cast("int")
+    flipped = {name: F.abs(F.col(name) - flip) for name in ("quality", "toxic")}
     changes = {"labels": flipped, "documents": {"lang": F.lit("xx"), "source": F.lit("other")}}
     for table, columns in changes.items():
         changed = read_corpus_table(spark, small_dir, table).withColumns(columns)
@@ -101,7 +102,8 @@ def test_odd_rows(spark, odd_docs, fit, with_score):
     assert scored.columns == odd_docs.columns
     rows = scored.select("text", "score").collect()
     assert len(rows) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in rows)
-    assert len({(text or "", score) for text, score in rows}) == len({text or "" for text, _ in rows})
+    distinct = {(text or "", score) for text, score in rows}
+    assert len(distinct) == len(dict(distinct))
 
 
 @pytest.mark.parametrize(("fit", "with_score"), SCORERS)

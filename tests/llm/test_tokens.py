@@ -98,7 +98,9 @@ def test_an_empty_table_gives_no_documents_and_no_sequences(spark, no_docs, enco
     assert assemble_sequences(cut_into_pieces(no_docs, encoder, 2, 8), 8, 0).count() == 0
 
 
-def test_tasks_that_die_after_their_work_leave_no_trace(spark, encoder, encode, out_dir, monkeypatch):
+def test_tasks_that_die_after_their_work_leave_no_trace(
+    spark, encoder, encode, out_dir, monkeypatch
+):
     def stage_on_second_attempt(rows, label, **options):
         return stage(dying_once(rows), label, **options)
 
@@ -108,8 +110,8 @@ def test_tasks_that_die_after_their_work_leave_no_trace(spark, encoder, encode,
     stream = [token for _, text in rows for token in (*encode(text), 2)]
     write_token_files(documents(spark, rows), out_dir, encoder, 2)
     stored = read_token_files(spark, out_dir).orderBy("start")
-    packed = cut_into_pieces(documents(spark, rows), encoder, 2, 64).orderBy("sequence_id", "offset")
-    for result in (stored, packed):
+    packed = cut_into_pieces(documents(spark, rows), encoder, 2, 64)
+    for result in (stored, packed.orderBy("sequence_id", "offset")):
         assert unpacked(b"".join(row.ids for row in result.collect())) == stream
 
 
@@ -120,7 +122,8 @@ def test_pieces_equal_cutting_the_stream_by_hand(spark, small_dir, sample_texts,
         while start < len(ids):
             sequence, offset = divmod(position, 4096)
             piece = ids[start : start + 4096 - offset]
-            expected.append((doc_id, start, len(piece), checksum(piece), len(ids), sequence, offset))
+            described = doc_id, start, len(piece), checksum(piece), len(ids)
+            expected.append((*described, sequence, offset))
             start, position = start + len(piece), position + len(piece)
     assert values(packed_pieces(spark, small_dir)) == expected
 

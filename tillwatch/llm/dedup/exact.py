@@ -23,7 +23,7 @@ TRIE_BYTES = 96 << 20
 
 # A settled text is known by its digest. One that needs another pass still has its bytes.
 _ENTRIES = "key binary, owner long, copies long, digest binary"
-_ENTRY_TYPES = {"key": pa.binary(), "owner": pa.int64(), "copies": pa.int64(), "digest": pa.binary()}
+_ENTRY_TYPES = dict(key=pa.binary(), owner=pa.int64(), copies=pa.int64(), digest=pa.binary())
 
 
 def find_copies(

@@ -52,12 +52,14 @@ def likeness(lanes: Column, other: Column) -> Column:
     It is 1 for equal fingerprints, and 0 between an empty text and any other.
     """
     cosine = F.try_divide(_dot(lanes, other), F.sqrt(_dot(lanes, lanes) * _dot(other, other)))
-    return F.when(lanes == other, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))
+    clipped = F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
+    return F.when(lanes == other, 1.0).otherwise(clipped)
 
 
 def to_hex(lanes: Column) -> Column:
     """A fingerprint as text, with six lower-case hex digits for each lane."""
-    digits = F.transform(lanes, lambda lane: F.right(F.hex(lane + 2 * _MODULUS), F.lit(_LANE_DIGITS)))
+    width = F.lit(_LANE_DIGITS)
+    digits = F.transform(lanes, lambda lane: F.right(F.hex(lane + 2 * _MODULUS), width))
     return F.lower(F.array_join(digits, ""))
 
 

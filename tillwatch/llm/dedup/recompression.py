@@ -91,8 +91,9 @@ def _replace_pairs(symbols: _Symbols, phase: int, word_count: int) -> tuple[_Sym
     is_left = (symbols.name & (1 << phase)) != 0
     # A left symbol's fate depends on the next symbol, and a right one's on the previous.
     partner = np.arange(len(is_left)) + 2 * is_left
-    low = np.minimum(symbols.low, np.pad(symbols.low, 1, constant_values=-1)[partner])
-    high = np.maximum(symbols.high, np.pad(symbols.high, 1, constant_values=word_count + 1)[partner])
+    lows = np.pad(symbols.low, 1, constant_values=-1)
+    highs = np.pad(symbols.high, 1, constant_values=word_count + 1)
+    low, high = np.minimum(symbols.low, lows[partner]), np.maximum(symbols.high, highs[partner])
 
     lefts = np.flatnonzero(is_left[:-1] & ~is_left[1:])
     renamed = _Symbols(symbols.name.copy(), symbols.start, low, high)

@@ -153,7 +153,7 @@ def _source_groups(profiles: DataFrame, weights: Weights | None) -> tuple[str, .
     if weights is None:
         return ()
     if isinstance(weights, Tempered):
-        sizes = profiles.where("source is not null").groupBy("source").agg(F.sum("tokens").alias("n"))
+        sizes = profiles.groupBy("source").agg(F.sum("tokens").alias("n")).dropna()
         weights = dict(sizes.orderBy(F.desc("n"), "source").take(MAX_SOURCES))
     return *sorted(weights.keys() - {OTHER}), OTHER
 

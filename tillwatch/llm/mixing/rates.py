@@ -46,7 +46,8 @@ def expected_totals(profiles: DataFrame, descent: Descent, groups: int) -> np.nd
             totals += (descent.rates(membership) * batch["tokens"].to_numpy()) @ membership
         yield pa.record_batch({"number": np.arange(groups), "total": totals})
 
-    partial = profiles.select("tokens", "membership").mapInArrow(add_up, "number long, total double")
+    needed = profiles.select("tokens", "membership")
+    partial = needed.mapInArrow(add_up, "number long, total double")
     summed = dict(partial.groupBy("number").agg(F.sum("total")).collect())
     return np.array([summed.get(number, 0.0) for number in range(groups)])
 

@@ -9,7 +9,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Elements of HTML that have no end tag, that flow within a line, and whose text is never prose.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 INLINE_TAGS = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q
     rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
@@ -80,7 +82,7 @@ class _Open(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The leaves of a whole page in order, references decoded and white space made single spaces."""
+    """The leaves of a whole page in order, with references decoded and single spaces only."""
     splitter = _Splitter()
     splitter.feed(html)
     splitter.close()
@@ -166,7 +168,9 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     if roles & CONTENT_ROLES:
         inherited -= {"form"}
     tags = parent.tags if tag in parent.tags or "-" in tag else parent.tags | {tag}
-    return Element(tag, parent, parent.depth + 1, tags, inherited | (roles - CONTENT_ROLES or roles))
+    # A name such as "post-comments" tells of comments, not of a post.
+    own = roles - CONTENT_ROLES or roles
+    return Element(tag, parent, parent.depth + 1, tags, inherited | own)
 
 
 def _hides(attributes: dict[str, str]) -> bool:

@@ -47,7 +47,8 @@ def fit_block_labeller(
     These two bound what is collected, and concern training only. Sampled pages that declare no main
     text are passed over, and if there are no others the `composed_pages` alone teach.
     """
-    short = pages.select(_whole_html().alias("html")).where(F.octet_length("html") <= max_page_bytes)
+    whole = pages.select(_whole_html().alias("html"))
+    short = whole.where(F.octet_length("html") <= max_page_bytes)
     sample = bounded_sample(short, F.col("html"), max_pages).collect()
     real = [page_blocks(html) for html in dict.fromkeys(row.html for row in sample)]
     texts = [block.text for page in real for block in page] or sum(PHRASES.values(), [])
@@ -84,7 +85,7 @@ def _whole_html() -> Column:
 def _batches(
     pages: Sequence[Sequence[Block]], random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Endless batches of vectors, bounds and labels, from the pages that declare their main text."""
+    """Endless batches of vectors, bounds and labels, from the pages that declare a main text."""
     marked = ((page, marked_labels(page)) for page in pages)
     lessons = [(block_vectors([page]), labels) for page, labels in marked if labels is not None]
     while lessons:

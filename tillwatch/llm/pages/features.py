@@ -55,8 +55,8 @@ def _is_marked(block: Block, wanted: str) -> bool:
 def _paths(blocks: Sequence[Block]) -> np.ndarray:
     """The roles and tags on each leaf's path, and its own tag."""
     numbers: dict[tuple, int] = {}
-    elements = (block.element for block in blocks)
-    codes = [numbers.setdefault((each.roles, each.tags, each.tag), len(numbers)) for each in elements]
+    paths = ((block.element.roles, block.element.tags, block.element.tag) for block in blocks)
+    codes = [numbers.setdefault(path, len(numbers)) for path in paths]
     rows = [
         [_ROLE_WEIGHT * (role in roles) for role in ROLES]
         + [tag in tags for tag in _TAGS]
@@ -90,7 +90,8 @@ def _context(page: Sequence[Block]) -> np.ndarray:
 
 def _words(blocks: Sequence[Block]) -> np.ndarray:
     """The share of each leaf's words that falls into each hash bucket."""
-    words = split_words(pc.ascii_lower(pa.array([block.text for block in blocks], pa.large_string())))
+    texts = pa.array([block.text for block in blocks], pa.large_string())
+    words = split_words(pc.ascii_lower(texts))
     cells = words.owners * _WORD_BUCKETS + (words.hashes() % _WORD_BUCKETS).astype(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(len(blocks), -1)
     return counts / np.diff(words.bounds)[:, None]

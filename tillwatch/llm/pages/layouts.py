@@ -11,7 +11,7 @@ from random import Random
 
 # Stock phrases of page furniture.
 PHRASES = {
-    "menu": ["Home", "About us", "Contact", "News", "Log in", "Next", "Previous", "Skip to content"],
+    "menu": ["Home", "About us", "Contact", "News", "Log in", "Next", "Back", "Skip to content"],
     "header": ["Welcome to our site", "Posted by admin", "Updated 5 min read"],
     "footer": ["© All rights reserved.", "Privacy policy", "Terms of use", "Tags:", "Powered by"],
     "sidebar": ["Related articles", "Most read", "Read more", "Share this", "Follow us"],
@@ -65,7 +65,8 @@ class Typesetter:
         def items(item: str, longest: int) -> str:
             return self._times(2, 4, lambda: f"<{item}>{self._text(1, longest)}</{item}>")
 
-        heading, listing = self._random.choice(["h2", "h3", "h4"]), self._random.choice(["ul", "ol"])
+        random = self._random
+        heading, listing = random.choice(["h2", "h3", "h4"]), random.choice(["ul", "ol"])
         others = [
             lambda: f"<{heading}>{self._text(1, 8)}</{heading}>{self._paragraph(tag)}",
             lambda: f"<section><h2>{self._text(1, 8)}</h2>{self._paragraph(tag)}</section>",
@@ -79,7 +80,7 @@ class Typesetter:
             lambda: self._some(advert=0.6, form=0.2, sidebar=0.3, notice=0.1, menu=0.1),
             lambda: self._some(advert=0.3, form=0.3, sidebar=0.3, notice=0.2, menu=0.2),
         ]
-        return self._paragraph(tag) if self._random.random() < 0.7 else self._random.choice(others)()
+        return self._paragraph(tag) if random.random() < 0.7 else random.choice(others)()
 
     def _some(self, **chances: float) -> str:
         roles = [role for role, chance in chances.items() if self._random.random() < chance]

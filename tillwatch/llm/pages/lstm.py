@@ -26,7 +26,7 @@ class BiLstm(NamedTuple):
     output_bias: np.ndarray
 
     def log_odds(self, vectors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log-odds of label 1 for each row. Sequence i is `vectors[bounds[i]:bounds[i + 1]]`."""
+        """Each row's log-odds of label 1. Sequence i is `vectors[bounds[i]:bounds[i + 1]]`."""
         return self._read_out([self._sweep(way, vectors, bounds) for way in (0, 1)])
 
     def gradient(self, vectors: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> BiLstm:

@@ -65,7 +65,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, without what surrounds it."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = with_main_text(pages, fit_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", length.alias("n_chars"))
 
 
 def token_file_index(
@@ -105,8 +106,9 @@ def packed_pieces(
     """Pack all documents by ascending id, and list where each piece of each one lies."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(docs, open_encoder(spark, tokenizer), SEQUENCE_END_ID, length)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:

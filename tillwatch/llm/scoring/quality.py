@@ -87,7 +87,8 @@ def _counts(parts: Column) -> Column:
         "distinct_lines": F.size(F.array_distinct(lines)),
         "closed_lines": F.size(F.filter(lines, lambda line: line.endswith("."))),
     }
-    counts |= {name: F.regexp_count(text, F.lit(kind)) for name, kind in _COUNTED_CHARACTERS.items()}
+    for name, pattern in _COUNTED_CHARACTERS.items():
+        counts[name] = F.regexp_count(text, F.lit(pattern))
     return F.struct(*(count.cast("double").alias(name) for name, count in counts.items()))
 
 

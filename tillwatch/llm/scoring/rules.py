@@ -61,7 +61,7 @@ class RuleEnsemble:
 
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
-        return "\n".join(f"{weight:+.2f} {rule}" for rule, weight in [("always", self.bias), *ranked])
+        return "\n".join([f"{self.bias:+.2f}", *(f"{w:+.2f} if {rule}" for rule, w in ranked)])
 
 
 def fit_rule_ensemble(
@@ -104,7 +104,8 @@ class _Tree:
         splits = [self._best_split(name, rows) for name in self._columns if depth]
         gain, name, threshold = max(splits, default=(0, "", 0))
         if gain < _LEAST_GAIN:
-            yield rule, rows, self._errors[rows].sum() / (self._curvatures[rows].sum() + _LEAF_PENALTY)
+            curvature = self._curvatures[rows].sum() + _LEAF_PENALTY
+            yield rule, rows, self._errors[rows].sum() / curvature
             return
         yield rule, rows, 0.0
         is_low = self._columns[name][rows] <= threshold

@@ -106,7 +106,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _mine_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], dict[str, list[str]]]:
     """The terms most associated with toxic examples, and lexicons of those that no others explain.
 
-    Terms that hardly ever mislead get a lexicon of their own, so that its voters can earn more trust.
+    Terms that hardly ever mislead get a lexicon of their own, whose voters can earn more trust.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,14 +117,14 @@ def _mine_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], dict[st
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     precision = toxic / F.greatest("texts", F.lit(1))
     surprise = toxic * F.log(precision / rate) + clean * F.log((1.001 - precision) / (1 - rate))
-    # Of terms that mark the same toxic texts, take the one in fewest others, and then the narrowest.
+    # Of terms that mark the same toxic texts, take the one in fewest others, then the narrowest.
     best = "min(struct(texts, endswith(term, '*'), -length(term), term)) as best"
     ranked = (
         examples.withColumn("key", F.xxhash64("text"))
         .coalesce(parallelism(examples.sparkSession))
         .mapInArrow(count, "term string, texts long, toxic long, keys long")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum(toxic).alias("toxic"), F.expr("bit_xor(keys) keys"))
+        .agg(*map(F.expr, ["sum(texts) as texts", "sum(toxic) as toxic", "bit_xor(keys) as keys"]))
         .where((toxic >= 2) & (precision >= max(_LEAST_PRECISION, rate)))
         .groupBy("toxic", "keys")
         .agg(F.expr(best))

@@ -1,6 +1,6 @@
 """Lexicons and patterns that vote for a text being toxic, and the terms that they are made of.
 
-A *term* is a lower-case word, or a stem that ends in `*` and matches every word that begins with it.
+A *term* is a lower-case word, or a stem that ends in `*` and matches every word that so begins.
 """
 
 from __future__ import annotations
@@ -168,7 +168,7 @@ def _matching_terms(vocabulary: pa.Array, terms: Sequence[str]) -> tuple[np.ndar
     """Every match, as the numbers of the vocabulary entry, ascending, and of the term."""
     listed = pa.array(terms, pa.string())
     lengths = [None, *{len(term) - 1 for term in terms if term.endswith("*")}]
-    numbers = [pc.index_in(_terms_of(vocabulary, length), listed).fill_null(-1) for length in lengths]
+    numbers = [pc.index_in(_terms_of(vocabulary, n), listed).fill_null(-1) for n in lengths]
     table = np.stack(numbers, axis=1)
     return np.nonzero(table >= 0)[0], table[table >= 0]
 

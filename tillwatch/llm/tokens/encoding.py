@@ -38,7 +38,8 @@ class Encoder:
         """The ids of all texts end to end, each followed by any `end_id`, and the texts' bounds."""
         if self._by_word:
             words = split_words(texts)
-            ids, word_bounds = from_binary(self._look_up(words.spellings()).take(words.codes), "<u4")
+            encoded = self._look_up(words.spellings()).take(words.codes)
+            ids, word_bounds = from_binary(encoded, "<u4")
             bounds = word_bounds[words.bounds]
         else:
             each = _encode_each(self._tokenizer(), texts.fill_null("").to_pylist())
