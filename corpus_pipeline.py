@@ -36,7 +36,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the largest id, of texts equal but for the case of A to Z. Null is empty."""
+    """Keep the row with the largest id of texts equal but for the case of A to Z. Null is empty."""
     return drop_copies(docs, fold_case=True, keep_largest=True)
 
 
