@@ -3,6 +3,9 @@
 Each stage is a function of the session, the documents that the stage before kept, and the corpus
 folder. Its result is written as Parquet and read back as the next stage's input.
 
+In every stage a null text is the empty text, a text of any length is read whole, and an empty table
+stays empty. All but the last pass rows on unchanged, with any further columns, however named.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUT_FOLDER
 """
 
@@ -26,8 +29,8 @@ from tillwatch.llm.dedup.near import drop_near_copies
 from tillwatch.llm.scoring.toxicity import drop_toxic, fit_toxicity_model
 from tillwatch.llm.tokens.packing import assemble_sequences, cut_into_pieces
 from tillwatch.session import build_session
-from tillwatch.sources.files import Folder
-from tillwatch.sources.scratch import new_folder, scratch_scope
+from tillwatch.sources.scratch import scratch_scope
+from tillwatch.sources.stored import Warehouse
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +39,18 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the largest id of texts equal but for the case of A to Z. Null is empty."""
+    """Keep one row of texts that are equal but for the case of A to Z.
+
+    The largest id stays, and a null id only if there is no other. Of repeated rows, one stays.
+    """
     return drop_copies(docs, fold_case=True, keep_largest=True)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each class of near copies. Blank texts are a class."""
+    """Keep one row of each class of near copies. All blank texts are one class.
+
+    The smallest id stays, and a null id only if there is no other. Of repeated rows, one stays.
+    """
     return drop_near_copies(docs)
 
 
@@ -49,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large languages and sources, repeat small ones, and shuffle the result.
 
     The number of tokens stays about the same. Null sources form a source of their own, and a text's
-    language is inferred, so it may be null too.
+    language is inferred, so it may be null too. Repeated rows are each drawn equally often.
     """
     return balanced_mixture(docs, open_encoder(spark)).draw(docs)
 
@@ -73,17 +82,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, and return the sequences. An empty table gives none.
 
-    Each stage's result goes to `<out_dir>/<stage>`, by default in the shared folder, and its
-    intermediate data is then freed. A run with the same `out_dir` skips the finished stages.
+    Each stage's result becomes a stored table of its name in `out_dir`, by default in the shared
+    folder, and its intermediate data is then freed. A run with the same `out_dir` skips the stages
+    that have been finished, and so resumes one that was stopped.
     """
-    out_dir = out_dir or new_folder(spark, "pipeline")
+    warehouse = Warehouse(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, step in STAGES:
-        path = f"{out_dir}/{name}"
-        if not Folder(spark, path).holds("_SUCCESS"):
+        result = warehouse.table(name)
+        if not result.exists():
             with scratch_scope(spark):
-                step(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+                result.replace(step(spark, docs, sf_dir))
+        docs = result.read()
     return docs
 
 
