@@ -8,19 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.conftest import Stopped
 from tests.llm.samples import unpacked
 from tests.support import values
 from tillwatch.llm.corpus import read_corpus_table
+from tillwatch.sources.stored import Warehouse
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 
-def test_each_stage_works_on_what_the_one_before_kept(
-    spark, medium_dir, out_dir, encode, monkeypatch
+def test_each_stage_works_on_what_the_one_before_kept_even_after_a_stop(
+    spark, medium_dir, out_dir, encode, monkeypatch, stop_before_publishing
 ):
+    stop_before_publishing(2)
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, medium_dir, out_dir)
     sequences = sorted(corpus_pipeline.run(spark, medium_dir, out_dir).collect())
     source = read_corpus_table(spark, medium_dir, "documents")
-    stages = [spark.read.parquet(f"{out_dir}/{name}") for name in NAMES[:-1]]
+    stages = [Warehouse(spark, out_dir).table(name).read() for name in NAMES[:-1]]
     assert all(stage.dtypes == source.dtypes for stage in stages)
     given, civil, distinct, apart, mixed = (Counter(rows.collect()) for rows in (source, *stages))
     assert given > civil > distinct > apart and mixed.keys() < apart.keys()
@@ -51,7 +56,7 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path, request, table, survivors)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     sequences = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     assert sequences.select(F.inline("pieces")).where("start = 0").count() == survivors
-    assert spark.read.parquet(f"{tmp_path}/out/mixing").dtypes == docs.dtypes
+    assert Warehouse(spark, f"{tmp_path}/out").table("mixing").read().dtypes == docs.dtypes
 
 
 def test_a_job_runs_from_the_command_line_on_workers_that_lack_the_package(small_dir, tmp_path):

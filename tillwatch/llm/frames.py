@@ -66,14 +66,14 @@ def keep_rows(docs: DataFrame, digest: Column, keepers: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, key: Column, limit: int) -> DataFrame:
-    """At most `limit` rows, chosen by a hash of `key` and so the same under any partitioning.
+    """At most `limit` distinct rows, chosen by a hash of `key` whatever their partitioning.
 
     Most rows are turned away where they lie, so that about `limit` of them meet in one task.
     """
     span = 1 << 62
     draw = F.pmod(F.xxhash64(key), F.lit(span))
     share = min(1.0, (1.1 * limit + 100) / max(rows.count(), 1))
-    return rows.where(draw <= int(share * span)).orderBy(draw).limit(limit)
+    return rows.where(draw <= int(share * span)).distinct().orderBy(draw).limit(limit)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
