@@ -45,9 +45,11 @@ class LogHistory:
     def load(self, log: DataFrame, first_kept_day: dt.date) -> None:
         """Take in the executions not seen before, and sum up all before the given day, at once.
 
-        Only the days that expire, or that late executions fall on, are read and rewritten.
+        Only the days that expire, or that late executions fall on, are read and rewritten. A day
+        that has been summed up never returns to the detail.
         """
-        first_kept = (first_kept_day - dt.date(1970, 1, 1)).days
+        last_expired = (first_kept_day - dt.date(1970, 1, 1)).days - 1
+        first_kept = max([last_expired, *self.summary.folder_counts()]) + 1
         new = self._seen.unseen(log).withColumn("day_number", F.expr("unix_date(date(ts))"))
         is_recent = F.col("day_number") >= first_kept
         late = distinct_within_groups(_as_figures(new.where(~is_recent)), STATEMENT, "exec_id")
