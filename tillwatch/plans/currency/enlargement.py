@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.draws import portable_uniform
@@ -30,10 +30,13 @@ _COPIED_COLUMNS = ("sales_order_id", "currency_rate_id", "sub_total")
 
 def scaled_copies(orders: DataFrame, copy_numbers: Sequence[int], seed: str) -> DataFrame:
     """Repeat each order once per copy, its subtotal scaled by that copy's factor from [1, 2)."""
-    # The optimizer folds these factors into constants.
-    numbers = (F.lit(number).alias("copy_no") for number in copy_numbers)
-    copies = (F.struct(n, (1 + portable_uniform(n, seed)).alias("factor")) for n in numbers)
-    repeated = orders.select("*", F.inline(F.array(*copies)))
+
+    def copy(number: int) -> Column:
+        """An expression that the optimizer folds into a constant."""
+        factor = (1 + portable_uniform(F.lit(number), seed)).cast("decimal(7,6)")
+        return F.struct(F.lit(number).alias("copy_no"), factor.alias("factor"))
+
+    repeated = orders.select("*", F.inline(F.array(*map(copy, copy_numbers))))
     return repeated.withColumn("sub_total", scale_amount("sub_total", "factor"))
 
 
