@@ -1,10 +1,12 @@
 """Near-duplicate detection: ProbMinHash signatures, banding, and exact verification.
 
 Equal texts are merged first, so a *node* is a distinct text. Nodes that agree in a whole band of
-their signatures share a *bucket*. Rather than pair all nodes of a bucket, each pass compares a few
-*pivots* with the members of other classes, merges the classes that prove similar, and retires those
-pivots. A bucket is finished when all that remains of it is one class. One pass settles a group of
-near copies of any size, and as passes take ever more pivots, no link within a bucket is missed.
+their signatures share a *bucket*; those of overfull buckets get finer, exact ones (see `crowds`).
+
+Rather than pair all nodes of a bucket, each pass compares a few *pivots* with the members of other
+classes, merges the classes that prove similar, and retires those pivots. A bucket is finished when
+all that remains of it is one class. One pass settles a group of near copies of any size, and as
+passes take ever more pivots, no link within a bucket is missed.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.draws import uniform
 from tillwatch.llm.arrays import CHUNK_BYTES, hash_pairs, to_lists, to_structs
 from tillwatch.llm.dedup.components import merge_classes
+from tillwatch.llm.dedup.crowds import crowd_buckets, may_reach
 from tillwatch.llm.dedup.probminhash import probability_jaccard, signatures, weighted_shingles
 from tillwatch.llm.frames import (
     MIN_ROWS_PER_RANGE,
@@ -35,6 +39,7 @@ from tillwatch.operators.joins import fan_out_join, lookup_join, narrow_to_keys
 from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.scratch import stage
 
+_CROWD_SIZE = 32
 _PIVOT_GROWTH = 32
 _REGISTERS_PER_WORD = 32
 _SKETCH_MISS_RATE = 1e-6
@@ -149,14 +154,20 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     banded = nodes.select("node", F.explode("signature.buckets").alias("bucket"))
-    crowded = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stage(salted_join(banded, crowded, "bucket", spread="node"), "buckets")
-    suspects = nodes.join(members.select("node").distinct(), "node")
-    suspects = stage(suspects.select("node", "digest", "key", "signature.sketch"), "suspects")
+    shared = banded.groupBy("bucket").count().where("count > 1")
+    members = stage(salted_join(banded, shared, "bucket", spread="node"), "buckets")
+    is_crowd = F.col("count") > _CROWD_SIZE
+    suspects = nodes.join(members.groupBy("node").agg(F.max("count").alias("count")), "node")
+    suspects = stage(suspects.selectExpr("* except (signature)", "signature.sketch"), "suspects")
     texts = narrow_to_keys(rows, suspects, "key").dropDuplicates(["digest"])
-    texts = stage(texts.join(suspects, "digest").select("node", "text"), "texts", compression="zstd")
+    texts = texts.join(suspects, "digest").select("node", "text", "count")
+    texts = stage(texts, "texts", compression="zstd")
 
-    classes = _link(members, suspects.select("node", "sketch"), texts, similarity)
+    crowds = crowd_buckets(
+        texts.where(is_crowd), similarity.shingle_words, similarity.threshold - _ROUNDING
+    )
+    members = crowds.unionByName(members.where(~is_crowd).drop("count"), allowMissingColumns=True)
+    classes = _link(members, suspects.select("node", "sketch"), texts.drop("count"), similarity)
     classified = nodes.join(classes, "node", "left").selectExpr(
         "node", "digest", "first_id", "copies", "coalesce(class, node) as class"
     )
@@ -167,51 +178,53 @@ def _link(
     members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The `class` of every node that shares a bucket."""
-    classes = sketches.withColumn("class", F.col("node"))
+    classes = sketches.selectExpr("node", "node as class")
+    members = members.join(sketches, "node")
     for turn in itertools.count():
-        members = _with_pivots(members, classes.drop("sketch"), _PIVOT_GROWTH**turn - 1)
+        members = _with_pivots(stage(members.join(classes, "node"), "buckets"), _PIVOT_GROWTH**turn)
         if members.isEmpty():
-            return classes.drop("sketch")
-        pairs = _candidates(members, classes, similarity)
+            return classes
+        pairs = _candidates(members, similarity)
         if not pairs.isEmpty():
             classes = merge_classes(classes, _verified(pairs, texts, similarity))
-        members = members.where("not is_pivot").select("bucket", "node")
+        members = members.where("not is_pivot").drop("class", "is_pivot")
 
 
-def _with_pivots(members: DataFrame, classes: DataFrame, extra_pivots: int) -> DataFrame:
-    """The members of the buckets that still hold several classes, marked `is_pivot` or not.
+def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
+    """The members of the buckets that still hold several classes, about so many `is_pivot` each.
 
-    Pivots are a bucket's first node and about `extra_pivots` from outside its largest class. All
-    bands draw alike, so that they mostly propose the same pairs.
+    One pivot is the bucket's first node or, in a crowd, that with the least of its own. The others
+    are from outside its largest class. All buckets draw alike, so they mostly propose equal pairs.
     """
-    classified = stage(members.join(classes, "node"), "buckets")
+    oddity = F.struct(F.expr("tail.total / (tail.shingles + tail.repeats)"), "node")
     unfinished = (
-        classified.groupBy("bucket", "class")
-        .agg(F.count("*").alias("size"), F.min("node").alias("first"))
+        members.groupBy("bucket", "class")
+        .agg(F.count("*").alias("size"), F.min(oddity).alias("first"))
         .groupBy("bucket")
         .agg(
-            F.min("first").alias("first"),
+            F.min("first")["node"].alias("first"),
             F.max_by("class", F.struct("size", "class")).alias("largest"),
             (F.sum("size") - F.max("size")).alias("outsiders"),
         )
         .where("outsiders > 0")
     )
-    draw = F.pmod(F.xxhash64("node"), F.lit(1 << 52)) / (1 << 52)
-    is_drawn = (F.col("class") != F.col("largest")) & (draw * F.col("outsiders") < extra_pivots)
+    draw = uniform("node", "pivots") * F.col("outsiders")
+    is_drawn = (F.col("class") != F.col("largest")) & (draw < pivots - 1)
     is_pivot = (F.col("node") == F.col("first")) | is_drawn
-    joined = salted_join(classified, unfinished, "bucket", spread="node")
-    return stage(joined.select("bucket", "node", is_pivot.alias("is_pivot")), "buckets")
+    joined = salted_join(members, unfinished, "bucket", spread="node")
+    return stage(joined.select(*members.columns, is_pivot.alias("is_pivot")), "buckets")
 
 
-def _candidates(members: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `pivot` with each `node` of its buckets that has another class and a similar sketch."""
-    sketched = stage(members.join(classes, "node"), "buckets")
-    pivots = sketched.where("is_pivot").selectExpr(
-        "bucket", "node as pivot", "class as pivot_class", "sketch as pivot_sketch"
+def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `pivot` with each `node` of its buckets that has another class and might be similar."""
+    pivots = members.where("is_pivot").selectExpr(
+        "bucket", "node as pivot", *(f"{n} as pivot_{n}" for n in ("class", "sketch", "tail"))
     )
+    is_in_reach = may_reach(F.col("tail"), F.col("pivot_tail"), similarity.threshold - _ROUNDING)
     pairs = (
-        fan_out_join(sketched, pivots, "bucket")
+        fan_out_join(members, pivots, "bucket")
         .where("class != pivot_class and (not is_pivot or node > pivot)")
+        .where(F.col("tail").isNull() | is_in_reach)
         .where(similarity.is_plausible(F.col("sketch"), F.col("pivot_sketch")))
     )
     return stage(pairs.select("node", "class", "pivot", "pivot_class").distinct(), "pairs")

@@ -1,46 +1,26 @@
 """Removing the passages that an earlier document already has.
 
-Documents are dealt once into *blocks* of a few megabytes, and symbol names are dealt to as many
-*registries*. In each of two rounds, every block sends each of its distinct names to its registry
-and gets one flag back:
+Documents are dealt once into blocks, which then take part in two passes of a `census`:
 
 1. Blocks recompress their words and send the anchor of every window. A window whose anchor no other
    document has can't be a repeat, which settles most of the corpus at a few bytes per word.
 2. Each remaining window is compressed to a single 128-bit symbol. Its registry verifies whether a
    document with a smaller id has that symbol.
-
-However often a passage occurs, its registry hears of it once per block. Neither words nor positions
-are sent: a block recomputes its names, in the same order, to read its flags.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillwatch.llm.arrays import (
-    bounds_of,
-    from_binary,
-    split_words,
-    to_binary,
-    to_lists,
-    to_structs,
-)
+
+from tillwatch.llm.arrays import bounds_of, split_words, to_lists, to_structs
+from tillwatch.llm.dedup.census import BLOCK_BYTES, QUESTIONS, Census, answers_to, in_blocks
 from tillwatch.llm.dedup.recompression import window_anchors, window_names
 from tillwatch.llm.frames import ids_and_texts
-from tillwatch.session import parallelism
 
 _NO_ID = np.iinfo(np.int64).max
-_BYTES_PER_ROW = 32
-
-# A block's `memo` comes back to it unchanged.
-_QUESTIONS = "block long, registry long, names binary, first_ids binary, memo binary"
-_ANSWERS = "block long, registry long, flags binary, memo binary"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, length: long>>"
@@ -48,7 +28,7 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, block_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Remove every word that lies in `window` consecutive words which a smaller `doc_id` has too.
 
@@ -62,11 +42,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    rows = ids_and_texts(docs)
-    size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    count = max(parallelism(docs.sparkSession), math.ceil(size / block_bytes))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    blocks = rows.withColumn("block", block).groupBy("block")
+    blocks, count = in_blocks(ids_and_texts(docs), block_bytes)
 
     def ask_about_anchors(texts):
         return _Block(texts, window, count).ask_about_anchors()
@@ -77,66 +53,26 @@ def remove_repeated_passages(
     def cut_repeats(texts, answers):
         return _Block(texts, window, count).cut_repeats(answers)
 
-    def answered(questions, registry):
-        return questions.groupBy("registry").applyInArrow(registry, _ANSWERS).groupBy("block")
-
-    anchors = blocks.applyInArrow(ask_about_anchors, _QUESTIONS)
-    shared = answered(anchors, _flag_shared_anchors)
-    windows = blocks.cogroup(shared).applyInArrow(ask_about_windows, _QUESTIONS)
-    repeated = answered(windows, _flag_earlier_windows)
+    shared = answers_to(blocks.applyInArrow(ask_about_anchors, QUESTIONS), _is_asked_twice)
+    windows = blocks.cogroup(shared).applyInArrow(ask_about_windows, QUESTIONS)
+    repeated = answers_to(windows, _is_later, name_words=2)
     return blocks.cogroup(repeated).applyInArrow(cut_repeats, _RESULT)
 
 
-def _flag_shared_anchors(questions: pa.Table) -> pa.Table:
-    """Flag the anchors that more than one block has."""
-    names, bounds = from_binary(questions["names"], "<u8")
-    codes = _distinct(names[:, None])[1]
-    return _answer(questions, np.bincount(codes)[codes] > 1, bounds)
+def _is_asked_twice(codes: np.ndarray, _: np.ndarray) -> np.ndarray:
+    return np.bincount(codes)[codes] > 1
 
 
-def _flag_earlier_windows(questions: pa.Table) -> pa.Table:
-    """Flag the windows that another block has under a smaller id."""
-    doc_ids, bounds = from_binary(questions["first_ids"], "<i8")
-    names, codes = _distinct(from_binary(questions["names"], "<u8")[0].reshape(-1, 2))
-    return _answer(questions, _smallest(doc_ids, codes, len(names))[codes] < doc_ids, bounds)
-
-
-def _answer(questions: pa.Table, flags: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    addressed = questions.select(["block", "registry", "memo"])
-    return addressed.add_column(2, "flags", to_binary(flags, bounds))
-
-
-class _Census:
-    """Occurrences of names in one block, merged so that each name is asked about once."""
-
-    def __init__(self, names: np.ndarray, doc_ids: np.ndarray, registries: int):
-        self._names, self.codes = _distinct(names)
-        self._first_ids = _smallest(doc_ids, self.codes, len(self._names))
-        self._registry = (self._names[:, 0] % registries).astype(np.min_scalar_type(registries))
-        self._order = np.argsort(self._registry, kind="stable")
-        self.is_later = self._first_ids[self.codes] < doc_ids
+def _first_ids(codes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """The smallest id under which each distinct name occurs."""
+    smallest = np.full(codes.max(initial=-1) + 1, _NO_ID)
+    np.minimum.at(smallest, codes, doc_ids)
+    return smallest
 
-    def questions(self, block: int, with_ids: bool = False, memo: bytes | None = None) -> pa.Table:
-        """A row for each registry concerned."""
-        registries, counts = np.unique(self._registry, return_counts=True)
-        bounds, nothing = bounds_of(counts), pa.nulls(len(counts), pa.binary())
-        first_ids = to_binary(self._first_ids[self._order], bounds) if with_ids else nothing
-        return pa.table(
-            {
-                "block": np.full(len(counts), block),
-                "registry": registries.astype(np.int64),
-                "names": to_binary(self._names[self._order], bounds),
-                "first_ids": first_ids,
-                "memo": pa.concat_arrays([pa.array([memo], pa.binary()), nothing])[:-1],
-            }
-        )
 
-    def flags(self, answers: pa.Table) -> np.ndarray:
-        """The flag that came back for each distinct name."""
-        flags = np.zeros(len(self._names), bool)
-        if len(flags):
-            flags[self._order] = from_binary(answers.sort_by("registry")["flags"], "?")[0]
-        return flags
+def _is_later(codes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each occurrence's name also occurs under a smaller id."""
+    return _first_ids(codes, doc_ids)[codes] < doc_ids
 
 
 class _Block:
@@ -155,20 +91,22 @@ class _Block:
 
     def ask_about_windows(self, answers: pa.Table) -> pa.Table:
         starts = self._window_starts()
-        anchors, anchor_of = self._anchors(starts)
-        is_shared = anchors.flags(answers)
-        is_shared[anchors.codes[anchors.is_later]] = True
+        anchors, doc_ids, anchor_of = self._anchors(starts)
+        is_shared = anchors.replies(answers) > 0
+        is_shared[anchors.codes[_is_later(anchors.codes, doc_ids)]] = True
         suspects = np.zeros(len(self._owners), bool)
         # A window without an anchor has number -1, and so is always a suspect.
         suspects[starts] = np.append(is_shared[anchors.codes], True)[anchor_of]
-        windows = self._windows(np.flatnonzero(suspects))
-        return windows.questions(self._number, with_ids=True, memo=np.packbits(suspects).tobytes())
+        windows, doc_ids = self._windows(np.flatnonzero(suspects))
+        memo = np.packbits(suspects).tobytes()
+        return windows.questions(self._number, _first_ids(windows.codes, doc_ids), memo)
 
     def cut_repeats(self, answers: pa.Table) -> pa.Table:
         memo = b"".join(answers["memo"].drop_null().to_pylist())
         suspects = np.flatnonzero(np.unpackbits(np.frombuffer(memo, np.uint8)))
-        windows = self._windows(suspects)
-        gone = self._covered(suspects[windows.flags(answers)[windows.codes] | windows.is_later])
+        windows, doc_ids = self._windows(suspects)
+        is_earlier_elsewhere = windows.replies(answers)[windows.codes] > 0
+        gone = self._covered(suspects[is_earlier_elsewhere | _is_later(windows.codes, doc_ids)])
         vocabulary, codes, bounds = self._words
         kept_bounds = bounds_of(~gone)[bounds]
         kept = to_lists(vocabulary.cast(pa.string()).take(codes[~gone]), kept_bounds)
@@ -186,8 +124,8 @@ class _Block:
         last_owners = self._owners[self._window - 1 :]
         return np.flatnonzero(self._owners[: len(last_owners)] == last_owners)
 
-    def _anchors(self, starts: np.ndarray) -> tuple[_Census, np.ndarray]:
-        """The anchors of these windows, and each window's number among them."""
+    def _anchors(self, starts: np.ndarray) -> tuple[Census, np.ndarray, np.ndarray]:
+        """The anchors of these windows, their documents, and each window's number among them."""
         names, anchor_of = np.zeros(0, np.uint64), starts
         if len(starts):
             names, anchor_of = window_anchors(self._words.hashes(), self._window)
@@ -197,14 +135,15 @@ class _Block:
         used = np.flatnonzero(owners[:-1] >= 0)
         numbers = np.full(len(names) + 1, -1)
         numbers[used] = np.arange(len(used))
-        census = _Census(names[used, None], self._ranks[owners[used]], self._registries)
-        return census, numbers[anchor_of]
+        census = Census(names[used, None], self._registries)
+        return census, self._ranks[owners[used]], numbers[anchor_of]
 
-    def _windows(self, starts: np.ndarray) -> _Census:
+    def _windows(self, starts: np.ndarray) -> tuple[Census, np.ndarray]:
+        """The names of these windows, and their documents."""
         inside = np.flatnonzero(self._covered(starts))
         names = window_names(self._words.digests()[self._words.codes[inside]], self._window)
-        doc_ids = self._ranks[self._owners[starts]]
-        return _Census(names[np.searchsorted(inside, starts)], doc_ids, self._registries)
+        census = Census(names[np.searchsorted(inside, starts)], self._registries)
+        return census, self._ranks[self._owners[starts]]
 
     def _covered(self, starts: np.ndarray) -> np.ndarray:
         """Whether each word lies in one of these windows."""
@@ -222,20 +161,3 @@ class _Block:
             length=np.diff(heads, append=len(places)),
         )
         return to_lists(spans, bounds_of(np.bincount(owners[heads], minlength=len(self._ranks))))
-
-
-def _distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix in order of appearance, and each row's number among them."""
-    buffers = [None, pa.py_buffer(names.tobytes())]
-    rows = pa.Array.from_buffers(pa.binary(8 * names.shape[1]), len(names), buffers)
-    encoded = rows.dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    distinct = np.empty((len(encoded.dictionary), names.shape[1]), names.dtype)
-    distinct[codes] = names
-    return distinct, codes
-
-
-def _smallest(doc_ids: np.ndarray, codes: np.ndarray, count: int) -> np.ndarray:
-    smallest = np.full(count, _NO_ID)
-    np.minimum.at(smallest, codes, doc_ids)
-    return smallest
