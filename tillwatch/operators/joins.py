@@ -41,9 +41,14 @@ def lookup_join(
     The rows of a key that `ranges` has found too large are salted by a hash of its order columns,
     and only those keys' lookup rows are copied, about once per range.
     """
-    keys = list(ranges.keys)
     if not ranges.cuts:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup, list(ranges.keys), how)
+    return join_with_salt(rows, lookup, ranges, how)
+
+
+def join_with_salt(rows: DataFrame, lookup: DataFrame, ranges: Ranges, how: str) -> DataFrame:
+    """`lookup_join` with the same plan whether or not any key is hot."""
+    keys = list(ranges.keys)
     every_salt = F.explode_outer(F.sequence(F.lit(0), ranges.range_count - 1))
     copied = _with_types_of(rows, lookup, keys).withColumn("_salt", every_salt)
     return rows.withColumn("_salt", ranges.salt).join(copied, [*keys, "_salt"], how).drop("_salt")
