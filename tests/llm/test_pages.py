@@ -60,6 +60,7 @@ def article_of(page):
         ("<p> a\n\tb&amp;<b>c</b>d &#x1F4E6;&lt;p&gt;<p>e<br>f", ["a b&cd 📦<p>", "e", "f"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style>a<!-- <p>b -->', ["a"]),
         ("a<span hidden>b<p>c</p></span>d<p style='display: none'>e<p>f", ["ad", "f"]),
+        ("<p>a <svg><path/><text>b</text></svg><button><div>c</div></button>d", ["a d"]),
         ("<div>a<p><b>b</div>c</b></i>d", ["a", "b", "cd"]),
         ('<P title="a>b">1 < 2<![odd]> &nosuch; x', ["1 < 2 &nosuch; x"]),
     ],

@@ -20,6 +20,8 @@ UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
 )
+# Tags that tell the kind of a text. Those that tell its purpose are read as roles.
+PATH_TAGS = "h1 h2 h3 h4 p li ul ol dl table td blockquote pre figure section div".split()
 
 # What a part of a page is for, with the tags that say so and the words of classes, ids and roles.
 ROLES = {
@@ -103,8 +105,7 @@ class _Splitter(HTMLParser):
         is_block = tag not in INLINE_TAGS and tag not in UNSEEN_TAGS
         if is_block:
             for ended in () if tag in VOID_TAGS else ("p", *_ENDED_BY.get(tag, ())):
-                if self._open[-1].block.tag == ended:
-                    self.handle_endtag(ended)
+                self._end_if_innermost(ended)
             if not self._open[-1].is_hidden:
                 self._end_block()
         elif tag == "a":
@@ -144,6 +145,13 @@ class _Splitter(HTMLParser):
         super().close()
         self._end_block()
 
+    def _end_if_innermost(self, tag: str) -> None:
+        """End the innermost block if it has this tag, but not from within a drawing or the like."""
+        current = self._open[-1]
+        if current.block.tag == tag:
+            if self._open[self._places[tag][-1]].is_hidden == current.is_hidden:
+                self.handle_endtag(tag)
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1].block
@@ -167,7 +175,7 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     inherited = frozenset() if tag == "main" else parent.roles
     if roles & CONTENT_ROLES:
         inherited -= {"form"}
-    tags = parent.tags if tag in parent.tags or "-" in tag else parent.tags | {tag}
+    tags = parent.tags | {tag} if tag in PATH_TAGS else parent.tags
     # A name such as "post-comments" tells of comments, not of a post.
     own = roles - CONTENT_ROLES or roles
     return Element(tag, parent, parent.depth + 1, tags, inherited | own)

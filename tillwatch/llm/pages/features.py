@@ -10,10 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillwatch.llm.arrays import split_words
-from tillwatch.llm.pages.blocks import CONTENT_ROLES, ROLES, Block
+from tillwatch.llm.pages.blocks import CONTENT_ROLES, PATH_TAGS, ROLES, Block
 
-# Tags that tell the kind of text. Those that tell its purpose are read as roles.
-_TAGS = "h1 h2 h3 h4 p li ul ol dl table td blockquote pre figure section div".split()
 # Roles are the surest evidence, and as larger inputs they are learned first.
 _ROLE_WEIGHT = 3
 _STEPS = 4
@@ -22,7 +20,7 @@ _MEASURES = 6
 
 ROLE_COLUMNS = slice(0, len(ROLES))
 WORD_COLUMNS = slice(-_WORD_BUCKETS, None)
-WIDTH = len(ROLES) + 2 * len(_TAGS) + 2 * _STEPS + _MEASURES + _WORD_BUCKETS
+WIDTH = len(ROLES) + 2 * len(PATH_TAGS) + 2 * _STEPS + _MEASURES + _WORD_BUCKETS
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
@@ -59,8 +57,8 @@ def _paths(blocks: Sequence[Block]) -> np.ndarray:
     codes = [numbers.setdefault(path, len(numbers)) for path in paths]
     rows = [
         [_ROLE_WEIGHT * (role in roles) for role in ROLES]
-        + [tag in tags for tag in _TAGS]
-        + [tag == own for tag in _TAGS]
+        + [tag in tags for tag in PATH_TAGS]
+        + [tag == own for tag in PATH_TAGS]
         for roles, tags, own in numbers
     ]
     return np.array(rows)[codes]

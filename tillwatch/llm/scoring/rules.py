@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.scoring.lasso import Feature, fit_lasso, sigmoid, smoothed_log_odds
 
+_COMPARISONS = {">": operator.gt, "<=": operator.le}
 _LEARNING_RATE = 0.3
 _LEAF_PENALTY = 1.0
 _LEAST_GAIN = 1.0
@@ -33,12 +34,16 @@ class Rule:
         return Rule(tuple(sorted(bounds.values())))
 
     def holds(self, statistics: Column) -> Column:
-        tests = [statistics[name] > low for name, low, _ in self.bounds if low > -math.inf]
-        tests += [statistics[name] <= high for name, _, high in self.bounds if high < math.inf]
+        tests = (_COMPARISONS[sign](statistics[name], limit) for name, sign, limit in self._tests())
         return functools.reduce(operator.and_, tests)
 
     def __str__(self) -> str:
-        return " and ".join(f"{low:.4g} < {name} <= {high:.4g}" for name, low, high in self.bounds)
+        return " and ".join(f"{name} {sign} {limit:.4g}" for name, sign, limit in self._tests())
+
+    def _tests(self) -> Iterator[tuple[str, str, float]]:
+        for name, *limits in self.bounds:
+            signed = zip(_COMPARISONS, limits)
+            yield from ((name, sign, limit) for sign, limit in signed if math.isfinite(limit))
 
 
 @dataclass(frozen=True)
