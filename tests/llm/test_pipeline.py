@@ -12,6 +12,7 @@ from tests.conftest import Stopped
 from tests.llm.samples import unpacked
 from tests.support import values
 from tillwatch.llm.corpus import read_corpus_table
+from tillwatch.llm.queries import toxicity_scores
 from tillwatch.sources.stored import Warehouse
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
@@ -30,9 +31,8 @@ def test_each_stage_works_on_what_the_one_before_kept_even_after_a_stop(
     given, civil, distinct, apart, mixed = (Counter(rows.collect()) for rows in (source, *stages))
     assert given > civil > distinct > apart and mixed.keys() < apart.keys()
 
-    toxic = dict(values(read_corpus_table(spark, medium_dir, "labels"), "doc_id", "toxic"))
-    dropped = Counter(toxic.get(row.doc_id) for row in given - civil)
-    assert dropped[1] > 0.9 * sum(toxic.values()) and dropped[0] <= 3
+    toxic = values(toxicity_scores(spark, medium_dir).where("predicted = 1"), "doc_id")
+    assert sorted((row.doc_id,) for row in given - civil) == toxic
     assert len(distinct) == len({row.text.encode().lower() for row in civil})
     assert max(mixed.values()) > 1
 
