@@ -9,6 +9,7 @@ import pytest
 from tests.llm.samples import CLASHING, documents, prose
 from tests.support import values
 from tillwatch.llm.dedup.components import merge_classes
+from tillwatch.llm.dedup.crowds import crowd_buckets
 from tillwatch.llm.dedup.near import Similarity, drop_near_copies, find_near_copies
 from tillwatch.llm.dedup.probminhash import probability_jaccard, signatures, weighted_shingles
 
@@ -65,6 +66,19 @@ def test_chains_and_stars_of_links_are_merged(spark):
     assert values(merged) == smallest_linked(range(400), links)
 
 
+def test_a_crowd_that_falls_just_short_is_told_apart_without_pairing_it(spark):
+    template = prose("template", 150, 10**6).split()
+
+    def edited(seed, count):
+        places = random.Random(seed).sample(range(5, 145, 5), count)
+        return " ".join(f"e{seed}" if at in places else word for at, word in enumerate(template))
+
+    close, far = [edited(n, 1) for n in range(10)], [edited(n, 4) for n in range(10, 500)]
+    texts = documents(spark, enumerate(close + far)).toDF("node", "text")
+    listed = crowd_buckets(texts, 5, 0.8).select("node").distinct()
+    assert values(listed) == [(node,) for node in range(10)]
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark):
     draw, words = random.Random(5), prose("base", 400, 10**6).split()
     chain = [words[shift : shift + 100] for shift in range(0, 64, 8)]

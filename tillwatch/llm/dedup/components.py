@@ -5,31 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import salted_join
-from tillwatch.operators.graphs import with_roots
+from tillwatch.llm.frames import Store, salted_join
 from tillwatch.sources.scratch import stage
 
 
-def merge_classes(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Give `members` the smallest `class` that any chain of links (`one`, `other`) reaches.
+def merge_classes(members: DataFrame, links: DataFrame, store: Store = stage) -> DataFrame:
+    """Give each `node` the smallest `class` that links (`one`, `other`) connect with its own.
 
-    In each pass every class joins its smallest neighbour, and the trees so formed are contracted.
-    That at least halves the linked classes every two passes.
+    A class's parent is its smallest neighbour. In each pass, its link to that parent moves up to
+    the grandparent, and every other link moves to the parents of both ends. So chains halve from
+    pass to pass, until each component is a star around its smallest class.
     """
-    while True:
-        ordered = links.selectExpr("greatest(one, other) as one", "least(one, other) as other")
-        links = stage(ordered.where("one != other").distinct(), "links")
-        if links.isEmpty():
-            return members
-        hooks = links.groupBy("one").agg(F.min("other").alias("parent"))
-        tops = links.selectExpr("other as one", "cast(null as long) as parent")
-        forest = hooks.union(tops).groupBy("one").agg(F.min("parent").alias("parent"))
-        roots = with_roots(forest, "one", "parent").where("depth > 0").select("one", "root")
-        members = stage(_renamed(members, "class", "node", roots), "classes")
-        links = stage(_renamed(links, "one", "other", roots), "links")
-        links = _renamed(links.where("one != other"), "other", "one", roots)
-
-
-def _renamed(rows: DataFrame, column: str, spread: str, roots: DataFrame) -> DataFrame:
-    joined = salted_join(rows, roots.toDF(column, "root"), column, spread, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).select(rows.columns)
+
+    def descending(rows: DataFrame) -> DataFrame:
+        ends = F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other")
+        return store(rows.groupBy(*ends).agg(F.max("moved").alias("moved")), "links")
+
+    links = descending(links.withColumn("moved", F.lit(True)))
+    while not links.where("moved").isEmpty():
+        links = links.where("one != other")
+        parents = links.groupBy("one").agg(F.min("other").alias("parent"))
+        joined = salted_join(links, parents, "one", spread="other")
+        joined = salted_join(joined, parents.toDF("other", "above"), "other", "one", "left", links)
+        links = descending(
+            joined.selectExpr(
+                "if(other = parent, one, parent) as one",
+                "ifnull(above, other) as other",
+                "other != parent or above is not null as moved",
+            )
+        )
+    roots = links.selectExpr("one as class", "other as root")
+    merged = salted_join(members, roots, "class", spread="node", how="left")
+    return store(merged.selectExpr("node", "ifnull(root, class) as class"), "classes")

@@ -28,15 +28,15 @@ from tillwatch.llm.dedup.components import merge_classes
 from tillwatch.llm.dedup.crowds import crowd_buckets, may_reach
 from tillwatch.llm.dedup.probminhash import probability_jaccard, signatures, weighted_shingles
 from tillwatch.llm.frames import (
-    MIN_ROWS_PER_RANGE,
+    Store,
     ids_and_texts,
     keep_rows,
     salted_join,
+    store_like,
     text_function,
     whole_text,
 )
-from tillwatch.operators.joins import fan_out_join, lookup_join, narrow_to_keys
-from tillwatch.operators.ranges import Ranges
+from tillwatch.operators.joins import fan_out_join, narrow_to_keys
 from tillwatch.sources.scratch import stage
 
 _CROWD_SIZE = 32
@@ -156,9 +156,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     banded = nodes.select("node", F.explode("signature.buckets").alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1")
     members = stage(salted_join(banded, shared, "bucket", spread="node"), "buckets")
-    is_crowd = F.col("count") > _CROWD_SIZE
+    store, is_crowd = store_like(members), F.col("count") > _CROWD_SIZE
     suspects = nodes.join(members.groupBy("node").agg(F.max("count").alias("count")), "node")
-    suspects = stage(suspects.selectExpr("* except (signature)", "signature.sketch"), "suspects")
+    suspects = store(suspects.selectExpr("* except (signature)", "signature.sketch"), "suspects")
     texts = narrow_to_keys(rows, suspects, "key").dropDuplicates(["digest"])
     texts = texts.join(suspects, "digest").select("node", "text", "count")
     texts = stage(texts, "texts", compression="zstd")
@@ -167,27 +167,26 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         texts.where(is_crowd), similarity.shingle_words, similarity.threshold - _ROUNDING
     )
     members = crowds.unionByName(members.where(~is_crowd).drop("count"), allowMissingColumns=True)
-    classes = _link(members, suspects.select("node", "sketch"), texts.drop("count"), similarity)
+    members = members.join(suspects.select("node", "sketch"), "node")
+    classes = _link(members, texts.drop("count"), similarity, store)
     classified = nodes.join(classes, "node", "left").selectExpr(
         "node", "digest", "first_id", "copies", "coalesce(class, node) as class"
     )
     return signed.select("doc_id", "digest"), stage(classified, "classes")
 
 
-def _link(
-    members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The `class` of every node that shares a bucket."""
-    classes = sketches.selectExpr("node", "node as class")
-    members = members.join(sketches, "node")
+def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The `class` of every node that has a text."""
+    classes = texts.selectExpr("node", "node as class")
+    members = members.withColumn("class", F.col("node"))
     for turn in itertools.count():
-        members = _with_pivots(stage(members.join(classes, "node"), "buckets"), _PIVOT_GROWTH**turn)
+        members = store(_with_pivots(store(members, "buckets"), _PIVOT_GROWTH**turn), "buckets")
         if members.isEmpty():
             return classes
-        pairs = _candidates(members, similarity)
+        pairs = store(_candidates(members, similarity), "pairs")
         if not pairs.isEmpty():
-            classes = merge_classes(classes, _verified(pairs, texts, similarity))
-        members = members.where("not is_pivot").drop("class", "is_pivot")
+            classes = merge_classes(classes, _verified(pairs, texts, similarity), store)
+        members = members.where("not is_pivot").drop("class", "is_pivot").join(classes, "node")
 
 
 def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
@@ -212,7 +211,7 @@ def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
     is_drawn = (F.col("class") != F.col("largest")) & (draw < pivots - 1)
     is_pivot = (F.col("node") == F.col("first")) | is_drawn
     joined = salted_join(members, unfinished, "bucket", spread="node")
-    return stage(joined.select(*members.columns, is_pivot.alias("is_pivot")), "buckets")
+    return joined.select(*members.columns, is_pivot.alias("is_pivot"))
 
 
 def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -227,7 +226,7 @@ def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("tail").isNull() | is_in_reach)
         .where(similarity.is_plausible(F.col("sketch"), F.col("pivot_sketch")))
     )
-    return stage(pairs.select("node", "class", "pivot", "pivot_class").distinct(), "pairs")
+    return pairs.select("node", "class", "pivot", "pivot_class").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -235,8 +234,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     joined = pairs
     for end, other_end in (("node", "pivot"), ("pivot", "node")):
         wanted = narrow_to_keys(texts.toDF(end, f"{end}_text"), pairs, end)
-        ranges = Ranges.sample(pairs, [other_end], [end], MIN_ROWS_PER_RANGE)
-        joined = lookup_join(joined, wanted, ranges)
+        joined = salted_join(joined, wanted, end, spread=other_end, like=pairs)
     is_near = text_function(similarity.verify, "boolean", CHUNK_BYTES // 4)
     links = joined.where(is_near("node_text", "pivot_text"))
     return links.selectExpr("class as one", "pivot_class as other")

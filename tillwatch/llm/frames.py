@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import CHUNK_BYTES, chunks
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import join_with_salt
 from tillwatch.operators.ranges import Ranges
+from tillwatch.sources.scratch import stage
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 # A row stands for a whole text here, so far fewer of them than usual are worth spreading.
 MIN_ROWS_PER_RANGE = 400
 
+_NARROW_ROWS_PER_FILE = 200_000
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
@@ -38,10 +43,29 @@ def text_function(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join to a `lookup` with one row per key, dealing out the rows of hot keys by `spread`."""
-    return lookup_join(rows, lookup, Ranges.sample(rows, [spread], [key], MIN_ROWS_PER_RANGE), how)
+    """Join to a `lookup` with one row per key, dealing out the rows of hot keys by `spread`.
+
+    Hot keys are found in a sample of `rows`, or of a cheaper table whose keys are `like` theirs.
+    """
+    ranges = Ranges.sample(rows if like is None else like, [spread], [key], MIN_ROWS_PER_RANGE)
+    return join_with_salt(rows, lookup, ranges, how)
+
+
+def store_like(model: DataFrame) -> Store:
+    """`stage` for narrow tables about as long as `model`, in no more files than that warrants.
+
+    An iteration over a small share of a large corpus would else spend its time on near-empty files.
+    """
+    cores = model.sparkSession.sparkContext.defaultParallelism
+    files = max(cores, model.count() // _NARROW_ROWS_PER_FILE)
+    return lambda rows, label: stage(rows.coalesce(files), label)
 
 
 def keep_rows(docs: DataFrame, digest: Column, keepers: DataFrame) -> DataFrame:
