@@ -2,12 +2,18 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_ROWS, documents, with_clashing_columns
 from tillwatch.llm.corpus import TOKENIZER_FILE, open_encoder
 from tillwatch.sources.scratch import stage
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):

@@ -1,7 +1,7 @@
 from collections import Counter
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import CLASHING, documents, prose
@@ -20,7 +20,6 @@ def owners_and_counts(inserts):
     return sorted((key, min(n for k, n in inserts if k == key), counts[key]) for key in counts)
 
 
-@settings(database=None, deadline=None)
 @given(INSERTS, st.sampled_from([1, 1500, 10**9]))
 def test_every_string_is_settled_once_however_often_the_trie_spills(inserts, budget):
     pending, settled = [(key, owner, 1) for key, owner in inserts], []

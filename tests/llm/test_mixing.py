@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_ROWS
 from tests.support import values
 from tillwatch.llm.corpus import balanced_mixture
-from tillwatch.llm.mixing.domains import fit_domain_classifier
-from tillwatch.llm.mixing.mixture import OTHER, fit_mixture
+from tillwatch.llm.mixing.domains import MAX_DOMAINS, OTHER, fit_domain_classifier
+from tillwatch.llm.mixing.mixture import fit_mixture
 from tillwatch.llm.mixing.rates import Descent, fit_rates
 from tillwatch.llm.queries import mixing_rates
 from tillwatch.sources.scratch import stage
@@ -42,6 +42,12 @@ def test_memberships_are_soft(classifier):
     assert farm > 0.9 > both > 0.1 > sea and empty == unknown == pytest.approx(1 / 6, abs=0.05)
 
 
+def test_very_many_labels_are_pooled(docs):
+    labels = docs.selectExpr("doc_id", "if(doc_id < 500, 'common', string(doc_id)) as label")
+    domains = fit_domain_classifier(docs, labels).domains
+    assert len(domains) == MAX_DOMAINS + 1 and {"common", OTHER} < set(domains)
+
+
 def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier, encoder):
     mixture = fit_mixture(
         docs, classifier, encoder, {"sea": 1, "farm": 1}, {"big": 2, "small": 2, OTHER: 1}, size=0.5

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import prose, with_clashing_columns
@@ -69,12 +69,20 @@ def test_leaves(page, expected):
     assert leaves(page) == expected
 
 
-@settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from([*"<>/![]-&#;=\"' xa1", "<p>", "</p>", "<a", "<svg>", "</div>"])))
 def test_any_markup_can_be_split(pieces):
     assert all(text == " ".join(text.split()) != "" for text in leaves("".join(pieces)))
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!-- ", '<a b="', "<script>", "<![x "])
+def test_very_many_unclosed_constructs_are_passed_in_one_go(unclosed):
+    assert leaves("<p>text" + unclosed * 200_000) == ["text"]
+
+
+def test_an_absurd_character_number_becomes_a_replacement_mark():
+    assert leaves(f"&#{'9' * 5000};&#{'0' * 5000}65;") == ["\ufffdA"]
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     network = BiLstm(*(5 * weights.astype(float) for weights in new_lstm(3, 2, random)))

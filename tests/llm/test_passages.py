@@ -32,7 +32,7 @@ def hashed(numbers):
     return scramble(np.array(numbers, np.uint64) + 1)
 
 
-@settings(database=None, deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.integers(), st.sampled_from([1, 2, 3, 50]), st.sampled_from([1, 4, 13, 30]))
 def test_equal_windows_have_equal_anchors_in_any_surroundings(seed, alphabet, window):
     draw = random.Random(seed)

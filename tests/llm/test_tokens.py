@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -24,10 +24,9 @@ from tillwatch.llm.tokens.shards import ShardReader
 from tillwatch.session import session_settings
 from tillwatch.sources.scratch import stage
 
-AWKWARD = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "'s", "Σ", "İ", "<|endoftext|>"]
+AWKWARD = [*" \n\x0b\x1c\x85\xa0\u0301~ΣİJ", "'s", "<|endoftext|>"]
 
 
-@settings(database=None, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4)).map("".join), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, encode, texts):
     ids, bounds = encoder.encode(pa.array(texts), end_id=1)
@@ -42,7 +41,6 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark, tokenizer_di
     assert bounds.tolist() == [0, len(ids), len(ids)]
 
 
-@settings(database=None, deadline=None)
 @given(st.integers(0, 1200), st.sampled_from([1, 300, 10**7, 2**64]), st.randoms())
 def test_any_run_of_coded_values_comes_back(count, span, draw):
     numbers = np.random.default_rng(count).integers(span, size=count, dtype=np.uint64)

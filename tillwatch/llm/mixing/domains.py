@@ -14,7 +14,7 @@ from tillwatch.llm.arrays import Words, chunks, split_words
 from tillwatch.llm.frames import labelled_texts
 
 MAX_DOMAINS = 64
-UNKNOWN = "unknown"
+OTHER = "(other)"
 
 _BUCKETS = 1 << 15
 # Every domain's word counts are smoothed by so many words, spread as in all domains together.
@@ -47,12 +47,14 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Learn from at most `max_labelled` documents whose domain `labels` (`doc_id`, `label`) names.
 
-    Null ids and labels are ignored. Without any labelled document there is one domain, `UNKNOWN`.
+    Null ids and labels are ignored. Labels beyond the `MAX_DOMAINS` commonest form the domain
+    `OTHER`, which is also the only one if no document is labelled.
     """
-    labels = labels.select("doc_id", F.col("label").cast("string").alias("label")).dropna()
-    names = sorted(row.label for row in labels.select("label").distinct().take(MAX_DOMAINS + 1))
-    if len(names) > MAX_DOMAINS:
-        raise ValueError(f"there may be at most {MAX_DOMAINS} domains")
+    label = F.col("label")
+    labels = labels.select("doc_id", label.cast("string").alias("label")).dropna()
+    commonest = labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_DOMAINS)
+    names = sorted({OTHER, *(row.label for row in commonest)})
+    labels = labels.withColumn("label", F.when(label.isin(names), label).otherwise(OTHER))
     # A cell for each domain and bucket, and a last one per domain that counts its documents.
     shape = len(names), _BUCKETS + 1
 
@@ -72,7 +74,7 @@ def fit_domain_classifier(
     counts.ravel()[summed["cell"].to_numpy()] = summed["seen"].to_numpy()
     present = np.flatnonzero(counts[:, -1])
     if not len(present):
-        return DomainClassifier((UNKNOWN,), np.zeros(1), np.zeros((1, _BUCKETS), np.float32))
+        return DomainClassifier((OTHER,), np.zeros(1), np.zeros((1, _BUCKETS), np.float32))
     words, documents = counts[present, :-1], counts[present, -1]
     overall = (words.sum(axis=0) + 1 / _BUCKETS) / (words.sum() + 1)
     chances = (words + _PRIOR_WORDS * overall) / (words.sum(axis=1, keepdims=True) + _PRIOR_WORDS)

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import to_lists, to_structs
 from tillwatch.llm.frames import text_function, whole_text
-from tillwatch.llm.mixing.domains import DomainClassifier
+from tillwatch.llm.mixing.domains import OTHER, DomainClassifier
 from tillwatch.llm.mixing.rates import Descent, expected_totals, fit_rates
 from tillwatch.llm.tokens.encoding import Encoder
 from tillwatch.sources.scratch import stage
 
 MAX_SOURCES = 128
-OTHER = "(other)"
 
 
 @dataclass(frozen=True)

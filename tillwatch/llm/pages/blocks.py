@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tillwatch.llm.pages.markup import tags_and_texts
+
 # Elements of HTML that have no end tag, that flow within a line, and whose text is never prose.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -86,30 +87,36 @@ class _Open(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The leaves of a whole page in order, with references decoded and single spaces only."""
     splitter = _Splitter()
-    splitter.feed(html)
-    splitter.close()
+    for token in tags_and_texts(html):
+        if isinstance(token, str):
+            splitter.add_text(token)
+        elif token.attributes is None:
+            splitter.end(token.name)
+        else:
+            splitter.start(*token)
+    splitter.end_leaf()
     return splitter.blocks
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
+    """Follows the open elements of a page, and gathers its leaves."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Open("", Element("", None, 0, frozenset(), frozenset()), False, False)]
         self._places: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_characters = self._fork = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         is_block = tag not in INLINE_TAGS and tag not in UNSEEN_TAGS
         if is_block:
             for ended in () if tag in VOID_TAGS else ("p", *_ENDED_BY.get(tag, ())):
                 self._end_if_innermost(ended)
             if not self._open[-1].is_hidden:
-                self._end_block()
+                self.end_leaf()
         elif tag == "a":
-            self.handle_endtag(tag)
+            self.end(tag)
         if tag in VOID_TAGS:
             return
         outer = self._open[-1]
@@ -119,7 +126,7 @@ class _Splitter(HTMLParser):
         self._places[tag].append(len(self._open))
         self._open.append(_Open(tag, block, is_hidden, is_link))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if not self._places.get(tag):
             return
         place = self._places[tag][-1]
@@ -127,32 +134,24 @@ class _Splitter(HTMLParser):
         if tag in INLINE_TAGS and ended.block is not current:
             return
         if self._open[place - 1].block is not current and not ended.is_hidden:
-            self._end_block()
+            self.end_leaf()
         while len(self._open) > place:
             self._places[self._open.pop().tag].pop()
         self._fork = min(self._fork, self._open[-1].block.depth)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._open[-1].is_hidden:
             self._pieces.append(data)
             self._link_characters += len(data.strip()) * self._open[-1].is_link
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read `<![...>` as a comment, as browsers do. The base class rejects unknown kinds."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _end_if_innermost(self, tag: str) -> None:
         """End the innermost block if it has this tag, but not from within a drawing or the like."""
         current = self._open[-1]
         if current.block.tag == tag:
             if self._open[self._places[tag][-1]].is_hidden == current.is_hidden:
-                self.handle_endtag(tag)
+                self.end(tag)
 
-    def _end_block(self) -> None:
+    def end_leaf(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1].block
             link_share = min(self._link_characters / len(text), 1.0)
