@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tillwatch.llm.arrays import bounds_of, from_binary, split_words, to_binary
 
 _REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 256
+_SEPARATOR = " ~ "
 _PROBE = " It's  a probe:\n\n12 wörds,\tor so.\r\nEnd\x0bof\x0cit "
 
 
@@ -28,8 +30,8 @@ class Encoder:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = _encode_each(tokenizer, [_PROBE, *_PROBE.split()])
-        self._by_word = whole == sum(words, [])
+        whole, by_word = (_encode_each(tokenizer, parts)[0] for parts in ([_PROBE], _PROBE.split()))
+        self._by_word = np.array_equal(whole, by_word)
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
         self._state = spark.sparkContext.broadcast({"json": tokenizer.to_str(), "words": {}})
@@ -42,9 +44,8 @@ class Encoder:
             ids, word_bounds = from_binary(encoded, "<u4")
             bounds = word_bounds[words.bounds]
         else:
-            each = _encode_each(self._tokenizer(), texts.fill_null("").to_pylist())
-            ids = np.fromiter(itertools.chain.from_iterable(each), "<u4")
-            bounds = bounds_of([len(text_ids) for text_ids in each])
+            ids, lengths = _encode_each(self._tokenizer(), texts.fill_null("").to_pylist())
+            bounds = bounds_of(lengths)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -66,14 +67,24 @@ class Encoder:
         return pa.array(found, pa.large_binary())
 
     def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        tokenizer, ids, lengths = self._tokenizer(), [], []
-        for some in itertools.batched(map(bytes.decode, words), _WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        encoded = to_binary(np.array(ids, "<u4"), bounds_of(np.concatenate(lengths)))
+        batches = itertools.batched(map(bytes.decode, words), _WORDS_PER_CALL)
+        ids, lengths = zip(*(_encode_joined(self._tokenizer(), some) for some in batches))
+        encoded = to_binary(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
         return encoded.to_numpy(zero_copy_only=False)
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _encode_joined(tokenizer: Tokenizer, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_encode_each`, but as one text where a separator's id tells the words apart."""
+    separator, _ = _encode_each(tokenizer, [_SEPARATOR])
+    ids, _ = _encode_each(tokenizer, [_SEPARATOR.join([*words, ""])])
+    ends = np.flatnonzero(np.isin(ids, separator))
+    if len(separator) != 1 or len(ends) != len(words):
+        return _encode_each(tokenizer, words)
+    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and how many each has."""
+    each = [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    ids = np.fromiter(itertools.chain.from_iterable(each), "<u4")
+    return ids, np.fromiter(map(len, each), np.int64)
