@@ -50,8 +50,7 @@ def defaults(job: Job) -> dict[str, object]:
 
 def equivalent_sql(job: Job) -> str | None:
     """Any DuckDB SQL that states what the job returns at `SQL_AS_OF`, with its other defaults."""
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
