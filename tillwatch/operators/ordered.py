@@ -70,7 +70,8 @@ def sorted_with_rank(rows: DataFrame, value: Column, tie_breaker: str, name: str
     ranges = Ranges.sample(valued, ["_value", tie_breaker])
     ranged = ranges.assign_parting_ties(valued)
     offsets = (
-        ranged.groupBy(RANGE)
+        ranged.where(ranges.is_cut)
+        .groupBy(RANGE)
         .agg(F.count("*").alias("_size"), F.min("_value").alias("_lowest"))
         .withColumn("_before", F.sum("_size").over(so_far(ranges.across)) - F.col("_size"))
         .select(RANGE, F.min("_before").over(Window.partitionBy("_lowest")).alias("_earlier"))
@@ -82,7 +83,7 @@ def sorted_with_rank(rows: DataFrame, value: Column, tie_breaker: str, name: str
     rank = F.rank().over(Window.partitionBy("_task", RANGE).orderBy("_value"))
     local = placed.sortWithinPartitions("_task", RANGE, "_value", tie_breaker)
     return _join_summaries(local.withColumn(name, rank), offsets, ranges).select(
-        *rows.columns, (F.col(name) + F.col("_earlier")).alias(name)
+        *rows.columns, (F.col(name) + F.coalesce("_earlier", F.lit(0))).alias(name)
     )
 
 
