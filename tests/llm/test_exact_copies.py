@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import CLASHING, documents, prose
-from tests.support import in_order, values
+from tests.support import in_order, physical_plan, values
 from tillwatch.llm.dedup import exact
 from tillwatch.llm.dedup.exact import drop_copies, find_copies
 from tillwatch.llm.dedup.patricia import PatriciaTrie
@@ -51,7 +51,7 @@ def test_odd_rows(odd_docs):
 
 def test_one_whole_row_of_each_text_stays(odd_docs):
     kept = drop_copies(odd_docs)
-    assert kept.columns == odd_docs.columns
+    assert kept.columns == odd_docs.columns and physical_plan(kept).count("ArrowEvalPython") == 1
     ids = [None, LOWEST, 0, 2, 3, 4, 5, 5, HIGHEST]
     assert values(kept.drop("text")) == [(doc_id, *CLASHING) for doc_id in ids]
 

@@ -76,7 +76,9 @@ def keep_rows(docs: DataFrame, digest: Column, keepers: DataFrame) -> DataFrame:
 
     def identity(text_digest: Column) -> Column:
         number = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit(""))
-        return F.concat(text_digest, number.cast("binary")).alias("identity")
+        # If the key could be null, the optimizer would digest every text again to filter by it.
+        never_null = F.coalesce(text_digest, F.lit(b""))
+        return F.concat(never_null, number.cast("binary")).alias("identity")
 
     others = F.col("row").dropFields("text").cast("string")
     place = F.row_number().over(Window.partitionBy("identity").orderBy(others))

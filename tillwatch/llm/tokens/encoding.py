@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Sequence
 
 import numpy as np
@@ -53,6 +54,8 @@ class Encoder:
     def _tokenizer(self) -> Tokenizer:
         state = self._state.value
         if "tokenizer" not in state:
+            # A task has one core, but the library would start a thread for each of the machine's.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["tokenizer"] = Tokenizer.from_str(state["json"])
         return state["tokenizer"]
 
