@@ -13,6 +13,7 @@ from tillwatch.llm.mixing.domains import MAX_DOMAINS, OTHER, fit_domain_classifi
 from tillwatch.llm.mixing.mixture import fit_mixture
 from tillwatch.llm.mixing.rates import Descent, fit_rates
 from tillwatch.llm.queries import mixing_rates
+from tillwatch.session import session_settings
 from tillwatch.sources.scratch import stage
 
 WORDS = {"sea": "fish boat wave salt".split(), "farm": "cow barn corn mud".split()}
@@ -68,6 +69,29 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier, encoder):
     assert taken == Counter({row.doc_id: row.copies for row in rows})
 
 
+def test_every_source_of_a_long_tail_gets_its_own_target(spark, encoder):
+    source = "if(id < 1000, string(id), 'big') as source"
+    ids = spark.range(0, 1500, numPartitions=2)
+    docs = ids.selectExpr("id as doc_id", "'fish boat' as text", "'en' as lang", source)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixture = balanced_mixture(docs, encoder)
+        rows = sorted(mixture.rates().collect())
+        taken = Counter(row.doc_id for row in mixture.draw(docs).collect())
+    small = 1500 / (1000 + 500**0.5)
+    rates = [row.rate for row in rows]
+    assert (min(rates[:1000]), max(rates[:1000])) == pytest.approx((small, small), abs=0.005)
+    assert rates[1000:] == pytest.approx([small / 500**0.5] * 500, abs=0.005)
+    assert taken == Counter({row.doc_id: row.copies for row in rows})
+    assert mixture.draw(docs.withColumn("source", F.lit("unseen"))).count() == 1500
+
+
+def test_domains_are_mixed_without_any_sources(docs, classifier, encoder):
+    docs = docs.drop("source")
+    mixture = fit_mixture(docs, classifier, encoder, {"sea": 1, "farm": 1})
+    assert mixture.expected == pytest.approx([30_000, 30_000], rel=0.02)
+    assert mixture.draw(docs).count() == mixture.rates().agg(F.sum("copies")).first()[0]
+
+
 def test_targets_out_of_reach_are_approached_as_closely_as_the_bounds_allow(spark):
     rows = [(100, [1.0, 0.0]), (100, [0.5, 0.5])]
     profiles = stage(spark.createDataFrame(rows, "tokens long, membership array<double>"), "two")

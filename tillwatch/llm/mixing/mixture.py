@@ -9,21 +9,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import to_lists, to_structs
 from tillwatch.llm.frames import text_function, whole_text
 from tillwatch.llm.mixing.domains import OTHER, DomainClassifier
 from tillwatch.llm.mixing.rates import Descent, expected_totals, fit_rates
+from tillwatch.llm.mixing.sources import SourceTotals
 from tillwatch.llm.tokens.encoding import Encoder
 from tillwatch.sources.scratch import stage
 
-MAX_SOURCES = 128
-
 
 @dataclass(frozen=True)
 class Tempered:
@@ -39,20 +39,35 @@ Weights = Mapping[str, float] | Tempered
 class Mixture:
     """Fitted rates, with each group's tokens: as supplied, as wanted and as expected.
 
-    Groups are the domains and then, if sources have weights, those `sources` and `OTHER`.
+    Groups are the domains and then, if sources have weights, the sources, with `OTHER` last.
+    `groups`, `supply`, `targets` and `expected` collect a row per source when first read. Where
+    there are very many, query `sources.table` instead.
     """
 
     classifier: DomainClassifier
-    sources: tuple[str, ...]
+    source_weights: Weights | None
+    sources: SourceTotals | None
     descent: Descent
     profiles: DataFrame
-    supply: np.ndarray
-    targets: np.ndarray
-    expected: np.ndarray
+    domain_supply: np.ndarray
+    domain_targets: np.ndarray
+    domain_expected: np.ndarray
 
     @property
     def groups(self) -> tuple[str, ...]:
-        return *self.classifier.domains, *self.sources
+        return *self.classifier.domains, *(row.group for row in self._source_rows)
+
+    @property
+    def supply(self) -> np.ndarray:
+        return np.append(self.domain_supply, [row.supply for row in self._source_rows])
+
+    @property
+    def targets(self) -> np.ndarray:
+        return np.append(self.domain_targets, [row.target for row in self._source_rows])
+
+    @property
+    def expected(self) -> np.ndarray:
+        return np.append(self.domain_expected, [row.expected for row in self._source_rows])
 
     def rates(self, seed: int = 0) -> DataFrame:
         """A row per fitted document: `doc_id`, `source`, `tokens`, `domains`, `rate` and `copies`.
@@ -60,8 +75,8 @@ class Mixture:
         `domains` lists each domain with its posterior. `copies` is how often `draw` takes the row.
         """
         names = F.lit(list(self.classifier.domains)).alias("domain")
-        rate = _rate_function(self.descent, len(self.sources))
-        rated = self.profiles.withColumn("rate", rate("posterior", "source_number"))
+        rate = _rate_function(self.descent)
+        rated = self._with_errors(self.profiles).withColumn("rate", rate("posterior", "errors"))
         return rated.select(
             "doc_id",
             "source",
@@ -75,22 +90,35 @@ class Mixture:
         """Take each row, with all its columns, as often as its rate says, in shuffled order.
 
         A fraction of a copy is decided by a hash of the seed, id and text, so repeated rows fare
-        alike and a rerun task draws the same rows.
+        alike and a rerun task draws the same rows. With `Tempered` weights, a row of a source that
+        the fit didn't see is rated by its domains alone.
         """
-        classifier, descent, source_count = self.classifier, self.descent, len(self.sources)
+        classifier, descent = self.classifier, self.descent
 
-        def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
-            return _rates(descent, classifier.posteriors(texts), sources, source_count)
+        def rate(texts: pa.Array, errors: pa.Array) -> pa.Array:
+            return pa.array(descent.rates(classifier.posteriors(texts), errors))
 
-        rated = docs.select(
+        keyed = docs.select(
             F.struct("*").alias("row"),
             _row_key().alias("key"),
-            text_function(rate, "double")(whole_text(), _source_number(self.sources)).alias("rate"),
+            _source_group(self.source_weights).alias("group"),
         )
+        joined = self._with_errors(keyed).withColumn("text", F.col("row.text"))
+        rated = joined.withColumn("rate", text_function(rate, "double")(whole_text(), "errors"))
         copied = rated.select("row", "key", F.posexplode(F.array_repeat(F.lit(0), _copies(seed))))
         place = F.xxhash64("pos", "key", F.lit(seed))
         return copied.repartition(place).sortWithinPartitions(place).select("row.*")
 
+    def _with_errors(self, rows: DataFrame) -> DataFrame:
+        if self.sources is None:
+            return rows.withColumn("errors", F.lit(None).cast("array<double>"))
+        return self.sources.with_errors(rows)
+
+    @cached_property
+    def _source_rows(self) -> list[Row]:
+        rows = self.sources.table.drop("errors").collect() if self.sources else []
+        return sorted(rows, key=lambda row: (row.group == OTHER, row.group))
+
 
 def fit_mixture(
     docs: DataFrame,
@@ -105,10 +133,10 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates from 0 to `max_rate` for a mix that has `size` times the tokens of all `docs`.
 
-    Weights need not add up to 1, and a group that they leave out gets none. Null sources, unnamed
-    ones and, with `Tempered`, those beyond the `MAX_SOURCES` largest form the group `OTHER`. Where
-    targets can't all be met, the totals come as close as they can; compare `expected` with
-    `targets` to see.
+    Weights need not add up to 1, and a group that they leave out gets none. `Tempered` gives every
+    source its own target. Null sources, and those that given weights don't name, form the group
+    `OTHER`. Where targets can't all be met, the totals come as close as they can; compare
+    `expected` with `targets` to see.
 
     Tokens are counted over whole texts. A null or empty text has none, and is rated by the domains'
     priors. Repeated rows each count, and null ids are like any other. An empty table gives a
@@ -130,61 +158,65 @@ def fit_mixture(
         measure(whole_text()).alias("profile"),
     )
     profiles = stage(measured.select("doc_id", "source", "key", "profile.*"), "profiles")
-
-    sources = _source_groups(profiles, source_weights)
-    profiles = profiles.withColumn("source_number", _source_number(sources))
-    own_source = [(F.col("source_number") == at).cast("double") for at in range(len(sources))]
-    members = profiles.withColumn("membership", F.concat("posterior", F.array(*own_source)))
-
-    domains = len(classifier.domains)
-    supply = expected_totals(members, Descent(1.0, math.inf), domains + len(sources))
-    shares = [_shares(domain_weights, classifier.domains, supply[:domains])]
-    if sources:
-        shares.append(_shares(source_weights, sources, supply[domains:]))
-    targets = size * supply[:domains].sum() * np.concatenate(shares)
+    profiles = profiles.withColumn("group", _source_group(source_weights))
+    members = profiles.withColumnRenamed("posterior", "membership")
+
+    supply, _ = expected_totals(members, Descent(1.0, math.inf), len(classifier.domains))
+    tokens = float(size * supply.sum())
+    targets = tokens * _shares(domain_weights, classifier.domains, supply)
+    sources, facets = None, 1
+    if source_weights is not None:
+        goals = _source_goals(profiles, source_weights, tokens)
+        sources, facets = SourceTotals(profiles, goals, min(size, max_rate)), 2
     descent, expected = fit_rates(
-        members, Descent(size, max_rate), supply, targets, len(shares), max_steps, tolerance
+        members, Descent(size, max_rate), supply, targets, facets, max_steps, tolerance, sources
+    )
+    return Mixture(
+        classifier, source_weights, sources, descent, profiles, supply, targets, expected
     )
-    return Mixture(classifier, sources, descent, profiles, supply, targets, expected)
 
 
-def _source_groups(profiles: DataFrame, weights: Weights | None) -> tuple[str, ...]:
+def _source_group(weights: Weights | None) -> Column:
     if weights is None:
-        return ()
+        return F.lit(OTHER)
+    source = F.col("source").cast("string")
+    own = source if isinstance(weights, Tempered) else F.when(source.isin(list(weights)), source)
+    return F.coalesce(own, F.lit(OTHER))
+
+
+def _source_goals(profiles: DataFrame, weights: Weights, tokens: float) -> DataFrame:
+    """Every source's `group`, with its `supply` and its `target` in a mix of so many `tokens`."""
+    supply = F.col("supply")
+    sizes = profiles.groupBy("group").agg(F.sum("tokens").cast("double").alias("supply"))
     if isinstance(weights, Tempered):
-        sizes = profiles.groupBy("source").agg(F.sum("tokens").alias("n")).dropna()
-        weights = dict(sizes.orderBy(F.desc("n"), "source").take(MAX_SOURCES))
-    return *sorted(weights.keys() - {OTHER}), OTHER
+        wanted = F.when(supply > 0, supply**weights.power).otherwise(0.0)
+        share = wanted / (sizes.agg(F.sum(wanted)).first()[0] or 1.0)
+    else:
+        groups = sorted({*weights, OTHER})
+        named = pa.table({"group": groups, "share": _given_shares(weights, groups)})
+        sizes = profiles.sparkSession.createDataFrame(named).join(sizes, "group", "left").fillna(0)
+        share = F.col("share")
+    return sizes.select("group", supply, (share * tokens).alias("target"))
 
 
 def _shares(weights: Weights, groups: Sequence[str], supply: np.ndarray) -> np.ndarray:
     if isinstance(weights, Tempered):
         wanted = np.where(supply > 0, supply**weights.power, 0)
         return wanted / wanted.sum() if wanted.any() else wanted
+    return _given_shares(weights, groups)
+
+
+def _given_shares(weights: Mapping[str, float], groups: Sequence[str]) -> np.ndarray:
     wanted = np.array([weights.get(group, 0) for group in groups], float)
     if any(weight < 0 for weight in weights.values()) or not sum(weights.values()) > 0:
         raise ValueError("weights must not be negative, nor all zero")
     return wanted / sum(weights.values())
 
 
-def _source_number(sources: Sequence[str]) -> Column:
-    if not sources:
-        return F.lit(0)
-    place = F.array_position(F.lit(list(sources)), F.col("source").cast("string"))
-    return F.when(place > 0, place).otherwise(len(sources)) - 1
-
-
-def _rates(
-    descent: Descent, posteriors: np.ndarray, sources: pa.Array, source_count: int
-) -> pa.Array:
-    own_source = sources.to_numpy()[:, None] == np.arange(source_count)
-    return pa.array(descent.rates(np.hstack([posteriors, own_source])))
-
-
-def _rate_function(descent: Descent, source_count: int):
-    def rate(posterior, sources):
-        posteriors = posterior.flatten().to_numpy().reshape(len(sources), -1)
-        return _rates(descent, posteriors, sources, source_count)
+def _rate_function(descent: Descent):
+    def rate(posterior, errors):
+        posteriors = posterior.flatten().to_numpy().reshape(len(errors), -1)
+        return pa.array(descent.rates(posteriors, errors))
 
     return F.arrow_udf(rate, "double")
 

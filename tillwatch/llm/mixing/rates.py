@@ -7,6 +7,9 @@ groups of `(total - target) ** 2 / supply`, where a group's supply is its total
 Scaled by the document's tokens, the gradient for a rate is its memberships times one vector of
 group errors. So a step needs only one small aggregate from the cluster, and no table of rates is
 ever rewritten: any task recomputes a document's rate from its memberships and the steps so far.
+
+Sources are groups as well, but too many for a vector. A document lies wholly in one of them, whose
+errors are joined to it from a table.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.mixing.sources import Progress, SourceTotals
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -28,28 +33,52 @@ class Descent:
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def rates(self, membership: np.ndarray) -> np.ndarray:
+    def rates(self, membership: np.ndarray, source_errors: pa.Array | None = None) -> np.ndarray:
+        """`source_errors` lists, for each document, the error of its source at every step."""
+        own = np.zeros((len(membership), len(self.steps)))
+        if source_errors is not None:
+            known = np.flatnonzero(source_errors.is_valid())
+            own[known] = source_errors.flatten().to_numpy().reshape(len(known), len(self.steps))
         earlier = rates = np.full(len(membership), min(self.start, self.max_rate), float)
-        for momentum, errors in self.steps:
-            moved = rates + momentum * (rates - earlier) - (membership * errors).sum(axis=1)
+        for (momentum, errors), own_error in zip(self.steps, own.T):
+            slope = (membership * errors).sum(axis=1) + own_error
+            moved = rates + momentum * (rates - earlier) - slope
             earlier, rates = rates, np.clip(moved, 0, self.max_rate)
         return rates
 
 
-def expected_totals(profiles: DataFrame, descent: Descent, groups: int) -> np.ndarray:
-    """Each group's expected tokens, over rows of `tokens` and an array `membership`."""
+def expected_totals(
+    profiles: DataFrame, descent: Descent, groups: int, sources: SourceTotals | None = None
+) -> tuple[np.ndarray, Progress]:
+    """Each group's expected tokens, over rows of `tokens` and an array `membership`.
+
+    Any `sources` take up their own new totals, and tell how far those have come.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(groups)
         for batch in batches:
+            errors = batch["errors"] if "errors" in batch.column_names else None
             membership = batch["membership"].flatten().to_numpy().reshape(-1, groups)
-            totals += (descent.rates(membership) * batch["tokens"].to_numpy()) @ membership
-        yield pa.record_batch({"number": np.arange(groups), "total": totals})
+            tokens = descent.rates(membership, errors) * batch["tokens"].to_numpy()
+            totals += tokens @ membership
+            if errors is not None:
+                names = batch["group"].dictionary_encode()
+                sums = np.bincount(names.indices.to_numpy(), tokens)
+                numbers = pa.nulls(len(sums), pa.int64())
+                yield pa.record_batch({"group": names.dictionary, "number": numbers, "total": sums})
+        names = pa.nulls(groups, pa.string())
+        yield pa.record_batch({"group": names, "number": np.arange(groups), "total": totals})
 
     needed = profiles.select("tokens", "membership")
-    partial = needed.mapInArrow(add_up, "number long, total double")
-    summed = dict(partial.groupBy("number").agg(F.sum("total")).collect())
-    return np.array([summed.get(number, 0.0) for number in range(groups)])
+    if sources:
+        needed = sources.with_errors(profiles).select(*needed.columns, "group", "errors")
+    partial = needed.mapInArrow(add_up, "group string, number long, total double")
+    if sources:
+        summed, progress = sources.end_step(partial)
+    else:
+        summed, progress = dict(partial.groupBy("number").agg(F.sum("total")).collect()), Progress()
+    return np.array([summed.get(number, 0.0) for number in range(groups)]), progress
 
 
 def fit_rates(
@@ -60,11 +89,13 @@ def fit_rates(
     facets: int,
     max_steps: int,
     tolerance: float,
+    sources: SourceTotals | None = None,
 ) -> tuple[Descent, np.ndarray]:
     """Descend until no total moves by `tolerance` of its supply. Returns the path and the totals.
 
     Each document's memberships add up to `facets`, which bounds the curvature and so gives the
-    step size. Nesterov momentum builds up, and starts afresh whenever the error grows.
+    step size. Nesterov momentum builds up, and starts afresh whenever the error grows. Any
+    `sources` count as one of the facets, and are taken along step by step.
     """
     scale = np.divide(1, supply, out=np.zeros(len(supply)), where=supply > 0)
     descent, streak = initial, 0
@@ -73,10 +104,13 @@ def fit_rates(
         momentum = streak / (streak + 3)
         errors = scale * (totals + momentum * (totals - earlier) - targets) / facets
         descent = replace(descent, steps=(*descent.steps, (momentum, errors)))
-        earlier, totals = totals, expected_totals(profiles, descent, len(supply))
-        is_still = np.all(scale * np.abs(totals - earlier) < tolerance)
+        if sources:
+            sources.begin_step(momentum, facets)
+        earlier = totals
+        totals, progress = expected_totals(profiles, descent, len(supply), sources)
+        is_still = max(progress.move, *(scale * np.abs(totals - earlier))) < tolerance
         if is_still and not momentum:
             break
-        is_worse = scale @ (totals - targets) ** 2 > scale @ (earlier - targets) ** 2
+        is_worse = scale @ ((totals - targets) ** 2 - (earlier - targets) ** 2) + progress.loss > 0
         streak = 0 if is_still or is_worse else streak + 1
     return descent, totals
