@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_ROWS
 from tests.support import values
 from tillwatch.llm.corpus import balanced_mixture
-from tillwatch.llm.mixing.domains import MAX_DOMAINS, OTHER, fit_domain_classifier
+from tillwatch.llm.mixing.domains import OTHER, fit_domain_classifier
 from tillwatch.llm.mixing.mixture import fit_mixture
 from tillwatch.llm.mixing.rates import Descent, fit_rates
 from tillwatch.llm.queries import mixing_rates
@@ -43,10 +43,22 @@ def test_memberships_are_soft(classifier):
     assert farm > 0.9 > both > 0.1 > sea and empty == unknown == pytest.approx(1 / 6, abs=0.05)
 
 
-def test_very_many_labels_are_pooled(docs):
+def test_very_many_labels_each_keep_their_domain(docs):
     labels = docs.selectExpr("doc_id", "if(doc_id < 500, 'common', string(doc_id)) as label")
     domains = fit_domain_classifier(docs, labels).domains
-    assert len(domains) == MAX_DOMAINS + 1 and {"common", OTHER} < set(domains)
+    assert len(domains) == 2501 and set(domains) == {"common", *map(str, range(500, 3000))}
+
+
+def test_a_label_too_rare_for_a_plain_sample_keeps_its_domain_and_its_prior(spark):
+    docs = spark.range(0, 5000, numPartitions=2).selectExpr(
+        "id as doc_id",
+        "repeat(if(id = 7, 'cow barn ', 'fish boat '), 50) as text",
+        "if(id = 7, 'farm', 'sea') as label",
+    )
+    classifier = fit_domain_classifier(docs, docs, max_labelled=100)
+    assert classifier.domains == ("farm", "sea")
+    farm, empty = classifier.posteriors(pa.array(["cow barn " * 50, ""]))[:, 0]
+    assert farm > 0.99 and empty == pytest.approx(1 / 5000)
 
 
 def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier, encoder):

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Words, chunks, split_words
-from tillwatch.llm.frames import labelled_texts
+from tillwatch.llm.arrays import Words, bounds_of, chunks, split_words
+from tillwatch.llm.frames import ids_and_texts
 
-MAX_DOMAINS = 64
 OTHER = "(other)"
 
 _BUCKETS = 1 << 15
@@ -23,11 +24,17 @@ _PRIOR_WORDS = 1000.0
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """`evidence[domain, bucket]` is the log-likelihood ratio of a word against all domains."""
+    """Each domain's log-likelihood ratios of words against all domains, stored sparsely.
+
+    A word in any `is_known` bucket counts as the domain's `baselines` entry. `gains` has, for each
+    domain, the buckets that it has seen itself and what they add to that.
+    """
 
     domains: tuple[str, ...]
     log_priors: np.ndarray
-    evidence: np.ndarray
+    is_known: np.ndarray
+    baselines: np.ndarray
+    gains: tuple[tuple[np.ndarray, np.ndarray], ...]
 
     def posteriors(self, texts: pa.Array) -> np.ndarray:
         """A row of probabilities per text. A text without words gets the domains' priors.
@@ -36,7 +43,10 @@ class DomainClassifier:
         """
         words = split_words(texts)
         buckets, owners = _buckets(words), words.owners
-        sums = np.stack([np.bincount(owners, row[buckets], len(texts)) for row in self.evidence], 1)
+        sums = np.outer(np.bincount(owners, self.is_known[buckets], len(texts)), self.baselines)
+        for domain, (seen, gains) in enumerate(self.gains):
+            row = np.bincount(seen, gains, _BUCKETS)
+            sums[:, domain] += np.bincount(owners, row[buckets], len(texts))
         scores = self.log_priors + sums / np.sqrt(np.maximum(np.diff(words.bounds), 1))[:, None]
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
@@ -45,41 +55,63 @@ class DomainClassifier:
 def fit_domain_classifier(
     docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
 ) -> DomainClassifier:
-    """Learn from at most `max_labelled` documents whose domain `labels` (`doc_id`, `label`) names.
+    """Learn a domain for every label that `labels` (`doc_id`, `label`) gives to any of `docs`.
 
-    Null ids and labels are ignored. Labels beyond the `MAX_DOMAINS` commonest form the domain
-    `OTHER`, which is also the only one if no document is labelled.
+    The labels share a sample of `max_labelled` documents evenly, with at least one each. Priors are
+    counted over the whole table. Null ids and labels are ignored, and an id counts once for each of
+    its labels, with its last text. If no document is labelled, the only domain is `OTHER`.
     """
-    label = F.col("label")
-    labels = labels.select("doc_id", label.cast("string").alias("label")).dropna()
-    commonest = labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_DOMAINS)
-    names = sorted({OTHER, *(row.label for row in commonest)})
-    labels = labels.withColumn("label", F.when(label.isin(names), label).otherwise(OTHER))
-    # A cell for each domain and bucket, and a last one per domain that counts its documents.
-    shape = len(names), _BUCKETS + 1
+    texts = ids_and_texts(docs)
+    marked = labels.selectExpr("cast(doc_id as long) as doc_id", "cast(label as string) as label")
+    marked = marked.dropna().join(texts.select("doc_id"), "doc_id", "semi").distinct()
+    sizes = dict(sorted(marked.groupBy("label").count().collect()))
+    if not sizes:
+        return _classifier({OTHER: 1}, np.zeros(0, np.int64), np.zeros(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(shape, np.int64)
         for some in (batch[part] for batch in batches for part in chunks(batch["text"])):
             words = split_words(some["text"])
-            domains = np.array([names.index(name) for name in some["label"].to_pylist()])
-            np.add.at(seen.ravel(), domains[words.owners] * shape[1] + _buckets(words), 1)
-            np.add.at(seen[:, -1], domains, 1)
-        cells = np.flatnonzero(seen)
-        yield pa.record_batch({"cell": cells, "seen": seen.ravel()[cells]})
-
-    partial = labelled_texts(docs, labels, max_labelled).mapInArrow(count, "cell long, seen long")
-    summed = partial.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
-    counts = np.zeros(shape)
-    counts.ravel()[summed["cell"].to_numpy()] = summed["seen"].to_numpy()
-    present = np.flatnonzero(counts[:, -1])
-    if not len(present):
-        return DomainClassifier((OTHER,), np.zeros(1), np.zeros((1, _BUCKETS), np.float32))
-    words, documents = counts[present, :-1], counts[present, -1]
-    overall = (words.sum(axis=0) + 1 / _BUCKETS) / (words.sum() + 1)
-    chances = (words + _PRIOR_WORDS * overall) / (words.sum(axis=1, keepdims=True) + _PRIOR_WORDS)
-    evidence = np.where(words.any(axis=0), np.log(chances / overall), 0).astype(np.float32)
-    return DomainClassifier(tuple(names[at] for at in present), np.log(documents), evidence)
+            cells = some["domain"].to_numpy()[words.owners] * _BUCKETS + _buckets(words)
+            cells, seen = np.unique(cells, return_counts=True)
+            yield pa.record_batch({"cell": cells, "seen": seen})
+
+    sample = texts.join(F.broadcast(_sample_per_label(marked, sizes, max_labelled)), "doc_id")
+    examples = sample.groupBy("doc_id", "domain").agg(F.max("text").alias("text"))
+    partial = examples.mapInArrow(count, "cell long, seen long")
+    summed = partial.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow().sort_by("cell")
+    return _classifier(sizes, summed["cell"].to_numpy(), summed["seen"].to_numpy())
+
+
+def _sample_per_label(marked: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+    """Equally many `doc_id`s of each label, or all of a rarer one, with its number as `domain`.
+
+    Most rows are turned away where they lie, so that only about a label's quota meet in one task.
+    """
+    counts = np.array(list(sizes.values()))
+    quota = bisect.bisect(range(1, limit + 1), limit, key=lambda n: np.minimum(counts, n).sum())
+    quota, span = max(quota, 1), 1 << 62
+    bars = (np.minimum((1.1 * quota + 100) / counts, 1) * span).astype(np.int64)
+    domains = pa.table({"label": list(sizes), "domain": np.arange(len(sizes)), "bar": bars})
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(span))
+    return (
+        marked.join(F.broadcast(marked.sparkSession.createDataFrame(domains)), "label")
+        .where(draw <= F.col("bar"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("domain").orderBy(draw)))
+        .where(F.col("place") <= quota)
+        .select("doc_id", "domain")
+    )
+
+
+def _classifier(sizes: dict[str, int], cells: np.ndarray, seen: np.ndarray) -> DomainClassifier:
+    """From the domains' `sizes`, and the words `seen` in ascending cells of domain and bucket."""
+    domains, buckets = np.divmod(cells, _BUCKETS)
+    words = np.bincount(buckets, seen, _BUCKETS)
+    overall = (words + 1 / _BUCKETS) / (words.sum() + 1)
+    baselines = -np.log1p(np.bincount(domains, seen, len(sizes)) / _PRIOR_WORDS)
+    gains = np.log1p(seen / (_PRIOR_WORDS * overall[buckets]))
+    bounds = bounds_of(np.bincount(domains, minlength=len(sizes)))
+    own = tuple((buckets[begin:end], gains[begin:end]) for begin, end in itertools.pairwise(bounds))
+    return DomainClassifier(tuple(sizes), np.log(list(sizes.values())), words > 0, baselines, own)
 
 
 def _buckets(words: Words) -> np.ndarray:
