@@ -1,5 +1,6 @@
 """The quality and toxicity classifiers. All abusive texts here are made up for the tests."""
 
+import itertools
 import re
 import zlib
 
@@ -126,3 +127,15 @@ def test_the_given_voters_teach_without_any_labels_and_whole_texts_are_read(spar
     docs = documents(spark, [*rows, (-1, f"{LONG_TEXT} {abuse}"), (300, LONG_TEXT), (301, None)])
     kept = drop_toxic(docs, fit_toxicity_model(docs, labelled(spark, [])))
     assert values(kept, "doc_id") == [(n,) for n in range(30, 302)]
+
+
+def test_every_word_of_a_large_abusive_vocabulary_is_learned(spark):
+    # Made-up insults, no two of which share a stem.
+    insults = ["".join(letters) for letters in itertools.product("bcdfghjklmn", repeat=3)]
+    toxic = 4 * len(insults)
+    endings = insults * 4 + [""] * 2 * toxic
+    docs = documents(spark, [(n, f"{prose(n, 8, 50)} {end}") for n, end in enumerate(endings)])
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {toxic}) as label")
+    kept = values(drop_toxic(docs, fit_toxicity_model(docs, labels)), "doc_id")
+    missed = sum(doc_id < toxic for (doc_id,) in kept)
+    assert (missed, len(kept)) == (0, 2 * toxic)

@@ -58,20 +58,19 @@ def fit_toxicity_model(
     patterns: Mapping[str, str] = PATTERNS,
     max_labelled: int = 20_000,
     max_training_rows: int = 100_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Learn from `docs`, of which `labels` (`doc_id`, `label`) marks any number toxic (1) or not.
 
-    At most `max_terms` terms are mined from at most `max_labelled` labelled documents. The label
-    model sees the votes on all documents, tallied into at most 2 ** `MAX_VOTERS` rows. The
-    classifier is fitted to at most `max_training_rows` distinct texts that it has labelled.
+    Terms are mined from at most `max_labelled` labelled documents, and all that qualify are kept.
+    The label model sees the votes on all documents, tallied into at most 2 ** `MAX_VOTERS` rows.
+    The classifier is fitted to at most `max_training_rows` distinct texts that it has labelled.
 
     Null ids and labels in `labels` are ignored. Equal texts count once, so that a much-copied text
     can't make its harmless words suspect. Without any documents, nothing scores as toxic.
     """
     examples = labelled_texts(docs, labels, max_labelled).groupBy("text")
     examples = stage(examples.agg(F.max("label").alias("label")), "examples", compression="zstd")
-    candidates, learned = _mine_terms(examples, max_terms)
+    candidates, learned = _mine_terms(examples)
     terms = list(dict.fromkeys(itertools.chain(candidates, *lexicons.values())))
     voters = Voters(terms, learned, lexicons, patterns)
 
@@ -103,8 +102,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(text_function(model.score, "double")(whole_text()) < threshold)
 
 
-def _mine_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], dict[str, list[str]]]:
-    """The terms most associated with toxic examples, and lexicons of those that no others explain.
+def _mine_terms(examples: DataFrame) -> tuple[list[str], dict[str, list[str]]]:
+    """All terms associated with toxic examples, and lexicons of those that no others explain.
 
     Terms that hardly ever mislead get a lexicon of their own, whose voters can earn more trust.
     """
@@ -131,7 +130,7 @@ def _mine_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], dict[st
         .select("best.term", "best.texts", "toxic")
         .orderBy(surprise.desc(), "term")
     )
-    precisions = {row.term: row.toxic / row.texts for row in ranked.take(max_terms)}
+    precisions = {row.term: row.toxic / row.texts for row in ranked.collect()}
     candidates = Voters(list(precisions))
     sample = _examined(examples, candidates).toArrow().sort_by("key")
     features = _features(sample, candidates)
