@@ -140,6 +140,19 @@ def test_odd_pages(spark, labeller):
     assert values(extracted.selectExpr("text = expected")) == [(True,)] * len(cases)
 
 
+def test_a_long_page_teaches_with_all_its_leaves(spark, monkeypatch):
+    lengths, gradient = set(), BiLstm.gradient
+
+    def watched(network, vectors, bounds, labels):
+        lengths.update(np.diff(bounds).tolist())
+        return gradient(network, vectors, bounds, labels)
+
+    monkeypatch.setattr(BiLstm, "gradient", watched)
+    page = "<article>" + "".join(f"<p>{prose(n, 12)}." for n in range(300))
+    fit_block_labeller(spark.createDataFrame([(page,)], "html string"), composed_pages=0, steps=2)
+    assert lengths == {300}
+
+
 def test_an_empty_table(spark):
     pages = spark.createDataFrame([], "html string")
     assert with_main_text(pages, fit_block_labeller(pages, composed_pages=9, steps=2)).count() == 0

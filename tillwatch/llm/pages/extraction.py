@@ -31,7 +31,6 @@ from tillwatch.llm.pages.lstm import BiLstm, new_lstm, train
 
 _CELLS = 24
 _PAGES_PER_BATCH = 24
-_LEAVES_PER_LESSON = 80
 _CHUNK_BYTES = 1 << 20
 
 
@@ -42,7 +41,7 @@ def fit_block_labeller(
     composed_pages: int = 1200,
     steps: int = 400,
 ) -> BiLstm:
-    """Train on the `html` of at most `max_pages` pages of at most `max_page_bytes` each.
+    """Train on the whole `html` of at most `max_pages` pages of at most `max_page_bytes` each.
 
     These two bound what is collected, and concern training only. Sampled pages that declare no main
     text are passed over, and if there are no others the `composed_pages` alone teach.
@@ -97,11 +96,9 @@ def _batches(
 def _disguised(
     vectors: np.ndarray, labels: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A page, without the middle if it is long, and at times without some roles or its words."""
-    places = np.arange(len(labels))
-    near_an_end = np.minimum(places, places[::-1]) < _LEAVES_PER_LESSON // 2
-    vectors = vectors[near_an_end]
+    """A whole page, at times without some roles or its words."""
+    vectors = vectors.copy()
     roles = vectors[:, ROLE_COLUMNS]
     roles *= random.random(roles.shape[1]) >= random.choice([0, 0, 0.5, 1])
     vectors[:, WORD_COLUMNS] *= random.random() >= 0.3
-    return vectors, labels[near_an_end]
+    return vectors, labels
