@@ -1,6 +1,7 @@
 """Encoding, token files and packing, against the tokenizer applied to whole texts."""
 
 import itertools
+import json
 import math
 from pathlib import Path
 
@@ -14,13 +15,15 @@ from tokenizers import Tokenizer
 from tests.llm.samples import ODD_ROWS, checksum, documents, prose, unpacked
 from tests.support import in_order, values
 from tests.test_recovery import dying_once
+from tillwatch.llm.corpus import TOKENIZER_FILE, open_encoder
 from tillwatch.llm.queries import packed_pieces, token_file_index
-from tillwatch.llm.tokens import files, packing
+from tillwatch.llm.tokens import encoding, files, packing
 from tillwatch.llm.tokens.elias_fano import EliasFano
 from tillwatch.llm.tokens.encoding import Encoder
 from tillwatch.llm.tokens.files import read_token_files, write_token_files
 from tillwatch.llm.tokens.packing import assemble_sequences, cut_into_pieces
 from tillwatch.llm.tokens.shards import ShardReader
+from tillwatch.llm.tokens.stems import LETTERS
 from tillwatch.session import session_settings
 from tillwatch.sources.scratch import stage
 
@@ -34,6 +37,49 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, encode, text
     assert found == [[*encode(text), 1] for text in texts]
 
 
+def ids_of_each(encoder, texts):
+    ids, bounds = encoder.encode(pa.array(texts))
+    return [ids[begin:end].tolist() for begin, end in itertools.pairwise(bounds)]
+
+
+def test_the_forms_of_a_word_reach_the_tokenizer_once(spark, encode, monkeypatch):
+    def encode_and_record(tokenizer, texts):
+        sent.extend(texts)
+        return encode_each(tokenizer, texts)
+
+    encoder, encode_each, sent = open_encoder(spark), encoding._encode_each, []
+    monkeypatch.setattr(encoding, "_encode_each", encode_and_record)
+    for text in ("Fähre fähre, fähre", "FÄHRE! Fähre's fähre."):
+        assert ids_of_each(encoder, [text]) == [encode(text)]
+    assert " ".join(sent).lower().count("fähre") == 1
+
+
+def test_any_character_beside_a_stem_is_encoded_as_in_the_whole_text(encoder, encode):
+    neighbours = [*map(chr, range(0x530)), *AWKWARD, "’s", "中", "📦", "<\u0338", "</w>", LETTERS]
+    texts = [f"{each} Boa{each} {each}Boa BOA{each}t, {each}{each}." for each in neighbours]
+    assert ids_of_each(encoder, texts) == list(map(encode, texts))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda settings: settings["normalizer"]["normalizers"].pop(),
+        lambda settings: settings.update(pre_tokenizer={"type": "WhitespaceSplit"}),
+        lambda settings: settings["added_tokens"][0].update(content="oat,"),
+        lambda settings: settings["added_tokens"][1].update(single_word=True),
+        lambda settings: settings["model"].update(vocab={"b": 0, "t</w>": 1}, merges=[]),
+    ],
+    ids=["keeps case", "keeps marks", "token in a word", "token stands alone", "lacks letters"],
+)
+def test_a_tokenizer_with_other_rules_keeps_its_own_ids(spark, tokenizer_dir, tmp_path, change):
+    settings, path = json.loads((tokenizer_dir / TOKENIZER_FILE).read_bytes()), tmp_path / "t.json"
+    change(settings)
+    path.write_text(json.dumps(settings))
+    tokenizer, texts = Tokenizer.from_file(str(path)), ["Boat, barn", "boat<|endoftext|> BOAT"]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids_of_each(Encoder(spark, path), texts) == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark, tokenizer_dir):
     path, text = str(tokenizer_dir / "byte_bpe_50k.json"), "Two  spaces,\n\nand lines"
     ids, bounds = Encoder(spark, path).encode(pa.array([text, None]))

@@ -36,12 +36,13 @@ class DomainClassifier:
     baselines: np.ndarray
     gains: tuple[tuple[np.ndarray, np.ndarray], ...]
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
+    def posteriors(self, texts: pa.Array, words: Words | None = None) -> np.ndarray:
         """A row of probabilities per text. A text without words gets the domains' priors.
 
         Words aren't independent, so their evidence is divided by the square root of their number.
+        A caller that has split the texts already may pass their `words`.
         """
-        words = split_words(texts)
+        words = words or split_words(texts)
         buckets, owners = _buckets(words), words.owners
         sums = np.outer(np.bincount(owners, self.is_known[buckets], len(texts)), self.baselines)
         for domain, (seen, gains) in enumerate(self.gains):

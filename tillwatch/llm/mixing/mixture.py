@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import to_lists, to_structs
+from tillwatch.llm.arrays import split_words, to_lists, to_structs
 from tillwatch.llm.frames import text_function, whole_text
 from tillwatch.llm.mixing.domains import OTHER, DomainClassifier
 from tillwatch.llm.mixing.rates import Descent, expected_totals, fit_rates
@@ -146,8 +146,9 @@ def fit_mixture(
         raise ValueError("size and max_rate must not be negative")
 
     def profile(texts: pa.Array) -> pa.Array:
-        tokens = np.diff(encoder.encode(texts)[1])
-        return to_structs(tokens=tokens, posterior=to_lists(classifier.posteriors(texts)))
+        words = split_words(texts)
+        tokens = np.diff(encoder.encode(texts, words=words)[1])
+        return to_structs(tokens=tokens, posterior=to_lists(classifier.posteriors(texts, words)))
 
     measure = text_function(profile, "tokens long, posterior array<double>")
     source = F.lit(None) if source_weights is None else F.col("source")

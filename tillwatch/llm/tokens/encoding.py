@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import itertools
+import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tillwatch.llm.arrays import bounds_of, from_binary, split_words, to_binary
+from tillwatch.llm.arrays import Words, bounds_of, from_binary, split_words, to_binary
+from tillwatch.llm.tokens.stems import WORD_END, cuts_at_stems, split_stems
+
+_Encode = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
 
 _REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 256
@@ -24,7 +29,8 @@ class Encoder:
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each Python
     worker then remembers the ids of a bounded number of words, which is several times faster than
-    encoding whole texts and gives the same ids. Other tokenizers get whole texts.
+    encoding whole texts and gives the same ids. Where the tokenizer allows it, words that differ
+    only in case or in the marks after them count as one. Other tokenizers get whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,15 +39,22 @@ class Encoder:
         tokenizer.no_padding()
         whole, by_word = (_encode_each(tokenizer, parts)[0] for parts in ([_PROBE], _PROBE.split()))
         self._by_word = np.array_equal(whole, by_word)
+        settings = tokenizer.to_str()
+        self._by_stem = cuts_at_stems(json.loads(settings))
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-        self._state = spark.sparkContext.broadcast({"json": tokenizer.to_str(), "words": {}})
+        self._state = spark.sparkContext.broadcast({"json": settings, "words": {b"": b""}})
+
+    def encode(
+        self, texts: pa.Array, end_id: int | None = None, words: Words | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, each followed by any `end_id`, and the texts' bounds.
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each followed by any `end_id`, and the texts' bounds."""
+        A caller that has split the texts already may pass their `words`.
+        """
         if self._by_word:
-            words = split_words(texts)
-            encoded = self._look_up(words.spellings()).take(words.codes)
+            words = words or split_words(texts)
+            encoded = self._encode_vocabulary(words.vocabulary).take(words.codes)
             ids, word_bounds = from_binary(encoded, "<u4")
             bounds = word_bounds[words.bounds]
         else:
@@ -59,21 +72,58 @@ class Encoder:
             state["tokenizer"] = Tokenizer.from_str(state["json"])
         return state["tokenizer"]
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
+    def _stem_tokenizer(self) -> tuple[Tokenizer, np.ndarray]:
+        """The same model without the steps that stems don't need, and which ids end a stem."""
+        state = self._state.value
+        if "stem_tokenizer" not in state:
+            tokenizer = Tokenizer(self._tokenizer().model)
+            to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            steps = [pre_tokenizers.WhitespaceSplit(), to_bytes]
+            tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+            tokens = map(tokenizer.id_to_token, range(self.vocabulary_size))
+            is_end = np.array([(token or "").endswith(WORD_END) for token in tokens])
+            state["stem_tokenizer"] = tokenizer, is_end
+        return state["stem_tokenizer"]
+
+    def _encode_vocabulary(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        if not self._by_stem:
+            return self._look_up(words, self._encode_words)
+        stems, rests = (half.dictionary_encode() for half in split_stems(words))
+        return pc.binary_join_element_wise(
+            self._look_up(stems.dictionary, self._encode_stems).take(stems.indices),
+            self._look_up(rests.dictionary, self._encode_words).take(rests.indices),
+            pa.scalar(b"", pa.large_binary()),
+        )
+
+    def _look_up(self, distinct: pa.Array, encode: _Encode) -> pa.Array:
         known = self._state.value["words"]
+        words = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         found = np.fromiter(map(known.get, words), object, len(words))
         missing = np.flatnonzero(np.equal(found, None))
         if len(missing):
-            found[missing] = self._encode_words(words[missing])
+            found[missing] = _encode_in_batches(encode, words[missing])
             learned = missing[: _REMEMBERED_WORDS - len(known)]
             known.update(zip(words[learned], found[learned]))
         return pa.array(found, pa.large_binary())
 
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        batches = itertools.batched(map(bytes.decode, words), _WORDS_PER_CALL)
-        ids, lengths = zip(*(_encode_joined(self._tokenizer(), some) for some in batches))
-        encoded = to_binary(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
-        return encoded.to_numpy(zero_copy_only=False)
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _encode_joined(self._tokenizer(), words)
+
+    def _encode_stems(self, stems: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        tokenizer, is_end = self._stem_tokenizer()
+        ids, _ = _encode_each(tokenizer, [" ".join(stems)])
+        ends = np.flatnonzero(is_end[ids])
+        if len(ends) != len(stems):
+            return _encode_each(tokenizer, stems)
+        return ids, np.diff(ends, prepend=-1)
+
+
+def _encode_in_batches(encode: _Encode, words: np.ndarray) -> np.ndarray:
+    """The ids of each UTF-8 word, as bytes."""
+    ids, lengths = zip(*map(encode, itertools.batched(map(bytes.decode, words), _WORDS_PER_CALL)))
+    encoded = to_binary(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
+    return encoded.to_numpy(zero_copy_only=False)
 
 
 def _encode_joined(tokenizer: Tokenizer, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
