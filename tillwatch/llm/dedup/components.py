@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import Store, salted_join
+from tillwatch.llm.frames import Store, count_keys, salted_join
 from tillwatch.sources.scratch import stage
 
 
@@ -25,8 +25,9 @@ def merge_classes(members: DataFrame, links: DataFrame, store: Store = stage) ->
     while not links.where("moved").isEmpty():
         links = links.where("one != other")
         parents = links.groupBy("one").agg(F.min("other").alias("parent"))
-        joined = salted_join(links, parents, "one", spread="other")
-        joined = salted_join(joined, parents.toDF("other", "above"), "other", "one", "left", links)
+        counts = count_keys(links, "one", "other")
+        joined = salted_join(links, parents, "one", spread="other", like=counts)
+        joined = salted_join(joined, parents.toDF("other", "above"), "other", "one", "left", counts)
         links = descending(
             joined.selectExpr(
                 "if(other = parent, one, parent) as one",

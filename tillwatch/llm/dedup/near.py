@@ -29,6 +29,7 @@ from tillwatch.llm.dedup.crowds import crowd_buckets, may_reach
 from tillwatch.llm.dedup.probminhash import probability_jaccard, signatures, weighted_shingles
 from tillwatch.llm.frames import (
     Store,
+    count_keys,
     ids_and_texts,
     keep_rows,
     salted_join,
@@ -37,6 +38,7 @@ from tillwatch.llm.frames import (
     whole_text,
 )
 from tillwatch.operators.joins import fan_out_join, narrow_to_keys
+from tillwatch.operators.ranges import KeyCounts
 from tillwatch.sources.scratch import stage
 
 _CROWD_SIZE = 32
@@ -184,8 +186,9 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, store: S
         if members.isEmpty():
             return classes
         pairs = store(_candidates(members, similarity), "pairs")
-        if not pairs.isEmpty():
-            classes = merge_classes(classes, _verified(pairs, texts, similarity), store)
+        counts = count_keys(pairs, "node", "pivot")
+        if counts.rows:
+            classes = merge_classes(classes, _verified(pairs, counts, texts, similarity), store)
         members = members.where("not is_pivot").drop("class", "is_pivot").join(classes, "node")
 
 
@@ -229,12 +232,14 @@ def _candidates(members: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.select("node", "class", "pivot", "pivot_class").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(
+    pairs: DataFrame, counts: KeyCounts, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The classes, `one` and `other`, of the pairs whose texts are near copies."""
     joined = pairs
     for end, other_end in (("node", "pivot"), ("pivot", "node")):
-        wanted = narrow_to_keys(texts.toDF(end, f"{end}_text"), pairs, end)
-        joined = salted_join(joined, wanted, end, spread=other_end, like=pairs)
+        wanted = narrow_to_keys(texts.toDF(end, f"{end}_text"), pairs, end, count=counts.rows)
+        joined = salted_join(joined, wanted, end, spread=other_end, like=counts)
     is_near = text_function(similarity.verify, "boolean", CHUNK_BYTES // 4)
     links = joined.where(is_near("node_text", "pivot_text"))
     return links.selectExpr("class as one", "pivot_class as other")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import CHUNK_BYTES, chunks
 from tillwatch.operators.joins import join_with_salt
-from tillwatch.operators.ranges import Ranges
+from tillwatch.operators.ranges import KeyCounts
 from tillwatch.sources.scratch import stage
 
 Store = Callable[[DataFrame, str], DataFrame]
@@ -42,20 +42,25 @@ def text_function(
     return F.arrow_udf(in_chunks, returns)
 
 
+def count_keys(rows: DataFrame, *keys: str) -> KeyCounts:
+    """The number of `rows` and the hot values of each of `keys`, for any number of salted joins."""
+    return KeyCounts.sample(rows, keys, MIN_ROWS_PER_RANGE)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
     spread: str,
     how: str = "inner",
-    like: DataFrame | None = None,
+    like: KeyCounts | None = None,
 ) -> DataFrame:
     """Join to a `lookup` with one row per key, dealing out the rows of hot keys by `spread`.
 
-    Hot keys are found in a sample of `rows`, or of a cheaper table whose keys are `like` theirs.
+    Hot keys are found in a sample of `rows`, or taken from the counts of keys `like` theirs.
     """
-    ranges = Ranges.sample(rows if like is None else like, [spread], [key], MIN_ROWS_PER_RANGE)
-    return join_with_salt(rows, lookup, ranges, how)
+    counts = like or count_keys(rows, key)
+    return join_with_salt(rows, lookup, counts.salting(key, spread), how)
 
 
 def store_like(model: DataFrame) -> Store:

@@ -20,7 +20,7 @@ from tillwatch.llm.arrays import split_words, to_lists, to_structs
 from tillwatch.llm.frames import text_function, whole_text
 from tillwatch.llm.mixing.domains import OTHER, DomainClassifier
 from tillwatch.llm.mixing.rates import Descent, expected_totals, fit_rates
-from tillwatch.llm.mixing.sources import SourceTotals
+from tillwatch.llm.mixing.sources import Sources, track_sources
 from tillwatch.llm.tokens.encoding import Encoder
 from tillwatch.sources.scratch import stage
 
@@ -46,7 +46,7 @@ class Mixture:
 
     classifier: DomainClassifier
     source_weights: Weights | None
-    sources: SourceTotals | None
+    sources: Sources | None
     descent: Descent
     profiles: DataFrame
     domain_supply: np.ndarray
@@ -168,7 +168,7 @@ def fit_mixture(
     sources, facets = None, 1
     if source_weights is not None:
         goals = _source_goals(profiles, source_weights, tokens)
-        sources, facets = SourceTotals(profiles, goals, min(size, max_rate)), 2
+        sources, facets = track_sources(profiles, goals, min(size, max_rate)), 2
     descent, expected = fit_rates(
         members, Descent(size, max_rate), supply, targets, facets, max_steps, tolerance, sources
     )

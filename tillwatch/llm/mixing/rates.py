@@ -8,8 +8,8 @@ Scaled by the document's tokens, the gradient for a rate is its memberships time
 group errors. So a step needs only one small aggregate from the cluster, and no table of rates is
 ever rewritten: any task recomputes a document's rate from its memberships and the steps so far.
 
-Sources are groups as well, but too many for a vector. A document lies wholly in one of them, whose
-errors are joined to it from a table.
+Sources are groups as well, but may be too many for a vector. A document lies wholly in one of them,
+and is given only that one's errors.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.mixing.sources import Progress, SourceTotals
+from tillwatch.llm.mixing.sources import Progress, Sources
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Descent:
 
 
 def expected_totals(
-    profiles: DataFrame, descent: Descent, groups: int, sources: SourceTotals | None = None
+    profiles: DataFrame, descent: Descent, groups: int, sources: Sources | None = None
 ) -> tuple[np.ndarray, Progress]:
     """Each group's expected tokens, over rows of `tokens` and an array `membership`.
 
@@ -89,7 +89,7 @@ def fit_rates(
     facets: int,
     max_steps: int,
     tolerance: float,
-    sources: SourceTotals | None = None,
+    sources: Sources | None = None,
 ) -> tuple[Descent, np.ndarray]:
     """Descend until no total moves by `tolerance` of its supply. Returns the path and the totals.
 

@@ -1,10 +1,13 @@
-"""The targets and errors of a mix's sources, kept in a table so that there may be any number."""
+"""The targets and errors of a mix's sources: in vectors if they are few, or else in a table."""
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import MIN_ROWS_PER_RANGE
@@ -12,6 +15,8 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranges import Ranges
 from tillwatch.sources.scratch import stage
 
+FEW_SOURCES = 128
+
 
 class Progress(NamedTuple):
     """A step's largest move of a total, as a share of its supply, and what it added to the loss."""
@@ -63,3 +68,66 @@ class SourceTotals:
         figures = {number: [value or 0.0 for value in rest] for number, *rest in summaries}
         progress = Progress(*figures.pop(None, [])[1:])
         return {number: each[0] for number, each in figures.items()}, progress
+
+
+class SourceVectors:
+    """The steps of `SourceTotals` for a few sources, each a single query with no join or write.
+
+    `goals` are rows of a group's `name` in hex, which keeps any bytes, its `supply` and `target`.
+    """
+
+    def __init__(self, spark: SparkSession, goals: list[Row], rate: float):
+        self._spark, self._names = spark, [row.name for row in goals]
+        self._supply = np.array([row.supply for row in goals], float)
+        self._target = np.array([row.target for row in goals], float)
+        self._earlier = self._expected = self._supply * rate
+        self._errors = np.zeros((len(goals), 0))
+
+    @property
+    def table(self) -> DataFrame:
+        columns = {
+            "group": pa.array(self._names, pa.string()),
+            "expected": self._expected,
+            "supply": self._supply,
+            "target": self._target,
+            "errors": pa.array(self._errors.tolist(), pa.list_(pa.float64())),
+            "earlier": self._earlier,
+        }
+        rows = self._spark.createDataFrame(pa.table(columns))
+        return rows.withColumn("group", F.unhex("group").cast("string"))
+
+    def with_errors(self, rows: DataFrame) -> DataFrame:
+        names = F.from_json(F.lit(json.dumps(self._names)), "array<string>")
+        errors = F.from_json(F.lit(json.dumps(self._errors.tolist())), "array<array<double>>")
+        by_name = F.map_from_arrays(names, errors)
+        return rows.withColumn("errors", F.try_element_at(by_name, F.hex("group")))
+
+    def begin_step(self, momentum: float, facets: int) -> None:
+        excess = self._expected + momentum * (self._expected - self._earlier) - self._target
+        self._errors = np.column_stack([self._errors, self._per_supply(excess) / facets])
+
+    def end_step(self, partial: DataFrame) -> tuple[dict[int, float], Progress]:
+        summed = partial.groupBy(F.hex("group"), "number").agg(F.sum("total")).collect()
+        own = {name: total for name, number, total in summed if number is None}
+        domains = {number: total for _, number, total in summed if number is not None}
+        earlier, totals = self._expected, np.array([own.get(name, 0.0) for name in self._names])
+        self._earlier, self._expected = earlier, totals
+
+        move = self._per_supply(np.abs(totals - earlier))
+        loss = self._per_supply((totals - self._target) ** 2 - (earlier - self._target) ** 2)
+        return domains, Progress(move.max(initial=0.0), loss.sum())
+
+    def _per_supply(self, amounts: np.ndarray) -> np.ndarray:
+        return np.divide(amounts, self._supply, out=np.zeros(len(amounts)), where=self._supply > 0)
+
+
+Sources = SourceTotals | SourceVectors
+
+
+def track_sources(profiles: DataFrame, goals: DataFrame, rate: float) -> Sources:
+    """Start the sources of `goals` at one `rate`. However many they are, each keeps its target."""
+    named = goals.select(F.hex("group").alias("name"), "supply", "target")
+    first = named.orderBy("name").take(FEW_SOURCES + 1)
+    if len(first) > FEW_SOURCES:
+        return SourceTotals(profiles, goals, rate)
+    return SourceVectors(profiles.sparkSession, first, rate)

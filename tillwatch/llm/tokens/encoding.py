@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import itertools
-import json
 import os
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ _PROBE = " It's  a probe:\n\n12 wörds,\tor so.\r\nEnd\x0bof\x0cit "
 
 
 class Encoder:
-    """A `tokenizers` JSON file, read where the session runs and sent to the tasks that encode.
+    """A `tokenizers` JSON file, read where the session runs and parsed by the tasks that encode.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each Python
     worker then remembers the ids of a bounded number of words, which is several times faster than
@@ -34,17 +34,14 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        tokenizer = Tokenizer.from_file(str(path))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        whole, by_word = (_encode_each(tokenizer, parts)[0] for parts in ([_PROBE], _PROBE.split()))
-        self._by_word = np.array_equal(whole, by_word)
-        settings = tokenizer.to_str()
-        self._by_stem = cuts_at_stems(json.loads(settings))
-        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
+        settings = Path(path).read_bytes()
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
         self._state = spark.sparkContext.broadcast({"json": settings, "words": {b"": b""}})
 
+    @property
+    def vocabulary_size(self) -> int:
+        return max(self._tokenizer().get_vocab().values()) + 1
+
     def encode(
         self, texts: pa.Array, end_id: int | None = None, words: Words | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +49,7 @@ class Encoder:
 
         A caller that has split the texts already may pass their `words`.
         """
-        if self._by_word:
+        if self._loaded()["by_word"]:
             words = words or split_words(texts)
             encoded = self._encode_vocabulary(words.vocabulary).take(words.codes)
             ids, word_bounds = from_binary(encoded, "<u4")
@@ -64,13 +61,22 @@ class Encoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _tokenizer(self) -> Tokenizer:
+    def _loaded(self) -> dict:
+        """The shared state, with the `tokenizer` and whether it works `by_word` or `by_stem`."""
         state = self._state.value
         if "tokenizer" not in state:
             # A task has one core, but the library would start a thread for each of the machine's.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = Tokenizer.from_str(state["json"])
-        return state["tokenizer"]
+            tokenizer = Tokenizer.from_buffer(state["json"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            probes = (_encode_each(tokenizer, parts)[0] for parts in ([_PROBE], _PROBE.split()))
+            by_word, by_stem = np.array_equal(*probes), cuts_at_stems(tokenizer)
+            state.update(tokenizer=tokenizer, by_word=by_word, by_stem=by_stem)
+        return state
+
+    def _tokenizer(self) -> Tokenizer:
+        return self._loaded()["tokenizer"]
 
     def _stem_tokenizer(self) -> tuple[Tokenizer, np.ndarray]:
         """The same model without the steps that stems don't need, and which ids end a stem."""
@@ -87,7 +93,7 @@ class Encoder:
 
     def _encode_vocabulary(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as bytes."""
-        if not self._by_stem:
+        if not self._loaded()["by_stem"]:
             return self._look_up(words, self._encode_words)
         stems, rests = (half.dictionary_encode() for half in split_stems(words))
         return pc.binary_join_element_wise(

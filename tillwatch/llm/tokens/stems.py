@@ -7,9 +7,12 @@ its *rest* "'s,".
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer, models
 
 from tillwatch.llm.arrays import from_binary, to_binary
 
@@ -30,15 +33,21 @@ _PRE_TOKENIZERS = [
 ]
 
 
-def cuts_at_stems(settings: dict) -> bool:
-    """Whether the tokenizer with these JSON settings gives a word the ids of its stem and rest."""
+def cuts_at_stems(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer gives a word the ids of its stem and rest."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    # The steps are read from a copy without the vocabulary, which is large as Python objects.
+    steps = Tokenizer(models.BPE())
+    steps.normalizer, steps.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+    settings = json.loads(steps.to_str())
     return (
         settings["normalizer"] == {"type": "Sequence", "normalizers": _NORMALIZERS}
         and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _PRE_TOKENIZERS}
-        and settings["model"].get("end_of_word_suffix") == WORD_END
+        and getattr(tokenizer.model, "end_of_word_suffix", None) == WORD_END
         and all(
-            token["content"].startswith("<") and not token["single_word"]
-            for token in settings["added_tokens"]
+            token.content.startswith("<") and not token.single_word
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 

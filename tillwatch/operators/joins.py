@@ -24,13 +24,17 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_KEYS
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+def narrow_to_keys(
+    rows: DataFrame, wanted: DataFrame, *keys: str, count: int | None = None
+) -> DataFrame:
     """Ahead of a join with `wanted`, drop in the scan the rows whose keys it lacks.
 
     If there are too many keys to broadcast, all rows stay and the join itself sorts them out.
+    A caller that has counted `wanted` already may pass that `count`.
     """
     wanted = wanted.select(*keys)
-    return rows.join(F.broadcast(wanted), list(keys), "semi") if fits_broadcast(wanted) else rows
+    fits = fits_broadcast(wanted) if count is None else count <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(wanted), list(keys), "semi") if fits else rows
 
 
 def lookup_join(

@@ -171,6 +171,48 @@ class Ranges:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.point_type), _JSON_OPTIONS)
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """A table's number of `rows` and, by key column, the cuts that its large groups would need."""
+
+    rows: int
+    cuts_per_group: Mapping[str, Mapping[int, int]]
+
+    @classmethod
+    def sample(cls, rows: DataFrame, keys: Sequence[str], min_rows: int) -> KeyCounts:
+        """Count the rows exactly, and the groups of each of `keys` in a sample, in one query.
+
+        Groups get as many ranges as from `Ranges.sample`, but no sample is kept or sorted.
+        """
+        spark = rows.sparkSession
+        setting = int(spark.conf.get(MIN_ROWS_SETTING, _DEFAULT_MIN_ROWS))
+        rate = min(_SAMPLES_PER_RANGE / min(setting, min_rows), 1.0)
+        ranges = min(_RANGES_PER_TASK * parallelism(spark), MAX_RANGES)
+        # Every row counts once under a null hash, and a drawn row under those of its keys as well.
+        hashes = F.array(F.lit(None), *(F.expr(_group_hash([key])) for key in keys))
+        found = (
+            rows.select(F.when(F.rand(0) < rate, hashes).alias("hashes"))
+            .select(F.posexplode_outer("hashes").alias("place", "hash"))
+            .groupBy(F.coalesce("place", F.lit(0)).alias("place"), "hash")
+            .agg(F.count("*").alias("size"))
+            .where(f"place = 0 or size >= {_SAMPLES_PER_RANGE}")
+            .coalesce(spark.sparkContext.defaultParallelism)
+            .orderBy(F.desc("size"), "place", "hash")
+            .take(1 + ranges * len(keys))
+        )
+        total = found[0].size if found else 0
+        step = max(_SAMPLES_PER_RANGE, int(total * rate / ranges))
+        cuts = {key: {} for key in keys}
+        for place, group, size in found[1:]:
+            if size >= step:
+                cuts[keys[place - 1]][group] = size // step
+        return cls(total, cuts)
+
+    def salting(self, key: str, spread: str) -> Ranges:
+        """Ranges without cut points, which serve only to deal out the groups of `key` by salt."""
+        return Ranges((key,), (spread,), StructType(), (), self.cuts_per_group[key])
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64(0{''.join(f', `{key}`' for key in keys)})"
 
